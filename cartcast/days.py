@@ -9,16 +9,11 @@ def shift(day: date, days: int) -> date:
     return day + timedelta(days=days)
 
 
-def day_span(first: date, last: date) -> list[date]:
-    """Every day from `first` to `last`, both included."""
-    return [shift(first, offset) for offset in range((last - first).days + 1)]
-
-
 def days_before(day: date, count: int) -> list[date]:
-    """The `count` days that end the day before `day`, oldest first."""
+    """The `count` days that end the day before `day`, oldest first, as far as the calendar goes back."""
     if count < 1:
         raise ValueError(f"a window needs at least one day, not {count}")
-    return day_span(shift(day, -count), shift(day, -1))
+    return [shift(day, -back) for back in range(min(count, (day - date.min).days), 0, -1)]
 
 
 def window_days(target_days: Iterable[date], lookback: int) -> list[date]:

@@ -29,8 +29,17 @@ def is_hour_of(column: str, days: Iterable[date]) -> Column:
     Listing the hours validates without parsing, and lets Parquet skip row groups by their dictionaries.
     A range would not: one malformed time spoils the minimum and maximum of its row group.
     """
-    hours = ", ".join(f"'{day.isoformat()} {hour:02}'" for day in days for hour in range(HOURS_PER_DAY))
-    return F.expr(f"`{column}` IN ({hours})") if hours else F.lit(False)
+    return _is_among(column, [f"'{day.isoformat()} {hour:02}'" for day in days for hour in range(HOURS_PER_DAY)])
+
+
+def is_day_of(column: str, days: Iterable[date]) -> Column:
+    """Whether the named date column holds one of `days`."""
+    return _is_among(column, [f"DATE '{day.isoformat()}'" for day in days])
+
+
+def _is_among(column: str, literals: list[str]) -> Column:
+    """As SQL text, a long list reaches the JVM in one call rather than one per value."""
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
 
 
 def day_prefix(text: Column) -> Column:

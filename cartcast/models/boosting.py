@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ class PurchaseModel:
         return self.pipeline.stages[-1]
 
     def score(self, totals: DataFrame) -> DataFrame:
-        """Add `probability` and `prediction` to rows that hold type_1..type_4."""
-        scored = self.pipeline.transform(_model_input(totals, self.boosting))
+        """Add `probability` and `prediction` to rows that hold type_1..type_4. A label is not read."""
+        stages = [stage for stage in self.pipeline.stages if not isinstance(stage, StringIndexerModel)]
+        scored = PipelineModel(stages).transform(_model_input(totals, self.boosting))
         probability = vector_to_array("probability")[1].alias("probability")
         prediction = (F.col("probability") > CUTOFF).cast("double")
         return scored.select(*totals.columns, probability).withColumn("prediction", prediction)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +14,68 @@ from cartcast.operators.examples import with_features
 from cartcast.schema import FEATURES
 
 PENALTY = 0.005
-TOLERANCE = 1e-14
+TOLERANCE = 1e-11
 MAX_ITERATIONS = 5_000
 
+# After a step that promises less than this, the weights are right to nearly all their digits.
+NEGLIGIBLE_GAIN = 1e-16
+MAX_NEWTON_STEPS = 20
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    intercept: float
-    weights: dict[str, float]
+    """The intercept, then the weights of t1..t9."""
+
+    coefficients: np.ndarray
+
+    def terms(self) -> dict[str, float]:
+        return dict(zip(["intercept", *FEATURES], self.coefficients.tolist()))
 
     def score(self, totals: DataFrame) -> DataFrame:
         """Add `probability` to rows that hold type_1..type_4."""
-        margin = sum(value * self.weights[name] for name, value in feature_columns().items()) + self.intercept
+        terms = self.terms()
+        margin = sum(value * terms[name] for name, value in feature_columns().items()) + terms["intercept"]
         return totals.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def fit_logistic(tally: DataFrame, penalty: float = PENALTY) -> LogisticModel:
-    """Minimise the mean log loss plus `penalty` times the squared weights of the unscaled features."""
+    """Minimise the mean log loss plus `penalty` times the squared weights of the unscaled features.
+
+    MLlib stops once the loss no longer changes. The features are collinear, so the loss is flat by then
+    while the weights are still off in the sixth digit. Newton steps on the gradient finish the job.
+    """
+    rows = weighted_rows(tally)
     regression = LogisticRegression(
         regParam=2 * penalty, standardization=False, weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS
     )
-    fitted = regression.fit(assemble_features(with_features(weighted_rows(tally))))
-    return LogisticModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+    fitted = regression.fit(assemble_features(with_features(rows)))
+    model = best = LogisticModel(np.r_[fitted.intercept, fitted.coefficients.toArray()])
+    best_gain = np.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        step, gain = _newton_step(model, rows, penalty)
+        if not gain < best_gain:
+            return best
+        best, best_gain, model = model, gain, LogisticModel(model.coefficients - step)
+        if gain < NEGLIGIBLE_GAIN:
+            break
+    return model
+
+
+def _newton_step(model: LogisticModel, rows: DataFrame, penalty: float) -> tuple[np.ndarray, float]:
+    """The step towards the minimum and the gain it promises, from one aggregation of gradient and Hessian."""
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    weight, probability = F.col("weight"), F.col("probability")
+    slope = weight * F.col("input") * (probability - F.col("label"))
+    curvature = weight * F.col("input") * probability * (1 - probability)
+    per_term = (
+        with_features(model.score(rows))
+        .select("*", F.posexplode(F.array(*inputs)).alias("term", "input"))
+        .groupBy("term")
+        .agg(*[F.sum(part) / F.sum(weight) for part in (slope, *[curvature * other for other in inputs])])
+    )
+    means = np.array(sorted(per_term.collect()))
+    ridge = np.diag([0.0] + [2 * penalty] * len(FEATURES))
+    gradient, hessian = means[:, 1] + ridge @ model.coefficients, means[:, 2:] + ridge
+    scale = np.sqrt(np.diag(hessian))
+    step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, rcond=None)[0] / scale
+    return step, abs(float(gradient @ step))

@@ -28,6 +28,17 @@ def tally_examples(examples: DataFrame, *keys: str) -> DataFrame:
     return examples.groupBy(*keys, *COUNTS, "label").agg(F.count("*").alias("weight"))
 
 
+def require_both_classes(tally: DataFrame) -> None:
+    """Refuse a tally from which no model can learn what sets buyers apart."""
+    _check_labels(*tally.agg(F.min("label"), F.max("label")).first())
+
+
+def _check_labels(lowest: float | None, highest: float | None) -> None:
+    if lowest == highest:
+        found = "no examples" if lowest is None else f"only examples with label {lowest}"
+        raise OneClassError(f"training needs buyers and non-buyers, but there are {found}")
+
+
 def weighted_rows(tally: DataFrame, both_classes: bool = True) -> DataFrame:
     """A tally, or part of one, laid out for MLlib's many passes: few partitions, in a fixed order.
 
@@ -36,9 +47,8 @@ def weighted_rows(tally: DataFrame, both_classes: bool = True) -> DataFrame:
     """
     merged = materialize(tally.groupBy(*COUNTS, "label").agg(F.sum("weight").alias("weight")))
     rows, total, lowest, highest = merged.agg(F.count("*"), F.sum("weight"), F.min("label"), F.max("label")).first()
-    if rows == 0 or (both_classes and lowest == highest):
-        found = f"only label {lowest}" if rows else "no examples"
-        raise OneClassError(f"training needs buyers and non-buyers, but there are {found}")
+    if both_classes or rows == 0:
+        _check_labels(lowest, highest)
     rows = max(rows, MIN_ROWS)
     pieces = F.ceil(F.col("weight") / (total / rows))
     cut = merged.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))

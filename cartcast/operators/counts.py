@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.masks import behavior_masks, mask_counts
+from cartcast.functions.times import is_day_of
 from cartcast.operators.events import behavior_indicators
 from cartcast.schema import DAY_PAIR, MASKS, PAIR
 
@@ -32,7 +33,7 @@ def daily_counts(events: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def select_days(rows: DataFrame, days: Sequence[date], column: str = "time_day") -> DataFrame:
     """The rows of the listed days. On a table stored by day, only those days are read."""
-    return rows.where(F.col(column).isin(list(days)))
+    return rows.where(is_day_of(column, days))
 
 
 def distinct_days(rows: DataFrame, column: str = "time_day") -> list[date]:

@@ -42,19 +42,16 @@ def heavy_keys(
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / error)
     most_listed = math.ceil(1 / (share - 2 * error)) + 1
     merge_group = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows))
-    partial = rows.withColumn("merge_group", merge_group).groupBy("merge_group").agg(
-        F.count("*").alias("all_rows"),
-        *[F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns.values()],
-    )
-    merged = partial.agg(
-        F.sum("all_rows").alias("all_rows"),
-        *[
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most_listed})").alias(kind)
-            for kind, name in columns.items()
-        ],
-    )
-    counted = merged.unpivot("all_rows", list(columns), "key_kind", "top").select("*", F.inline("top"))
-    is_heavy = F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("all_rows"))
-    return counted.where(is_heavy).select(
-        "key_kind", F.col("item").alias("key_id"), F.col("count").alias("approx_rows")
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(kind) for kind, name in columns.items()]
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_listed})")
+    return (
+        rows.withColumn("merge_group", merge_group)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("all_rows"), *sketches)
+        .unpivot("all_rows", list(columns), "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("all_rows").alias("all_rows"), top.alias("top"))
+        .select("key_kind", "all_rows", F.inline("top").alias("key_id", "approx_rows"))
+        .where(F.col("key_id").isNotNull() & (F.col("approx_rows") >= (share - error) * F.col("all_rows")))
+        .drop("all_rows")
     )

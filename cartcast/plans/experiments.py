@@ -132,7 +132,7 @@ def score_logistic_baseline(train: DataFrame, test: DataFrame, output_dir: str,
     except OneClassError:
         terms, scores = {}, test.withColumn("probability", F.lit(None).cast("double")).where(F.lit(False))
     else:
-        terms, scores = {"intercept": model.intercept, **model.weights}, model.score(test)
+        terms, scores = model.terms(), model.score(test)
     coefficients = small_table(train.sparkSession, terms.items(), "term string, coefficient double")
     write_table(coefficients.coalesce(1), f"{output_dir}/coefficients")
     return scores

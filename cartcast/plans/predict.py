@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.days import days_before
 from cartcast.functions.scores import accuracy, example_count
 from cartcast.models.boosting import PurchaseModel, fit_model
-from cartcast.models.tally import tally_examples
+from cartcast.models.tally import require_both_classes, tally_examples
 from cartcast.operators.counts import daily_counts, select_days
 from cartcast.operators.events import catalog_events
 from cartcast.operators.examples import experiment_totals, pool_datasets, pool_examples
@@ -20,7 +20,7 @@ from cartcast.operators.prepared import prepared_candidates, prepared_examples
 from cartcast.operators.sampling import rebalance, split_examples
 from cartcast.plans.daily_store import DailyStore
 from cartcast.plans.experiments import DAY_ROW_LABEL_DAYS, cross_validate_datasets, write_day_row_datasets
-from cartcast.session import materialize
+from cartcast.session import concurrently, materialize
 from cartcast.settings import COUNT_TREES, LOOKBACK, SHORT_WINDOW, Boosting, Experiment
 from cartcast.sources.submission import write_submission
 from cartcast.sources.tables import write_table
@@ -91,13 +91,17 @@ def predict_from_day_rows(
     Also writes both datasets, their cross-validation, and `dataset_report` with each dataset's positives
     and the fitted model's accuracy on it.
     """
+    spark = log.sparkSession
     events = catalog_events(log, catalog, days_before(target_day, DAY_ROW_LABEL_DAYS + lookback))
     daily = materialize(daily_counts(events))
     datasets = write_day_row_datasets(daily, target_day, output_dir, lookback)
-
     tally = materialize(tally_examples(pool_datasets(**datasets), "dataset"))
-    model = fit_model(tally.where(F.col("dataset") == "train"), boosting)
-    model.save(log.sparkSession, f"{output_dir}/model")
+    train = tally.where(F.col("dataset") == "train")
+    require_both_classes(train)
+
+    fits = [lambda: fit_model(train, boosting), lambda: cross_validate_datasets(datasets, output_dir, boosting)]
+    model, _ = concurrently(spark, lambda fit: fit(), fits)
+    model.save(spark, f"{output_dir}/model")
     report = confusion_counts(model.score(tally), "dataset", weight="weight").select(
         "dataset",
         example_count().alias("examples"),
@@ -105,5 +109,4 @@ def predict_from_day_rows(
         accuracy().alias("accuracy"),
     )
     write_table(report, f"{output_dir}/dataset_report")
-    cross_validate_datasets(datasets, output_dir, boosting)
     return _publish(model, select_days(daily, days_before(target_day, lookback)), output_dir)

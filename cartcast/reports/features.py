@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.models.tally import tally_examples
-from cartcast.operators.examples import pool_datasets, with_features
+from cartcast.operators.examples import pool_datasets, pool_examples, with_features
 from cartcast.schema import COUNTS, FEATURES
-from cartcast.session import materialize
+from cartcast.session import materialize, small_table
 
 BINS = 32
 
@@ -50,7 +50,7 @@ def feature_drift(train: DataFrame, score: DataFrame) -> DataFrame:
     """Each feature's mean on both sides, and the largest gap between their cumulative distributions."""
     shares = {side: F.try_divide(f"{side}_so_far", f"{side}_total") for side in ("train", "score")}
     means = [F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(f"{side}_mean") for side in shares]
-    every_feature = train.sparkSession.range(1).select(F.explode(F.lit(FEATURES)).alias("feature"))
+    every_feature = small_table(train.sparkSession, [(name,) for name in FEATURES], "feature string")
     return (
         _value_histogram(train=train, score=score)
         .unionByName(every_feature, allowMissingColumns=True)
@@ -64,11 +64,13 @@ def feature_correlations(examples: DataFrame) -> DataFrame:
     variables = [*FEATURES, "label"]
     weight = F.col("weight")
     tally = with_features(materialize(tally_examples(examples)))
-    # A constant gets no mean, so that rounding cannot pass for variance.
+    # A constant gets no mean, so that floating-point error cannot pass for variance.
     means = tally.agg(
         *[F.when(F.min(name) < F.max(name), F.sum(F.col(name) * weight) / F.sum(weight)) for name in variables]
     ).first()
     centred = tally.withColumns({name: F.col(name) - mean for name, mean in zip(variables, means)})
+    # A row of nulls changes no sum, but lists every two variables even if there are no examples.
+    centred = pool_examples(centred, small_table(examples.sparkSession, [(None,)], "weight bigint"))
     couples = [
         F.struct(F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"), F.col(a).alias("a"), F.col(b).alias("b"))
         for a, b in combinations(variables, 2)

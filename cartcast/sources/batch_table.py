@@ -73,7 +73,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: Column | bool = False) -> None:
         """Store the new version of each row's key, or its deletion. A key occurs once per batch."""
-        self.changes.write(rows.withColumn("is_deleted", F.lit(delete_where)), batch_id)
+        self.changes.write(rows.withColumn("is_deleted", F.lit(delete_where).eqNullSafe(True)), batch_id)
         if len(self._current_batches()[1]) >= self.snapshot_every:
             self.snapshots.write(self.read(), batch_id)
 

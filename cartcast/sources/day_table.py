@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.operators.counts import distinct_days, select_days
 from cartcast.session import small_table
 from cartcast.sources.folders import Folder
-from cartcast.sources.tables import conform, replacing_writer, write_table
+from cartcast.sources.tables import conform, replacing_writer
 
 DAYS_TO_PUBLISH = "days_to_publish"
 
@@ -38,8 +38,10 @@ class DayTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days."""
-        rows = self._read(self.folder) if self.folder.exists() else self._no_rows()
-        return rows if days is None else select_days(rows, days, self.day_column)
+        paths = [self._day_folder(day).path for day in self.days() if days is None or day in days]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self._conform(self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
@@ -54,10 +56,10 @@ class DayTable:
         self.recover()
         rows = select_days(self._conform(rows), days, self.day_column)
         if set(days).isdisjoint(self.days()):
-            self._write_days(rows, days)
+            self._write_days(rows.hint("rebalance", self.day_column), days)
             return
         with self._staging.temporary_child("attempt=") as staged:
-            write_table(rows, (staged / "rows").path, [self.day_column])
+            replacing_writer(rows, [self.day_column]).parquet((staged / "rows").path)
             staged.write_text(DAYS_TO_PUBLISH, " ".join(day.isoformat() for day in days))
             staged.mark_finished()
             self._publish(staged)
@@ -79,18 +81,19 @@ class DayTable:
             self._publish(self._staging / f"attempt={attempt}")
 
     def _publish(self, staged: Folder) -> None:
-        if not (staged / DAYS_TO_PUBLISH).exists():
+        pending = staged.read_text(DAYS_TO_PUBLISH) if (staged / DAYS_TO_PUBLISH).exists() else ""
+        if not pending:
             return
-        days = [date.fromisoformat(text) for text in staged.read_text(DAYS_TO_PUBLISH).split()]
-        if days:
-            copy = DayTable(self.spark, (staged / "rows").path, self.schema, self.day_column)
-            for emptied in set(days).intersection(self.days()).difference(copy.days()):
-                write_table(self._no_rows().drop(self.day_column), self._day_folder(emptied).path)
-            self._write_days(copy.read(), days)
-            staged.write_text(DAYS_TO_PUBLISH, "")
+        days = [date.fromisoformat(text) for text in pending.split()]
+        copy = DayTable(self.spark, (staged / "rows").path, self.schema, self.day_column)
+        # Spark replaces only the days it has rows for.
+        for emptied in set(days).intersection(self.days()).difference(copy.days()):
+            replacing_writer(self.read([]).drop(self.day_column)).parquet(self._day_folder(emptied).path)
+        self._write_days(copy.read(), days)
+        staged.write_text(DAYS_TO_PUBLISH, "")
 
     def _write_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        replacing_writer(rows, [self.day_column], "dynamic").parquet(self.folder.path)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", self.day_column)
         self._mark_finished(days)
 
     def _mark_finished(self, days: Sequence[date]) -> None:
@@ -100,11 +103,5 @@ class DayTable:
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"
 
-    def _read(self, folder: Folder) -> DataFrame:
-        return self._conform(self.spark.read.schema(self.schema).parquet(folder.path))
-
-    def _no_rows(self) -> DataFrame:
-        return small_table(self.spark, [], self.schema)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, self.folder.path)

@@ -44,13 +44,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
 
 
-def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = (), scope: str = "static") -> DataFrameWriter:
-    """A writer that replaces the whole table, or with `scope` "dynamic" only the partitions it writes.
+def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces the whole table.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return balanced.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by)
+    return balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def write_table(

@@ -2,14 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from io import StringIO
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.schema import ACTION_DDL
+from cartcast.session import small_table
 from cartcast.sources.tables import TABLES, table_path
 
 
@@ -56,8 +62,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    assert_same_table(result.toArrow(), duck(folder).sql(sql).to_arrow_table())
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, allow_empty: bool = False) -> None:
+    expected = duck(folder).sql(sql).to_arrow_table()
+    assert allow_empty or expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)
 
 
 def plan_of(table: DataFrame) -> str:
@@ -79,3 +87,44 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def actions(spark: SparkSession, *records: tuple) -> DataFrame:
+    """A log of (user_id, item_id, behavior_type, event_time)."""
+    return small_table(spark, records, ACTION_DDL)
+
+
+def listing(spark: SparkSession, *items: int | None) -> DataFrame:
+    return small_table(spark, [(item,) for item in items], "item_id bigint")
+
+
+def december(day: int) -> date:
+    return date(2014, 12, day)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The files that Spark wrote under a folder. A rewritten file has a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Make a method raise `Stop`, instead of running, on the calls whose arguments meet `when`."""
+    original = getattr(owner, method)
+
+    def stop_or_run(*arguments):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments)
+
+    with patch.object(owner, method, stop_or_run):
+        yield
+
+
+def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
