@@ -1,4 +1,4 @@
-"""Whole jobs on a log with a planted rule, which a handful of trees can learn exactly."""
+"""Whole jobs on a log with a planted rule, which the trees can learn exactly."""
 
 from dataclasses import replace
 
@@ -13,7 +13,7 @@ from cartcast.plans.experiments import sweep_sampling_ratios, walk_forward
 from cartcast.plans.nightly import deploy_model, score_days
 from cartcast.plans.predict import predict_from_day_rows, predict_from_prepared, predict_from_windows
 from cartcast.schema import PAIR
-from cartcast.settings import COUNT_TREES, LONG_WINDOW, NIGHTLY, SHORT_WINDOW, Boosting
+from cartcast.settings import COUNT_TREES, LONG_WINDOW, NIGHTLY, SHORT_WINDOW, SMALL_TREES, Boosting
 from cartcast.sources.folders import Folder
 from cartcast.sources.submission import read_submission
 from tests.planted_shop import bought_on, planted_shop
@@ -34,7 +34,7 @@ def submitted(spark, output_dir):
 
 @pytest.mark.parametrize("preset", [SHORT_WINDOW, LONG_WINDOW], ids=["short", "long"])
 def test_a_window_job_submits_tomorrows_purchases(spark, shop, output_dir, preset):
-    scores = predict_from_windows(*shop, december(19), output_dir, replace(preset, boosting=FEW_TREES))
+    scores = predict_from_windows(*shop, december(19), output_dir, replace(preset, boosting=SMALL_TREES))
     assert submitted(spark, output_dir) == bought_on(19)
     [metrics] = spark.read.parquet(f"{output_dir}/holdout_metrics").collect()
     assert metrics.weighted_f1 == metrics.weighted_precision == metrics.weighted_recall == 1 > metrics.never_buy_f1
