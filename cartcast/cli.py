@@ -74,7 +74,9 @@ OPTIONS = {
     "catalog": Option("catalogue of target items, Parquet or CSV", _csv_or_parquet(csv.read_item_catalog)),
     "daily": Option("daily counts, Parquet or CSV", _csv_or_parquet(csv.read_daily_counts)),
     "labelled": Option(
-        "sampled tables, Parquet or CSV", lambda spark, paths: [_examples(spark, path) for path in paths], {"nargs": "+"}
+        "sampled tables, Parquet or CSV",
+        lambda spark, paths: [_examples(spark, path) for path in paths],
+        {"nargs": "+"},
     ),
     "unlabelled": Option("table to score, Parquet or CSV", _examples),
     "updates": Option("catalogue updates, Parquet", _parquet),

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer, VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.examples import with_features
+from cartcast.operators.ordering import number_rows, slice_by_range
 from cartcast.schema import COUNTS, FEATURES
 from cartcast.session import materialize
 from cartcast.settings import MAX_CATEGORIES
@@ -36,9 +37,19 @@ def category_indexer(max_categories: int, unseen: str) -> VectorIndexer:
 
 def index_labels(rows: DataFrame, *keys: str, by_frequency: bool = True) -> DataFrame:
     """Each group's labels with their `examples`, numbered from 0: most frequent first, then by value."""
-    classes = rows.dropna(subset="label").groupBy(*keys, "label").agg(F.count("*").alias("examples"))
+    classes = rows.groupBy(*keys, "label").agg(F.count("label").alias("examples")).where(F.col("examples") > 0)
     order = [F.desc("examples"), "label"] if by_frequency else ["label"]
-    return classes.withColumn("label_index", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    numbered = number_rows(slice_by_range(classes, keys, order), keys, order, "label_index")
+    return numbered.withColumn("label_index", (F.col("label_index") - 1).cast("int"))
+
+
+def learn_categories(examples: DataFrame, max_categories: int = MAX_CATEGORIES) -> dict[str, list[float]]:
+    """The features that have few values among `examples`, with those values in the order of their numbers."""
+    combinations = materialize(examples.select(COUNTS).distinct())
+    if combinations.isEmpty():
+        return {name: [] for name in FEATURES}
+    indexer = category_indexer(max_categories, "keep").fit(assemble_features(with_features(combinations)))
+    return {FEATURES[place]: sorted(numbers, key=numbers.get) for place, numbers in indexer.categoryMaps.items()}
 
 
 def index_features(
@@ -48,11 +59,11 @@ def index_features(
 
     A value that no example has drops its candidate, or with `unseen` "keep" gets the next free number.
     """
-    combinations = materialize(examples.select(COUNTS).distinct())
-    featured = with_features(candidates)
-    if combinations.isEmpty():
-        return featured.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))).where(F.lit(unseen == "keep"))
-    indexer = category_indexer(max_categories, unseen).fit(assemble_features(with_features(combinations)))
-    indexed = indexer.transform(assemble_features(featured)).withColumn("values", vector_to_array("indexed_features"))
-    recoded = indexed.withColumns({name: F.col("values")[place] for place, name in enumerate(FEATURES)})
-    return recoded.select(featured.columns)
+    recoded = with_features(candidates)
+    for name, values in learn_categories(examples, max_categories).items():
+        known = F.lit(values).cast("array<double>")
+        if unseen == "skip":
+            recoded = recoded.where(F.array_contains(known, F.col(name)))
+        place = F.nullif(F.array_position(known, F.col(name)), F.lit(0))
+        recoded = recoded.withColumn(name, F.coalesce(place - 1, F.lit(len(values))).cast("double"))
+    return recoded

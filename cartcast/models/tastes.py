@@ -11,20 +11,22 @@ rank unfamiliar items alike. A user's best few are therefore among their own ite
 shelves, which gives the exact shortlist without scoring every user against every item.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.days import shift
+from cartcast.days import example_days, shift
 from cartcast.functions.features import weighted_counts
 from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.operators.catalog import dedupe_catalog
-from cartcast.operators.events import valid_events
-from cartcast.operators.examples import pool_examples
+from cartcast.operators.counts import daily_counts, select_days
+from cartcast.operators.events import catalog_events, valid_events
+from cartcast.operators.frames import union_all
 from cartcast.operators.joins import lookup
 from cartcast.operators.ordering import number_rows, repeat_rows, slice_by_range
+from cartcast.operators.windows import rolling_activity
 from cartcast.schema import DAY_PAIR, PAIR
 from cartcast.session import materialize
 
@@ -105,35 +107,69 @@ def _ranked_shelves(items: DataFrame) -> DataFrame:
     return number_rows(sliced, ["shelf"], order, "rank").select("shelf", "rank", "item_id", "in_category", "in_shop")
 
 
-def cold_pair_candidates(
-    log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings = TASTES
-) -> DataFrame:
-    """Each user's best listed items without an event in the lookback, by `place`, with their `score`.
-
-    The log needs `item_category`. Unlisted items are never proposed, but they do reveal tastes.
-    `seen_before` tells a dormant pair from one the user has never touched.
-    """
+def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings) -> DataFrame:
+    """Each user's own listed items and the top of their shelves, with what was learnt about both sides."""
     interest = materialize(_pair_interest(log, target_day, settings))
     items = materialize(_item_appeal(interest, catalog))
     pairs = lookup(interest, items, ["item_id"])
     tastes = materialize(_user_tastes(pairs, settings))
-
-    familiar = lookup(
-        pairs.where("is_listed").withColumnRenamed("category", "shelf"), tastes, ["user_id", "shelf"]
+    shelves = materialize(_ranked_shelves(items))
+    return union_all(
+        lookup(pairs.where("is_listed").withColumnRenamed("category", "shelf"), tastes, ["user_id", "shelf"]),
+        lookup(repeat_rows(tastes, "depth", "rank"), shelves, ["shelf", "rank"]),
     )
-    suggested = lookup(repeat_rows(tastes, "depth", "rank"), materialize(_ranked_shelves(items)), ["shelf", "rank"])
-    # A pair found in several ways lacks some terms in some of them, so its highest score is the whole one.
+
+
+def _shortlist(options: DataFrame, settings: TasteSettings) -> DataFrame:
     score = (
-        settings.habit * F.coalesce("interest", F.lit(0.0)) / F.col("user_interest")
+        settings.habit * F.zeroifnull("interest") / F.col("user_interest")
         + settings.taste * F.col("liking") * F.col("in_category")
         + settings.popularity * F.col("in_shop")
     )
-    scored = pool_examples(familiar, suggested).groupBy(PAIR).agg(
-        F.max(score).alias("score"), F.bool_or("is_recent").alias("is_recent")
-    )
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
+    seen_before = F.col("is_recent").isNotNull().alias("seen_before")
+    # A pair found in several ways lacks some terms in some of them, so its highest score is the whole one.
     return (
-        scored.where(~F.col("is_recent").eqNullSafe(True))
-        .select("user_id", place.alias("place"), "item_id", "score", F.col("is_recent").isNotNull().alias("seen_before"))
+        options.groupBy(PAIR)
+        .agg(F.max(score).alias("score"), F.bool_or("is_recent").alias("is_recent"))
+        .where(~F.col("is_recent").eqNullSafe(True))
+        .select("user_id", place.alias("place"), "item_id", "score", seen_before)
         .where(F.col("place") <= settings.shortlist)
     )
+
+
+def cold_pair_candidates(
+    log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings = TASTES
+) -> DataFrame:
+    """Each user's best listed items without an event in the lookback, by `place`, with their `score`.
+
+    The log needs `item_category`. Unlisted items are never proposed, but they do reveal tastes.
+    `seen_before` tells a dormant pair from one the user has never touched.
+    """
+    return _shortlist(_options(log, catalog, target_day, settings), settings)
+
+
+def backtest_cold_candidates(
+    log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES
+) -> DataFrame:
+    """How many of a day's cold purchases the shortlists made before it hold, up to each `place`.
+
+    The `model` "tastes" stands beside "popularity", which proposes the same items to everyone.
+    """
+    options = _options(log, catalog, day, settings)
+    models = {"tastes": settings, "popularity": replace(settings, habit=0.0, taste=0.0, popularity=1.0)}
+    proposed = union_all(*[_shortlist(options, mix).withColumn("model", F.lit(name)) for name, mix in models.items()])
+
+    daily = daily_counts(catalog_events(log, catalog, example_days([day], settings.lookback)))
+    on_day = select_days(rolling_activity(daily, settings.lookback), [day], "label_day")
+    cold = materialize(on_day.where(~F.col("is_candidate") & (F.col("label") == 1)).select(*PAIR, "label"))
+
+    up_to_place = Window.partitionBy("model").orderBy("place")
+    return (
+        proposed.join(cold, PAIR, "left")
+        .groupBy("model", "place")
+        .agg(F.count("*").alias("proposed"), F.count("label").alias("hits"))
+        .withColumns({name: F.sum(name).over(up_to_place) for name in ("proposed", "hits")})
+        .withColumn("cold_purchases", F.lit(cold.count()).cast("bigint"))
+        .withColumn("recall", F.try_divide("hits", "cold_purchases"))
+    )

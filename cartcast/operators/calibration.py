@@ -9,7 +9,7 @@ leave O(n^(2/3)) blocks at worst and about n^(1/3) in practice.
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.metrics import score_histogram
@@ -40,14 +40,16 @@ def _pool_adjacent_violators() -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _pooled_blocks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per block of the fit, at its lowest score, spanning `_slice` to `last_slice`."""
-    widths = [1]
-    while widths[-1] < shuffle_partitions(points):
-        widths.append(widths[-1] * SLICES_PER_MERGE)
-    blocks = points.withColumn("last_slice", F.col("_slice"))
-    for width in widths:
-        grouped = blocks.withColumn("neighbours", F.floor(F.col("_slice") / width))
-        blocks = grouped.groupBy(*keys, "neighbours").applyInPandas(_pool_adjacent_violators(), grouped.schema)
-    return blocks
+
+    def pool(blocks: DataFrame, neighbours: Column) -> DataFrame:
+        grouped = blocks.withColumn("neighbours", neighbours)
+        return grouped.groupBy(*keys, "neighbours").applyInPandas(_pool_adjacent_violators(), grouped.schema)
+
+    blocks, width = points.withColumn("last_slice", F.col("_slice")), 1
+    while width < shuffle_partitions(points):
+        blocks = pool(blocks, F.floor(F.col("_slice") / width))
+        width *= SLICES_PER_MERGE
+    return pool(blocks, F.lit(0))
 
 
 def calibrate_probabilities(scored: DataFrame, *keys: str) -> DataFrame:

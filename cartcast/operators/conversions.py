@@ -5,7 +5,7 @@ These operators read unvalidated actions. An action's day is the start of its ti
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import shift
@@ -13,42 +13,49 @@ from cartcast.functions.times import day_prefix
 from cartcast.operators.ordering import repeat_rows
 from cartcast.schema import PAIR, PURCHASE
 
+EVENT_LOOKBACK = 6
 
-def events_between(actions: DataFrame, first: date, last: date) -> DataFrame:
-    """The actions from `first` to `last`, both included."""
+
+def _is_between(first: date, last: date) -> Column:
     time = F.col("event_time")
     # The plain range is implied by the exact test, but only the range reaches the file scan.
     in_range = time.between(first.isoformat(), shift(last, 1).isoformat())
-    return actions.where(in_range & day_prefix(time).between(first.isoformat(), last.isoformat()))
+    return in_range & day_prefix(time).between(first.isoformat(), last.isoformat())
+
+
+def _is_purchase_on(day: date) -> Column:
+    return _is_between(day, day) & (F.col("behavior_type") == PURCHASE)
+
+
+def events_between(actions: DataFrame, first: date, last: date) -> DataFrame:
+    """The actions from `first` to `last`, both included."""
+    return actions.where(_is_between(first, last))
 
 
 def purchases_on(actions: DataFrame, day: date) -> DataFrame:
     """The purchases of one day."""
-    return events_between(actions, day, day).where(F.col("behavior_type") == PURCHASE)
+    return actions.where(_is_purchase_on(day))
 
 
-def flag_events(actions: DataFrame, purchases: DataFrame, fan_out: bool = True) -> DataFrame:
-    """(user_id, item_id, flag) per action: 1 if its pair is among `purchases`, else 0.
+def flag_events(actions: DataFrame, label_day: date, lookback: int = EVENT_LOOKBACK, fan_out: bool = True) -> DataFrame:
+    """(user_id, item_id, flag) per action of the window: 1 if its pair is bought on `label_day`, else 0.
 
-    With `fan_out`, an action appears once per purchase of its pair, which weighs repeat buyers higher.
-    Both sides are counted per pair instead of joined row by row. A null id matches nothing.
+    With `fan_out`, an action appears once per such purchase, which weighs repeat buyers higher. Actions and
+    purchases are counted per pair instead of joined row by row. A null id matches no purchase.
     """
-    is_purchase = F.col("is_purchase")
-    both = actions.select(*PAIR, F.lit(False).alias("is_purchase")).unionByName(
-        purchases.dropna(subset=PAIR).select(*PAIR, F.lit(True).alias("is_purchase"))
-    )
-    weight = F.greatest(F.count_if(is_purchase), F.lit(1)) if fan_out else F.lit(1)
-    pairs = both.groupBy(PAIR).agg(
-        F.bool_or(is_purchase).cast("int").alias("flag"), (F.count_if(~is_purchase) * weight).alias("copies")
-    )
+    has_pair = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    purchases = F.count_if(has_pair & _is_purchase_on(label_day))
+    in_window = F.count_if(_is_between(shift(label_day, -lookback), shift(label_day, -1)))
+    copies = in_window * F.greatest(purchases, F.lit(1)) if fan_out else in_window
+    pairs = actions.groupBy(PAIR).agg((purchases > 0).cast("int").alias("flag"), copies.alias("copies"))
     return repeat_rows(pairs, "copies", "copy").drop("copy")
 
 
-def converted_events(actions: DataFrame, purchases: DataFrame, fan_out: bool = True) -> DataFrame:
-    """The pair of each action that led to a purchase."""
-    return flag_events(actions, purchases, fan_out).where(F.col("flag") == 1).select(PAIR)
+def converted_events(flagged: DataFrame) -> DataFrame:
+    """The pair of each flagged action that led to a purchase."""
+    return flagged.where(F.col("flag") == 1).select(PAIR)
 
 
-def unconverted_events(actions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The pair of each action that led to none."""
-    return flag_events(actions, purchases).where(F.col("flag") == 0).select(PAIR)
+def unconverted_events(flagged: DataFrame) -> DataFrame:
+    """The pair of each flagged action that led to none."""
+    return flagged.where(F.col("flag") == 0).select(PAIR)

@@ -2,23 +2,27 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.times import hour_number, start_of_hour
 from cartcast.operators.events import rejection_reason
+from cartcast.operators.frames import with_costly_columns
 
 LATE_AFTER_HOURS = 72
 
 
 def with_arrival(deliveries: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Add `lag_hours` from action to receipt, and `arrival`: "malformed", "early", "timely" or "late"."""
-    event_hour = F.when(rejection_reason().isNull(), F.col("event_time").try_cast("timestamp_ntz"))
     lag = F.col("lag_hours")
     arrival = (
-        F.when(lag.isNull(), "malformed").when(lag < 0, "early").when(lag < late_after_hours, "timely").otherwise("late")
+        F.when(lag.isNull(), "malformed")
+        .when(lag < 0, "early")
+        .when(lag < late_after_hours, "timely")
+        .otherwise("late")
     )
-    lagged = deliveries.withColumn("lag_hours", hour_number(F.col("received_at")) - hour_number(event_hour))
+    hours = hour_number(F.col("received_at")) - hour_number(F.col("event_time").try_cast("timestamp_ntz"))
+    lagged = with_costly_columns(deliveries, {"lag_hours": F.when(rejection_reason().isNull(), hours)})
     return lagged.withColumn("arrival", arrival)
 
 
@@ -38,6 +42,7 @@ def split_by_receipt(deliveries: DataFrame, parts: int) -> list[DataFrame]:
         return [deliveries]
     received = F.col("received_at")
     quantiles = F.percentile_approx(received, [part / parts for part in range(1, parts)], accuracy=100)
+    # The cuts travel as text, because Python would read a datetime literal in its own time zone.
     texts = deliveries.agg(quantiles.cast("array<string>")).first()[0] or []
-    cuts: list[Column] = [received < F.lit(text).cast("timestamp_ntz") for text in dict.fromkeys(texts)]
+    cuts = [received < F.lit(text).cast("timestamp_ntz") for text in dict.fromkeys(texts)]
     return [deliveries.where(~earlier & later) for earlier, later in pairwise([F.lit(False), *cuts, F.lit(True)])]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.features import feature_columns
+from cartcast.operators.frames import union_all
 from cartcast.operators.windows import labelled_totals, rolling_totals, window_totals
 from cartcast.schema import FEATURES, PAIR
 from cartcast.settings import LOOKBACK, SCORING_CAP, TRAINING_CAP, WEIGHTS, Experiment, FeatureWeights
@@ -45,14 +46,14 @@ def experiment_totals(daily: DataFrame, target_day: date, experiment: Experiment
 
 
 def pool_examples(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables, matched by column name. A column that a table lacks is null in its rows."""
-    return reduce(lambda pooled, table: pooled.unionByName(table, allowMissingColumns=True), tables)
+    """All rows of tables that have the same columns, in any order."""
+    return reduce(DataFrame.unionByName, tables)
 
 
 def pool_datasets(**datasets: DataFrame) -> DataFrame:
-    """Pool tables under a leading `dataset` column that holds their names."""
+    """Pool tables under a leading `dataset` column that holds their names. Labels that one lacks are null."""
     named = [table.select(F.lit(name).alias("dataset"), "*") for name, table in datasets.items()]
-    return pool_examples(*named)
+    return union_all(*named)
 
 
 def project_model_columns(

@@ -24,9 +24,13 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "i
     if keys_only:
         dimension = dimension.select(keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(dimension) <= limit:
+    size = _size_in_bytes(dimension)
+    if size <= limit:
         return rows.join(F.broadcast(dimension), keys, how)
-    return _salted_join(rows, dimension.distinct() if keys_only else dimension, keys, how)
+    salted_rows, salted_dimension = _salt(rows, dimension.distinct() if keys_only else dimension, keys)
+    # Where a partition of the dimension fits in memory, hashing it saves sorting the rows.
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows) else "merge"
+    return salted_rows.join(salted_dimension.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -37,8 +41,8 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return sum(size or 0 for size in rows.agg(*sizes).first())
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that deals a hot key's rows over several salts and copies its match to each."""
+def _salt(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's rows over several values of `_salt`, and copy its dimension row to each."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -50,7 +54,7 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: st
     right = with_salts(dimension).select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left, right
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

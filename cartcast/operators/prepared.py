@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.numbers import readable_count, readable_label
 from cartcast.operators.examples import cap_repeat_buyers
+from cartcast.operators.frames import with_costly_columns
 from cartcast.schema import COUNTS, PAIR
 from cartcast.settings import SCORING_CAP, TRAINING_CAP
 
@@ -30,7 +31,7 @@ def coerce_numeric(prepared: DataFrame) -> DataFrame:
     }
     typed = {name: readable_count(F.col(name)) for name in COUNTS}
     typed |= {name: column for name, column in optional.items() if name in renamed.columns}
-    return renamed.withColumns(typed)
+    return with_costly_columns(renamed, typed)
 
 
 def _is_complete(typed: DataFrame) -> Column:

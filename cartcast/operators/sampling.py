@@ -68,7 +68,7 @@ def assign_folds(
 ) -> DataFrame:
     """Add `fold` by shuffling each stratum and dealing it out, so its folds differ by at most one row.
 
-    `keys` identify an example.
+    `keys` identify an example. The examples are read twice, so materialize them if they are costly.
     """
     draw = uniform_draw("fold", seed, keys)
     dealt = number_rows(slice_by_draw(examples, draw), strata, [draw, *keys], "fold")

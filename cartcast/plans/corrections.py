@@ -19,6 +19,9 @@ from cartcast.sources.batch_table import KeyedTable
 from cartcast.sources.day_table import DayTable
 from cartcast.sources.tables import TABLES
 
+REJECTED_UPDATE_DDL = f"{TABLES['catalog_updates']}, reason string"
+EXAMPLE_DDL = f"label_day date, {TOTALS_DDL}, label double"
+
 
 def merge_catalog_updates(catalog: DataFrame, updates: DataFrame, output_dir: str) -> Screened:
     """Apply updates to the stored `catalog`, which the first run starts from the given one.
@@ -28,7 +31,7 @@ def merge_catalog_updates(catalog: DataFrame, updates: DataFrame, output_dir: st
     """
     spark = catalog.sparkSession
     listings = KeyedTable(spark, f"{output_dir}/catalog", LISTING_DDL, ["item_id"])
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", f"{TABLES['catalog_updates']}, reason string", ["update_id"])
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", REJECTED_UPDATE_DDL, ["update_id"])
     if not listings.changes.batches():
         listings.upsert(initial_listings(catalog), 0)
 
@@ -53,7 +56,7 @@ def relabel_examples(
     """
     days = example_days(label_days, lookback)
     keys = ["label_day", *PAIR]
-    table = DayTable(log.sparkSession, f"{output_dir}/examples", f"label_day date, {TOTALS_DDL}, label double", "label_day")
+    table = DayTable(log.sparkSession, f"{output_dir}/examples", EXAMPLE_DDL, "label_day")
     logged = catalog_events(log, catalog, days)
     if missing := table.unfinished(label_days):
         table.replace_days(rolling_totals(daily_counts(logged), missing, lookback), missing)
@@ -61,7 +64,7 @@ def relabel_examples(
     late = materialize(catalog_events(late_actions, catalog, days).distinct())
     affected = lookup(logged, late, PAIR, "left_semi").unionByName(late)
     current = rolling_totals(daily_counts(affected), label_days, lookback)
-    stored = table.read(label_days).select(*keys, F.array(*COUNTS).alias("old_counts"), F.col("label").alias("old_label"))
+    stored = table.read(label_days).select(*keys, F.array(*COUNTS), "label").toDF(*keys, "old_counts", "old_label")
     change_kind = (
         F.when(F.col("old_label").isNull(), "added")
         .when(F.col("old_label") != F.col("label"), "relabelled")

@@ -84,10 +84,12 @@ class DailyStore:
         changes = materialize(daily_masks(events, "change_kind"))
         inserts = _as_logged(changes.where(F.col("change_kind") == "insert").drop("change_kind"))
 
+        def restated(stored: DataFrame) -> DataFrame:
+            return lookup(stored, items, ["item_id"], "left_anti").unionByName(inserts)
+
         self.table.recover()
         outdated = lookup(self.table.read(), items, ["item_id"], "left_semi")
-        days = distinct_days(outdated.select("time_day").union(inserts.select("time_day")))
-        self.table.update_days(days, lambda stored: lookup(stored, items, ["item_id"], "left_anti").unionByName(inserts))
+        self.table.update_days(distinct_days(outdated.unionByName(inserts)), restated)
         return changes.select(*DAY_PAIR, *COUNTS, "change_kind")
 
 

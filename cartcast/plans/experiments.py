@@ -109,13 +109,15 @@ def walk_forward(
     """
     spark = log.sparkSession
     store = DailyStore(spark, output_dir)
-    store.build_if_absent(log, catalog, [day for target in target_days for day in (*experiment.input_days(target), target)])
+    earlier_days = [day for target in target_days for day in experiment.input_days(target)]
+    store.build_if_absent(log, catalog, [*earlier_days, *target_days])
 
     def replay(day: date) -> DataFrame:
         examples, _ = experiment_totals(store.counts(experiment.input_days(day)), day, experiment)
         model = fit_model(tally_examples(rebalance(examples, experiment)), experiment.boosting)
         candidates = training_examples(store.counts(), day, experiment.scoring_lookback, experiment.scoring_cap)
-        return model.score(candidates).select(F.lit(day).alias("target_day"), *PAIR, "label", "probability", "prediction")
+        scored = model.score(candidates)
+        return scored.select(F.lit(day).alias("target_day"), *PAIR, "label", "probability", "prediction")
 
     scores = write_table(pool_examples(*concurrently(spark, replay, target_days)), f"{output_dir}/scores")
     write_table(positive_class_metrics(scores, "target_day"), f"{output_dir}/metrics")

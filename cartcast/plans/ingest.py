@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.events import rejection_reason, restricted_log, valid_events
-from cartcast.operators.examples import pool_examples
+from cartcast.operators.frames import union_all
 from cartcast.schema import ACTION_DDL, EVENT_DDL, PAIR
 from cartcast.session import materialize
 from cartcast.sources.batch_table import BatchTable
@@ -69,7 +69,7 @@ def import_saved_runs(files: LandedFiles, output_dir: str) -> DataFrame:
     last_metrics = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position"))).alias(name) for name in METRIC_LABELS
     ]
-    evidence = pool_examples(lines, pairs.select("file_name", F.lit(True).alias("is_stored")), files.names())
+    evidence = union_all(lines, pairs.select("file_name", F.lit(True).alias("is_stored")), files.names())
     metrics = evidence.groupBy("file_name").agg(
         F.count("user_id").alias("pair_lines"),
         F.count("is_stored").alias("distinct_pairs"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before, example_days, shift
 from cartcast.operators.catalog import dedupe_catalog
-from cartcast.operators.conversions import events_between, flag_events, purchases_on
+from cartcast.operators.conversions import EVENT_LOOKBACK, events_between, flag_events
 from cartcast.operators.counts import daily_counts, distinct_days
 from cartcast.operators.events import catalog_events, restricted_log, valid_events
 from cartcast.operators.examples import (
@@ -28,7 +28,6 @@ from cartcast.sources.landing import LandedFiles
 from cartcast.sources.records import good_lines, parse_actions, parse_listings
 from cartcast.sources.tables import checkpoint_stage, create_table_as, write_table
 
-EVENT_LABEL_LOOKBACK = 6
 DAYS_PER_BACKFILL_STEP = 32
 
 
@@ -100,13 +99,13 @@ def save_event_labels(
     label_day: date,
     table_name: str,
     output_dir: str,
-    lookback: int = EVENT_LABEL_LOOKBACK,
+    lookback: int = EVENT_LOOKBACK,
     fan_out: bool = True,
 ) -> DataFrame:
     """Flag the window's actions by the purchases of `label_day`, as the catalog table `table_name`."""
-    actions = restricted_log(events_between(log, shift(label_day, -lookback), shift(label_day, -1)), catalog)
-    purchases = restricted_log(purchases_on(log, label_day), catalog)
-    return create_table_as(flag_events(actions, purchases, fan_out), table_name, f"{output_dir}/event_labels")
+    actions = restricted_log(events_between(log, shift(label_day, -lookback), label_day), catalog)
+    flagged = flag_events(actions, label_day, lookback, fan_out)
+    return create_table_as(flagged, table_name, f"{output_dir}/event_labels")
 
 
 def estimate_window_reach(events: DataFrame, output_dir: str, lookback: int = LOOKBACK) -> DataFrame:

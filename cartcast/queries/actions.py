@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.days import days_before
+from cartcast.days import shift
 from cartcast.operators import catalog, conversions, events
 from cartcast.plans import ingest, prepare
 from cartcast.queries import sql
@@ -10,6 +10,8 @@ from cartcast.queries.season import EVENT_LABEL_DAY, log_and_catalog
 from cartcast.session import scratch_folder
 from cartcast.sources.tables import load_table
 
+FIRST_FLAGGED_DAY = shift(EVENT_LABEL_DAY, -conversions.EVENT_LOOKBACK)
+
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows that fail validation, each with the first reason. Clean rows are stored apart."""
@@ -72,9 +74,8 @@ FROM behavior_log WHERE {sql.IS_LISTED}"""
 
 def events_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct actions on listed items in the six days before 28 November."""
-    first, *_, last = days_before(EVENT_LABEL_DAY, prepare.EVENT_LABEL_LOOKBACK)
     log, listed = log_and_catalog(spark, data_dir)
-    return events.restricted_log(conversions.events_between(log, first, last), listed)
+    return events.restricted_log(conversions.events_between(log, FIRST_FLAGGED_DAY, shift(EVENT_LABEL_DAY, -1)), listed)
 
 
 EVENTS_BETWEEN_SQL = f"{RESTRICTED_LOG_SQL} AND left(event_time, 10) BETWEEN '2014-11-22' AND '2014-11-27'"
@@ -89,9 +90,15 @@ def purchases_on(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASES_ON_SQL = f"{RESTRICTED_LOG_SQL} AND left(event_time, 10) = '2014-11-28' AND behavior_type = 4"
 
 
+def _flagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, listed = log_and_catalog(spark, data_dir)
+    week = events.restricted_log(conversions.events_between(log, FIRST_FLAGGED_DAY, EVENT_LABEL_DAY), listed)
+    return conversions.flag_events(week, EVENT_LABEL_DAY)
+
+
 def converted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair of each action of those six days, once per purchase of that pair on the seventh."""
-    return conversions.converted_events(events_between(spark, data_dir), purchases_on(spark, data_dir))
+    return conversions.converted_events(_flagged_events(spark, data_dir))
 
 
 CONVERTED_EVENTS_SQL = f"""
@@ -100,7 +107,7 @@ SELECT user_id, item_id FROM ({EVENTS_BETWEEN_SQL}) JOIN ({PURCHASES_ON_SQL}) US
 
 def unconverted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair of each action of those six days whose pair was not bought on the seventh."""
-    return conversions.unconverted_events(events_between(spark, data_dir), purchases_on(spark, data_dir))
+    return conversions.unconverted_events(_flagged_events(spark, data_dir))
 
 
 UNCONVERTED_EVENTS_SQL = f"""
@@ -110,7 +117,8 @@ SELECT user_id, item_id FROM ({EVENTS_BETWEEN_SQL}) ANTI JOIN ({PURCHASES_ON_SQL
 def event_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six days of actions flagged by the purchases of the seventh, saved as `cartcast_event_labels`."""
     output_dir = scratch_folder(spark, "event_labels")
-    return prepare.save_event_labels(*log_and_catalog(spark, data_dir), EVENT_LABEL_DAY, "cartcast_event_labels", output_dir)
+    log, listed = log_and_catalog(spark, data_dir)
+    return prepare.save_event_labels(log, listed, EVENT_LABEL_DAY, "cartcast_event_labels", output_dir)
 
 
 EVENT_LABEL_TABLE_SQL = f"""

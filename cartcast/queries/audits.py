@@ -5,7 +5,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before
-from cartcast.operators.examples import cap_repeat_buyers, pool_examples, scoring_candidates, training_examples
+from cartcast.operators.counts import daily_counts
+from cartcast.operators.examples import cap_repeat_buyers, scoring_candidates, training_examples
+from cartcast.operators.frames import union_all
 from cartcast.operators.sketches import heavy_keys
 from cartcast.operators.windows import window_totals
 from cartcast.plans.prepare import estimate_window_reach
@@ -13,15 +15,15 @@ from cartcast.queries import sql
 from cartcast.queries.season import LABEL_DAY, TARGET_DAY, TEST_DAY, TRAINING_DAYS, log_and_catalog, log_events
 from cartcast.reports import audits, features
 from cartcast.schema import FEATURES
-from cartcast.session import scratch_folder
+from cartcast.session import materialize, scratch_folder
 from cartcast.settings import LONG_WINDOW
 from cartcast.sources.tables import load_table, table_path
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and non-null counts of every column of the raw log and the catalogue."""
-    names = ("behavior_log", "item_catalog")
-    return pool_examples(*[audits.profile_table(spark.read.parquet(table_path(data_dir, name)), name) for name in names])
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in ("behavior_log", "item_catalog")}
+    return union_all(*[audits.profile_table(table, name) for name, table in tables.items()])
 
 
 PROFILE_TABLE_SQL = " UNION ALL ".join(
@@ -70,9 +72,8 @@ def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_window_reach(log_events(spark, data_dir), scratch_folder(spark, "window_reach"))
 
 
-def _long_training_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = log_events(spark, data_dir, days_before(TEST_DAY, LONG_WINDOW.lookback))
-    return cap_repeat_buyers(window_totals(events, TEST_DAY, LONG_WINDOW.lookback), LONG_WINDOW.training_cap)
+def _long_training_totals(activity: DataFrame) -> DataFrame:
+    return cap_repeat_buyers(window_totals(activity, TEST_DAY, LONG_WINDOW.lookback), LONG_WINDOW.training_cap)
 
 
 def _feature_values(day: str, lookback: int, cap: int) -> str:
@@ -83,7 +84,8 @@ def _feature_values(day: str, lookback: int, cap: int) -> str:
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that cut each five-day training feature into 32 equally filled bins."""
-    return features.feature_bins(_long_training_totals(spark, data_dir))
+    events = log_events(spark, data_dir, days_before(TEST_DAY, LONG_WINDOW.lookback))
+    return features.feature_bins(_long_training_totals(events))
 
 
 APPROX_FEATURE_BINS_SQL = f"""{sql.WITH_EVENTS}
@@ -94,9 +96,9 @@ FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM {_feature_values
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature differs between the five-day training table and the four-day scoring table."""
-    events = log_events(spark, data_dir, days_before(TARGET_DAY, LONG_WINDOW.scoring_lookback))
-    candidates = scoring_candidates(events, TARGET_DAY, LONG_WINDOW.scoring_lookback, LONG_WINDOW.scoring_cap)
-    return features.feature_drift(_long_training_totals(spark, data_dir), candidates)
+    daily = materialize(daily_counts(log_events(spark, data_dir, LONG_WINDOW.input_days(TARGET_DAY))))
+    candidates = scoring_candidates(daily, TARGET_DAY, LONG_WINDOW.scoring_lookback, LONG_WINDOW.scoring_cap)
+    return features.feature_drift(_long_training_totals(daily), candidates)
 
 
 FEATURE_DRIFT_SQL = f"""{sql.WITH_EVENTS},

@@ -13,7 +13,7 @@ from cartcast.sources.tables import load_table
 
 def _store_of_log(spark: SparkSession, data_dir: str) -> DailyStore:
     store = DailyStore(spark, scratch_folder(spark, "daily_store"))
-    store.build_if_absent(*log_and_catalog(spark, data_dir))
+    store.rebuild(*log_and_catalog(spark, data_dir))
     return store
 
 

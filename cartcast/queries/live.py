@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.plans.nightly import deploy_model
 from cartcast.queries import sql
 from cartcast.queries.season import TARGET_DAY, log_and_catalog
 from cartcast.session import scratch_folder
@@ -99,6 +98,4 @@ GROUP BY ALL"""
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live candidate pair, scored by a model that was fitted on the log and saved beforehand."""
-    log, catalog = log_and_catalog(spark, data_dir)
-    deployment = deploy_model(log, catalog, TARGET_DAY, scratch_folder(spark, "live_model"))
-    return _replay(spark, data_dir, jobs.keep_scores, catalog, deployment)
+    return _replay(spark, data_dir, jobs.keep_scores, *log_and_catalog(spark, data_dir), TARGET_DAY)

@@ -101,7 +101,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.feature_importance(sample_examples(spark, data_dir))
 
 
+def _whole_log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(table_path(data_dir, "behavior_log")), load_table(spark, data_dir, "item_catalog")
+
+
 def cold_pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten likeliest purchases for 19 December among the items no lookback window offers."""
-    log = spark.read.parquet(table_path(data_dir, "behavior_log"))
-    return tastes.cold_pair_candidates(log, load_table(spark, data_dir, "item_catalog"), TARGET_DAY)
+    return tastes.cold_pair_candidates(*_whole_log_and_catalog(spark, data_dir), TARGET_DAY)
+
+
+def cold_pair_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of 18 December's cold purchases those shortlists would have held, beside best-seller lists."""
+    return tastes.backtest_cold_candidates(*_whole_log_and_catalog(spark, data_dir), TEST_DAY)

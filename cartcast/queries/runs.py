@@ -34,7 +34,8 @@ def predicted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB folds isnan() to false from Parquet statistics, which leave NaN out.
 PREDICTED_PAIRS_SQL = """
-SELECT DISTINCT run_id, user_id, item_id FROM past_predictions WHERE prediction > 0 AND prediction::TEXT NOT LIKE '%nan'"""
+SELECT DISTINCT run_id, user_id, item_id FROM past_predictions
+WHERE prediction > 0 AND prediction::TEXT NOT LIKE '%nan'"""
 
 
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:

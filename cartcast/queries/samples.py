@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.numbers import readable_count
+from cartcast.functions.numbers import readable_count, readable_label
 from cartcast.models import encoding
 from cartcast.operators import prepared, sampling
 from cartcast.operators.examples import project_model_columns, with_features
@@ -11,6 +11,7 @@ from cartcast.queries import sql
 from cartcast.queries.season import POOLED_SAMPLES, sample_examples, sample_rows
 from cartcast.reports.audits import sample_overlap
 from cartcast.schema import FEATURES, PAIR
+from cartcast.session import materialize
 from cartcast.sources.tables import load_table, sql_over_views
 
 
@@ -41,7 +42,8 @@ SELECT row_id, sample_name, label, [{sql.FEATURE_COLUMNS}] AS features FROM {sql
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's classes, numbered from the most frequent."""
     label = readable_count(F.col("labels")).alias("label")
-    return encoding.index_labels(load_table(spark, data_dir, "sampled_examples").select("sample_name", label), "sample_name")
+    labels = load_table(spark, data_dir, "sampled_examples").select("sample_name", label)
+    return encoding.index_labels(labels, "sample_name")
 
 
 INDEX_LABELS_SQL = f"""
@@ -80,9 +82,9 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's examples dealt into five folds with the same class balance."""
-    typed = prepared.coerce_numeric(load_table(spark, data_dir, "sampled_examples"))
-    labelled = typed.select("row_id", "sample_name", "label").dropna(subset="label")
-    return sampling.assign_folds(labelled, ["row_id"], strata=["sample_name", "label"])
+    label = readable_label(F.col("labels")).alias("label")
+    labelled = load_table(spark, data_dir, "sampled_examples").select("row_id", "sample_name", label).dropna()
+    return sampling.assign_folds(materialize(labelled), ["row_id"], strata=["sample_name", "label"])
 
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

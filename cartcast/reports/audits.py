@@ -11,7 +11,7 @@ from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.functions.numbers import readable_count
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.events import rejection_reason
-from cartcast.operators.examples import pool_examples
+from cartcast.operators.frames import union_all
 from cartcast.operators.joins import lookup
 from cartcast.operators.prepared import OWN_NAMES
 from cartcast.schema import COUNTS, DAY_PAIR, EVENT, PAIR
@@ -119,7 +119,7 @@ def sample_overlap(prepared: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     matches = {"rows_a": [], "same_pair_rows": PAIR, "identical_rows": [*PAIR, *numbers]}
-    met = pool_examples(*[_rows_met_in(examples, keys, name) for name, keys in matches.items()])
+    met = union_all(*[_rows_met_in(examples, keys, name) for name, keys in matches.items()])
     return (
         met.where(F.col("sample_a") != F.col("sample_b"))
         .groupBy("sample_a", "sample_b")

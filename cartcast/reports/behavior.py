@@ -125,4 +125,5 @@ def heavy_non_buyers(events: DataFrame) -> DataFrame:
     heavy = users.where(~F.col("buys") & (F.col("event_count") > _median(users, "event_count")))
     their_events = lookup(events, heavy, ["user_id"], "left_semi")
     items = their_events.groupBy("user_id").agg(F.count_distinct("item_id").alias("item_count"))
-    return heavy.join(items, "user_id").select("user_id", "event_count", "item_count", "active_hours", "peak_hour_events")
+    described = heavy.join(items, "user_id")
+    return described.select("user_id", "event_count", "item_count", "active_hours", "peak_hour_events")

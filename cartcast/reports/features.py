@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.models.tally import tally_examples
-from cartcast.operators.examples import pool_datasets, pool_examples, with_features
+from cartcast.operators.examples import pool_datasets, with_features
+from cartcast.operators.frames import union_all
 from cartcast.schema import COUNTS, FEATURES
 from cartcast.session import materialize, small_table
 
@@ -70,7 +71,7 @@ def feature_correlations(examples: DataFrame) -> DataFrame:
     ).first()
     centred = tally.withColumns({name: F.col(name) - mean for name, mean in zip(variables, means)})
     # A row of nulls changes no sum, but lists every two variables even if there are no examples.
-    centred = pool_examples(centred, small_table(examples.sparkSession, [(None,)], "weight bigint"))
+    centred = union_all(centred, small_table(examples.sparkSession, [(None,)], "weight bigint"))
     couples = [
         F.struct(F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"), F.col(a).alias("a"), F.col(b).alias("b"))
         for a, b in combinations(variables, 2)

@@ -22,7 +22,8 @@ def _picks(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def grade_predictions(runs: DataFrame, predictions: DataFrame, log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each run's picks graded against all purchases of listed items on its target day."""
-    purchases = catalog_events(log.where(F.col("behavior_type") == PURCHASE), catalog, distinct_days(runs, "target_day"))
+    target_days = distinct_days(runs, "target_day")
+    purchases = catalog_events(log.where(F.col("behavior_type") == PURCHASE), catalog, target_days)
     bought = materialize(purchases.select(F.col("time_day").alias("target_day"), *PAIR).distinct())
     per_run = (
         _picks(runs, predictions)
@@ -59,11 +60,12 @@ def run_agreement(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     )
     own = shared.where(F.col("run_a") == F.col("run_b")).select("run_a", "shared_picks").toDF("run_id", "picks")
     sized = runs.join(own, "run_id", "left").select("run_id", "target_day", F.zeroifnull("picks"))
-    rivals = sized.toDF("run_a", "target_day", "picks_a").join(sized.toDF("run_b", "target_day", "picks_b"), "target_day")
+    first, second = (sized.toDF(f"run_{side}", "target_day", f"picks_{side}") for side in "ab")
     both = F.zeroifnull("shared_picks")
     only_a, only_b = F.col("picks_a") - both, F.col("picks_b") - both
     return (
-        rivals.where(F.col("run_a") < F.col("run_b"))
+        first.join(second, "target_day")
+        .where(F.col("run_a") < F.col("run_b"))
         .join(shared, ["run_a", "run_b"], "left")
         .select(
             "run_a",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.numbers import ID_DIGITS, readable_id
 from cartcast.functions.times import is_hour_text
+from cartcast.operators.frames import with_costly_columns
 from cartcast.schema import CODES, PAIR
 
 # The labels of the metric lines at the end of a saved run, by the column they fill.
@@ -36,11 +37,11 @@ def parse_records(records: DataFrame, readers: Mapping[str, Callable[[Column], C
     """
     places = {name: F.array_position("header", name).cast("int") for name in readers}
     split = records.withColumn("fields", F.split("line", ","))
-    texts = split.withColumns({name: F.get("fields", place - 1) for name, place in places.items()})
-    typed = texts.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    values = {name: read(F.get("fields", places[name] - 1)) for name, read in readers.items()}
+    typed = with_costly_columns(split, {"field_count": F.array_size("fields"), **values})
     reason = F.coalesce(
         *[F.when(place == 0, f"no_{name}_column") for name, place in places.items()],
-        F.when(F.array_size("fields") != F.array_size("header"), "wrong_field_count"),
+        F.when(F.col("field_count") != F.array_size("header"), "wrong_field_count"),
         *[F.when(F.col(name).isNull(), f"bad_{name}") for name in readers],
     )
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
@@ -79,9 +80,9 @@ def parse_run_lines(lines: DataFrame) -> DataFrame:
         name: F.when(is_pair, F.substring_index(line, ",", end).try_cast("bigint"))
         for name, end in zip(PAIR, (1, -1))
     }
+    value = F.substring_index(line, ":", -1).try_cast("double")
     metrics = {
-        name: F.when(line.rlike(rf"\A{label}[0-9]+\.[0-9]+\z"), F.substring_index(line, ":", -1).try_cast("double"))
-        for name, label in METRIC_LABELS.items()
+        name: F.when(line.rlike(rf"\A{label}[0-9]+\.[0-9]+\z"), value) for name, label in METRIC_LABELS.items()
     }
     parsed = lines.where(line != ",".join(PAIR)).withColumns(ids | metrics)
     return parsed.withColumn("is_bad", F.coalesce("user_id", *METRIC_LABELS).isNull()).drop("line")

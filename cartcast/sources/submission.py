@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.operators.examples import pool_examples, predicted_pairs
+from cartcast.operators.examples import predicted_pairs
+from cartcast.operators.frames import union_all
 from cartcast.operators.ordering import number_rows, slice_by_range
 from cartcast.schema import PAIR, PAIR_DDL, ddl
 from cartcast.sources.folders import Folder
@@ -40,7 +41,7 @@ def write_submission(
         *[F.col(name).cast("string") for name in PAIR],
     )
     if header:
-        sizes = pool_examples(scored.select(*by), pairs).groupBy(*by).agg(F.count("user_id").alias("pairs"))
+        sizes = union_all(scored.select(*by), pairs).groupBy(*by).agg(F.count("user_id").alias("pairs"))
         first_lines = F.sequence(F.lit(1), F.greatest("pairs", F.lit(1)), F.lit(lines_per_file))
         headers = sizes.select(
             *by,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cartcast.operators.counts import distinct_days, select_days
 from cartcast.operators.deliveries import LATE_AFTER_HOURS, hourly_health, with_arrival
 from cartcast.operators.events import catalog_events, rejection_reason, restrict_to_catalog, valid_events
 from cartcast.operators.examples import with_features
-from cartcast.plans.nightly import Deployment
+from cartcast.plans.nightly import deploy_model
 from cartcast.schema import (
     ACTION,
     DAY_PAIR,
@@ -24,7 +25,7 @@ from cartcast.schema import (
     TOTALS_DDL,
     ddl,
 )
-from cartcast.settings import LOOKBACK, SCORING_CAP
+from cartcast.settings import LOOKBACK, NIGHTLY, SCORING_CAP, Experiment
 from cartcast.sources.batch_table import BatchTable, KeyedTable
 from cartcast.sources.day_table import DayTable
 from cartcast.streaming import aggregations
@@ -121,12 +122,20 @@ def keep_window_features(
 
 
 def keep_scores(
-    feed: DataFrame, catalog: DataFrame, deployment: Deployment, output_dir: str, late_after_hours: int | None = None
+    feed: DataFrame,
+    log: DataFrame,
+    catalog: DataFrame,
+    first_target_day: date,
+    output_dir: str,
+    experiment: Experiment = NIGHTLY,
+    late_after_hours: int | None = None,
 ) -> StreamJob:
     """Keep `live_scores` current per target day and pair, rescoring the pairs of each micro-batch.
 
-    Every event counts however late, unless `late_after_hours` is given to bound the state.
+    The model is fitted on the log and saved beside the stream's checkpoint first, so a restart goes on with
+    the same one. Every event counts however late, unless `late_after_hours` is given to bound the state.
     """
+    deployment = deploy_model(log, catalog, first_target_day, output_dir, experiment)
     if late_after_hours is None:
         events = aggregations.all_events(feed)
     else:

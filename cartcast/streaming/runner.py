@@ -1,20 +1,21 @@
 """Reading the feed as a stream, and running the queries that keep a table current."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartcast.operators.deliveries import split_by_receipt
 from cartcast.schema import DELIVERY_DDL
+from cartcast.session import session_settings, shuffle_partitions
 from cartcast.sources.batch_table import BatchTable, KeyedTable
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform
 
 POLL_SECONDS = 1
 REPLAY_BATCHES = 3
+DELIVERIES_PER_PARTITION = 25_000
 
 # Used unless the session sets them. State has a row per day and pair, far more than a heap holds, and
 # no job waits for the watermark to emit rows, so a batch without data has nothing to do.
@@ -25,6 +26,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+SINGLE_RUN_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -32,36 +34,30 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.readStream.schema(DELIVERY_DDL).parquet(feed_dir)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need not stay changed."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries by name, and the table they maintain.
 
     Progress and state are kept in `checkpoints` in the output folder, so a job that is built again on the
-    same folders goes on where it stopped.
+    same folders goes on where it stopped. Its first start fixes the number of state `partitions`, by default
+    at the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     output_dir: str
     table: BatchTable | KeyedTable
     writers: Mapping[str, DataStreamWriter]
+    partitions: int | None = None
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Start a micro-batch every `interval`, or without one, just enough for what has landed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        defaults = STREAM_DEFAULTS if interval else STREAM_DEFAULTS | SINGLE_RUN_DEFAULTS
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A query copies the session's settings when it starts, so they need not stay changed.
+        with session_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/checkpoints/{name}")
                 for name, writer in self.writers.items()
@@ -84,11 +80,13 @@ def replay(
 ) -> DataFrame:
     """Play stored deliveries through a stream job in order of receipt, and return its table.
 
-    They land in the new folder `feed_dir` period by period, and the job resumes after each.
+    They land in the new folder `feed_dir` period by period, and the job resumes after each. Spark does not
+    merge small partitions of state, so a short feed is given fewer.
     """
     spark = deliveries.sparkSession
     Folder(spark, feed_dir).create()
-    job = job_for(read_feed(spark, feed_dir))
+    partitions = min(shuffle_partitions(deliveries), deliveries.count() // DELIVERIES_PER_PARTITION + 1)
+    job = replace(job_for(read_feed(spark, feed_dir)), partitions=partitions)
     for period in split_by_receipt(conform(deliveries, DELIVERY_DDL, "the feed"), batches):
         period.write.mode("append").parquet(feed_dir)
         job.run()

@@ -123,7 +123,8 @@ class AwkwardShop:
             second = timedelta(seconds=self.random.choice([0, 1, 3599]))
             deliveries.append((received + second, *self._action(received - timedelta(hours=lag))))
         deliveries += [(at + timedelta(days=self.random.randrange(5)), *action) for at, *action in deliveries[:200]]
-        deliveries += [(datetime(2014, 12, day, 6), 105, 10, 4, f"2014-12-{day} 0{hour}") for day in range(19, 31) for hour in (1, 2)]
+        for day in range(19, 31):
+            deliveries += [(datetime(2014, 12, day, 6), 105, 10, 4, f"2014-12-{day} 0{hour}") for hour in (1, 2)]
         self.random.shuffle(deliveries)
         return [(number, *delivery) for number, delivery in enumerate(deliveries)]
 
@@ -171,13 +172,14 @@ class AwkwardShop:
         return [(run, date(2014, 12, day)) for run, day in enumerate(days, 1)]
 
     def past_predictions(self) -> list[tuple]:
-        guesses = [0.0, 1.0, 1.0, 0.3, -1.0, float("nan")]
-        predictions = [(self.random.choice([1, 2, 3, 6, 8, 77]), *self._pair(), self.random.choice(guesses)) for _ in range(900)]
+        runs, guesses = [1, 2, 3, 6, 8, 77], [0.0, 1.0, 1.0, 0.3, -1.0, float("nan")]
+        predictions = [(self.random.choice(runs), *self._pair(), self.random.choice(guesses)) for _ in range(900)]
         return [*predictions, (4, 1, 10, 0.0)]
 
     def past_holdouts(self) -> list[tuple]:
         odd = [None, float("nan"), 2.0, -0.0, -0.5, 0.5]
-        holdouts = [(5, 0, 1, 10, 0.0, 0.0, 0.2), (5, 0, 1, 20, 0.0, 1.0, 0.7), (6, 3, 1, 10, 1.0, 0.0, 1.0), (7, 0, 1, 10, None, None, None)]
+        holdouts = [(5, 0, 1, 10, 0.0, 0.0, 0.2), (5, 0, 1, 20, 0.0, 1.0, 0.7)]
+        holdouts += [(6, 3, 1, 10, 1.0, 0.0, 1.0), (7, 0, 1, 10, None, None, None)]
         for _ in range(600):
             score = self.random.randrange(21) / 20
             values = [float(self.random.random() < score), float(score > 0.5), score]

@@ -74,21 +74,6 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def actions(spark: SparkSession, *records: tuple) -> DataFrame:
     """A log of (user_id, item_id, behavior_type, event_time)."""
     return small_table(spark, records, ACTION_DDL)

@@ -9,19 +9,21 @@ from cartcast.operators.prepared import prepared_candidates, prepared_examples
 from cartcast.plans.ingest import import_saved_runs, load_behavior_files, load_catalog_files, screen_log
 from cartcast.plans.prepare import prepare_from_files
 from cartcast.schema import COUNTS, PAIR, PAIR_DDL
-from cartcast.session import small_table
+from cartcast.session import session_settings, small_table
 from cartcast.sources.csv import read_behavior_log, read_daily_counts, read_example_table, read_item_catalog
 from cartcast.sources.folders import Folder
 from cartcast.sources.landing import LINES_PER_CHUNK, ArchivedFiles, FolderFiles
 from cartcast.sources.submission import read_submission, write_submission
-from tests.support import Stop, actions, data_files, december, rows, session_settings, stopping
+from tests.support import Stop, actions, data_files, december, rows, stopping
 
 LOG_FILES = {
     "plain.csv": "user_id,item_id,behavior_type,time\n1,10,1,2014-12-16 09\n1,10,1,2014-12-16 09\n1,10\n\n",
     "indexed [1]+%.csv": "\r\n,time,item_id,user_id,behavior_type\r\n0,2014-12-17 10,010,1,4\r\n1,2014-12-17 24,10,1,4",
     "no_time.csv": "user_id,item_id,behavior_type\n1,10,1\n",
 }
-LATER_FILE = {"later {a}*.csv": "time,user_id,item_id,behavior_type\n2014-12-18 00,2,10,3\ntime,user_id,item_id,behavior_type"}
+LATER_FILE = {
+    "later {a}*.csv": "time,user_id,item_id,behavior_type\n2014-12-18 00,2,10,3\ntime,user_id,item_id,behavior_type"
+}
 
 
 def land(folder: Path, files: dict[str, str]) -> str:
@@ -45,7 +47,8 @@ def landed(spark, request, tmp_path):
 
 def test_lines_are_read_by_their_own_header_and_bad_ones_set_aside(spark, landed, output_dir):
     events, quarantined = load_behavior_files(spark, landed(LOG_FILES), output_dir)
-    assert rows(events, *PAIR, "behavior_type", "time_day") == [(1, 10, 1, december(16))] * 2 + [(1, 10, 4, december(17))]
+    view, purchase = (1, 10, 1, december(16)), (1, 10, 4, december(17))
+    assert rows(events, *PAIR, "behavior_type", "time_day") == [view, view, purchase]
     assert [(Path(name).name, line, reason) for name, line, reason in rows(quarantined)] == [
         ("indexed [1]+%.csv", "1,2014-12-17 24,10,1,4", "bad_time"),
         ("no_time.csv", "1,10,1", "no_time_column"),
@@ -129,14 +132,16 @@ def test_a_csv_export_is_read_by_column_name(spark, tmp_path):
 
 
 def test_a_csv_log_may_have_another_time_format(spark, tmp_path):
-    path = land(tmp_path / "log", {"log.csv": "user_id,item_id,behavior_type,time\n1,10,1,08/03/2015 02:59\n1,10,1,soon"})
+    text = "user_id,item_id,behavior_type,time\n1,10,1,08/03/2015 02:59\n1,10,1,soon"
+    path = land(tmp_path / "log", {"log.csv": text})
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert rows(read_behavior_log(spark, path, "dd/MM/yyyy HH:mm"), "event_time") == [("2015-03-08 02",), ("soon",)]
 
 
 def test_daily_counts_are_read_from_csv(spark, tmp_path):
     text = "time_day,user_id,item_id,type_1,type_2,type_3,type_4\n2014-12-16,1,10,2.0,0,1,0\nsoon,1,10,1,0,0,0\n"
-    assert rows(read_daily_counts(spark, land(tmp_path / "daily", {"daily.csv": text}))) == [(december(16), 1, 10, 2, 0, 1, 0)]
+    path = land(tmp_path / "daily", {"daily.csv": text})
+    assert rows(read_daily_counts(spark, path)) == [(december(16), 1, 10, 2, 0, 1, 0)]
 
 
 def test_prepared_csv_tables_with_an_index_and_numbers_as_text(spark, tmp_path):
@@ -153,8 +158,8 @@ def test_prepared_csv_tables_with_an_index_and_numbers_as_text(spark, tmp_path):
 
 @pytest.fixture
 def guesses(spark):
-    records = [(1, 10, 2, 1.0), (1, 9, 100, 1.0), (1, 9, 20, 1.0), (1, 9, 20, 0.0), (1, 9, 20, 1.0), (2, 1, 1, float("nan"))]
-    return small_table(spark, records, f"run_id bigint, {PAIR_DDL}, prediction double")
+    records = [(1, 10, 2, 1.0), (1, 9, 100, 1.0), (1, 9, 20, 1.0), (1, 9, 20, 0.0), (1, 9, 20, 1.0)]
+    return small_table(spark, [*records, (2, 1, 1, float("nan"))], f"run_id bigint, {PAIR_DDL}, prediction double")
 
 
 def contents(folder: str) -> list[bytes]:

@@ -8,10 +8,10 @@ from cartcast.functions.masks import mask_hours
 from cartcast.functions.numbers import readable_count, readable_id, readable_label
 from cartcast.functions.times import as_instant, day_of_instant, event_day, hour_number, is_hour_of
 from cartcast.schema import COUNTS, ddl
-from cartcast.session import small_table
+from cartcast.session import session_settings, small_table
 from cartcast.settings import FeatureWeights
 from tests.awkward_shop import ODD_TIMES
-from tests.support import december, rows, session_settings
+from tests.support import december, rows
 
 
 def applied(spark, function, values, data_type="string") -> dict:

@@ -7,8 +7,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from cartcast.operators.calibration import calibrate_probabilities
 from cartcast.operators.metrics import best_cutoff, positive_class_metrics, ranking_quality, weighted_metrics
 from cartcast.queries import runs
-from cartcast.session import small_table
-from tests.support import data_dir, rows, session_settings
+from cartcast.session import session_settings, small_table
+from tests.support import data_dir, rows
 
 SCORED = "run_id int, label double, probability double"
 

@@ -6,7 +6,7 @@ number of cart events does.
 
 import pytest
 
-from cartcast.queries import live, predictions, sql
+from cartcast.queries import behavior, live, predictions, sql
 from cartcast.schema import COUNTS, FEATURES
 from cartcast.session import concurrently
 from tests.support import data_dir, duck, roc_auc
@@ -20,8 +20,8 @@ def bought_in_feed(table: str, day: str) -> str:
     """The rows of `table`, labelled by the feed's purchases on `day`."""
     return f"""
     SELECT COLUMNS(lambda name: name <> 'label'),
-           (({day}, user_id, item_id) IN (SELECT (time_day, user_id, item_id) FROM live WHERE behavior_type = 4))::DOUBLE
-               AS label
+           (({day}, user_id, item_id) IN (
+               SELECT (time_day, user_id, item_id) FROM live WHERE behavior_type = 4))::DOUBLE AS label
     FROM ({table})"""
 
 
@@ -32,7 +32,10 @@ def candidates(days: str, source: str = "events") -> str:
 # Per query: the rows it must score, with their counts and true label, and the columns that tell its models apart.
 EXPECTED = {
     predictions.predict_short_window: (bought_in_feed(f"FROM {sql.totals('2014-12-19')} WHERE type_4 < 5", DAY_19), []),
-    predictions.predict_long_window: (bought_in_feed(f"FROM {sql.totals('2014-12-19', 4)} WHERE type_4 < 5", DAY_19), []),
+    predictions.predict_long_window: (
+        bought_in_feed(f"FROM {sql.totals('2014-12-19', 4)} WHERE type_4 < 5", DAY_19),
+        [],
+    ),
     predictions.predict_from_day_rows: (
         bought_in_feed("FROM daily WHERE time_day BETWEEN '2014-12-16' AND '2014-12-18'", DAY_19),
         [],
@@ -55,13 +58,17 @@ EXPECTED = {
         ["dataset", "fold"],
     ),
     predictions.train_holdout_model: (f"FROM {sql.POOLED_EXAMPLES}", ["side"]),
-    live.stream_scoring: (candidates("SELECT DISTINCT time_day + ahead::INT FROM live, range(1, 4) days(ahead)", "live"), []),
+    live.stream_scoring: (
+        candidates("SELECT DISTINCT time_day + ahead::INT FROM live, range(1, 4) days(ahead)", "live"),
+        [],
+    ),
 }
 OTHERS = [
     predictions.predict_from_prepared_tables,
     predictions.boosting_curve,
     predictions.feature_importance,
     predictions.cold_pair_candidates,
+    predictions.cold_pair_backtest,
 ]
 
 
@@ -110,7 +117,8 @@ def test_boosting_beats_predicting_the_share_of_buyers(results, shop):
     curve = results[predictions.boosting_curve].to_pandas().sort_values("tree_count")
     [(constant_loss,)] = shop.sql(f"""
         SELECT avg(-ln(if(label = 1, share, 1 - share))) FILTER (sample_name = 'test')
-        FROM (SELECT *, avg(label) FILTER (sample_name = 'train') OVER () AS share FROM {sql.POOLED_EXAMPLES})""").fetchall()
+        FROM (SELECT *, avg(label) FILTER (sample_name = 'train') OVER () AS share
+              FROM {sql.POOLED_EXAMPLES})""").fetchall()
     assert list(curve.tree_count) == list(range(1, 101))
     assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
     assert curve.test_loss[curve.is_best].item() == curve.test_loss.min() < constant_loss
@@ -137,3 +145,10 @@ def test_tastes_find_more_cold_purchases_of_the_next_day_than_best_sellers_do(re
                (SELECT count(*) FROM best_sellers JOIN bought USING (user_id, item_id))""").fetchall()
     assert overlap == 0
     assert taste_hits > best_seller_hits
+
+
+def test_the_cold_backtest_counts_the_uncovered_purchases_and_favours_tastes(results, shop):
+    backtest = results[predictions.cold_pair_backtest].to_pandas().set_index(["model", "place"])
+    coverage = shop.sql(behavior.LOOKBACK_COVERAGE_SQL).filter("label_day = '2014-12-18' AND lookback = 6").df()
+    assert set(backtest.cold_purchases) == set(coverage.cold_pairs)
+    assert backtest.recall["tastes", 10] > backtest.recall["popularity", 10]

@@ -94,7 +94,8 @@ def test_nightly_scoring_resumes_with_the_saved_model(shop, output_dir):
 def test_a_walk_forward_day_is_scored_without_its_own_or_later_events(spark, shop, output_dir, tmp_path):
     log, catalog = shop
     scores = walk_forward(log, catalog, [december(16), december(17)], output_dir, QUICK)
-    blind = walk_forward(log.where("event_time < '2014-12-16'"), catalog, [december(16)], str(tmp_path / "blind"), QUICK)
+    earlier_log = log.where("event_time < '2014-12-16'")
+    blind = walk_forward(earlier_log, catalog, [december(16)], str(tmp_path / "blind"), QUICK)
     first_day = scores.where("target_day = DATE '2014-12-16'")
     assert rows(first_day, *PAIR, "probability") == rows(blind, *PAIR, "probability")
     metrics = spark.read.parquet(f"{output_dir}/metrics")
@@ -104,8 +105,8 @@ def test_a_walk_forward_day_is_scored_without_its_own_or_later_events(spark, sho
 def test_a_sweep_names_the_model_with_the_best_f1(spark, shop, output_dir):
     blind = Boosting(trees=1, inputs=("t2",))
     sweep_sampling_ratios(*shop, december(18), output_dir, ratios=(5, 10), sizes=(blind, FEW_TREES))
-    buyers = len(bought_on(18))
-    assert rows(spark.read.parquet(f"{output_dir}/metrics"), "tree_count", "ratio", "predicted_pairs", "buy_f1", "is_best") == [
+    metrics, buyers = spark.read.parquet(f"{output_dir}/metrics"), len(bought_on(18))
+    assert rows(metrics, "tree_count", "ratio", "predicted_pairs", "buy_f1", "is_best") == [
         (1, 5, 0, 0.0, False),
         (1, 10, 0, 0.0, False),
         (2, 5, buyers, 1.0, True),

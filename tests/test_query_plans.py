@@ -10,7 +10,8 @@ from cartcast.operators.windows import rolling_activity, window_totals
 from cartcast.plans.daily_store import DailyStore
 from cartcast.queries import audits, behavior
 from cartcast.queries.season import LABEL_DAY, TRAINING_DAYS, log_and_catalog, log_events
-from tests.support import data_dir, plan_of, session_settings
+from cartcast.session import session_settings
+from tests.support import data_dir, plan_of
 
 
 @pytest.fixture

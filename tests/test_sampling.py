@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartcast.operators.sampling import assign_folds, downsample_negatives, split_examples
 from cartcast.queries import samples, sql, windows
 from cartcast.schema import PAIR
-from tests.support import data_dir, duck, rows, session_settings
+from cartcast.session import session_settings
+from tests.support import data_dir, duck, rows
 
 POSITIVES, EXAMPLES = 400, 20_000
 
@@ -66,7 +67,8 @@ def test_a_draw_depends_on_its_seed_but_not_on_order_or_partitioning(spark, exam
 
 def test_the_shops_samples_are_unchanged_examples(spark):
     tables = data_dir("sf0.01")
-    everything = set(duck(tables).sql(f"{sql.WITH_EVENTS} SELECT * EXCLUDE (label_purchases) FROM {sql.totals('2014-12-17')}").fetchall())
+    statement = f"{sql.WITH_EVENTS} SELECT * EXCLUDE (label_purchases) FROM {sql.totals('2014-12-17')}"
+    everything = set(duck(tables).sql(statement).fetchall())
     positives = {example for example in everything if example[-1] == 1}
     sampled = rows(windows.downsample_negatives(spark, tables))
     for ratio in (10, 20, 30):

@@ -33,5 +33,8 @@ def test_a_local_session_gets_a_temporary_folder():
 def test_concurrent_work_keeps_its_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("cartcast.test", "inherited")
-    results = concurrently(spark, lambda size: (spark.range(size).count(), context.getLocalProperty("cartcast.test")), [3, 1])
-    assert results == [(3, "inherited"), (1, "inherited")]
+
+    def work(size: int) -> tuple:
+        return spark.range(size).count(), context.getLocalProperty("cartcast.test")
+
+    assert concurrently(spark, work, [3, 1]) == [(3, "inherited"), (1, "inherited")]

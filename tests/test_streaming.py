@@ -7,19 +7,18 @@ from pyspark.errors import StreamingQueryException
 from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import catalog_events
 from cartcast.operators.windows import rolling_activity
-from cartcast.plans.nightly import deploy_model
+from cartcast.plans.nightly import Deployment
 from cartcast.queries import live
 from cartcast.queries.season import log_and_catalog
 from cartcast.schema import COUNTS, DELIVERY_DDL, PAIR
-from cartcast.session import small_table
+from cartcast.session import session_settings, small_table
 from cartcast.settings import Boosting, Experiment
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import load_table
 from cartcast.streaming import jobs
 from cartcast.streaming.runner import STREAM_DEFAULTS, read_feed, replay
 from tests.awkward_shop import AwkwardShop
-from tests.planted_shop import planted_shop
-from tests.support import assert_matches_sql, december, listing, rows, session_settings, stopping
+from tests.support import assert_matches_sql, december, listing, rows, stopping
 
 
 @pytest.fixture(autouse=True)
@@ -82,14 +81,20 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tables, feed_di
 
 
 def test_live_scores_equal_batch_scores_of_the_same_model(spark, tables, feed_dir, output_dir):
-    def deployed():
-        return deploy_model(*planted_shop(spark), december(19), output_dir, Experiment(boosting=Boosting(trees=2)))
+    log, catalog = log_and_catalog(spark, tables)
+    tree_counts = count(2)
 
-    _, catalog = log_and_catalog(spark, tables)
-    scores = replay_with_a_crash(spark, tables, lambda feed: jobs.keep_scores(feed, catalog, deployed(), output_dir), feed_dir)
+    def job_for(feed):
+        """Each start asks for another model, which a restart must ignore."""
+        experiment = Experiment(boosting=Boosting(trees=next(tree_counts)))
+        return jobs.keep_scores(feed, log, catalog, december(19), output_dir, experiment)
+
+    scores = replay_with_a_crash(spark, tables, job_for, feed_dir)
+    model = Deployment.load(spark, output_dir).model
     daily = daily_counts(catalog_events(load_table(spark, tables, "behavior_feed"), catalog))
     candidates = rolling_activity(daily).where("is_candidate AND type_4 < 5").select("label_day", *PAIR, *COUNTS)
-    assert rows(scores) == rows(deployed().model.score(candidates))
+    assert model.boosting.trees == 2
+    assert rows(scores) == rows(model.score(candidates))
 
 
 def test_untimely_deliveries_are_set_aside_and_cost_no_other_its_place(spark, deliver, feed_dir, output_dir):

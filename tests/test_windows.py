@@ -3,7 +3,7 @@
 import pytest
 
 from cartcast.days import days_before
-from cartcast.operators.conversions import converted_events, events_between, purchases_on, unconverted_events
+from cartcast.operators.conversions import converted_events, flag_events, unconverted_events
 from cartcast.operators.counts import daily_counts, timestamp_counts
 from cartcast.operators.events import catalog_events, dedupe_events, restricted_log
 from cartcast.operators.examples import order_pairs, scoring_candidates, training_examples, with_features
@@ -104,10 +104,10 @@ def test_a_stacked_row_is_labelled_by_its_own_label_day(events):
 
 def test_actions_fan_out_per_purchase_unless_asked_not_to(log, catalog):
     restricted = restricted_log(log, catalog)
-    window, purchases = events_between(restricted, december(14), december(16)), purchases_on(restricted, LABEL_DAY)
-    assert rows(converted_events(window, purchases)) == [(1, 10)] * 6
-    assert rows(converted_events(window, purchases, fan_out=False)) == [(1, 10)] * 3
-    assert rows(unconverted_events(window, purchases)) == [(1, 20), (2, 10)]
+    flagged = flag_events(restricted, LABEL_DAY, lookback=3)
+    assert rows(converted_events(flagged)) == [(1, 10)] * 6
+    assert rows(converted_events(flag_events(restricted, LABEL_DAY, lookback=3, fan_out=False))) == [(1, 10)] * 3
+    assert rows(unconverted_events(flagged)) == [(1, 20), (2, 10)]
 
 
 def test_pairs_are_ordered_as_numbers(spark):
