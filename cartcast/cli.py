@@ -135,6 +135,12 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str |
         result.show()
 
 
+def list_queries() -> None:
+    """Print the named queries and what each returns."""
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
 COMMANDS: dict[str, Callable] = {
     "load-behavior-files": ingest.load_behavior_files,
     "load-catalog-files": ingest.load_catalog_files,
@@ -167,6 +173,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-feed-health": jobs.keep_feed_health,
     "stream-scores": jobs.keep_scores,
     "run": run_query,
+    "list": list_queries,
 }
 
 
@@ -190,11 +197,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     job = COMMANDS[given["command"]]
-    spark = build_session(f"cartcast {given['command']}")
+    parameters = inspect.signature(job).parameters
+    spark = build_session(f"cartcast {given['command']}") if parameters else None
     inputs = {
         name: OPTIONS[name].load(spark, value) for name, value in given.items() if name in OPTIONS and value is not None
     }
-    if "spark" in inspect.signature(job).parameters:
+    if "spark" in parameters:
         inputs["spark"] = spark
     outcome = job(**inputs)
     if isinstance(outcome, StreamJob):

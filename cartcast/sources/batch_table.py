@@ -4,6 +4,7 @@ Each batch has a folder of its own. Writing a batch again replaces it and reader
 only, so a restart neither loses nor doubles rows.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform, replacing_writer
 
 BATCHES_PER_SNAPSHOT = 100
+LAYOUT_FILE = "_layout.json"
 
 
 class BatchTable:
@@ -66,13 +68,24 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
+        self.folder = Folder(spark, path)
         self.keys = keys
         self.snapshot_every = snapshot_every
         self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and keys it was written with."""
+        return cls(spark, path, **json.loads(Folder(spark, path).read_text(LAYOUT_FILE)))
+
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: Column | bool = False) -> None:
-        """Store the new version of each row's key, or its deletion. A key occurs once per batch."""
+        """Store the new version of each row's key, or its deletion.
+
+        Batches are numbered from 0, and a key occurs once per batch.
+        """
+        if batch_id == 0:
+            self.folder.write_text(LAYOUT_FILE, json.dumps({"schema": self.snapshots.schema, "keys": self.keys}))
         self.changes.write(rows.withColumn("is_deleted", F.lit(delete_where).eqNullSafe(True)), batch_id)
         if len(self._current_batches()[1]) >= self.snapshot_every:
             self.snapshots.write(self.read(), batch_id)

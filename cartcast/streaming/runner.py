@@ -1,5 +1,6 @@
 """Reading the feed as a stream, and running the queries that keep a table current."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -28,6 +29,8 @@ STREAM_DEFAULTS = {
 }
 SINGLE_RUN_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
+_STARTING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The stream of deliveries in the Parquet files that land in `feed_dir`, oldest file first."""
@@ -52,12 +55,8 @@ class StreamJob:
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Start a micro-batch every `interval`, or without one, just enough for what has landed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        defaults = STREAM_DEFAULTS if interval else STREAM_DEFAULTS | SINGLE_RUN_DEFAULTS
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, self._settings(interval)):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/checkpoints/{name}")
                 for name, writer in self.writers.items()
@@ -74,6 +73,13 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _settings(self, interval: str | None) -> dict[str, str]:
+        defaults = STREAM_DEFAULTS if interval else STREAM_DEFAULTS | SINGLE_RUN_DEFAULTS
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return settings
+
 
 def replay(
     deliveries: DataFrame, job_for: Callable[[DataFrame], StreamJob], feed_dir: str, batches: int = REPLAY_BATCHES

@@ -62,9 +62,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, allow_empty: bool = False) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = duck(folder).sql(sql).to_arrow_table()
-    assert allow_empty or expected.num_rows > 0
+    assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
 
 

@@ -7,6 +7,7 @@ import pytest
 from cartcast.cli import COMMANDS, OPTIONS, build_parser, main, parse_experiment
 from cartcast.schema import DELIVERY_DDL, PAIR
 from cartcast.session import small_table
+from cartcast.sources.batch_table import KeyedTable
 from cartcast.sources.submission import read_submission
 from tests.planted_shop import bought_on, planted_shop
 from tests.support import data_dir, data_files, rows
@@ -18,7 +19,7 @@ def test_every_required_argument_of_a_job_has_an_option(command, capsys):
     assert {parameter.name for parameter in parameters if parameter.default is parameter.empty} <= {"spark", *OPTIONS}
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([command, "--help"])
-    assert "--output-dir" in capsys.readouterr().out
+    assert f"usage: cartcast {command}" in capsys.readouterr().out
 
 
 def test_an_experiment_is_a_preset_with_changes():
@@ -47,7 +48,7 @@ def test_a_stream_command_takes_what_has_landed_and_ends(spark, tmp_path, output
     delivery = (1, datetime(2014, 12, 19, 8, 30), 1, 10, 1, "2014-12-19 06")
     small_table(spark, [delivery], DELIVERY_DDL).write.parquet(f"{tmp_path}/feed")
     main(["stream-feed-health", "--feed", f"{tmp_path}/feed", "--output-dir", output_dir])
-    assert rows(spark.read.parquet(f"{output_dir}/feed_health/changes"), "timely", "max_lag_hours") == [(1, 2)]
+    assert rows(KeyedTable.open(spark, f"{output_dir}/feed_health").read(), "timely", "max_lag_hours") == [(1, 2)]
 
 
 def test_a_named_query_is_written_under_its_name(spark, output_dir):
