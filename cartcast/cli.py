@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast import settings
+from cartcast.operators.prepared import prepared_examples
 from cartcast.plans import corrections, experiments, ingest, nightly, predict, prepare
 from cartcast.plans.daily_store import DailyStore
 from cartcast.queries import named_queries
@@ -78,6 +79,7 @@ OPTIONS = {
         lambda spark, paths: [_examples(spark, path) for path in paths],
         {"nargs": "+"},
     ),
+    "examples": Option("labelled table, Parquet or CSV", lambda spark, path: prepared_examples(_examples(spark, path))),
     "unlabelled": Option("table to score, Parquet or CSV", _examples),
     "updates": Option("catalogue updates, Parquet", _parquet),
     "deliveries": Option("stored deliveries of the feed, Parquet", _parquet),
@@ -107,6 +109,7 @@ OPTIONS = {
         f"one of {', '.join(PRESETS)}, with any changes: long,negative_ratio=10,trees=50",
         parsing={"type": parse_experiment},
     ),
+    "fan_out": Option("repeat an action once per purchase", parsing={"action": argparse.BooleanOptionalAction}),
     "rescore": Option("replace days that are already scored", parsing={"action": "store_true"}),
 }
 
@@ -158,7 +161,9 @@ COMMANDS: dict[str, Callable] = {
     "experiment-tables": prepare.write_experiment_tables,
     "backfill": prepare.backfill_training_table,
     "event-labels": prepare.save_event_labels,
-    "predict": predict.predict_from_windows,
+    "sample": experiments.write_samples,
+    "predict": predict.predict_from_log,
+    "predict-from-counts": predict.predict_from_counts,
     "predict-from-day-rows": predict.predict_from_day_rows,
     "predict-from-prepared": predict.predict_from_prepared,
     "deploy-model": nightly.deploy_model,

@@ -20,16 +20,21 @@ from cartcast.settings import SCORING_CAP, TRAINING_CAP
 OWN_NAMES = {"type_4_x": "type_4", "type_4_y": "label_purchases", "labels": "label"}
 
 
+def _text(name: str) -> Column:
+    """The cast lets a table that is already typed pass through the same checks."""
+    return F.col(name).cast("string")
+
+
 def coerce_numeric(prepared: DataFrame) -> DataFrame:
     """Type the counts, and the label columns if present. What cannot be read becomes null."""
     renamed = prepared.withColumnsRenamed(OWN_NAMES)
-    purchases = F.col("label_purchases")
+    purchases = _text("label_purchases")
     optional = {
         # A pair that was not seen on the label day was exported with an empty count.
         "label_purchases": F.when(purchases != "", readable_count(purchases)).otherwise(0),
-        "label": readable_label(F.col("label")),
+        "label": readable_label(_text("label")),
     }
-    typed = {name: readable_count(F.col(name)) for name in COUNTS}
+    typed = {name: readable_count(_text(name)) for name in COUNTS}
     typed |= {name: column for name, column in optional.items() if name in renamed.columns}
     return with_costly_columns(renamed, typed)
 

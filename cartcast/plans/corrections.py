@@ -24,14 +24,14 @@ EXAMPLE_DDL = f"label_day date, {TOTALS_DDL}, label double"
 
 
 def merge_catalog_updates(catalog: DataFrame, updates: DataFrame, output_dir: str) -> Screened:
-    """Apply updates to the stored `catalog`, which the first run starts from the given one.
+    """Apply updates to the stored `listings`, which the first run starts from the catalogue.
 
     An item remembers its deciding update, even a removal, so updates may come in any order and any number
-    of runs. Those that do not count go to `quarantine`.
+    of runs. Those that do not count go to `update_quarantine`.
     """
     spark = catalog.sparkSession
-    listings = KeyedTable(spark, f"{output_dir}/catalog", LISTING_DDL, ["item_id"])
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", REJECTED_UPDATE_DDL, ["update_id"])
+    listings = KeyedTable(spark, f"{output_dir}/listings", LISTING_DDL, ["item_id"])
+    quarantine = KeyedTable(spark, f"{output_dir}/update_quarantine", REJECTED_UPDATE_DDL, ["update_id"])
     if not listings.changes.batches():
         listings.upsert(initial_listings(catalog), 0)
 

@@ -60,6 +60,7 @@ class DailyStore:
 
     def merge(self, actions: DataFrame, catalog: DataFrame) -> None:
         """Take in new, late or resent actions, rewriting only their days. Merging again changes nothing."""
+        self._require_whole_log()
         arrived = materialize(daily_masks(catalog_events(actions, catalog)).withColumn("logged_events", F.lit(0)))
 
         def with_arrivals(stored: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ class DailyStore:
 
         Returns these items' daily counts in the log, with `change_kind` "insert" or "delete".
         """
+        self._require_whole_log()
         items = materialize(membership_changes(old_catalog, updates))
         events = valid_events(lookup(log.select(ACTION), items, ["item_id"]))
         changes = materialize(daily_masks(events, "change_kind"))
@@ -92,6 +94,11 @@ class DailyStore:
         self.table.update_days(distinct_days(outdated.unionByName(inserts)), restated)
         return changes.select(*DAY_PAIR, *COUNTS, "change_kind")
 
+    def _require_whole_log(self) -> None:
+        """A correction to a day that was never counted would pass for that day's whole content."""
+        if not self.table.folder.is_finished():
+            raise RuntimeError(f"count the whole log into {self.table.folder.path} before correcting it")
+
 
 def _as_logged(daily: DataFrame) -> DataFrame:
     return daily.withColumn("logged_events", event_total())

@@ -73,7 +73,7 @@ def sweep_sampling_ratios(
 ) -> DataFrame:
     """Fit every model size on every sampling of the day before `test_day`, and score that day unsampled.
 
-    `metrics` has a row per model, named by `ratio` and `tree_count`, with its scores, its number of
+    `sweep_metrics` has a row per model, named by `ratio` and `tree_count`, with its scores, its number of
     `predicted_pairs` and whether it `is_best` by F1 on buyers.
     """
     train_day = shift(test_day, -1)
@@ -88,7 +88,7 @@ def sweep_sampling_ratios(
         return scored.select(*model, *PAIR, "label", "probability", "prediction")
 
     scored = pool_examples(*concurrently(log.sparkSession, score_test_day, product(ratios, sizes)))
-    scores = write_table(scored, f"{output_dir}/scores")
+    scores = write_table(scored, f"{output_dir}/sweep_scores")
     best_first = Window.orderBy(F.desc("buy_f1"), "tree_count", "ratio")
     metrics = (
         confusion_counts(scores, "ratio", "tree_count")
@@ -96,14 +96,14 @@ def sweep_sampling_ratios(
         .withColumn("predicted_pairs", F.col("tp") + F.col("fp"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
-    write_table(metrics, f"{output_dir}/metrics")
+    write_table(metrics, f"{output_dir}/sweep_metrics")
     return scores
 
 
 def walk_forward(
     log: DataFrame, catalog: DataFrame, target_days: Sequence[date], output_dir: str, experiment: Experiment = NIGHTLY
 ) -> DataFrame:
-    """Replay daily retraining, and write each target day's scores on buyers to `metrics`.
+    """Replay daily retraining, and write each target day's scores on buyers to `backtest_metrics`.
 
     A day's model and features see earlier days only; its own events just label the candidates.
     """
@@ -119,8 +119,8 @@ def walk_forward(
         scored = model.score(candidates)
         return scored.select(F.lit(day).alias("target_day"), *PAIR, "label", "probability", "prediction")
 
-    scores = write_table(pool_examples(*concurrently(spark, replay, target_days)), f"{output_dir}/scores")
-    write_table(positive_class_metrics(scores, "target_day"), f"{output_dir}/metrics")
+    scores = write_table(pool_examples(*concurrently(spark, replay, target_days)), f"{output_dir}/backtest_scores")
+    write_table(positive_class_metrics(scores, "target_day"), f"{output_dir}/backtest_metrics")
     return scores
 
 

@@ -30,13 +30,13 @@ class Screened(NamedTuple):
 
 
 def load_behavior_files(spark: SparkSession, files: LandedFiles, output_dir: str) -> Screened:
-    """Add the behaviour files that no earlier run has loaded to `events` and `quarantine`.
+    """Add the behaviour files that no earlier run has loaded to `events` and `event_quarantine`.
 
     A run's files are entered in `loaded_files` last. If it stops before that, the next run takes over
     its batch number and replaces whatever it wrote.
     """
     events = BatchTable(spark, f"{output_dir}/events", f"file_name string, {EVENT_DDL}", ["time_day"])
-    quarantine = BatchTable(spark, f"{output_dir}/quarantine", "file_name string, line string, reason string")
+    quarantine = BatchTable(spark, f"{output_dir}/event_quarantine", "file_name string, line string, reason string")
     loaded = BatchTable(spark, f"{output_dir}/loaded_files", "file_name string")
 
     batch_id = loaded.next_batch()
@@ -51,21 +51,21 @@ def load_behavior_files(spark: SparkSession, files: LandedFiles, output_dir: str
 
 
 def load_catalog_files(files: LandedFiles, output_dir: str) -> Screened:
-    """Replace `catalog` with one row per item of the files, and `quarantine` with their bad lines."""
+    """Replace `catalog` with one row per item of the files, and `catalog_quarantine` with their bad lines."""
     parsed = materialize(parse_listings(files.records()))
     items = good_lines(parsed).groupBy("item_id").agg(F.count("*").alias("listings"))
     return Screened(
-        write_table(items, f"{output_dir}/catalog"), write_table(bad_lines(parsed), f"{output_dir}/quarantine")
+        write_table(items, f"{output_dir}/catalog"), write_table(bad_lines(parsed), f"{output_dir}/catalog_quarantine")
     )
 
 
 def import_saved_runs(files: LandedFiles, output_dir: str) -> DataFrame:
-    """Split old result files into `pairs` and `metrics`, and return the latter: one row per file.
+    """Split old result files into `run_pairs` and `run_metrics`, and return the latter: one row per file.
 
     Where a metric was pasted more than once, its last line counts.
     """
     lines = materialize(parse_run_lines(files.lines()))
-    pairs = write_table(lines.select("file_name", *PAIR).dropna().distinct(), f"{output_dir}/pairs")
+    pairs = write_table(lines.select("file_name", *PAIR).dropna().distinct(), f"{output_dir}/run_pairs")
     last_metrics = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position"))).alias(name) for name in METRIC_LABELS
     ]
@@ -76,17 +76,17 @@ def import_saved_runs(files: LandedFiles, output_dir: str) -> DataFrame:
         F.count_if("is_bad").alias("bad_lines"),
         *last_metrics,
     )
-    return write_table(metrics, f"{output_dir}/metrics")
+    return write_table(metrics, f"{output_dir}/run_metrics")
 
 
 def screen_log(log: DataFrame, output_dir: str) -> Screened:
-    """Split the log into `clean` and `quarantine`, and count the latter by reason in `reasons`."""
+    """Split the log into `clean_log` and `log_quarantine`, and count the latter by reason in `quarantine_reasons`."""
     conform(log, ACTION_DDL, "the behaviour log")
     checked = log.withColumn("reason", rejection_reason())
     is_clean = F.col("reason").isNull()
-    clean = write_table(checked.where(is_clean).drop("reason"), f"{output_dir}/clean")
-    quarantined = write_table(checked.where(~is_clean), f"{output_dir}/quarantine")
-    write_table(quarantined.groupBy("reason").agg(F.count("*").alias("row_count")), f"{output_dir}/reasons")
+    clean = write_table(checked.where(is_clean).drop("reason"), f"{output_dir}/clean_log")
+    quarantined = write_table(checked.where(~is_clean), f"{output_dir}/log_quarantine")
+    write_table(quarantined.groupBy("reason").agg(F.count("*").alias("row_count")), f"{output_dir}/quarantine_reasons")
     return Screened(clean, quarantined)
 
 

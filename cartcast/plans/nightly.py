@@ -63,12 +63,12 @@ def score_days(
     output_dir: str,
     rescore: bool = False,
 ) -> DataFrame:
-    """Write each target day's candidates to `scores`, one day after another, and return those days.
+    """Write each target day's candidates to `nightly_scores`, one day after another, and return those days.
 
     A finished day is left alone unless `rescore` asks to replace it.
     """
     schema = f"target_day date, {TOTALS_DDL}, {SCORE_DDL}"
-    scores = DayTable(log.sparkSession, f"{output_dir}/scores", schema, "target_day")
+    scores = DayTable(log.sparkSession, f"{output_dir}/nightly_scores", schema, "target_day")
     if due := target_days if rescore else scores.unfinished(target_days):
         daily = materialize(daily_counts(catalog_events(log, catalog, window_days(due, deployment.lookback))))
         for day in due:

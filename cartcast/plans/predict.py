@@ -49,7 +49,16 @@ def _publish(model: PurchaseModel, candidates: DataFrame, output_dir: str) -> Da
     return scores
 
 
-def predict_from_windows(
+def predict_from_counts(
+    daily: DataFrame, target_day: date, output_dir: str, experiment: Experiment = SHORT_WINDOW
+) -> DataFrame:
+    """Predict `target_day` from window totals of daily counts, with the negatives sampled down."""
+    examples, candidates = experiment_totals(daily, target_day, experiment)
+    model = fit_with_holdout(rebalance(examples, experiment), output_dir, experiment)
+    return _publish(model, candidates, output_dir)
+
+
+def predict_from_log(
     log: DataFrame,
     catalog: DataFrame,
     target_day: date,
@@ -57,16 +66,14 @@ def predict_from_windows(
     experiment: Experiment = SHORT_WINDOW,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Predict `target_day` from window totals, with the negatives sampled down.
+    """Predict `target_day` from the raw log, by way of window totals.
 
     Daily counts come from the store in `store_dir`, by default the output folder. Days it lacks are
     counted from the log.
     """
     store = DailyStore(log.sparkSession, store_dir or output_dir)
     store.build_if_absent(log, catalog, experiment.input_days(target_day))
-    examples, candidates = experiment_totals(store.counts(), target_day, experiment)
-    model = fit_with_holdout(rebalance(examples, experiment), output_dir, experiment)
-    return _publish(model, candidates, output_dir)
+    return predict_from_counts(store.counts(), target_day, output_dir, experiment)
 
 
 def predict_from_prepared(

@@ -121,7 +121,7 @@ def prepare_from_files(
     output_dir: str,
     lookback: int = LOOKBACK,
 ) -> DataFrame:
-    """Turn landed files into the headed CSV datasets "train", "test" and "predict", and return them.
+    """Turn landed files into the headed `train.csv`, `test.csv` and `predict.csv`, and return them.
 
     The three aim at the two days before `target_day` and at that day. Every stage is stored under the
     target day, and a run with the same day and folder resumes at the first unfinished one.
@@ -142,7 +142,8 @@ def prepare_from_files(
     )
 
     def export(name: str, totals: DataFrame) -> DataFrame:
-        return checkpoint_stage(stages / name, totals.schema.toNullable().toDDL(), lambda: totals, file_format="csv")
+        schema = totals.schema.toNullable().toDDL()
+        return checkpoint_stage(stages / f"{name}.csv", schema, lambda: totals, file_format="csv")
 
     return pool_datasets(
         train=export("train", labelled_totals(daily, shift(target_day, -2), lookback)),

@@ -25,13 +25,13 @@ from cartcast.sources.tables import load_table, table_path
 def predict_short_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probabilities for 19 December from three-day totals and 30 small trees."""
     output_dir = scratch_folder(spark, "short_window")
-    return predict.predict_from_windows(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, SHORT_WINDOW)
+    return predict.predict_from_log(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, SHORT_WINDOW)
 
 
 def predict_long_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probabilities for 19 December from five-day totals and 100 deeper trees."""
     output_dir = scratch_folder(spark, "long_window")
-    return predict.predict_from_windows(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, LONG_WINDOW)
+    return predict.predict_from_log(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, LONG_WINDOW)
 
 
 def predict_from_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:

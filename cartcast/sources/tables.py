@@ -77,7 +77,8 @@ def checkpoint_stage(
 
 def create_table_as(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Save the rows at `path` as the catalog table `name`, and return that table."""
-    replacing_writer(rows).saveAsTable(name, "parquet", path=path)
+    # The catalog would resolve a relative path against its warehouse folder.
+    replacing_writer(rows).saveAsTable(name, "parquet", path=Folder(rows.sparkSession, path).uri())
     return rows.sparkSession.table(name)
 
 

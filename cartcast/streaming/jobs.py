@@ -61,16 +61,16 @@ def _upserting(
 
 
 def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, output_dir: str) -> StreamJob:
-    """Append to `events` each event on a listed item that neither the log nor an earlier delivery had.
+    """Append to `live_events` each event on a listed item that neither the log nor an earlier delivery had.
 
     An event can be resent at any time, so what is known is looked up in tables stored by day, and only for
     the days of a micro-batch, instead of being held as state for ever. The log's part of those days is
-    copied to `logged_events` when first needed. Invalid deliveries go to `quarantine`.
+    copied to `logged_events` when first needed. Invalid deliveries go to `feed_quarantine`.
     """
     spark = feed.sparkSession
     logged = DayTable(spark, f"{output_dir}/logged_events", EVENT_DDL)
-    events = BatchTable(spark, f"{output_dir}/events", EVENT_DDL, ["time_day"])
-    quarantine = BatchTable(spark, f"{output_dir}/quarantine", f"{DELIVERY_DDL}, reason string")
+    events = BatchTable(spark, f"{output_dir}/live_events", EVENT_DDL, ["time_day"])
+    quarantine = BatchTable(spark, f"{output_dir}/feed_quarantine", f"{DELIVERY_DDL}, reason string")
 
     def append(deliveries: DataFrame, batch_id: int) -> None:
         days = distinct_days(valid_events(deliveries.select(ACTION)))
@@ -81,7 +81,7 @@ def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, o
         events.write(catalog_events(deliveries, catalog).distinct().join(known, EVENT, "left_anti"), batch_id)
         quarantine.write(deliveries.withColumn("reason", rejection_reason()).dropna(subset="reason"), batch_id)
 
-    return StreamJob(spark, output_dir, events, {"events": feed.writeStream.foreachBatch(append)})
+    return StreamJob(spark, output_dir, events, {"live_events": feed.writeStream.foreachBatch(append)})
 
 
 def keep_daily_counts(

@@ -90,14 +90,14 @@ def test_a_saved_run_is_split_into_pairs_and_metrics(spark, landed, output_dir):
     text = "user_id,item_id\r\n1,10\r\n01,10\r\n2,20\r\n\r\ntest f1:0.9\r\ntest f1:0.8\r\ntest weightedRecall:nan"
     metrics = import_saved_runs(landed({"run.csv": text}), output_dir)
     assert rows(metrics.drop("file_name")) == [(3, 2, 1, 0.8, None, None)]
-    assert rows(spark.read.parquet(f"{output_dir}/pairs"), *PAIR) == [(1, 10), (2, 20)]
+    assert rows(spark.read.parquet(f"{output_dir}/run_pairs"), *PAIR) == [(1, 10), (2, 20)]
 
 
 def test_preparation_resumes_at_the_first_unfinished_stage(spark, landed, output_dir):
     files = landed(LOG_FILES | LATER_FILE), landed({"items.csv": "item_id\n10\n"}, "catalog")
-    with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("/test")):
+    with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("/test.csv")):
         prepare_from_files(spark, *files, december(19), output_dir)
-    half_written = data_files(f"{output_dir}/2014-12-19/test")
+    half_written = data_files(f"{output_dir}/2014-12-19/test.csv")
     finished = data_files(output_dir) - half_written
     for file in half_written:
         file.write_text("user_id,item_id\n7,")
@@ -109,7 +109,7 @@ def test_preparation_resumes_at_the_first_unfinished_stage(spark, landed, output
         ("train", 1, 10, 1, 0, 0, 0, 1, 1.0),
     ]
     assert finished < data_files(output_dir)
-    [train] = data_files(f"{output_dir}/2014-12-19/train")
+    [train] = data_files(f"{output_dir}/2014-12-19/train.csv")
     assert train.read_text().startswith("user_id,item_id,type_1,type_2,type_3,type_4,label_purchases,label\n")
 
 
@@ -117,7 +117,7 @@ def test_screening_splits_the_log_without_losing_a_row(spark, output_dir):
     log = actions(spark, (1, 10, 1, "1970-01-01 00"), (None, None, 9, ""), (1, 10, 5, None), (1, 10, 5, None))
     clean, quarantined = screen_log(log, output_dir)
     assert Counter(rows(clean) + rows(quarantined.drop("reason"))) == Counter(rows(log))
-    assert rows(spark.read.parquet(f"{output_dir}/reasons")) == [("missing_user", 1), ("unknown_code", 2)]
+    assert rows(spark.read.parquet(f"{output_dir}/quarantine_reasons")) == [("missing_user", 1), ("unknown_code", 2)]
     with pytest.raises(ValueError, match="lacks the columns behavior_type"):
         screen_log(log.drop("behavior_type"), output_dir)
 

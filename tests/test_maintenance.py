@@ -82,6 +82,13 @@ def test_stored_days_are_reused_and_missing_ones_built(spark, log, catalog, outp
     assert rows(store.counts()) == counted(log, catalog)
 
 
+def test_a_store_of_only_some_days_takes_no_corrections(spark, log, feed, catalog, output_dir):
+    store = DailyStore(spark, output_dir)
+    store.build_if_absent(log, catalog, [december(15)])
+    with pytest.raises(RuntimeError, match="count the whole log"):
+        store.merge(feed, catalog)
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_merging_the_feed_equals_counting_everything_at_once(store, log, feed, catalog, output_dir, batches):
     untouched = data_files(f"{output_dir}/daily_counts/time_day=2014-12-14")

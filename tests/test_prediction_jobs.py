@@ -11,7 +11,7 @@ from cartcast.operators.prepared import OWN_NAMES
 from cartcast.operators.windows import labelled_totals, window_totals
 from cartcast.plans.experiments import sweep_sampling_ratios, walk_forward
 from cartcast.plans.nightly import deploy_model, score_days
-from cartcast.plans.predict import predict_from_day_rows, predict_from_prepared, predict_from_windows
+from cartcast.plans.predict import predict_from_day_rows, predict_from_prepared, predict_from_log
 from cartcast.schema import PAIR
 from cartcast.settings import COUNT_TREES, LONG_WINDOW, NIGHTLY, SHORT_WINDOW, SMALL_TREES, Boosting
 from cartcast.sources.folders import Folder
@@ -34,7 +34,7 @@ def submitted(spark, output_dir):
 
 @pytest.mark.parametrize("preset", [SHORT_WINDOW, LONG_WINDOW], ids=["short", "long"])
 def test_a_window_job_submits_tomorrows_purchases(spark, shop, output_dir, preset):
-    scores = predict_from_windows(*shop, december(19), output_dir, replace(preset, boosting=SMALL_TREES))
+    scores = predict_from_log(*shop, december(19), output_dir, replace(preset, boosting=SMALL_TREES))
     assert submitted(spark, output_dir) == bought_on(19)
     [metrics] = spark.read.parquet(f"{output_dir}/holdout_metrics").collect()
     assert metrics.weighted_f1 == metrics.weighted_precision == metrics.weighted_recall == 1 > metrics.never_buy_f1
@@ -43,7 +43,7 @@ def test_a_window_job_submits_tomorrows_purchases(spark, shop, output_dir, prese
     assert not data_files(f"{output_dir}/daily_counts/time_day=2014-12-19")
 
 
-@pytest.mark.parametrize("job", [predict_from_windows, predict_from_day_rows])
+@pytest.mark.parametrize("job", [predict_from_log, predict_from_day_rows])
 def test_a_log_without_purchases_is_refused(shop, output_dir, job):
     log, catalog = shop
     with pytest.raises(OneClassError):
@@ -77,7 +77,7 @@ def test_nightly_scoring_resumes_with_the_saved_model(shop, output_dir):
     deployment = deploy_model(*shop, days[0], output_dir, replace(QUICK, scoring_lookback=2))
     with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("2014-12-18")):
         score_days(*shop, deployment, days, output_dir)
-    kept = data_files(output_dir) - data_files(f"{output_dir}/scores/target_day=2014-12-18")
+    kept = data_files(output_dir) - data_files(f"{output_dir}/nightly_scores/target_day=2014-12-18")
 
     deployment = deploy_model(*shop, days[0], output_dir)
     scores = rows(score_days(*shop, deployment, days, output_dir))
@@ -87,7 +87,7 @@ def test_nightly_scoring_resumes_with_the_saved_model(shop, output_dir):
         assert [row[1:3] for row in scores if row[0] == day and row[-1] == 1] == bought_on(day.day)
 
     score_days(*shop, deployment, days[:1], output_dir, rescore=True)
-    assert kept.isdisjoint(data_files(f"{output_dir}/scores/target_day=2014-12-17"))
+    assert kept.isdisjoint(data_files(f"{output_dir}/nightly_scores/target_day=2014-12-17"))
     assert rows(score_days(*shop, deployment, days, output_dir)) == scores
 
 
@@ -98,14 +98,14 @@ def test_a_walk_forward_day_is_scored_without_its_own_or_later_events(spark, sho
     blind = walk_forward(earlier_log, catalog, [december(16)], str(tmp_path / "blind"), QUICK)
     first_day = scores.where("target_day = DATE '2014-12-16'")
     assert rows(first_day, *PAIR, "probability") == rows(blind, *PAIR, "probability")
-    metrics = spark.read.parquet(f"{output_dir}/metrics")
+    metrics = spark.read.parquet(f"{output_dir}/backtest_metrics")
     assert rows(metrics, "target_day", "buy_f1") == [(december(16), 1.0), (december(17), 1.0)]
 
 
 def test_a_sweep_names_the_model_with_the_best_f1(spark, shop, output_dir):
     blind = Boosting(trees=1, inputs=("t2",))
     sweep_sampling_ratios(*shop, december(18), output_dir, ratios=(5, 10), sizes=(blind, FEW_TREES))
-    metrics, buyers = spark.read.parquet(f"{output_dir}/metrics"), len(bought_on(18))
+    metrics, buyers = spark.read.parquet(f"{output_dir}/sweep_metrics"), len(bought_on(18))
     assert rows(metrics, "tree_count", "ratio", "predicted_pairs", "buy_f1", "is_best") == [
         (1, 5, 0, 0.0, False),
         (1, 10, 0, 0.0, False),

@@ -1,5 +1,7 @@
 """Stored tables must end up the same however often, and wherever, a job is stopped and restarted."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,7 @@ def test_writing_a_table_replaces_an_earlier_one(spark, output_dir):
 
 def test_tables_and_views_can_be_queried_by_name(spark, output_dir):
     for value in (1, 2):
-        create_table_as(keyed(spark, (1, value)), "saved_for_test", output_dir)
+        create_table_as(keyed(spark, (1, value)), "saved_for_test", os.path.relpath(output_dir))
+    assert data_files(output_dir)
     query = "SELECT saved.value + extra.value FROM saved_for_test saved JOIN extra USING (key)"
     assert rows(sql_over_views(spark, query, extra=keyed(spark, (1, 40)))) == [(42,)]

@@ -140,4 +140,4 @@ def test_invalid_deliveries_are_quarantined_by_a_running_stream(spark, tables, d
     finally:
         query.stop()
     assert job.table.read().count() == 1
-    assert rows(spark.read.parquet(f"{output_dir}/quarantine"), "reason") == [("bad_time",), ("unknown_code",)]
+    assert rows(spark.read.parquet(f"{output_dir}/feed_quarantine"), "reason") == [("bad_time",), ("unknown_code",)]
