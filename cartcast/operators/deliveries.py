@@ -1,6 +1,6 @@
 """Deliveries: actions from the live feed, each with the time it was `received_at`."""
 
-from itertools import pairwise
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,12 @@ def hourly_health(deliveries: DataFrame, late_after_hours: int = LATE_AFTER_HOUR
 
 
 def split_by_receipt(deliveries: DataFrame, parts: int) -> list[DataFrame]:
-    """At most `parts` consecutive periods of receipt of similar size, which together hold every delivery."""
-    if parts == 1:
-        return [deliveries]
-    received = F.col("received_at")
-    quantiles = F.percentile_approx(received, [part / parts for part in range(1, parts)], accuracy=100)
-    # The cuts travel as text, because Python would read a datetime literal in its own time zone.
-    texts = deliveries.agg(quantiles.cast("array<string>")).first()[0] or []
-    cuts = [received < F.lit(text).cast("timestamp_ntz") for text in dict.fromkeys(texts)]
-    return [deliveries.where(~earlier & later) for earlier, later in pairwise([F.lit(False), *cuts, F.lit(True)])]
+    """At most `parts` consecutive spans of days of receipt, of similar size, that hold every delivery."""
+    day = F.col("received_at").cast("date")
+    sizes = sorted(deliveries.groupBy(day).count().collect())
+    total, earlier = sum(size for _, size in sizes), 0
+    spans = defaultdict(list)
+    for received, size in sizes:
+        spans[(earlier + size // 2) * parts // total].append(received)
+        earlier += size
+    return [deliveries.where(day.between(days[0], days[-1])) for days in spans.values()]

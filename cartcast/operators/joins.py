@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cartcast.session import shuffle_partitions, small_table
 
 BROADCAST_BYTES_SETTING = "spark.cartcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 FIELD_BYTES = 8
+VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 HOT_KEY_SAMPLE = 0.01
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a flat `dimension` without sending all rows of a hot key to one task.
+    """Join `rows` to `dimension` without sending all rows of a hot key to one task.
 
     The dimension is measured first, so materialize it if it is costly. Within the size set in
     `spark.cartcast.broadcastBytes` it is broadcast; beyond that the hot keys are salted. `how` is
@@ -34,8 +35,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "i
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of `rows` in memory: one word per row and per field, plus the text they hold."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType | ArrayType)]
+    """The size of `rows` in memory: one word per row and per field, plus its text and nested values."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
     sizes = [F.count("*") * FIELD_BYTES * (len(rows.columns) + 1)]
     sizes += [F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts]
     return sum(size or 0 for size in rows.agg(*sizes).first())

@@ -41,7 +41,7 @@ def load_behavior_files(spark: SparkSession, files: LandedFiles, output_dir: str
 
     batch_id = loaded.next_batch()
     new_files = files.without(loaded.read()) if batch_id else files
-    parsed = materialize(parse_actions(new_files.records()))
+    parsed = materialize(parse_actions(new_files))
     if not parsed.isEmpty():
         events.write(valid_events(good_lines(parsed)), batch_id)
         quarantine.write(bad_lines(parsed), batch_id)
@@ -52,7 +52,7 @@ def load_behavior_files(spark: SparkSession, files: LandedFiles, output_dir: str
 
 def load_catalog_files(files: LandedFiles, output_dir: str) -> Screened:
     """Replace `catalog` with one row per item of the files, and `catalog_quarantine` with their bad lines."""
-    parsed = materialize(parse_listings(files.records()))
+    parsed = materialize(parse_listings(files))
     items = good_lines(parsed).groupBy("item_id").agg(F.count("*").alias("listings"))
     return Screened(
         write_table(items, f"{output_dir}/catalog"), write_table(bad_lines(parsed), f"{output_dir}/catalog_quarantine")
@@ -64,7 +64,7 @@ def import_saved_runs(files: LandedFiles, output_dir: str) -> DataFrame:
 
     Where a metric was pasted more than once, its last line counts.
     """
-    lines = materialize(parse_run_lines(files.lines()))
+    lines = materialize(parse_run_lines(files))
     pairs = write_table(lines.select("file_name", *PAIR).dropna().distinct(), f"{output_dir}/run_pairs")
     last_metrics = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position"))).alias(name) for name in METRIC_LABELS

@@ -8,7 +8,7 @@ from cartcast.days import days_before, example_days, shift
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.conversions import EVENT_LOOKBACK, events_between, flag_events
 from cartcast.operators.counts import daily_counts, distinct_days
-from cartcast.operators.events import catalog_events, restricted_log, valid_events
+from cartcast.operators.events import catalog_events, dedupe_events, restrict_to_catalog, restricted_log, valid_events
 from cartcast.operators.examples import (
     cap_repeat_buyers,
     experiment_totals,
@@ -21,6 +21,7 @@ from cartcast.operators.sketches import daily_reach_sketches, window_reach
 from cartcast.operators.windows import labelled_totals, rolling_totals, window_totals
 from cartcast.plans.daily_store import DailyStore
 from cartcast.schema import ACTION_DDL, FEATURES_DDL, TOTALS_DDL
+from cartcast.session import materialize
 from cartcast.settings import LONG_WINDOW, LOOKBACK, SCORING_CAP, TRAINING_CAP, Experiment
 from cartcast.sources.day_table import DayTable
 from cartcast.sources.folders import Folder
@@ -129,12 +130,9 @@ def prepare_from_files(
     stages = Folder(spark, output_dir) / target_day.isoformat()
 
     def restrict() -> DataFrame:
-        catalog = checkpoint_stage(
-            stages / "catalog",
-            "item_id bigint",
-            lambda: dedupe_catalog(good_lines(parse_listings(catalog_files.records()))),
-        )
-        return restricted_log(good_lines(parse_actions(log_files.records())), catalog)
+        catalog = materialize(dedupe_catalog(good_lines(parse_listings(catalog_files))))
+        actions = materialize(dedupe_events(good_lines(parse_actions(log_files))))
+        return restrict_to_catalog(actions, catalog)
 
     log = checkpoint_stage(stages / "restricted_log", ACTION_DDL, restrict)
     daily = checkpoint_stage(

@@ -1,7 +1,7 @@
 """Landed text files as lines, whether they lie in a folder or are archived in a table.
 
 `lines()` gives every non-empty line with its `file_name` and a `position` that orders it within its file.
-`records()` gives the lines after a file's first, each with that first line split into `header`.
+`records(columns)` gives the lines after a file's header, each with the `layout` that the header declares.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup
+from cartcast.session import materialize
 
 LINES_PER_CHUNK = 2_000
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
+def _layout(header: Column, columns: Sequence[str]) -> Column:
+    """A header's `width` in fields, and the place of each column in it from 1, or 0 if it is absent."""
+    names = F.split(header, ",")
+    places = [F.array_position(names, name).cast("int").alias(name) for name in columns]
+    return F.struct(F.array_size(names).alias("width"), *places).alias("layout")
+
+
 @dataclass(frozen=True)
 class ArchivedFiles:
     """Files stored as rows of (file_name, file_text)."""
@@ -30,24 +38,24 @@ class ArchivedFiles:
         return ArchivedFiles(lookup(self.files, names, ["file_name"], "left_anti"))
 
     def lines(self) -> DataFrame:
-        return self._headed_lines().drop("header")
+        return self._lines_with_layout([]).drop("layout")
 
-    def records(self) -> DataFrame:
-        return self._headed_lines().where(F.col("position") > 0).select("file_name", "header", "line")
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        return self._lines_with_layout(columns).where(F.col("position") > 0).drop("position")
 
-    def _headed_lines(self) -> DataFrame:
+    def _lines_with_layout(self, columns: Sequence[str]) -> DataFrame:
         """Files differ widely in length, so they are dealt out in chunks before any line is parsed."""
         lines = F.array_remove(F.split("file_text", r"\r?\n"), "")
         starts = F.sequence(F.lit(0), F.array_size("lines"), F.lit(LINES_PER_CHUNK))
         chunks = (
             self.files.select("file_name", lines.alias("lines"))
-            .select("*", F.split(F.get("lines", 0), ",").alias("header"))
+            .select("*", _layout(F.get("lines", 0), columns))
             .select("*", F.explode(starts).alias("start"))
             .withColumn("lines", F.slice("lines", F.col("start") + 1, LINES_PER_CHUNK))
             .repartition("file_name", "start")
         )
-        numbered = chunks.select("file_name", "header", "start", F.posexplode("lines").alias("offset", "line"))
-        return numbered.select("file_name", "header", (F.col("start") + F.col("offset")).alias("position"), "line")
+        numbered = chunks.select("file_name", "layout", "start", F.posexplode("lines").alias("offset", "line"))
+        return numbered.select("file_name", "layout", (F.col("start") + F.col("offset")).alias("position"), "line")
 
 
 @dataclass(frozen=True)
@@ -71,14 +79,12 @@ class FolderFiles:
         line = F.regexp_replace("value", r"\r\z", "").alias("line")
         return text.select(self._file_name(), position.alias("position"), line).where(F.col("line") != "")
 
-    def records(self) -> DataFrame:
+    def records(self, columns: Sequence[str]) -> DataFrame:
         lines = self.lines()
-        first_lines = lines.groupBy("file_name").agg(
-            F.min_by("line", "position").alias("header"), F.min("position").alias("header_position")
-        )
-        is_header = (F.col("position") == F.col("header_position")) & (F.col("line") == F.col("header"))
-        headed = lookup(lines, first_lines, ["file_name"]).where(~is_header)
-        return headed.select("file_name", F.split("header", ",").alias("header"), "line")
+        headers = lines.groupBy("file_name").agg(F.min(F.struct("position", "line")).alias("header"))
+        layouts = materialize(headers.select("*", _layout(F.col("header.line"), columns)))
+        headed = lookup(lines, layouts, ["file_name"])
+        return headed.where(F.struct("position", "line") != F.col("header")).select("file_name", "layout", "line")
 
     @staticmethod
     def _file_name() -> Column:

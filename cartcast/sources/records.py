@@ -13,6 +13,7 @@ from cartcast.functions.numbers import ID_DIGITS, readable_id
 from cartcast.functions.times import is_hour_text
 from cartcast.operators.frames import with_costly_columns
 from cartcast.schema import CODES, PAIR
+from cartcast.sources.landing import LandedFiles
 
 # The labels of the metric lines at the end of a saved run, by the column they fill.
 METRIC_LABELS = {
@@ -30,25 +31,25 @@ def _readable_time(text: Column) -> Column:
     return F.when(is_hour_text(text), text)
 
 
-def parse_records(records: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Read the named columns of each record with a function that gives null for a bad field.
+def parse_records(files: LandedFiles, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Read the named columns of each line, each with a function that gives null for a bad field.
 
     A bad line has a `reason` and keeps its text in `line`. Both are null for a good line.
     """
-    places = {name: F.array_position("header", name).cast("int") for name in readers}
-    split = records.withColumn("fields", F.split("line", ","))
+    places = {name: F.col("layout")[name] for name in readers}
+    split = files.records(list(readers)).withColumn("fields", F.split("line", ","))
     values = {name: read(F.get("fields", places[name] - 1)) for name, read in readers.items()}
     typed = with_costly_columns(split, {"field_count": F.array_size("fields"), **values})
     reason = F.coalesce(
         *[F.when(place == 0, f"no_{name}_column") for name, place in places.items()],
-        F.when(F.col("field_count") != F.array_size("header"), "wrong_field_count"),
+        F.when(F.col("field_count") != F.col("layout.width"), "wrong_field_count"),
         *[F.when(F.col(name).isNull(), f"bad_{name}") for name in readers],
     )
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     return typed.withColumn("reason", reason).select("file_name", *readers, bad_line, "reason")
 
 
-def parse_actions(records: DataFrame) -> DataFrame:
+def parse_actions(files: LandedFiles) -> DataFrame:
     """The lines of behaviour files, which call the event time `time`."""
     readers = {
         "user_id": readable_id,
@@ -56,12 +57,12 @@ def parse_actions(records: DataFrame) -> DataFrame:
         "behavior_type": _readable_code,
         "time": _readable_time,
     }
-    return parse_records(records, readers).withColumnRenamed("time", "event_time")
+    return parse_records(files, readers).withColumnRenamed("time", "event_time")
 
 
-def parse_listings(records: DataFrame) -> DataFrame:
+def parse_listings(files: LandedFiles) -> DataFrame:
     """The lines of catalogue files."""
-    return parse_records(records, {"item_id": readable_id})
+    return parse_records(files, {"item_id": readable_id})
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 
-def parse_run_lines(lines: DataFrame) -> DataFrame:
+def parse_run_lines(files: LandedFiles) -> DataFrame:
     """The lines of saved runs, without headers. Each is a pair, one metric, or `is_bad`."""
     line = F.col("line")
     is_pair = line.rlike(rf"\A{ID_DIGITS},{ID_DIGITS}\z")
@@ -84,5 +85,5 @@ def parse_run_lines(lines: DataFrame) -> DataFrame:
     metrics = {
         name: F.when(line.rlike(rf"\A{label}[0-9]+\.[0-9]+\z"), value) for name, label in METRIC_LABELS.items()
     }
-    parsed = lines.where(line != ",".join(PAIR)).withColumns(ids | metrics)
+    parsed = files.lines().where(line != ",".join(PAIR)).withColumns(ids | metrics)
     return parsed.withColumn("is_bad", F.coalesce("user_id", *METRIC_LABELS).isNull()).drop("line")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.encoding import assemble_features, index_features, index_labels
 from cartcast.models.tally import OneClassError, tally_examples, weighted_rows
-from cartcast.models.tastes import TasteSettings, cold_pair_candidates
+from cartcast.models.tastes import TasteSettings, backtest_cold_candidates, cold_pair_candidates
 from cartcast.models.validation import boosting_curve, cross_validate, feature_importance
 from cartcast.operators.examples import with_features
 from cartcast.plans.experiments import score_logistic_baseline
@@ -193,3 +193,19 @@ def test_cold_candidates_are_the_exact_best_of_all_pairs(spark):
     for user, shortlist in proposed.sort_values("place").groupby("user_id"):
         assert list(shortlist.score) == pytest.approx(sorted(expected[user].values(), reverse=True)[:4], rel=1e-5)
         assert list(shortlist.score) == pytest.approx([expected[user][item] for item in shortlist.item_id], rel=1e-5)
+
+
+def test_the_backtest_credits_tastes_with_a_purchase_in_the_users_category(spark):
+    categories = {10: 1, 11: 1, 20: 2}
+    views = [(1, 10), (2, 11), (3, 20), (4, 20), (5, 20), (None, 11)]
+    log = [(user, item, 1, "2014-12-17 10", categories[item]) for user, item in views]
+    # A cold purchase, one by a new user, and one that was a candidate anyway.
+    log += [(user, item, 4, "2014-12-18 10", categories[item]) for user, item in [(1, 11), (9, 20), (3, 20)]]
+    table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint")
+    backtest = backtest_cold_candidates(table, listing(spark, *categories), december(18), TasteSettings(shortlist=2))
+    assert rows(backtest, "model", "place", "hits", "cold_purchases") == [
+        ("popularity", 1, 0, 2),
+        ("popularity", 2, 1, 2),
+        ("tastes", 1, 1, 2),
+        ("tastes", 2, 1, 2),
+    ]

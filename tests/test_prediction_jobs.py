@@ -3,15 +3,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.models.boosting import PurchaseModel
 from cartcast.models.tally import OneClassError
 from cartcast.operators.events import catalog_events
 from cartcast.operators.prepared import OWN_NAMES
+from cartcast.operators.sampling import split_examples
 from cartcast.operators.windows import labelled_totals, window_totals
 from cartcast.plans.experiments import sweep_sampling_ratios, walk_forward
 from cartcast.plans.nightly import deploy_model, score_days
-from cartcast.plans.predict import predict_from_day_rows, predict_from_prepared, predict_from_log
+from cartcast.plans.predict import predict_from_day_rows, predict_from_log, predict_from_prepared, score_both_sides
 from cartcast.schema import PAIR
 from cartcast.settings import COUNT_TREES, LONG_WINDOW, NIGHTLY, SHORT_WINDOW, SMALL_TREES, Boosting
 from cartcast.sources.folders import Folder
@@ -72,6 +74,18 @@ def test_prepared_tables_with_numbers_as_text_give_the_same_submission(spark, sh
     assert submitted(spark, output_dir) == bought_on(19)
 
 
+def test_holdout_rows_have_no_say_in_the_model(shop, output_dir):
+    examples = labelled_totals(catalog_events(*shop), december(18))
+    held_out = F.col("side") == "holdout"
+    spoilt = split_examples(examples).withColumns(
+        {"label": F.when(held_out, 1.0).otherwise(F.col("label")), "type_1": F.col("type_1") + held_out.cast("int") * 9}
+    )
+    honest, misled = (
+        rows(score_both_sides(table, output_dir, QUICK).where(~held_out)) for table in (examples, spoilt.drop("side"))
+    )
+    assert honest == misled
+
+
 def test_nightly_scoring_resumes_with_the_saved_model(shop, output_dir):
     days = [december(17), december(18), december(19)]
     deployment = deploy_model(*shop, days[0], output_dir, replace(QUICK, scoring_lookback=2))
