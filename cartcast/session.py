@@ -69,7 +69,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps neither redo nor lose them."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without it Spark can fail to join the copy to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,7 +3,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from cartcast.session import concurrently, scratch_folder, scratch_root
+from cartcast.queries import runs
+from cartcast.session import concurrently, scratch_folder, scratch_root, session_settings
+from tests.support import assert_matches_sql, data_dir
 
 
 def session_like(master: str, checkpoint_dir: str | None) -> Mock:
@@ -30,6 +32,12 @@ def test_a_local_session_gets_a_temporary_folder():
     assert Path(scratch_root(session_like("local[2]", None))).is_dir()
 
 
+def test_materialized_totals_can_be_joined_to_their_source_without_adaptive_execution(spark):
+    tables = data_dir("sf0.001")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(runs.run_majority_vote(spark, tables), runs.RUN_MAJORITY_VOTE_SQL, tables)
+
+
 def test_concurrent_work_keeps_its_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("cartcast.test", "inherited")
