@@ -140,8 +140,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str |
 
 def list_queries() -> None:
     """Print the named queries and what each returns."""
-    for name, query in named_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+    print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in named_queries().items()))
 
 
 COMMANDS: dict[str, Callable] = {

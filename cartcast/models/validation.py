@@ -1,38 +1,52 @@
 """Judging boosted trees: cross-validation, the loss after each tree, and what the trees rely on."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.models.boosting import fit_model
+from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.tally import tally_examples
 from cartcast.operators.examples import pool_examples
+from cartcast.operators.metrics import positive_class_metrics
 from cartcast.operators.sampling import FOLDS, assign_folds
 from cartcast.session import concurrently, materialize, scratch_folder, small_table
 from cartcast.settings import LARGE_TREES, SMALL_TREES, Boosting
 from cartcast.sources.tables import write_table
 
 
-def cross_validate(examples: DataFrame, keys: Sequence[str], boosting: Boosting, folds: int = FOLDS) -> DataFrame:
-    """Each example with its stratified `fold` and the score of a model fitted on the other folds.
+class CrossValidation(NamedTuple):
+    """Each example with its `fold` and its held-out score, and each fold's metrics on buyers."""
 
-    The examples are tallied once for all fits, which run side by side. They are stored by fold, so each
-    model reads only the rows it scores.
+    scores: DataFrame
+    metrics: DataFrame
+
+
+def cross_validate(examples: DataFrame, keys: Sequence[str], boosting: Boosting, folds: int = FOLDS) -> CrossValidation:
+    """Judge each stratified fold by a model fitted on the other folds.
+
+    The examples are tallied once, for all fits and for the metrics, and the fits run side by side. The
+    examples are stored by fold, so each model reads only the rows it scores.
     """
     spark = examples.sparkSession
     fold = F.col("fold")
     dealt = write_table(assign_folds(examples, keys, folds=folds), scratch_folder(spark, "folds"), ["fold"])
     tally = materialize(tally_examples(dealt, "fold"))
     filled = sorted(number for (number,) in tally.select(fold).distinct().collect())
-    if not filled:
-        return dealt.withColumns(dict.fromkeys(["probability", "prediction"], F.lit(None).cast("double")))
 
-    def score_held_out(number: int) -> DataFrame:
-        model = fit_model(tally.where(fold != number), boosting, both_classes=False)
-        return model.score(dealt.where(fold == number))
+    def fit_without(number: int) -> PurchaseModel:
+        return fit_model(tally.where(fold != number), boosting, both_classes=False)
+
+    models = dict(zip(filled, concurrently(spark, fit_without, filled)))
+
+    def score_held_out(rows: DataFrame) -> DataFrame:
+        if not models:
+            return rows.withColumns(dict.fromkeys(["probability", "prediction"], F.lit(None).cast("double")))
+        return pool_examples(*[model.score(rows.where(fold == number)) for number, model in models.items()])
 
-    return pool_examples(*concurrently(spark, score_held_out, filled))
+    metrics = positive_class_metrics(score_held_out(tally), "fold", weight="weight")
+    return CrossValidation(score_held_out(dealt), metrics)
 
 
 def boosting_curve(train: DataFrame, test: DataFrame, boosting: Boosting = LARGE_TREES) -> DataFrame:

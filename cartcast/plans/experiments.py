@@ -50,17 +50,17 @@ def write_day_row_datasets(
 def cross_validate_datasets(
     datasets: Mapping[str, DataFrame], output_dir: str, boosting: Boosting = COUNT_TREES
 ) -> DataFrame:
-    """Cross-validate within each dataset of day rows. Writes `fold_scores`, `fold_metrics` and `mean_metrics`."""
+    """Cross-validate within each dataset of day rows. Writes `fold_metrics` and `mean_metrics`."""
 
     def validate(examples: DataFrame) -> DataFrame:
         return cross_validate(examples, ["label_day", *DAY_PAIR], boosting)
 
     spark = next(iter(datasets.values())).sparkSession
     validated = dict(zip(datasets, concurrently(spark, validate, datasets.values())))
-    scores = write_table(pool_datasets(**validated), f"{output_dir}/fold_scores")
-    folds = write_table(positive_class_metrics(scores, "dataset", "fold"), f"{output_dir}/fold_metrics")
-    write_table(mean_fold_scores(folds, "dataset"), f"{output_dir}/mean_metrics")
-    return scores
+    metrics = pool_datasets(**{name: result.metrics for name, result in validated.items()})
+    stored = write_table(metrics, f"{output_dir}/fold_metrics")
+    write_table(mean_fold_scores(stored, "dataset"), f"{output_dir}/mean_metrics")
+    return pool_datasets(**{name: result.scores for name, result in validated.items()})
 
 
 def sweep_sampling_ratios(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.events import rejection_reason, restricted_log, valid_events
 from cartcast.operators.frames import union_all
-from cartcast.schema import ACTION_DDL, EVENT_DDL, PAIR
+from cartcast.schema import ACTION, EVENT_DDL, PAIR
 from cartcast.session import materialize
 from cartcast.sources.batch_table import BatchTable
 from cartcast.sources.landing import LandedFiles
@@ -19,7 +19,7 @@ from cartcast.sources.records import (
     parse_listings,
     parse_run_lines,
 )
-from cartcast.sources.tables import conform, write_table
+from cartcast.sources.tables import require_columns, write_table
 
 
 class Screened(NamedTuple):
@@ -81,7 +81,7 @@ def import_saved_runs(files: LandedFiles, output_dir: str) -> DataFrame:
 
 def screen_log(log: DataFrame, output_dir: str) -> Screened:
     """Split the log into `clean_log` and `log_quarantine`, and count the latter by reason in `quarantine_reasons`."""
-    conform(log, ACTION_DDL, "the behaviour log")
+    require_columns(log, ACTION, "the behaviour log")
     checked = log.withColumn("reason", rejection_reason())
     is_clean = F.col("reason").isNull()
     clean = write_table(checked.where(is_clean).drop("reason"), f"{output_dir}/clean_log")

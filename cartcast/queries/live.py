@@ -25,7 +25,7 @@ WITH events AS MATERIALIZED ({sql.events("behavior_feed", f"{sql.IS_LISTED} AND
 
 def stream_restricted_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live events on listed items that the log lacks, each exactly once."""
-    return _replay(spark, data_dir, jobs.extend_restricted_log, *log_and_catalog(spark, data_dir))
+    return _replay(spark, data_dir, jobs.extend_restricted_log, *log_and_catalog(spark, data_dir)).drop("batch_id")
 
 
 STREAM_RESTRICTED_LOG_SQL = f"{sql.events('behavior_feed')} EXCEPT {sql.events()}"

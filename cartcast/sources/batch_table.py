@@ -27,15 +27,18 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
 
-    def batches(self) -> list[int]:
+    def batches(self, after: int = -1) -> list[int]:
         """The ids of the finished batches, ascending."""
-        return sorted(map(int, self.folder.partition_values("batch_id", finished=True)))
+        begun = sorted(map(int, self.folder.partition_values("batch_id")))
+        return [batch_id for batch_id in begun if batch_id > after and self._batch_folder(batch_id).is_finished()]
 
     def next_batch(self) -> int:
+        """The id after the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = self.folder / f"batch_id={batch_id}"
+        """Store a batch, in place of any earlier attempt at it."""
+        target = self._batch_folder(batch_id)
         replacing_writer(conform(rows, self.schema, target.path), self.partition_by).parquet(target.path)
         target.mark_finished()
 
@@ -44,13 +47,17 @@ class BatchTable:
         schema = f"{self.schema}, batch_id bigint"
         if not batches:
             return small_table(self.spark, [], schema)
-        paths = [(self.folder / f"batch_id={batch_id}").path for batch_id in batches]
+        paths = [self._batch_folder(batch_id).path for batch_id in batches]
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return conform(rows, schema, self.folder.path)
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self.read_batches(self.batches()).drop("batch_id")
 
+    def _batch_folder(self, batch_id: int) -> Folder:
+        return self.folder / f"batch_id={batch_id}"
+
 
 class KeyedTable:
     """A table with one current row per key.
@@ -91,6 +98,7 @@ class KeyedTable:
             self.snapshots.write(self.read(), batch_id)
 
     def read(self) -> DataFrame:
+        """The newest version of each key that is not deleted."""
         snapshot, changes = self._current_batches()
         saved = self.snapshots.read_batches(snapshot)
         versions = saved.withColumn("is_deleted", F.lit(False)).unionByName(self.changes.read_batches(changes))
@@ -101,4 +109,4 @@ class KeyedTable:
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes after it."""
         snapshot = self.snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self.changes.batches() if batch > max(snapshot, default=-1)]
+        return snapshot, self.changes.batches(after=max(snapshot, default=-1))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.operators.counts import distinct_days, select_days
 from cartcast.session import small_table
@@ -75,6 +76,11 @@ class DayTable:
         days = distinct_days(rows, self.day_column)
         self.update_days(days, lambda stored: stored.join(rows, keys, "left_anti").unionByName(rows))
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows to their days, in a table whose schema has `batch_id`. A repeated batch replaces itself."""
+        batch = self._conform(rows.withColumn("batch_id", F.lit(batch_id))).hint("rebalance", self.day_column)
+        self._overwrite_partitions(batch, [self.day_column, "batch_id"])
+
     def recover(self) -> None:
         """Finish a replacement that was stopped while it was being published."""
         for attempt in self._staging.partition_values("attempt", finished=True):
@@ -93,9 +99,12 @@ class DayTable:
         staged.write_text(DAYS_TO_PUBLISH, "")
 
     def _write_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", self.day_column)
+        self._overwrite_partitions(rows, [self.day_column])
         self._mark_finished(days)
 
+    def _overwrite_partitions(self, rows: DataFrame, columns: list[str]) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", columns)
+
     def _mark_finished(self, days: Sequence[date]) -> None:
         for day in days:
             self._day_folder(day).mark_finished()

@@ -1,7 +1,7 @@
 """Landed text files as lines, whether they lie in a folder or are archived in a table.
 
-`lines()` gives every non-empty line with its `file_name` and a `position` that orders it within its file.
-`records(columns)` gives the lines after a file's header, each with the `layout` that the header declares.
+`names()` gives each `file_name`. `lines()` gives every non-empty line with a `position` that orders it within
+its file. `records(columns)` gives the lines after a file's header, each with that header's `layout`.
 """
 
 from collections.abc import Sequence

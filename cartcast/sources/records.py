@@ -66,10 +66,12 @@ def parse_listings(files: LandedFiles) -> DataFrame:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The typed values of the lines that could be read."""
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The file, text and reason of the lines that could not."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 

@@ -26,16 +26,21 @@ TABLES = {
 }
 
 
+def require_columns(rows: DataFrame, names: Sequence[str], source: str) -> None:
+    """Fail, naming `source`, unless `rows` has all these columns."""
+    if missing := [name for name in names if name not in rows.columns]:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
     """The columns of `schema`, picked by name and cast. Fails if `source` lacks one."""
-    fields = StructType.fromDDL(schema).fields
-    missing = [field.name for field in fields if field.name not in rows.columns]
-    if missing:
-        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+    fields = StructType.fromDDL(schema)
+    require_columns(rows, fields.names, source)
     return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables keeps the named one."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

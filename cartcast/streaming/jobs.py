@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.counts import distinct_days, select_days
+from cartcast.operators.counts import distinct_days
 from cartcast.operators.deliveries import LATE_AFTER_HOURS, hourly_health, with_arrival
 from cartcast.operators.events import catalog_events, rejection_reason, restrict_to_catalog, valid_events
 from cartcast.operators.examples import with_features
@@ -69,16 +69,16 @@ def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, o
     """
     spark = feed.sparkSession
     logged = DayTable(spark, f"{output_dir}/logged_events", EVENT_DDL)
-    events = BatchTable(spark, f"{output_dir}/live_events", EVENT_DDL, ["time_day"])
+    events = DayTable(spark, f"{output_dir}/live_events", f"{EVENT_DDL}, batch_id bigint")
     quarantine = BatchTable(spark, f"{output_dir}/feed_quarantine", f"{DELIVERY_DDL}, reason string")
 
     def append(deliveries: DataFrame, batch_id: int) -> None:
         days = distinct_days(valid_events(deliveries.select(ACTION)))
         if missing := logged.unfinished(days):
             logged.replace_days(catalog_events(log, catalog, missing).distinct(), missing)
-        earlier = events.read_batches([batch for batch in events.batches() if batch < batch_id])
-        known = logged.read(days).unionByName(select_days(earlier, days).select(EVENT))
-        events.write(catalog_events(deliveries, catalog).distinct().join(known, EVENT, "left_anti"), batch_id)
+        earlier = events.read(days).where(F.col("batch_id") < batch_id)
+        known = logged.read(days).unionByName(earlier.select(EVENT))
+        events.append(catalog_events(deliveries, catalog).distinct().join(known, EVENT, "left_anti"), batch_id)
         quarantine.write(deliveries.withColumn("reason", rejection_reason()).dropna(subset="reason"), batch_id)
 
     return StreamJob(spark, output_dir, events, {"live_events": feed.writeStream.foreachBatch(append)})

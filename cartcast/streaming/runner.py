@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartcast.operators.deliveries import split_by_receipt
 from cartcast.schema import DELIVERY_DDL
 from cartcast.session import session_settings, shuffle_partitions
-from cartcast.sources.batch_table import BatchTable, KeyedTable
+from cartcast.sources.batch_table import KeyedTable
+from cartcast.sources.day_table import DayTable
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform
 
@@ -50,7 +51,7 @@ class StreamJob:
 
     spark: SparkSession
     output_dir: str
-    table: BatchTable | KeyedTable
+    table: DayTable | KeyedTable
     writers: Mapping[str, DataStreamWriter]
     partitions: int | None = None
 

@@ -14,6 +14,7 @@ from cartcast.models.tally import OneClassError, tally_examples, weighted_rows
 from cartcast.models.tastes import TasteSettings, backtest_cold_candidates, cold_pair_candidates
 from cartcast.models.validation import boosting_curve, cross_validate, feature_importance
 from cartcast.operators.examples import with_features
+from cartcast.operators.metrics import positive_class_metrics
 from cartcast.plans.experiments import score_logistic_baseline
 from cartcast.queries.predictions import logistic_baseline
 from cartcast.queries.season import sample_examples
@@ -95,8 +96,9 @@ def test_categories_start_at_zero_and_unseen_ones_are_skipped_or_kept(spark):
 
 
 def test_each_fold_is_scored_by_a_model_of_the_other_folds(examples):
-    validated = cross_validate(examples, ["row_id"], FEW_COUNT_TREES, folds=3)
+    validated, metrics = cross_validate(examples, ["row_id"], FEW_COUNT_TREES, folds=3)
     assert rows(validated, *examples.columns) == rows(examples)
+    assert rows(metrics) == rows(positive_class_metrics(validated, "fold"))
     held_out = validated.where("fold = 1")
     refitted = fit_model(tally_examples(validated.where("fold <> 1")), FEW_COUNT_TREES)
     expected = refitted.score(held_out.select(examples.columns))
@@ -105,8 +107,8 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(examples):
 
 def test_cross_validation_copes_with_a_single_buyer_and_with_no_rows(spark):
     rare = totals(spark, [(1, 0, 0, 0, 0.0)] * 7 + [(0, 0, 1, 0, 1.0)])
-    assert rows(cross_validate(rare, ["row_id"], FEW_COUNT_TREES, folds=2), "prediction") == [(0.0,)] * 8
-    assert cross_validate(rare.where("false"), ["row_id"], FEW_COUNT_TREES).isEmpty()
+    assert rows(cross_validate(rare, ["row_id"], FEW_COUNT_TREES, folds=2).scores, "prediction") == [(0.0,)] * 8
+    assert cross_validate(rare.where("false"), ["row_id"], FEW_COUNT_TREES).scores.isEmpty()
 
 
 def test_the_boosting_curve_holds_the_log_loss_of_shorter_models(examples):

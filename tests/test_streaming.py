@@ -57,7 +57,7 @@ def replay_with_a_crash(spark, tables, job_for, feed_dir):
         replay(load_table(spark, tables, "behavior_feed"), job_for, feed_dir, batches=2)
     restarted = job_for(read_feed(spark, feed_dir))
     restarted.run()
-    return restarted.table.read()
+    return restarted.table.read().drop("batch_id")
 
 
 @pytest.mark.parametrize(
