@@ -111,7 +111,7 @@ def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: Tas
     """Each user's own listed items and the top of their shelves, with what was learnt about both sides."""
     interest = materialize(_pair_interest(log, target_day, settings))
     items = materialize(_item_appeal(interest, catalog))
-    pairs = lookup(interest, items, ["item_id"])
+    pairs = materialize(lookup(interest, items, ["item_id"]))
     tastes = materialize(_user_tastes(pairs, settings))
     shelves = materialize(_ranked_shelves(items))
     return union_all(
@@ -156,7 +156,7 @@ def backtest_cold_candidates(
 
     The `model` "tastes" stands beside "popularity", which proposes the same items to everyone.
     """
-    options = _options(log, catalog, day, settings)
+    options = materialize(_options(log, catalog, day, settings))
     models = {"tastes": settings, "popularity": replace(settings, habit=0.0, taste=0.0, popularity=1.0)}
     proposed = union_all(*[_shortlist(options, mix).withColumn("model", F.lit(name)) for name, mix in models.items()])
 

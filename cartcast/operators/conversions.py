@@ -12,6 +12,7 @@ from cartcast.days import shift
 from cartcast.functions.times import day_prefix
 from cartcast.operators.ordering import repeat_rows
 from cartcast.schema import PAIR, PURCHASE
+from cartcast.session import materialize
 
 EVENT_LOOKBACK = 6
 
@@ -48,7 +49,7 @@ def flag_events(actions: DataFrame, label_day: date, lookback: int = EVENT_LOOKB
     in_window = F.count_if(_is_between(shift(label_day, -lookback), shift(label_day, -1)))
     copies = in_window * F.greatest(purchases, F.lit(1)) if fan_out else in_window
     pairs = actions.groupBy(PAIR).agg((purchases > 0).cast("int").alias("flag"), copies.alias("copies"))
-    return repeat_rows(pairs, "copies", "copy").drop("copy")
+    return repeat_rows(materialize(pairs), "copies", "copy").drop("copy")
 
 
 def converted_events(flagged: DataFrame) -> DataFrame:

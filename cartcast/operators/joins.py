@@ -16,10 +16,12 @@ HOT_KEY_SAMPLE = 0.01
 def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a hot key to one task.
 
-    The dimension is measured first, so materialize it if it is costly. Within the size set in
-    `spark.cartcast.broadcastBytes` it is broadcast; beyond that the hot keys are salted. `how` is
-    "inner" or "left", for which a key occurs once in the dimension, or "left_semi" or "left_anti", for
-    which it may repeat.
+    The dimension is measured first. Within the size set in `spark.cartcast.broadcastBytes` it is broadcast;
+    beyond that the rows are sampled and their hot keys salted. Either side may thus be read twice, so
+    materialize a costly one.
+
+    `how` is "inner" or "left", for which a key occurs once in the dimension, or "left_semi" or "left_anti",
+    for which it may repeat.
     """
     keys_only = how in ("left_semi", "left_anti")
     if keys_only:

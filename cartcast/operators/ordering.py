@@ -65,14 +65,16 @@ def number_rows(
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies from 1 in `index`.
 
-    A row with very many copies is cut into chunks first, which other tasks expand.
+    A row with very many copies is cut into chunks first, which other tasks expand. The rows are read twice, so
+    materialize them if they are costly.
     """
     count, start = F.col(times), F.col("_start")
     few = rows.where(count.between(1, COPIES_PER_CHUNK)).withColumn("_start", F.lit(1))
+    # Chunks are tiny until they are expanded, so without a partition count Spark would gather them again.
     many = (
         rows.where(count > COPIES_PER_CHUNK)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_CHUNK))))
-        .repartition(*rows.columns, "_start")
+        .repartition(shuffle_partitions(rows), *rows.columns, "_start")
     )
     copies = F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, count))
     return few.unionByName(many).withColumn(index, F.explode(copies)).drop("_start", times)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import example_days
+from cartcast.functions.times import is_hour_of
 from cartcast.operators.catalog import LISTING_DDL, changed_listings, initial_listings, update_rejection_reason
 from cartcast.operators.counts import daily_counts
-from cartcast.operators.events import catalog_events
+from cartcast.operators.events import catalog_events, valid_events
 from cartcast.operators.joins import lookup
 from cartcast.operators.windows import rolling_totals
 from cartcast.plans.ingest import Screened
-from cartcast.schema import COUNTS, PAIR, TOTALS_DDL
+from cartcast.schema import ACTION, COUNTS, PAIR, TOTALS_DDL
 from cartcast.session import materialize
 from cartcast.settings import LOOKBACK
 from cartcast.sources.batch_table import KeyedTable
@@ -57,12 +58,12 @@ def relabel_examples(
     days = example_days(label_days, lookback)
     keys = ["label_day", *PAIR]
     table = DayTable(log.sparkSession, f"{output_dir}/examples", EXAMPLE_DDL, "label_day")
-    logged = catalog_events(log, catalog, days)
     if missing := table.unfinished(label_days):
-        table.replace_days(rolling_totals(daily_counts(logged), missing, lookback), missing)
+        table.replace_days(rolling_totals(daily_counts(catalog_events(log, catalog, days)), missing, lookback), missing)
 
     late = materialize(catalog_events(late_actions, catalog, days).distinct())
-    affected = lookup(logged, late, PAIR, "left_semi").unionByName(late)
+    logged = log.select(ACTION).where(is_hour_of("event_time", days))
+    affected = valid_events(lookup(logged, late, PAIR, "left_semi")).unionByName(late)
     current = rolling_totals(daily_counts(affected), label_days, lookback)
     stored = table.read(label_days).select(*keys, F.array(*COUNTS), "label").toDF(*keys, "old_counts", "old_label")
     change_kind = (

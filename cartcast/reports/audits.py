@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.days import days_before
@@ -12,7 +12,6 @@ from cartcast.functions.numbers import readable_count
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.events import rejection_reason
 from cartcast.operators.frames import union_all
-from cartcast.operators.joins import lookup
 from cartcast.operators.prepared import OWN_NAMES
 from cartcast.schema import COUNTS, DAY_PAIR, EVENT, PAIR
 from cartcast.session import materialize
@@ -49,13 +48,8 @@ def dedupe_impact(events: DataFrame) -> DataFrame:
     )
 
 
-def stage_attrition(
-    log: DataFrame, catalog: DataFrame, label_day: date, lookback: int = LOOKBACK, cap: int = TRAINING_CAP
-) -> DataFrame:
-    """The rows left after each step from the raw log to the positive examples of `label_day`.
-
-    All steps are counted in one pass: nothing is filtered, and the invalid rows collapse into a null pair.
-    """
+def _pair_histories(log: DataFrame, label_day: date, lookback: int) -> DataFrame:
+    """Each pair's rows, events, days and purchases. Invalid rows collapse into a null pair without events."""
     parsed = F.struct(*PAIR, "behavior_type", F.col("event_time").try_cast("timestamp_ntz").alias("event_hour"))
     events = log.select(F.when(rejection_reason().isNull(), parsed).alias("event")).select("event.*")
     daily = (
@@ -65,31 +59,50 @@ def stage_attrition(
         .withColumns(mask_counts())
     )
     day, purchases = F.col("time_day"), F.col("type_4")
-    pairs = daily.groupBy(PAIR).agg(
+    return daily.groupBy(PAIR).agg(
         F.sum("rows").alias("rows"),
         F.sum(event_total()).alias("events"),
         F.count("*").alias("days"),
         F.sum(F.when(day.isin(days_before(label_day, lookback)), purchases)).alias("window_purchases"),
         F.sum(F.when(day == label_day, purchases)).alias("label_purchases"),
     )
-    listed = F.col("is_listed")
-    under_cap = listed & (F.col("window_purchases") < cap)
-    sizes = {
+
+
+def stage_attrition(
+    log: DataFrame, catalog: DataFrame, label_day: date, lookback: int = LOOKBACK, cap: int = TRAINING_CAP
+) -> DataFrame:
+    """The rows left after each step from the raw log to the positive examples of `label_day`.
+
+    All steps are counted per item in one pass, so the catalogue meets just one row of each.
+    """
+    under_cap = F.col("window_purchases") < cap
+    of_all_items = {
         "raw": F.sum("rows"),
         "valid": F.sum(F.when(F.col("events") > 0, F.col("rows"))),
         "distinct": F.sum("events"),
-        "in_catalog": F.sum(F.when(listed, F.col("events"))),
-        "daily_rows": F.sum(F.when(listed, F.col("days"))),
-        "window_pairs": F.count_if(listed & F.col("window_purchases").isNotNull()),
+    }
+    of_listed_items = {
+        "in_catalog": F.sum("events"),
+        "daily_rows": F.sum("days"),
+        "window_pairs": F.count("window_purchases"),
         "under_cap": F.count_if(under_cap),
         "positives": F.count_if(under_cap & (F.col("label_purchases") > 0)),
     }
-    stages = [
-        F.struct(F.lit(number).alias("stage_no"), F.lit(stage).alias("stage"), F.zeroifnull(size).alias("row_count"))
-        for number, (stage, size) in enumerate(sizes.items(), 1)
-    ]
-    items = dedupe_catalog(catalog).withColumn("is_listed", F.lit(True))
-    return lookup(pairs, items, ["item_id"], "left").agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    sizes = of_all_items | of_listed_items
+
+    def stage_row(number: int, stage: str) -> Column:
+        counted = F.when(F.col("is_listed"), F.col(stage)) if stage in of_listed_items else F.col(stage)
+        size = F.zeroifnull(F.sum(counted)).alias("row_count")
+        return F.struct(F.lit(number).alias("stage_no"), F.lit(stage).alias("stage"), size)
+
+    return (
+        _pair_histories(log, label_day, lookback)
+        .groupBy("item_id")
+        .agg(*[size.alias(stage) for stage, size in sizes.items()])
+        .join(dedupe_catalog(catalog).withColumn("is_listed", F.lit(True)), "item_id", "left")
+        .agg(F.array(*[stage_row(number, stage) for number, stage in enumerate(sizes, 1)]).alias("stages"))
+        .select(F.inline("stages"))
+    )
 
 
 def _rows_met_in(examples: DataFrame, keys: list[str], name: str) -> DataFrame:
