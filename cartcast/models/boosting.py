@@ -50,13 +50,16 @@ class PurchaseModel:
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(encoded)]
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model with its settings, in place of any earlier model there."""
         folder = Folder(spark, path)
+        folder.require_only("metadata", "stages", SETTINGS_FILE)
         self.pipeline.write().overwrite().save(path)
         folder.write_text(SETTINGS_FILE, json.dumps(asdict(self.boosting), indent=2))
         folder.mark_finished()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
+        """The model that `save` finished writing to `path`."""
         folder = Folder(spark, path)
         if not folder.is_finished():
             raise FileNotFoundError(f"{path} holds no completely saved model")

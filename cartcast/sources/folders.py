@@ -49,12 +49,20 @@ class Folder:
     def mark_finished(self) -> None:
         self.write_text(FINISHED, "")
 
-    def partition_values(self, column: str, finished: bool = False) -> list[str]:
-        """The values of the subfolders `<column>=<value>`, optionally of the finished ones only."""
+    def entries(self) -> list[str]:
+        """The names of the files and subfolders. A folder that does not exist has none."""
         if not self.exists():
             return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._location)]
-        partitions = [name for name in names if name.startswith(f"{column}=")]
+        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+
+    def require_only(self, *prefixes: str) -> None:
+        """Before overwriting: fail if the folder holds anything but hidden entries and those with these names."""
+        if others := [name for name in self.entries() if not name.startswith(("_", ".", *prefixes))]:
+            raise FileExistsError(f"{self.path} is not overwritten because it also holds {others[0]}")
+
+    def partition_values(self, column: str, finished: bool = False) -> list[str]:
+        """The values of the subfolders `<column>=<value>`, optionally of the finished ones only."""
+        partitions = [name for name in self.entries() if name.startswith(f"{column}=")]
         return [name.partition("=")[2] for name in partitions if not finished or (self / name).is_finished()]
 
     def write_text(self, name: str, text: str) -> None:

@@ -30,8 +30,10 @@ def write_submission(
 
     A submission without such a pair is just the header.
     """
-    if not overwrite and Folder(scored.sparkSession, path).exists():
-        raise FileExistsError(f"{path} already holds a submission")
+    folder, files = Folder(scored.sparkSession, path), [*by, "first_line"]
+    if not overwrite and folder.exists():
+        raise FileExistsError(f"{path} already exists")
+    folder.require_only(f"{files[0]}=")
     pairs = slice_by_range(predicted_pairs(scored, *by), by, PAIR)
     line_no = F.col("line_no")
     lines = number_rows(pairs, by, PAIR, "line_no").select(
@@ -50,7 +52,6 @@ def write_submission(
             *[F.lit(name).alias(name) for name in PAIR],
         )
         lines = lines.unionByName(headers)
-    files = [*by, "first_line"]
     ordered = lines.repartition(*files).sortWithinPartitions(*files, "line_no").drop("line_no")
     writer = ordered.write.mode("overwrite" if overwrite else "error").option("partitionOverwriteMode", "static")
     writer.partitionBy(*files).csv(path, lineSep="\r\n")

@@ -181,6 +181,12 @@ def test_a_submission_is_overwritten_only_on_request(guesses, output_dir):
     assert contents(output_dir) == [b"9,20\r\n9,100\r\n10,2\r\n"]
 
 
+def test_a_folder_with_other_files_is_never_overwritten_by_a_submission(guesses, tmp_path):
+    path = land(tmp_path / "shared", {"notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_submission(guesses, path, overwrite=True)
+
+
 def test_a_huge_submission_continues_in_further_files(spark, guesses, output_dir):
     write_submission(guesses, output_dir, lines_per_file=2)
     assert contents(output_dir) == [b"user_id,item_id\r\n9,20\r\n9,100\r\n", b"user_id,item_id\r\n10,2\r\n"]

@@ -70,12 +70,14 @@ def test_buyers_stay_class_one_when_they_are_the_majority_and_unseen_values_are_
     assert (predictions[0], predictions[1], len(predictions)) == (1.0, 0.0, 4)
 
 
-def test_a_loaded_model_has_its_feature_settings_and_scores_alike(spark, examples, output_dir):
+def test_a_loaded_model_has_its_feature_settings_and_scores_alike(spark, examples, output_dir, tmp_path):
     boosting = replace(FEW_TREES, weights=FeatureWeights(counts=(1, 1, 7, 1), intent=(0, 1, 9, -2)))
     model = fit_model(tally_examples(examples), boosting)
     with pytest.raises(FileNotFoundError):
         PurchaseModel.load(spark, output_dir)
     model.save(spark, output_dir)
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
     loaded = PurchaseModel.load(spark, output_dir)
     assert loaded.boosting == boosting
     assert rows(loaded.score(examples)) == rows(model.score(examples))
