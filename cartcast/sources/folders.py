@@ -67,9 +67,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file, such as settings, into the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create((self / name)._location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
