@@ -1,66 +1,42 @@
-"""Submissions: the predicted pairs as CSV, ordered by user and item, with a header and CRLF line ends.
-
-A submission is one file, in the folder `first_line=1`. One task writes one file, so a submission of more
-than `lines_per_file` pairs continues in further files, each in a folder named after its first line.
-"""
+"""Submissions: the predicted pairs as one CSV file, ordered by user and item, with a header and CRLF line ends."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.examples import predicted_pairs
 from cartcast.operators.frames import union_all
-from cartcast.operators.ordering import number_rows, slice_by_range
-from cartcast.schema import PAIR, PAIR_DDL, ddl
+from cartcast.operators.ordering import number_rows
+from cartcast.schema import PAIR, ddl
 from cartcast.sources.folders import Folder
 
-LINES_PER_FILE = 20_000_000
-
 
 def write_submission(
-    scored: DataFrame,
-    path: str,
-    by: Sequence[str] = (),
-    header: bool = True,
-    overwrite: bool = False,
-    lines_per_file: int = LINES_PER_FILE,
+    scored: DataFrame, path: str, by: Sequence[str] = (), header: bool = True, overwrite: bool = False
 ) -> None:
-    """Write the pairs with a `prediction` above 0, as one submission per value of the id columns `by`.
+    """Write the pairs with a `prediction` above 0, as one file per value of the id columns `by`.
 
-    A submission without such a pair is just the header.
+    A submission without such a pair is just the header. Repeats are removed in parallel; only the distinct pairs
+    reach the task that writes their file, and its sort spills to disk.
     """
-    folder, files = Folder(scored.sparkSession, path), [*by, "first_line"]
+    folder = Folder(scored.sparkSession, path)
     if not overwrite and folder.exists():
         raise FileExistsError(f"{path} already exists")
-    folder.require_only(f"{files[0]}=")
-    pairs = slice_by_range(predicted_pairs(scored, *by), by, PAIR)
-    line_no = F.col("line_no")
-    lines = number_rows(pairs, by, PAIR, "line_no").select(
-        *by,
-        (line_no - (line_no - 1) % lines_per_file).alias("first_line"),
-        line_no,
-        *[F.col(name).cast("string") for name in PAIR],
-    )
+    folder.require_only(f"{by[0]}=" if by else "part-")
+    lines = predicted_pairs(scored, *by).withColumn("is_pair", F.lit(True))
     if header:
-        sizes = union_all(scored.select(*by), pairs).groupBy(*by).agg(F.count("user_id").alias("pairs"))
-        first_lines = F.sequence(F.lit(1), F.greatest("pairs", F.lit(1)), F.lit(lines_per_file))
-        headers = sizes.select(
-            *by,
-            F.explode(first_lines).alias("first_line"),
-            F.lit(0).alias("line_no"),
-            *[F.lit(name).alias(name) for name in PAIR],
-        )
-        lines = lines.unionByName(headers)
-    ordered = lines.repartition(*files).sortWithinPartitions(*files, "line_no").drop("line_no")
+        lines = union_all(lines, scored.groupBy(*by).agg(F.lit(False).alias("is_pair")))
+    files = lines.repartition(*by) if by else lines.repartition(1)
+    fields = [F.when(F.col("is_pair"), F.col(name).cast("string")).otherwise(name).alias(name) for name in PAIR]
+    ordered = files.sortWithinPartitions(*by, "is_pair", *PAIR).select(*by, *fields)
     writer = ordered.write.mode("overwrite" if overwrite else "error").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*files).csv(path, lineSep="\r\n")
+    writer.partitionBy(*by).csv(path, lineSep="\r\n")
 
 
 def read_submission(spark: SparkSession, path: str, by: Sequence[str] = (), header: bool = True) -> DataFrame:
-    """The pairs of written submissions, each with the `line_no` at which it stands."""
-    files = [*by, "first_line"]
-    pairs = spark.read.csv(path, f"{PAIR_DDL}, {ddl(files, 'bigint')}", header=header)
-    placed = pairs.select("*", "_metadata.file_block_start", F.monotonically_increasing_id().alias("offset"))
-    place = F.row_number().over(Window.partitionBy(*files).orderBy("file_block_start", "offset"))
-    return placed.select(*by, *PAIR, (F.col("first_line") + place - 1).alias("line_no"))
+    """The pairs of written submissions, each with its `line_no`. Every block of a file is numbered by its own task."""
+    pairs = spark.read.csv(path, ddl([*PAIR, *by], "bigint"), header=header)
+    block, offset = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    placed = pairs.select("*", block.alias("_slice"), offset.alias("offset"))
+    return number_rows(placed, by, ["offset"], "line_no").select(*by, *PAIR, "line_no")
