@@ -1,48 +1,122 @@
-"""Headed CSV exports whose files all have the same columns, read with Spark's CSV reader.
+"""Headed CSV exports whose files all have the same columns, with standard quoting.
 
-Columns are picked by name, so further ones, such as an unnamed index, shift nothing. Files that disagree
+Columns are picked by name, so further ones, such as one unnamed index, shift nothing. Files that disagree
 with the first header fail the job; `cartcast.sources.landing` reads those.
+
+An empty field is null. A line with the wrong number of fields or an unreadable value is never dropped unnoticed:
+it is written with its reason to the table at `quarantine`, or fails the job if there is none. Quoted line breaks
+need `multi_line`, which stops a file from being split over tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cartcast.functions.numbers import readable_count, readable_id
-from cartcast.schema import COUNTS, DAY_PAIR, PAIR, ddl
-from cartcast.sources.tables import conform
+from cartcast.functions.numbers import readable_count
+from cartcast.operators.frames import with_costly_columns
+from cartcast.schema import COUNTS, DAY_PAIR, PAIR
+from cartcast.sources.tables import replacing_writer, require_columns, write_table
 
 HOUR_FORMAT = "yyyy-MM-dd HH"
+DIALECT = {"header": True, "escape": '"'}
+MALFORMED = "_malformed_line"
+
+# Spark reads a quoted empty text as null unless it is given another spelling.
+EMPTY_TEXT = "\0empty\0"
+
+Parser = Callable[[Column], Column]
+
+
+def _bigint(text: Column) -> Column:
+    return text.try_cast("bigint")
+
+
+def _day(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"), text.try_cast("date"))
+
+
+ID_PARSERS = dict.fromkeys(PAIR, _bigint)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace `path` with the rows as headed CSV, which these readers return unchanged."""
+    replacing_writer(rows).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT)
+
+
+def _read_texts(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every field as text, and the whole line as `MALFORMED` if it has too few or too many."""
+    options = {**DIALECT, "multiLine": multi_line, "emptyValue": EMPTY_TEXT, "enforceSchema": False}
+    names = [*spark.read.csv(path, **options).columns, MALFORMED]
+    # Spark counts a line's fields only if it parses them all, and then it checks an unnamed column's header too.
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    schema = StructType([StructField(name, StringType()) for name in header])
+    texts = spark.read.option("columnPruning", False).csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **options)
+    return texts.toDF(*names).replace(EMPTY_TEXT, "")
 
 
-def _read_headed(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.csv(path, header=True, enforceSchema=False)
-    return rows.withColumns({name: readable_id(F.col(name)) for name in PAIR if name in rows.columns})
+def _parse(
+    texts: DataFrame, path: str, parsers: Mapping[str, Parser], quarantine: str | None, required: bool = False
+) -> DataFrame:
+    """The readable lines, with the columns of `parsers` typed. If `required`, none of these may be empty."""
+    require_columns(texts, list(parsers), path)
+    fields = texts.drop(MALFORMED).columns
+    parsed = with_costly_columns(
+        texts.withColumn("_texts", F.struct(*[F.col(f"`{name}`") for name in fields])),
+        {name: parse(F.col(name)) for name, parse in parsers.items()},
+    )
+    unreadable = {name: F.col(name).isNull() & ((F.col("_texts")[name] != "") | required) for name in parsers}
+    reason = F.coalesce(
+        F.when(F.col(MALFORMED).isNotNull(), "wrong_field_count"),
+        *[F.when(failed, f"bad_{name}") for name, failed in unreadable.items()],
+    )
+    line = F.coalesce(MALFORMED, F.to_csv("_texts", {"escape": DIALECT["escape"]}))
+    if quarantine:
+        write_table(parsed.select(line.alias("line"), reason.alias("reason")).dropna(subset="reason"), quarantine)
+        otherwise = F.lit(False)
+    else:
+        otherwise = F.raise_error(F.concat_ws(": ", F.lit(f"{path} has a line for the quarantine"), reason, line))
+    return parsed.where(F.when(reason.isNull(), True).otherwise(otherwise)).drop(MALFORMED, "_texts")
 
 
-def read_behavior_log(spark: SparkSession, path: str, time_format: str = HOUR_FORMAT) -> DataFrame:
-    """Actions from CSV. Unreadable ids and codes become null; times in another format become hour texts."""
-    schema = f"{ddl(PAIR, 'bigint')}, behavior_type string, time string"
+def read_behavior_log(
+    spark: SparkSession,
+    path: str,
+    time_format: str = HOUR_FORMAT,
+    quarantine: str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Actions from CSV, valid or not. Times in another format become hour texts."""
     time = F.col("time")
     if time_format != HOUR_FORMAT:
         parsed = F.from_csv(time, "at timestamp_ntz", {"timestampNTZFormat": time_format, "sep": "\t"})["at"]
         time = F.coalesce(F.substring(parsed.cast("string"), 1, len(HOUR_FORMAT)), time)
-    code = F.col("behavior_type").try_cast("int").alias("behavior_type")
-    return conform(_read_headed(spark, path), schema, path).select(*PAIR, code, time.alias("event_time"))
+    parsers = ID_PARSERS | {"behavior_type": lambda text: text.try_cast("int")}
+    actions = _parse(_read_texts(spark, path, multi_line), path, parsers, quarantine)
+    return actions.select(*parsers, time.alias("event_time"))
 
 
-def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_item_catalog(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """The `item_id` of each listing in a CSV catalogue."""
-    return conform(_read_headed(spark, path), "item_id bigint", path)
+    return _parse(_read_texts(spark, path, multi_line), path, {"item_id": _bigint}, quarantine).select("item_id")
 
 
-def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Daily counts from CSV, without the rows that cannot be read."""
-    schema = f"time_day string, {ddl(PAIR, 'bigint')}, {ddl(COUNTS, 'string')}"
-    typed = {name: readable_count(F.col(name)) for name in COUNTS}
-    typed["time_day"] = F.col("time_day").try_cast("date")
-    return conform(_read_headed(spark, path), schema, path).withColumns(typed).dropna(subset=DAY_PAIR + COUNTS)
+def read_daily_counts(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Daily counts from CSV. A line needs its day, both ids and all four counts."""
+    parsers = {"time_day": _day} | ID_PARSERS | dict.fromkeys(COUNTS, readable_count)
+    daily = _parse(_read_texts(spark, path, multi_line), path, parsers, quarantine, required=True)
+    return daily.select(*DAY_PAIR, *COUNTS)
 
 
-def read_example_table(spark: SparkSession, path: str) -> DataFrame:
+def read_example_table(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """A prepared table with typed ids. Its counts and labels stay text for `operators.prepared`."""
-    return _read_headed(spark, path).drop("_c0")
+    texts = _read_texts(spark, path, multi_line)
+    parsers = ID_PARSERS | ({"row_id": _bigint} if "row_id" in texts.columns else {})
+    return _parse(texts, path, parsers, quarantine).drop("_c0", EMPTY_TEXT)
