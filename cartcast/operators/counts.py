@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.functions.times import is_day_of
-from cartcast.operators.events import behavior_indicators
+from cartcast.operators.events import behavior_indicators, summarize_events
 from cartcast.schema import DAY_PAIR, MASKS, PAIR
 
 
@@ -23,6 +23,12 @@ def daily_masks(events: DataFrame, *carried: str) -> DataFrame:
     return events.groupBy(*DAY_PAIR, *carried).agg(*behavior_masks()).withColumns(mask_counts())
 
 
+def merge_masks(daily: DataFrame, *extra: Column) -> DataFrame:
+    """One row per day and pair out of several, as if their events had been counted together."""
+    masks = [F.bit_or(name).alias(name) for name in MASKS]
+    return daily.groupBy(DAY_PAIR).agg(*masks, *extra).withColumns(mask_counts())
+
+
 def daily_counts(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per day and pair with type_1..type_4. Without `dedupe`, every repeat counts."""
     if dedupe:
@@ -31,6 +37,13 @@ def daily_counts(events: DataFrame, dedupe: bool = True) -> DataFrame:
     return events.groupBy(*DAY_PAIR).agg(*sums)
 
 
+def count_log(
+    log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None, dedupe: bool = True
+) -> DataFrame:
+    """The `daily_counts` of the log's events on listed items, on `days` if given."""
+    return summarize_events(log, catalog, lambda events: daily_counts(events, dedupe), days)
+
+
 def select_days(rows: DataFrame, days: Sequence[date], column: str = "time_day") -> DataFrame:
     """The rows of the listed days. On a table stored by day, only those days are read."""
     return rows.where(is_day_of(column, days))

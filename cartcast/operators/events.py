@@ -4,7 +4,7 @@ An action is a raw row (user_id, item_id, behavior_type, event_time), any part o
 malformed. An event is a valid action with its time parsed into `event_hour` and `time_day`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.times import event_day, is_hour_of, is_hour_text
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import Dimension
 from cartcast.schema import ACTION, CODES, COUNTS, EVENT, PAIR
 
 
@@ -38,14 +38,29 @@ def dedupe_events(log: DataFrame) -> DataFrame:
     return log.select(ACTION).distinct()
 
 
-def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose item is listed. Repeated listings multiply nothing."""
-    return lookup(rows, catalog, ["item_id"], "left_semi").select(rows.columns)
+def listed_items(catalog: DataFrame) -> Dimension:
+    """The catalogue's items, measured for joining."""
+    return Dimension.of_keys(catalog, ["item_id"])
+
+
+def restrict_to_catalog(
+    rows: DataFrame, catalog: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The rows whose item is listed, or what `summarize` makes of them. Repeated listings multiply nothing.
+
+    `summarize` must treat each item by itself. A small catalogue is broadcast and applied first. A large one meets
+    only the summary, so the rows themselves are never shuffled for the join.
+    """
+    listed = listed_items(catalog)
+    if listed.is_small:
+        return summarize(listed.join(rows, "left_semi").select(rows.columns))
+    summary = summarize(listed.prefilter(rows))
+    return listed.join(summary, "left_semi", skewed_like=rows).select(summary.columns)
 
 
 def restricted_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct actions on listed items, not validated in any other way."""
-    return dedupe_events(restrict_to_catalog(log.select(ACTION), catalog))
+    return restrict_to_catalog(log.select(ACTION), catalog, dedupe_events)
 
 
 def _parse_timed_actions(actions: DataFrame) -> DataFrame:
@@ -59,16 +74,25 @@ def valid_events(actions: DataFrame) -> DataFrame:
     return _parse_timed_actions(actions.where(is_hour_text(F.col("event_time"))))
 
 
+def summarize_events(
+    log: DataFrame,
+    catalog: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """What `summarize` makes of the events on listed items, on `days` if given. See `restrict_to_catalog`."""
+    actions = log.select(ACTION)
+    if days is None:
+        return restrict_to_catalog(valid_events(actions), catalog, summarize)
+    return restrict_to_catalog(_parse_timed_actions(actions.where(is_hour_of("event_time", days))), catalog, summarize)
+
+
 def catalog_events(log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The events on listed items, on `days` if given.
 
     Repeats are still present: the counting operators ignore them, which saves a shuffle.
     """
-    actions = log.select(ACTION)
-    if days is None:
-        return valid_events(restrict_to_catalog(actions, catalog)).select(EVENT)
-    on_days = actions.where(is_hour_of("event_time", days))
-    return _parse_timed_actions(restrict_to_catalog(on_days, catalog)).select(EVENT)
+    return summarize_events(log, catalog, lambda events: events.select(EVENT), days)
 
 
 def behavior_indicators() -> dict[str, Column]:

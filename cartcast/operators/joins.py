@@ -1,17 +1,26 @@
 """The join for keys that may be hot, such as a best-selling item or a crawling user."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from cartcast.session import shuffle_partitions, small_table
+from cartcast.session import materialize, shuffle_partitions, small_table
 
 BROADCAST_BYTES_SETTING = "spark.cartcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 FIELD_BYTES = 8
-VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 HOT_KEY_SAMPLE = 0.01
 
+# A stream cannot be sampled beforehand, so all its keys get this many salts.
+STREAM_SALTS = 8
+
+# A Bloom filter is a table of 64-bit cells in which each key sets three bits. With 4 keys per cell it lets 1% of
+# the other keys through, and with more than 24 so many that it is not worth sending.
+BLOOM_CELL_BYTES = 3 * FIELD_BYTES
+BLOOM_KEYS_PER_CELL = (4, 24)
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a hot key to one task.
@@ -23,41 +32,93 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "i
     `how` is "inner" or "left", for which a key occurs once in the dimension, or "left_semi" or "left_anti",
     for which it may repeat.
     """
-    keys_only = how in ("left_semi", "left_anti")
-    if keys_only:
-        dimension = dimension.select(keys)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = _size_in_bytes(dimension)
-    if size <= limit:
-        return rows.join(F.broadcast(dimension), keys, how)
-    salted_rows, salted_dimension = _salt(rows, dimension.distinct() if keys_only else dimension, keys)
-    # Where a partition of the dimension fits in memory, hashing it saves sorting the rows.
-    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows) else "merge"
-    return salted_rows.join(salted_dimension.hint(strategy), [*keys, "_salt"], how).drop("_salt")
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of `rows` in memory: one word per row and per field, plus its text and nested values."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
-    sizes = [F.count("*") * FIELD_BYTES * (len(rows.columns) + 1)]
-    sizes += [F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts]
-    return sum(size or 0 for size in rows.agg(*sizes).first())
-
-
-def _salt(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal a hot key's rows over several values of `_salt`, and copy its dimension row to each."""
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
-
-    # A row's salt follows from its input partition: copies of one row spread, and a retried task agrees.
-    left = with_salts(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt"))
-    right = with_salts(dimension).select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return left, right
+    measure = Dimension.of_keys if how in ("left_semi", "left_anti") else Dimension.of
+    return measure(dimension, keys).join(rows, how)
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A table to look keys up in, measured once for any number of joins."""
+
+    table: DataFrame
+    keys: list[str]
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: list[str]) -> "Dimension":
+        row_bytes = _bytes_of(F.struct("*"), table.schema)
+        return cls(table, keys, *table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+    @classmethod
+    def of_keys(cls, table: DataFrame, keys: list[str]) -> "Dimension":
+        """The set of a table's keys. Repeats and nulls are removed only if it is too large to broadcast with them."""
+        listed = cls.of(table.select(keys), keys)
+        return listed if listed.is_small else cls.of(materialize(listed.table.dropna().distinct()), keys)
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= self._limit
+
+    @property
+    def _limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def join(self, rows: DataFrame, how: str, skewed_like: DataFrame | None = None) -> DataFrame:
+        """As `lookup`. Hot keys are sought in `skewed_like` if that is cheaper to read than the rows."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        hot_keys, key = F.broadcast(_hot_keys(skewed_like or rows, self.keys)), F.xxhash64(*self.keys)
+        left, right = (side.withColumn("_key", key).join(hot_keys, "_key", "left") for side in (rows, self.table))
+        # A row's salt follows from its input partition: copies of one row spread, and a retried task agrees.
+        salts = F.coalesce("_salts", F.lit(1))
+        left = left.select(*rows.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt"))
+        return self._salted_join(left, right, salts, how)
+
+    def filter_stream(self, stream: DataFrame, unique: str) -> DataFrame:
+        """The stream's rows whose key is in the table. If that is large, they are salted by the column `unique`."""
+        if self.is_small:
+            return self.join(stream, "left_semi")
+        salted = self.prefilter(stream).withColumn("_salt", F.pmod(F.hash(unique), F.lit(STREAM_SALTS)))
+        return self._salted_join(salted, self.table, F.lit(STREAM_SALTS), "left_semi")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the table and few others, without a shuffle, if a Bloom filter can be broadcast."""
+        fewest, most = BLOOM_KEYS_PER_CELL
+        n_cells = min(self.n_rows // fewest + 1, self._limit // BLOOM_CELL_BYTES)
+        if self.n_rows >= most * n_cells:
+            return rows
+        hashed = F.xxhash64(*self.keys)
+        cell = F.pmod(F.shiftright(hashed, 18), F.lit(n_cells))
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+            for shift in (0, 6, 12)
+        )
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        cells = self.table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+        are_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(cells), are_set, "left_semi")
+
+    def _salted_join(self, salted_rows: DataFrame, table: DataFrame, salts: Column, how: str) -> DataFrame:
+        copies = table.select(*self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+        # Where a partition of the dimension fits in memory, hashing it saves sorting the rows.
+        strategy = "shuffle_hash" if self.n_bytes <= self._limit * shuffle_partitions(table) else "merge"
+        return salted_rows.join(copies.hint(strategy), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """The size of a value in memory: one word, plus its text and nested values."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value).cast("long") * FIELD_BYTES
+    elif data_type.typeName() in ("array", "map"):
+        content = F.octet_length(F.to_json(value))
+    else:
+        return F.lit(FIELD_BYTES).cast("long")
+    return F.zeroifnull(content).cast("long") + FIELD_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -55,14 +55,14 @@ def label_day_purchases(activity: DataFrame, label_day: date) -> DataFrame:
     return _with_label(select_days(activity, [label_day]).groupBy(PAIR).agg(purchases))
 
 
-def labelled_totals(activity: DataFrame, label_day: date, lookback: int = LOOKBACK) -> DataFrame:
-    """Window totals with the label of `label_day`, from one aggregation rather than a join.
+def labelled_totals(activity: DataFrame, label_day: date, lookback: int = LOOKBACK, *extra: Column) -> DataFrame:
+    """Window totals and any `extra` aggregates with the label of `label_day`, from one aggregation rather than a join.
 
     A pair first seen on the label day could not have been predicted and has no row.
     """
     days = days_before(label_day, lookback)
     purchases = _total(activity, PURCHASE, [label_day]).alias("label_purchases")
-    totals = select_days(activity, [*days, label_day]).groupBy(PAIR).agg(*_totals(activity, days), purchases)
+    totals = select_days(activity, [*days, label_day]).groupBy(PAIR).agg(*_totals(activity, days), *extra, purchases)
     return _with_label(totals.where(event_total() > 0))
 
 

@@ -3,15 +3,15 @@
 import math
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.schema import ACTION_DDL
@@ -20,6 +20,8 @@ from cartcast.sources.tables import TABLES, table_path
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -69,9 +71,36 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        table.explain()
-    return text.getvalue()
+    return table._jdf.queryExecution().simpleString()
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that is written or checkpointed within the block, which a returned table no longer shows."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint, writer = frame.checkpoint, frame.write.fget
+
+    def noted(table: DataFrame) -> DataFrame:
+        plans.append(plan_of(table))
+        return table
+
+    with (
+        patch.object(frame, "checkpoint", lambda table: checkpoint(noted(table))),
+        patch.object(frame, "write", property(lambda table: writer(noted(table)))),
+    ):
+        yield plans
+
+
+def before_first_shuffle(plan: str, scan: str) -> list[str]:
+    """The steps that the rows of a scan pass before they are first shuffled, from the scan up."""
+    lines = plan.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    place = next(place for place, line in enumerate(lines) if scan in line)
+    steps = []
+    while place >= 0 and not lines[place][depths[place] :].startswith("Exchange "):
+        steps.append(lines[place][depths[place] :])
+        place = max((above for above in range(place) if depths[above] < depths[place]), default=-1)
+    return steps
 
 
 def actions(spark: SparkSession, *records: tuple) -> DataFrame:
