@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
-SECONDS_PER_HOUR = 3600
 
 # Exactly 'yyyy-MM-dd HH' in ASCII digits. The calendar has no year zero.
 HOUR_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3])\z"
@@ -60,14 +59,3 @@ def at_hour(day: Column, hour: Column) -> Column:
 def start_of_hour(time: Column) -> Column:
     """`time` without its minutes and seconds."""
     return at_hour(time.cast("date"), F.hour(time))
-
-
-def as_instant(hour: Column) -> Column:
-    """A zoneless hour read as UTC, because watermarks need an instant."""
-    return F.timestamp_seconds(hour_number(hour) * SECONDS_PER_HOUR)
-
-
-def day_of_instant(instant: Column) -> Column:
-    """The UTC date of an instant."""
-    seconds_per_day = HOURS_PER_DAY * SECONDS_PER_HOUR
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / seconds_per_day).cast("int"))

@@ -1,77 +1,35 @@
-"""Stateful aggregations over a stream of events, for the update output mode.
+"""What the stream jobs compute from events.
 
-Their state is made of hour masks, minima, maxima and sets, which absorb a resent or reordered event. So
-they need no deduplication step, and they combine a hot pair's rows before the shuffle. Each micro-batch
-yields the full current value of the keys it touched.
+All of it rests on hour masks, maxima and sets, which absorb a resent or reordered event. So no deduplication step
+is needed, and a hot pair's rows combine before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.masks import behavior_masks, distinct_hours, mask_counts, mask_hours
-from cartcast.functions.times import as_instant, at_hour, day_of_instant
-from cartcast.operators.deliveries import with_arrival
-from cartcast.operators.events import valid_events
+from cartcast.functions.masks import mask_hours
+from cartcast.functions.times import at_hour
+from cartcast.operators.windows import rolling_activity
 from cartcast.schema import CART, CODES, COUNTS, MASKS, PAIR, PURCHASE
 
-# Files of the feed may land this far out of their order of receipt.
-DISORDER_HOURS = 24
 
-
-def all_events(feed: DataFrame) -> DataFrame:
-    """The feed's events however late or early, with their `instant`. State built on them never expires."""
-    return valid_events(feed).withColumn("instant", as_instant(F.col("event_hour")))
-
-
-def timely_events(feed: DataFrame, late_after_hours: int) -> DataFrame:
-    """The events received in time, with a watermark that expires the days which can get no more.
-
-    Lateness is judged per delivery, not by the watermark, so it does not depend on batch boundaries. Early
-    deliveries are removed first, so a wrong clock cannot move the watermark.
-    """
-    timely = with_arrival(feed, late_after_hours).where(F.col("arrival") == "timely")
-    return all_events(timely).withWatermark("instant", f"{late_after_hours + DISORDER_HOURS} hours")
-
-
-def _in_windows(events: DataFrame, days: int) -> DataFrame:
-    """Each event in every `window` of whole days that holds it, with its `day_no` there from 0."""
-    windowed = events.select("*", F.window("instant", f"{days} days", "1 day"))
-    return windowed.withColumn("day_no", F.datediff("time_day", day_of_instant(F.col("window.start"))))
-
-
-def running_daily_counts(events: DataFrame) -> DataFrame:
-    """type_1..type_4 per `time_day` and pair."""
-    masks = events.groupBy(F.window("instant", "1 day"), *PAIR).agg(*behavior_masks())
-    return masks.withColumns({"time_day": day_of_instant(F.col("window.start")), **mask_counts()})
-
-
-def running_window_totals(events: DataFrame, lookback: int) -> DataFrame:
+def sliding_totals(daily: DataFrame, lookback: int) -> DataFrame:
     """type_1..type_4 per `target_day` and pair, over the `lookback` days before that day."""
-    days = [F.col("day_no") == day_no for day_no in range(lookback)]
-    totals = [distinct_hours(code, days).alias(name) for code, name in zip(CODES, COUNTS)]
-    windows = _in_windows(events, lookback).groupBy("window", *PAIR).agg(*totals)
-    return windows.select(day_of_instant(F.col("window.end")).alias("target_day"), *PAIR, *COUNTS)
+    candidates = rolling_activity(daily, lookback).where("is_candidate")
+    return candidates.select(F.col("label_day").alias("target_day"), *PAIR, *COUNTS)
 
 
-def running_event_labels(events: DataFrame, horizon: int) -> DataFrame:
-    """Each event with the first of the `horizon` days after its own on which its pair is bought.
-
-    One window holds a day's events and the purchases of the days after. Unlike a join of two streams,
-    this labels an event at once, and revises the label when a purchase arrives.
-    """
-    is_first_day = F.col("day_no") == 0
-    days = (
-        _in_windows(events, horizon + 1)
-        .where(is_first_day | (F.col("behavior_type") == PURCHASE))
-        .groupBy("window", *PAIR)
-        .agg(F.min(F.when(~is_first_day, F.col("time_day"))).alias("purchase_day"), *behavior_masks(is_first_day))
-    )
+def event_labels(daily_masks: DataFrame, horizon: int) -> DataFrame:
+    """Each event with the first of the `horizon` days after its own on which its pair is bought."""
+    days_after = Window.partitionBy(*PAIR).orderBy(F.unix_date("time_day")).rangeBetween(1, horizon)
+    purchase_day = F.min(F.when(F.col("type_4") > 0, F.col("time_day"))).over(days_after)
     mask_by_code = F.map_from_arrays(F.lit(list(CODES)), F.array(*MASKS))
     return (
-        days.select("*", F.explode(mask_by_code).alias("behavior_type", "mask"))
+        daily_masks.withColumn("purchase_day", purchase_day)
+        .select("*", F.explode(mask_by_code).alias("behavior_type", "mask"))
         .where(F.col("mask") != 0)
         .withColumn("hour", F.explode(mask_hours(F.col("mask"))))
-        .withColumn("event_hour", at_hour(day_of_instant(F.col("window.start")), F.col("hour")))
+        .withColumn("event_hour", at_hour(F.col("time_day"), F.col("hour")))
         .withColumn("flag", F.col("purchase_day").isNotNull().cast("int"))
     )
 

@@ -1,15 +1,18 @@
-"""The stream jobs. Each takes the streaming `feed` and keeps one table in its output folder current."""
+"""The stream jobs. Each takes the streaming `feed` and keeps one table in its output folder current.
+
+No result depends on the order in which the feed's files land.
+"""
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.counts import distinct_days
+from cartcast.operators.counts import daily_masks, distinct_days, select_days
 from cartcast.operators.deliveries import LATE_AFTER_HOURS, hourly_health, with_arrival
-from cartcast.operators.events import catalog_events, rejection_reason, restrict_to_catalog, valid_events
+from cartcast.operators.events import listed_items, rejection_reason, summarize_events, valid_events
 from cartcast.operators.examples import with_features
 from cartcast.plans.nightly import deploy_model
 from cartcast.schema import (
@@ -25,60 +28,92 @@ from cartcast.schema import (
     TOTALS_DDL,
     ddl,
 )
+from cartcast.session import concurrently, materialize
 from cartcast.settings import LOOKBACK, NIGHTLY, SCORING_CAP, Experiment
 from cartcast.sources.batch_table import BatchTable, KeyedTable
 from cartcast.sources.day_table import DayTable
-from cartcast.streaming import aggregations
+from cartcast.streaming.aggregations import event_labels, running_open_carts, sliding_totals
+from cartcast.streaming.history import MaskHistory, days_around, on_listed_items, unknown_events
 from cartcast.streaming.runner import StreamJob
 
 LABEL_HORIZON_DAYS = 6
 
 
-def _upserting(
-    changes: DataFrame,
-    output_dir: str,
-    name: str,
-    schema: str,
-    keys: list[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    delete_where: Column | bool = False,
+@dataclass(frozen=True)
+class _View:
+    """A table that follows from each pair's daily masks, by `derive`.
+
+    An event changes the rows whose `day_column` lies `offsets` days after its own day.
+    """
+
+    name: str
+    schema: str
+    keys: list[str]
+    derive: Callable[[DataFrame], DataFrame] = lambda daily: daily
+    day_column: str = "time_day"
+    offsets: range = range(1)
+    delete_where: Column | bool = False
+
+
+def _keep_view(
+    feed: DataFrame, catalog: DataFrame, output_dir: str, view: _View, late_after_hours: int | None
 ) -> StreamJob:
-    """A job that upserts the changed rows of an aggregation, after `finish`, into the table `name`.
+    """Add each micro-batch to `<name>_masks`, and upsert the rows of the view that it can have changed.
 
-    Jobs apply the catalogue in `finish`: there it meets aggregated rows, and a hot item can be salted.
+    With `late_after_hours`, early and late deliveries go to `<name>_untimely` instead.
     """
-    table = KeyedTable(changes.sparkSession, f"{output_dir}/{name}", schema, keys)
+    spark, path = feed.sparkSession, f"{output_dir}/{view.name}"
+    table, history = KeyedTable(spark, path, view.schema, view.keys), MaskHistory(spark, f"{path}_masks")
+    untimely = BatchTable(spark, f"{path}_untimely", f"{DELIVERY_DDL}, lag_hours bigint, arrival string")
+    listed, reach = listed_items(catalog), len(view.offsets) - 1
+
+    def take_in(deliveries: DataFrame, batch_id: int) -> None:
+        writes = []
+        if late_after_hours is not None:
+            judged, arrival = with_arrival(deliveries, late_after_hours), F.col("arrival")
+            writes.append(lambda: untimely.write(judged.where(arrival.isin("early", "late")), batch_id))
+            deliveries = judged.where(arrival == "timely")
+        masks = materialize(daily_masks(on_listed_items(valid_events(deliveries.select(ACTION)), listed)))
+
+        def upsert() -> None:
+            days = distinct_days(masks)
+            derived = view.derive(history.merged_with(masks, batch_id, days_around(days, range(-reach, reach + 1))))
+            changed = select_days(derived, days_around(days, view.offsets), view.day_column)
+            table.upsert(changed, batch_id, view.delete_where)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            table.upsert(finish(changed), batch_id, delete_where)
-        finally:
-            changed.unpersist()
+        concurrently(spark, lambda write: write(), [*writes, upsert])
+        history.table.append(masks, batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(changes.sparkSession, output_dir, table, {name: writer})
+    return StreamJob(spark, output_dir, table, {view.name: feed.writeStream.foreachBatch(take_in)})
+
+
+def _keep_aggregation(
+    changes: DataFrame, output_dir: str, name: str, schema: str, keys: list[str], delete_where: Column | bool = False
+) -> StreamJob:
+    """Upsert the changed rows of a stateful aggregation into the table `name`."""
+    table = KeyedTable(changes.sparkSession, f"{output_dir}/{name}", schema, keys)
+    writer = changes.writeStream.foreachBatch(lambda changed, batch_id: table.upsert(changed, batch_id, delete_where))
+    return StreamJob(changes.sparkSession, output_dir, table, {name: writer.outputMode("update")})
 
 
 def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, output_dir: str) -> StreamJob:
     """Append to `live_events` each event on a listed item that neither the log nor an earlier delivery had.
 
-    An event can be resent at any time, so what is known is looked up in tables stored by day, and only for
-    the days of a micro-batch, instead of being held as state for ever. The log's part of those days is
-    copied to `logged_events` when first needed. Invalid deliveries go to `feed_quarantine`.
+    The log's part of a day is copied to `logged_events` when first needed. Invalid deliveries go to
+    `feed_quarantine`.
     """
-    spark = feed.sparkSession
+    spark, listed = feed.sparkSession, listed_items(catalog)
     logged = DayTable(spark, f"{output_dir}/logged_events", EVENT_DDL)
     events = DayTable(spark, f"{output_dir}/live_events", f"{EVENT_DDL}, batch_id bigint")
     quarantine = BatchTable(spark, f"{output_dir}/feed_quarantine", f"{DELIVERY_DDL}, reason string")
 
     def append(deliveries: DataFrame, batch_id: int) -> None:
-        days = distinct_days(valid_events(deliveries.select(ACTION)))
+        arrived = materialize(on_listed_items(valid_events(deliveries.select(ACTION)), listed).distinct())
+        days = distinct_days(arrived)
         if missing := logged.unfinished(days):
-            logged.replace_days(catalog_events(log, catalog, missing).distinct(), missing)
+            logged.replace_days(summarize_events(log, listed.table, lambda rows: rows.distinct(), missing), missing)
         earlier = events.read(days).where(F.col("batch_id") < batch_id)
-        known = logged.read(days).unionByName(earlier.select(EVENT))
-        events.append(catalog_events(deliveries, catalog).distinct().join(known, EVENT, "left_anti"), batch_id)
+        events.append(unknown_events(arrived, logged.read(days).unionByName(earlier.select(EVENT))), batch_id)
         quarantine.write(deliveries.withColumn("reason", rejection_reason()).dropna(subset="reason"), batch_id)
 
     return StreamJob(spark, output_dir, events, {"live_events": feed.writeStream.foreachBatch(append)})
@@ -87,18 +122,21 @@ def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, o
 def keep_daily_counts(
     feed: DataFrame, catalog: DataFrame, output_dir: str, late_after_hours: int = LATE_AFTER_HOURS
 ) -> StreamJob:
-    """Keep `live_daily_counts` current from timely deliveries. Early and late ones go to `untimely`."""
-    job = _upserting(
-        aggregations.running_daily_counts(aggregations.timely_events(feed, late_after_hours)),
-        output_dir,
-        "live_daily_counts",
-        f"time_day date, {TOTALS_DDL}",
-        DAY_PAIR,
-        lambda changed: restrict_to_catalog(changed, catalog),
+    """Keep `live_daily_counts` current from timely deliveries. The others go to `live_daily_counts_untimely`."""
+    view = _View("live_daily_counts", f"time_day date, {TOTALS_DDL}", DAY_PAIR)
+    return _keep_view(feed, catalog, output_dir, view, late_after_hours)
+
+
+def _candidate_view(name: str, ddl_added: str, add: Callable[[DataFrame], DataFrame], lookback: int, cap: int) -> _View:
+    return _View(
+        name,
+        f"target_day date, {TOTALS_DDL}, {ddl_added}",
+        ["target_day", *PAIR],
+        derive=lambda daily: add(sliding_totals(daily, lookback)),
+        day_column="target_day",
+        offsets=range(1, lookback + 1),
+        delete_where=F.col("type_4") >= cap,
     )
-    untimely = with_arrival(feed, late_after_hours).where(F.col("arrival").isin("early", "late"))
-    side_writer = untimely.writeStream.format("parquet").option("path", f"{output_dir}/untimely")
-    return replace(job, writers={**job.writers, "untimely": side_writer})
 
 
 def keep_window_features(
@@ -110,15 +148,8 @@ def keep_window_features(
     late_after_hours: int = LATE_AFTER_HOURS,
 ) -> StreamJob:
     """Keep `window_features` current per target day and pair. A pair that reaches the cap loses its row."""
-    return _upserting(
-        aggregations.running_window_totals(aggregations.timely_events(feed, late_after_hours), lookback),
-        output_dir,
-        "window_features",
-        f"target_day date, {TOTALS_DDL}, {FEATURES_DDL}",
-        ["target_day", *PAIR],
-        lambda changed: with_features(restrict_to_catalog(changed, catalog)),
-        delete_where=F.col("type_4") >= cap,
-    )
+    view = _candidate_view("window_features", FEATURES_DDL, with_features, lookback, cap)
+    return _keep_view(feed, catalog, output_dir, view, late_after_hours)
 
 
 def keep_scores(
@@ -133,22 +164,11 @@ def keep_scores(
     """Keep `live_scores` current per target day and pair, rescoring the pairs of each micro-batch.
 
     The model is fitted on the log and saved beside the stream's checkpoint first, so a restart goes on with
-    the same one. Every event counts however late, unless `late_after_hours` is given to bound the state.
+    the same one. Every event counts however late, unless `late_after_hours` is given.
     """
     deployment = deploy_model(log, catalog, first_target_day, output_dir, experiment)
-    if late_after_hours is None:
-        events = aggregations.all_events(feed)
-    else:
-        events = aggregations.timely_events(feed, late_after_hours)
-    return _upserting(
-        aggregations.running_window_totals(events, deployment.lookback),
-        output_dir,
-        "live_scores",
-        f"target_day date, {TOTALS_DDL}, {SCORE_DDL}",
-        ["target_day", *PAIR],
-        lambda changed: deployment.model.score(restrict_to_catalog(changed, catalog)),
-        delete_where=F.col("type_4") >= deployment.cap,
-    )
+    view = _candidate_view("live_scores", SCORE_DDL, deployment.model.score, deployment.lookback, deployment.cap)
+    return _keep_view(feed, catalog, output_dir, view, late_after_hours)
 
 
 def keep_event_labels(
@@ -158,32 +178,29 @@ def keep_event_labels(
     horizon: int = LABEL_HORIZON_DAYS,
     late_after_hours: int = LATE_AFTER_HOURS,
 ) -> StreamJob:
-    """Keep `live_event_labels` current: each timely event, flagged if its pair is bought soon after."""
-    return _upserting(
-        aggregations.running_event_labels(aggregations.timely_events(feed, late_after_hours), horizon),
-        output_dir,
+    """Keep `live_event_labels` current: each timely event, flagged if its pair is bought soon after.
+
+    An event is labelled at once, and its label is revised when a purchase arrives.
+    """
+    view = _View(
         "live_event_labels",
         f"{PAIR_DDL}, behavior_type int, event_hour timestamp_ntz, purchase_day date, flag int",
         [*PAIR, "behavior_type", "event_hour"],
-        lambda changed: restrict_to_catalog(changed, catalog),
+        derive=lambda daily: event_labels(daily, horizon),
+        offsets=range(-horizon, 1),
     )
+    return _keep_view(feed, catalog, output_dir, view, late_after_hours)
 
 
 def keep_open_carts(feed: DataFrame, catalog: DataFrame, output_dir: str) -> StreamJob:
-    """Keep `open_carts` current: the pairs that were carted and not bought since."""
-    return _upserting(
-        aggregations.running_open_carts(valid_events(feed)),
-        output_dir,
-        "open_carts",
-        f"{PAIR_DDL}, open_carts bigint, first_cart_hour timestamp_ntz, last_cart_hour timestamp_ntz",
-        PAIR,
-        lambda changed: restrict_to_catalog(changed, catalog),
-        delete_where=F.col("open_carts") == 0,
-    )
+    """Keep `open_carts` current: the pairs that were carted and not bought since. Only listed items have state."""
+    changes = running_open_carts(listed_items(catalog).filter_stream(valid_events(feed), "delivery_id"))
+    schema = f"{PAIR_DDL}, open_carts bigint, first_cart_hour timestamp_ntz, last_cart_hour timestamp_ntz"
+    return _keep_aggregation(changes, output_dir, "open_carts", schema, PAIR, F.col("open_carts") == 0)
 
 
 def keep_feed_health(feed: DataFrame, output_dir: str, late_after_hours: int = LATE_AFTER_HOURS) -> StreamJob:
     """Keep `feed_health` current. Its state is one row per hour, so it needs no watermark."""
     counts = ["deliveries", "malformed", "early", "timely", "late", "max_lag_hours"]
-    schema = f"received_hour timestamp_ntz, {ddl(counts, 'bigint')}"
-    return _upserting(hourly_health(feed, late_after_hours), output_dir, "feed_health", schema, ["received_hour"])
+    schema, changes = f"received_hour timestamp_ntz, {ddl(counts, 'bigint')}", hourly_health(feed, late_after_hours)
+    return _keep_aggregation(changes, output_dir, "feed_health", schema, ["received_hour"])

@@ -19,9 +19,8 @@ POLL_SECONDS = 1
 REPLAY_BATCHES = 3
 DELIVERIES_PER_PARTITION = 25_000
 
-# Used unless the session sets them. State has a row per day and pair, far more than a heap holds, and counting
-# those rows would add a read to every write. No job waits for the watermark to emit rows, so a batch without
-# data has nothing to do.
+# Used unless the session sets them. State has a row per pair, far more than a heap holds, and counting those
+# rows would add a read to every write. No job has a watermark, so a batch without data has nothing to do.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

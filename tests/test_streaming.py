@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import catalog_events
+from cartcast.operators.joins import BROADCAST_BYTES_SETTING
 from cartcast.operators.windows import rolling_activity
 from cartcast.plans.nightly import Deployment
 from cartcast.queries import live
@@ -18,7 +19,16 @@ from cartcast.sources.tables import load_table
 from cartcast.streaming import jobs
 from cartcast.streaming.runner import STREAM_DEFAULTS, read_feed, replay
 from tests.awkward_shop import AwkwardShop
-from tests.support import assert_matches_sql, december, listing, rows, stopping
+from tests.support import (
+    actions,
+    assert_matches_sql,
+    before_first_shuffle,
+    december,
+    listing,
+    rows,
+    stopping,
+    stored_plans,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -43,8 +53,8 @@ def deliver(spark, feed_dir):
     """Lands actions as received at the start of an hour of December."""
     delivery_ids = count()
 
-    def land(day: int, hour: int, *actions: tuple) -> None:
-        deliveries = [(next(delivery_ids), datetime(2014, 12, day, hour), *action) for action in actions]
+    def land(day: int, hour: int, *sent: tuple) -> None:
+        deliveries = [(next(delivery_ids), datetime(2014, 12, day, hour), *action) for action in sent]
         small_table(spark, deliveries, DELIVERY_DDL).write.mode("append").parquet(feed_dir)
 
     return land
@@ -106,16 +116,53 @@ def test_untimely_deliveries_are_set_aside_and_cost_no_other_its_place(spark, de
     deliver(22, 22, (3, 10, 1, "2014-12-19 23"), (4, 10, 1, "2014-12-19 22"))
     job.run()
     assert rows(job.table.read(), "user_id", "type_1") == [(2, 1), (3, 1)]
-    assert rows(spark.read.parquet(f"{output_dir}/untimely"), "user_id", "arrival") == [(1, "early"), (4, "late")]
+    untimely = spark.read.parquet(f"{output_dir}/live_daily_counts_untimely")
+    assert rows(untimely, "user_id", "arrival") == [(1, "early"), (4, "late")]
 
 
-def test_state_of_closed_days_expires_while_their_rows_stay(spark, deliver, feed_dir, output_dir):
-    job = jobs.keep_daily_counts(read_feed(spark, feed_dir), listing(spark, 10), output_dir)
-    for day in (1, 20, 21):
-        deliver(day, 5, (1, 10, 1, f"2014-12-{day:02} 05"))
+@pytest.mark.parametrize(
+    ("job_for", "columns", "expected"),
+    [
+        (jobs.keep_daily_counts, ["type_1", "type_4"], [(0, 1), (2, 0)]),
+        (jobs.keep_window_features, ["type_1", "type_4"], [(0, 1), (2, 0), (2, 1), (2, 1)]),
+        (jobs.keep_event_labels, ["behavior_type", "flag"], [(1, 1), (1, 1), (4, 0)]),
+    ],
+    ids=["daily_counts", "window_features", "event_labels"],
+)
+def test_a_file_that_lands_a_week_out_of_order_is_counted_or_set_aside(
+    spark, deliver, feed_dir, output_dir, job_for, columns, expected
+):
+    job = job_for(read_feed(spark, feed_dir), listing(spark, 10), output_dir)
+    for day, user in ((19, 1), (27, 2), (28, 2)):
+        deliver(day, 5, (user, 10, 1, f"2014-12-{day} 05"), (user, 99, 1, f"2014-12-{day} 05"))
+        job.run()
+    resent, new, too_late = (1, 10, 1, "2014-12-19 05"), (1, 10, 1, "2014-12-19 06"), (1, 10, 1, "2014-12-01 00")
+    deliver(20, 9, resent, new, too_late, (1, 10, 4, "2014-12-20 09"))
+    job.run()
+    assert rows(job.table.read().where("user_id = 1"), *columns) == expected
+    assert rows(spark.read.parquet(f"{job.table.folder.path}_untimely"), "arrival") == [("late",)]
+    assert rows(spark.read.parquet(f"{job.table.folder.path}_masks").select("item_id").distinct()) == [(10,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 10_000], ids=["salted", "bloom_filter", "broadcast"])
+def test_only_listed_items_have_state(spark, deliver, feed_dir, output_dir, broadcast_bytes):
+    deliver(20, 0, *[(1, item, 3, "2014-12-19 08") for item in range(40)])
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(broadcast_bytes)}):
+        jobs.keep_open_carts(read_feed(spark, feed_dir), listing(spark, *range(20)), output_dir).run()
+    state = spark.read.format("statestore").load(f"{output_dir}/checkpoints/open_carts")
+    assert rows(state, "key.item_id") == [(item,) for item in range(20)]
+
+
+def test_a_small_micro_batch_shuffles_no_whole_day_of_the_log(spark, deliver, feed_dir, output_dir):
+    log = actions(spark, *[(user, 10, 1, "2014-12-18 10") for user in range(100)])
+    deliver(20, 0, (1, 10, 1, "2014-12-18 10"), (1, 10, 1, "2014-12-18 11"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings), stored_plans(spark) as plans:
+        job = jobs.extend_restricted_log(read_feed(spark, feed_dir), log, listing(spark, 10), output_dir)
         job.run()
-    state = spark.read.format("statestore").load(f"{output_dir}/checkpoints/live_daily_counts")
-    assert (state.count(), job.table.read().count()) == (2, 3)
+    [plan] = [plan for plan in plans if "/logged_events" in plan]
+    assert any(step.startswith("BroadcastHashJoin") for step in before_first_shuffle(plan, "/logged_events"))
+    assert job.table.read().count() == 1
 
 
 def test_a_late_purchase_closes_only_the_carts_up_to_its_hour(spark, deliver, feed_dir, output_dir):
@@ -125,8 +172,8 @@ def test_a_late_purchase_closes_only_the_carts_up_to_its_hour(spark, deliver, fe
         ([(1, 10, 4, "2014-12-19 08"), (1, 10, 3, "2014-12-19 07")], [(1,)]),
         ([(1, 10, 4, "2014-12-19 13")], []),
     ]
-    for actions, open_carts in steps:
-        deliver(30, 0, *actions)
+    for sent, open_carts in steps:
+        deliver(30, 0, *sent)
         job.run()
         assert rows(job.table.read(), "open_carts") == open_carts
 
