@@ -1,6 +1,7 @@
 """A plain Parquet table with one folder per day, for jobs that fill or correct it day by day."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform, replacing_writer
 
 DAYS_TO_PUBLISH = "days_to_publish"
+SOURCES_FILE = "_sources.json"
 
 
 class DayTable:
@@ -37,6 +39,27 @@ class DayTable:
         self.recover()
         return sorted(set(days) - set(self.days(finished=True)))
 
+    def sources(self) -> dict[date, str]:
+        """What each day was built from. A day that had no input has no entry."""
+        recorded = json.loads(self.folder.read_text(SOURCES_FILE)) if (self.folder / SOURCES_FILE).exists() else {}
+        return {date.fromisoformat(day): source for day, source in recorded.items()}
+
+    def record_sources(self, sources: Mapping[date, str]) -> None:
+        self.folder.write_text(SOURCES_FILE, json.dumps({str(day): sources[day] for day in sorted(sources)}, indent=0))
+
+    def outdated(self, days: Sequence[date], sources: Mapping[date, str]) -> list[date]:
+        """Those of `days` that were not built from what `sources` says of them."""
+        self.recover()
+        recorded = self.sources()
+        return sorted({day for day in days if recorded.get(day) != sources.get(day)})
+
+    def build_days(self, rows: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
+        """`replace_days`, and record their `sources`. After a stop in between, the days match no source."""
+        others = {day: source for day, source in self.sources().items() if day not in days}
+        self.record_sources(others | dict.fromkeys(days, "being written"))
+        self.replace_days(rows, days)
+        self.record_sources(others | {day: sources[day] for day in days if day in sources})
+
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days."""
         paths = [self._day_folder(day).path for day in self.days() if days is None or day in days]

@@ -1,19 +1,23 @@
 """Landed text files as lines, whether they lie in a folder or are archived in a table.
 
 `names()` gives each `file_name`. `lines()` gives every non-empty line with a `position` that orders it within
-its file. `records(columns)` gives the lines after a file's header, each with that header's `layout`.
+its file. `records(columns)` gives the lines after a file's header, each with that header's `layout`. `digest()`
+changes whenever a file is added, removed or rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup
 from cartcast.session import materialize
+from cartcast.sources.digests import table_digest
 
 LINES_PER_CHUNK = 2_000
+FILES_PER_GROUP = 10_000
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
@@ -33,9 +37,12 @@ class ArchivedFiles:
     def names(self) -> DataFrame:
         return self.files.select("file_name")
 
-    def without(self, names: DataFrame) -> "ArchivedFiles":
-        """The files whose `file_name` is not among `names`."""
-        return ArchivedFiles(lookup(self.files, names, ["file_name"], "left_anti"))
+    def digest(self) -> str:
+        return table_digest(self.files.select("file_name", "file_text"))
+
+    def without(self, names: DataFrame) -> Iterator["ArchivedFiles"]:
+        """The files whose `file_name` is not among `names`, as one group."""
+        yield ArchivedFiles(lookup(self.files, names, ["file_name"], "left_anti"))
 
     def lines(self) -> DataFrame:
         return self._lines_with_layout([]).drop("layout")
@@ -66,12 +73,16 @@ class FolderFiles:
     paths: Sequence[str]
 
     def names(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(list(self.paths)).select(self._file_name())
+        return self._listing().select("file_name")
+
+    def digest(self) -> str:
+        return table_digest(self._listing())
 
-    def without(self, names: DataFrame) -> "FolderFiles":
-        """The files whose `file_name` is not among `names`. Only the listing is read, not the files."""
-        wanted = self.names().join(names, "file_name", "left_anti").collect()
-        return FolderFiles(self.spark, [path.translate(GLOB_ESCAPES) for (path,) in wanted])
+    def without(self, names: DataFrame) -> Iterator["FolderFiles"]:
+        """All files whose `file_name` is not among `names`, in groups of bounded size. Only the listing is read."""
+        wanted = materialize(self.names().join(names, "file_name", "left_anti")).toLocalIterator()
+        while group := list(islice(wanted, FILES_PER_GROUP)):
+            yield FolderFiles(self.spark, [path.translate(GLOB_ESCAPES) for (path,) in group])
 
     def lines(self) -> DataFrame:
         text = self.spark.read.text(list(self.paths), lineSep="\n")
@@ -86,6 +97,10 @@ class FolderFiles:
         headed = lookup(lines, layouts, ["file_name"])
         return headed.where(F.struct("position", "line") != F.col("header")).select("file_name", "layout", "line")
 
+    def _listing(self) -> DataFrame:
+        files = self.spark.read.format("binaryFile").load(list(self.paths))
+        return files.select(self._file_name(), "length", "modificationTime")
+
     @staticmethod
     def _file_name() -> Column:
         """Spark reports paths URL-encoded, except that a plus stands for itself."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cartcast.schema import ACTION_DDL, COUNTS, DELIVERY_DDL, PAIR_DDL, ddl
 from cartcast.sources.folders import Folder
 
+SOURCE_FILE = "_source.txt"
 LABELLED_TEXT_COLUMNS = ["type_1", "type_2", "type_3", "type_4_x", "type_4_y", "labels"]
 
 # The columns that are read from each input table. A table may have others.
@@ -72,10 +73,12 @@ def checkpoint_stage(
     build: Callable[[], DataFrame],
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    source: str = "",
 ) -> DataFrame:
-    """The table of one stage of a job, built only if no earlier attempt has finished it."""
-    if not folder.is_finished():
+    """The table of one stage of a job, built unless an earlier attempt has finished it from the same `source`."""
+    if not (folder.is_finished() and folder.read_text(SOURCE_FILE) == source):
         write_table(conform(build(), schema, folder.path), folder.path, partition_by, file_format)
+        folder.write_text(SOURCE_FILE, source)
         folder.mark_finished()
     return conform(folder.spark.read.load(folder.path, file_format, schema, header=True), schema, folder.path)
 
