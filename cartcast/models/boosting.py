@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartcast.models.encoding import assemble_features, category_indexer, label_indexer
 from cartcast.models.tally import weighted_rows
 from cartcast.operators.examples import with_features
+from cartcast.schema import COUNTS, FEATURES
 from cartcast.settings import SMALL_TREES, Boosting, FeatureWeights
 from cartcast.sources.folders import Folder
 
@@ -82,6 +83,7 @@ def fit_model(tally: DataFrame, boosting: Boosting = SMALL_TREES, both_classes:
     if boosting.max_categories is not None:
         encoders = [label_indexer(), category_indexer(boosting.max_categories, boosting.unseen_category)]
         trees.setLabelCol(encoders[0].getOutputCol()).setFeaturesCol(encoders[1].getOutputCol())
+    extra = [name for name in boosting.inputs if name not in COUNTS + FEATURES]
     # A label encoding learnt from one class would call that class 0, whichever it is.
-    rows = weighted_rows(tally, both_classes or bool(encoders))
+    rows = weighted_rows(tally, both_classes or bool(encoders), extra)
     return PurchaseModel(Pipeline(stages=[*encoders, trees]).fit(_model_input(rows, boosting)), boosting)

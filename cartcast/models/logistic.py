@@ -21,6 +21,9 @@ MAX_ITERATIONS = 5_000
 NEGLIGIBLE_GAIN = 1e-16
 MAX_NEWTON_STEPS = 20
 
+# A fit that rounding stops while a step still promises more than this has not converged.
+ACCEPTABLE_GAIN = 1e-9
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -54,11 +57,13 @@ def fit_logistic(tally: DataFrame, penalty: float = PENALTY) -> LogisticModel:
     for _ in range(MAX_NEWTON_STEPS):
         step, gain = _newton_step(model, rows, penalty)
         if not gain < best_gain:
-            return best
+            break
         best, best_gain, model = model, gain, LogisticModel(model.coefficients - step)
         if gain < NEGLIGIBLE_GAIN:
-            break
-    return model
+            return model
+    if best_gain > ACCEPTABLE_GAIN:
+        raise ArithmeticError(f"the linear model did not converge: a step still promises {best_gain:.1e}")
+    return best
 
 
 def _newton_step(model: LogisticModel, rows: DataFrame, penalty: float) -> tuple[np.ndarray, float]:

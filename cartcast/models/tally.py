@@ -6,6 +6,7 @@ the examples are read once instead of once per tree level.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,21 @@ def _check_labels(lowest: float | None, highest: float | None) -> None:
         raise OneClassError(f"training needs buyers and non-buyers, but there are {found}")
 
 
-def weighted_rows(tally: DataFrame, both_classes: bool = True) -> DataFrame:
+def weighted_rows(tally: DataFrame, both_classes: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """A tally, or part of one, laid out for MLlib's many passes: few partitions, in a fixed order.
 
     MLlib picks tree thresholds from a uniform sample of rows, which could miss the handful of rows that
-    carry most of the weight. So a heavy row is cut into pieces of at most the mean weight.
+    carry most of the weight. So a heavy row is cut into pieces of at most the mean weight. `extra` names
+    the tally's keys that are model inputs too.
     """
-    merged = materialize(tally.groupBy(*COUNTS, "label").agg(F.sum("weight").alias("weight")))
+    merged = materialize(tally.groupBy(*COUNTS, *extra, "label").agg(F.sum("weight").alias("weight")))
     rows, total, lowest, highest = merged.agg(F.count("*"), F.sum("weight"), F.min("label"), F.max("label")).first()
     if both_classes or rows == 0:
         _check_labels(lowest, highest)
     rows = max(rows, MIN_ROWS)
     pieces = F.ceil(F.col("weight") / (total / rows))
     cut = merged.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-    order = [*COUNTS, "label", "piece"]
+    order = [*COUNTS, *extra, "label", "piece"]
     return (
         cut.withColumn("weight", F.col("weight") / pieces)
         .repartition(math.ceil(rows / ROWS_PER_TASK), *order)

@@ -11,18 +11,19 @@ rank unfamiliar items alike. A user's best few are therefore among their own ite
 shelves, which gives the exact shortlist without scoring every user against every item.
 """
 
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.days import example_days, shift
+from cartcast.days import days_before, example_days, shift
 from cartcast.functions.features import weighted_counts
 from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.operators.catalog import dedupe_catalog
-from cartcast.operators.counts import daily_counts, select_days
-from cartcast.operators.events import catalog_events, valid_events
+from cartcast.operators.counts import count_log, select_days
+from cartcast.operators.events import valid_events
 from cartcast.operators.frames import union_all
 from cartcast.operators.joins import lookup
 from cartcast.operators.ordering import number_rows, repeat_rows, slice_by_range
@@ -32,18 +33,24 @@ from cartcast.session import materialize
 
 WHOLE_SHOP = "all"
 NO_CATEGORY = "unknown"
+SOURCES = ("habit", "taste", "popularity")
+WEIGHT_STEPS = 20
 
 
 @dataclass(frozen=True)
 class TasteSettings:
-    """The length of a shortlist, the lookback whose candidates are left out, and the model's weights."""
+    """The length of a shortlist, the lookback whose candidates are left out, and the model's weights.
+
+    `fit_weights` learns the last three from the purchases of `fit_days` days.
+    """
 
     shortlist: int = 10
     lookback: int = 6
     behavior_weights: tuple[int, ...] = (1, 2, 3, 4)
-    habit: float = 0.1
-    taste: float = 0.7
-    popularity: float = 0.2
+    fit_days: int = 3
+    habit: float = 1 / 3
+    taste: float = 1 / 3
+    popularity: float = 1 / 3
 
 
 TASTES = TasteSettings()
@@ -107,12 +114,17 @@ def _ranked_shelves(items: DataFrame) -> DataFrame:
     return number_rows(sliced, ["shelf"], order, "rank").select("shelf", "rank", "item_id", "in_category", "in_shop")
 
 
-def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings) -> DataFrame:
-    """Each user's own listed items and the top of their shelves, with what was learnt about both sides."""
-    interest = materialize(_pair_interest(log, target_day, settings))
+def _learn(log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings) -> tuple[DataFrame, ...]:
+    """What the events before `day` say about items, about pairs and about users' tastes."""
+    interest = materialize(_pair_interest(log, day, settings))
     items = materialize(_item_appeal(interest, catalog))
     pairs = materialize(lookup(interest, items, ["item_id"]))
-    tastes = materialize(_user_tastes(pairs, settings))
+    return items, pairs, materialize(_user_tastes(pairs, settings))
+
+
+def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings) -> DataFrame:
+    """Each user's own listed items and the top of their shelves, with what was learnt about both sides."""
+    items, pairs, tastes = _learn(log, catalog, target_day, settings)
     shelves = materialize(_ranked_shelves(items))
     return union_all(
         lookup(pairs.where("is_listed").withColumnRenamed("category", "shelf"), tastes, ["user_id", "shelf"]),
@@ -120,12 +132,40 @@ def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: Tas
     )
 
 
-def _shortlist(options: DataFrame, settings: TasteSettings) -> DataFrame:
-    score = (
-        settings.habit * F.zeroifnull("interest") / F.col("user_interest")
-        + settings.taste * F.col("liking") * F.col("in_category")
-        + settings.popularity * F.col("in_shop")
+def _probability(habit: Column | float, taste: Column | float, popularity: Column | float) -> Column:
+    return (
+        habit * F.zeroifnull(F.col("interest") / F.col("user_interest"))
+        + taste * F.zeroifnull("liking") * F.col("in_category")
+        + popularity * F.col("in_shop")
     )
+
+
+def fit_weights(log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES) -> TasteSettings:
+    """The settings with the weights under which the cold purchases of the `fit_days` before `day` are likeliest.
+
+    Those purchases are judged by what was known before them, and nothing from `day` on is used. All weights on a
+    grid are tried in one pass. One imagined purchase per source keeps them equal when there are no real ones.
+    """
+    days = days_before(day, settings.fit_days)
+    items, pairs, tastes = _learn(log, catalog, days[0], settings)
+    bought = materialize(count_log(log, catalog, days).where(F.col("type_4") > 0).select(PAIR).distinct())
+    cold = bought.join(pairs.select(*PAIR, "interest", "is_recent"), PAIR, "left").where("is_recent IS NOT TRUE")
+    on_shelves = lookup(materialize(cold), items.withColumnRenamed("category", "shelf"), ["item_id"])
+    steps = [(a, b, WEIGHT_STEPS - a - b) for a in range(1, WEIGHT_STEPS) for b in range(1, WEIGHT_STEPS - a)]
+    grid = [[step / WEIGHT_STEPS for step in mix] for mix in steps]
+    likelihoods = dict(
+        lookup(on_shelves, tastes, ["user_id", "shelf"], "left")
+        .select("*", F.posexplode(F.lit(grid)).alias("trial", "mix"))
+        .groupBy("trial")
+        .agg(F.sum(F.log(_probability(*[F.col("mix")[place] for place in range(len(SOURCES))]))))
+        .collect()
+    )
+    merits = [round(likelihoods.get(trial, 0) + math.log(math.prod(mix)), 6) for trial, mix in enumerate(grid)]
+    return replace(settings, **dict(zip(SOURCES, grid[merits.index(max(merits))])))
+
+
+def _shortlist(options: DataFrame, settings: TasteSettings) -> DataFrame:
+    score = _probability(settings.habit, settings.taste, settings.popularity)
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
     seen_before = F.col("is_recent").isNotNull().alias("seen_before")
     # A pair found in several ways lacks some terms in some of them, so its highest score is the whole one.
@@ -160,7 +200,7 @@ def backtest_cold_candidates(
     models = {"tastes": settings, "popularity": replace(settings, habit=0.0, taste=0.0, popularity=1.0)}
     proposed = union_all(*[_shortlist(options, mix).withColumn("model", F.lit(name)) for name, mix in models.items()])
 
-    daily = daily_counts(catalog_events(log, catalog, example_days([day], settings.lookback)))
+    daily = count_log(log, catalog, example_days([day], settings.lookback))
     on_day = select_days(rolling_activity(daily, settings.lookback), [day], "label_day")
     cold = materialize(on_day.where(~F.col("is_candidate") & (F.col("label") == 1)).select(*PAIR, "label"))
 

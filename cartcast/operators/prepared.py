@@ -54,6 +54,13 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
     return typed.where(_is_complete(typed))
 
 
+def dropped_rows(prepared: DataFrame, cap: int) -> DataFrame:
+    """The `row_count` per `reason` for which rows of a prepared table are not used: "incomplete" or "capped"."""
+    typed = coerce_numeric(prepared)
+    reason = F.when(~_is_complete(typed), "incomplete").when(F.col("type_4") >= cap, "capped")
+    return typed.groupBy(reason.alias("reason")).agg(F.count("*").alias("row_count")).dropna()
+
+
 def select_samples(prepared: DataFrame, samples: Sequence[str]) -> DataFrame:
     """The rows of the named samples."""
     return prepared.where(F.col("sample_name").isin(list(samples)))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.encoding import assemble_features, index_features, index_labels
 from cartcast.models.tally import OneClassError, tally_examples, weighted_rows
-from cartcast.models.tastes import TasteSettings, backtest_cold_candidates, cold_pair_candidates
+from cartcast.models.tastes import TasteSettings, backtest_cold_candidates, cold_pair_candidates, fit_weights
 from cartcast.models.validation import boosting_curve, cross_validate, feature_importance
 from cartcast.operators.examples import with_features
 from cartcast.operators.metrics import positive_class_metrics
@@ -206,10 +206,21 @@ def test_the_backtest_credits_tastes_with_a_purchase_in_the_users_category(spark
     # A cold purchase, one by a new user, and one that was a candidate anyway.
     log += [(user, item, 4, "2014-12-18 10", categories[item]) for user, item in [(1, 11), (9, 20), (3, 20)]]
     table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint")
-    backtest = backtest_cold_candidates(table, listing(spark, *categories), december(18), TasteSettings(shortlist=2))
+    settings = TasteSettings(shortlist=2, habit=0.1, taste=0.7, popularity=0.2)
+    backtest = backtest_cold_candidates(table, listing(spark, *categories), december(18), settings)
     assert rows(backtest, "model", "place", "hits", "cold_purchases") == [
         ("popularity", 1, 0, 2),
         ("popularity", 2, 1, 2),
         ("tastes", 1, 1, 2),
         ("tastes", 2, 1, 2),
     ]
+
+
+@pytest.mark.parametrize(("step", "source"), [(0, "habit"), (10, "taste"), (1, "popularity")])
+def test_weights_follow_earlier_purchases_and_ignore_the_measured_day(spark, step, source):
+    def visits(code, time, ahead):
+        return [(user, (user + ahead) % 40, code, time, (user + ahead) % 10) for user in range(40)]
+
+    log = visits(1, "2014-12-01 10", 0) + visits(4, "2014-12-16 10", step) + visits(4, "2014-12-18 10", 3)
+    table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint")
+    assert getattr(fit_weights(table, listing(spark, *range(40)), december(18)), source) == 0.9
