@@ -5,6 +5,7 @@ A command is a job function. Each of its parameters that `OPTIONS` knows becomes
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast import settings
 from cartcast.operators.prepared import prepared_examples
-from cartcast.plans import corrections, experiments, ingest, nightly, predict, prepare
+from cartcast.plans import corrections, cycle, experiments, ingest, nightly, predict, prepare
 from cartcast.plans.daily_store import DailyStore
 from cartcast.queries import named_queries
 from cartcast.session import build_session
@@ -26,7 +27,24 @@ from cartcast.streaming.runner import StreamJob, read_feed
 
 PRESETS = {"short": settings.SHORT_WINDOW, "long": settings.LONG_WINDOW, "nightly": settings.NIGHTLY}
 
-Loader = Callable[[SparkSession, Any], Any]
+
+@dataclass(frozen=True)
+class Inputs:
+    """Opens the tables of one command. Unreadable CSV lines go to `csv_quarantine` in its output folder."""
+
+    spark: SparkSession
+    output_dir: str | None
+    multi_line: bool
+
+    def table(self, path: str, read_csv: Callable[..., DataFrame] | None = None) -> DataFrame:
+        if read_csv is None or not path.rstrip("/").endswith(".csv"):
+            return self.spark.read.parquet(path)
+        name = re.sub(r"[\W_]+", "-", path).strip("-")[-100:]
+        quarantine = f"{self.output_dir}/csv_quarantine/{name}"
+        return read_csv(self.spark, path, quarantine=quarantine, multi_line=self.multi_line)
+
+
+Loader = Callable[[Inputs, Any], Any]
 
 
 @dataclass(frozen=True)
@@ -34,7 +52,7 @@ class Option:
     """`load` turns the parsed value into the job's argument; `parsing` goes to `add_argument`."""
 
     help: str
-    load: Loader = lambda spark, value: value
+    load: Loader = lambda inputs, value: value
     parsing: dict[str, Any] = field(default_factory=dict)
 
 
@@ -54,18 +72,15 @@ def parse_experiment(text: str) -> settings.Experiment:
     return experiment
 
 
-def _parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def _csv_or_parquet(read_csv: Loader) -> Loader:
-    return lambda spark, path: (read_csv if path.rstrip("/").endswith(".csv") else _parquet)(spark, path)
+def _csv_or_parquet(read_csv: Callable[..., DataFrame]) -> Loader:
+    return lambda inputs, path: inputs.table(path, read_csv)
 
 
-def _landed(spark: SparkSession, path: str) -> FolderFiles:
-    return FolderFiles(spark, [path])
+def _landed(inputs: Inputs, path: str) -> FolderFiles:
+    return FolderFiles(inputs.spark, [path])
 
 
+_parquet = Inputs.table
 _examples = _csv_or_parquet(csv.read_example_table)
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _DAYS = {**_DAY, "nargs": "+"}
@@ -76,19 +91,26 @@ OPTIONS = {
     "daily": Option("daily counts, Parquet or CSV", _csv_or_parquet(csv.read_daily_counts)),
     "labelled": Option(
         "sampled tables, Parquet or CSV",
-        lambda spark, paths: [_examples(spark, path) for path in paths],
+        lambda inputs, paths: [_examples(inputs, path) for path in paths],
         {"nargs": "+"},
     ),
-    "examples": Option("labelled table, Parquet or CSV", lambda spark, path: prepared_examples(_examples(spark, path))),
+    "examples": Option(
+        "labelled table, Parquet or CSV", lambda inputs, path: prepared_examples(_examples(inputs, path))
+    ),
     "unlabelled": Option("table to score, Parquet or CSV", _examples),
     "updates": Option("catalogue updates, Parquet", _parquet),
     "deliveries": Option("stored deliveries of the feed, Parquet", _parquet),
     "late_actions": Option("all actions that came after the log was cut, Parquet", _parquet),
-    "feed": Option("folder in which Parquet files of deliveries land", read_feed),
+    "feed": Option("landing folder of deliveries, Parquet", lambda inputs, path: read_feed(inputs.spark, path)),
     "files": Option("folder of landed files", _landed),
     "log_files": Option("folder of landed behaviour files", _landed),
     "catalog_files": Option("folder of landed catalogue files", _landed),
-    "deployment": Option("output folder of deploy-model", nightly.Deployment.load),
+    "deployment": Option(
+        "output folder of deploy-model", lambda inputs, path: nightly.Deployment.load(inputs.spark, path)
+    ),
+    "counts_csv": Option("daily counts as headed CSV"),
+    "labelled_csv": Option("sampled table as headed CSV"),
+    "unlabelled_csv": Option("table to score as headed CSV"),
     "data_dir": Option("folder of the shop's tables, as <name>.parquet"),
     "output_dir": Option("folder for everything the job writes"),
     "store_dir": Option("output folder of daily-counts, to reuse its counts"),
@@ -110,6 +132,7 @@ OPTIONS = {
         parsing={"type": parse_experiment},
     ),
     "fan_out": Option("repeat an action once per purchase", parsing={"action": argparse.BooleanOptionalAction}),
+    "dedupe": Option("count a repeated action once", parsing={"action": argparse.BooleanOptionalAction}),
     "rescore": Option("replace days that are already scored", parsing={"action": "store_true"}),
 }
 
@@ -124,9 +147,11 @@ def merge_feed(deliveries: DataFrame, catalog: DataFrame, output_dir: str) -> No
     DailyStore(catalog.sparkSession, output_dir).merge_feed(deliveries, catalog)
 
 
-def restate_counts(log: DataFrame, catalog: DataFrame, updates: DataFrame, output_dir: str) -> None:
-    """Bring the store `daily_counts` in line with the updated catalogue."""
-    DailyStore(log.sparkSession, output_dir).restate(log, catalog, updates)
+def restate_counts(
+    log: DataFrame, catalog: DataFrame, updates: DataFrame, output_dir: str, deliveries: DataFrame | None = None
+) -> None:
+    """Bring the store `daily_counts` in line with the updated catalogue. After merge-feed it needs the deliveries."""
+    DailyStore(log.sparkSession, output_dir).restate(log, catalog, updates, deliveries)
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None) -> None:
@@ -140,7 +165,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str |
 
 def list_queries() -> None:
     """Print the named queries and what each returns."""
-    print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in named_queries().items()))
+    print("\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items()))
 
 
 COMMANDS: dict[str, Callable] = {
@@ -155,6 +180,8 @@ COMMANDS: dict[str, Callable] = {
     "restate-counts": restate_counts,
     "relabel-examples": corrections.relabel_examples,
     "prepare-from-files": prepare.prepare_from_files,
+    "prepare-datasets": prepare.prepare_datasets,
+    "datasets-from-counts": prepare.datasets_from_counts,
     "training-table": prepare.write_training_table,
     "candidate-table": prepare.write_candidate_table,
     "experiment-tables": prepare.write_experiment_tables,
@@ -165,10 +192,15 @@ COMMANDS: dict[str, Callable] = {
     "predict-from-counts": predict.predict_from_counts,
     "predict-from-day-rows": predict.predict_from_day_rows,
     "predict-from-prepared": predict.predict_from_prepared,
+    "predict-from-csv": predict.predict_from_csv,
+    "run-night": cycle.run_night,
     "deploy-model": nightly.deploy_model,
     "score-days": nightly.score_days,
     "sweep-ratios": experiments.sweep_sampling_ratios,
     "walk-forward": experiments.walk_forward,
+    "backtest-history": experiments.backtest_history_model,
+    "cold-pairs": experiments.propose_cold_pairs,
+    "backtest-cold-pairs": experiments.backtest_cold_pairs,
     "stream-restricted-log": jobs.extend_restricted_log,
     "stream-daily-counts": jobs.keep_daily_counts,
     "stream-window-features": jobs.keep_window_features,
@@ -183,6 +215,7 @@ COMMANDS: dict[str, Callable] = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartcast", description="Next-day purchase prediction on Spark.")
+    parser.add_argument("--multi-line", action="store_true", help="allow quoted line breaks in CSV inputs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
@@ -203,11 +236,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[given["command"]]
     parameters = inspect.signature(job).parameters
     spark = build_session(f"cartcast {given['command']}") if parameters else None
-    inputs = {
-        name: OPTIONS[name].load(spark, value) for name, value in given.items() if name in OPTIONS and value is not None
-    }
-    if "spark" in parameters:
-        inputs["spark"] = spark
-    outcome = job(**inputs)
+    inputs = Inputs(spark, given.get("output_dir"), given["multi_line"])
+    chosen = {name: value for name, value in given.items() if name in OPTIONS and value is not None}
+    values = {"spark": spark, "multi_line": inputs.multi_line}
+    values |= {name: OPTIONS[name].load(inputs, value) for name, value in chosen.items()}
+    outcome = job(**{name: value for name, value in values.items() if name in parameters})
     if isinstance(outcome, StreamJob):
         outcome.run(given["every"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.days import example_days
 from cartcast.functions.times import is_hour_of
 from cartcast.operators.catalog import LISTING_DDL, changed_listings, initial_listings, update_rejection_reason
-from cartcast.operators.counts import daily_counts
+from cartcast.operators.counts import count_log, daily_counts
 from cartcast.operators.events import catalog_events, valid_events
 from cartcast.operators.joins import lookup
 from cartcast.operators.windows import rolling_totals
@@ -18,6 +18,7 @@ from cartcast.session import materialize
 from cartcast.settings import LOOKBACK
 from cartcast.sources.batch_table import KeyedTable
 from cartcast.sources.day_table import DayTable
+from cartcast.sources.digests import event_digests, window_digests
 from cartcast.sources.tables import TABLES
 
 REJECTED_UPDATE_DDL = f"{TABLES['catalog_updates']}, reason string"
@@ -52,14 +53,15 @@ def relabel_examples(
 ) -> DataFrame:
     """Correct the stored `examples` for all `late_actions` so far, and return the rows that changed.
 
-    Label days that are not stored yet are first built from the log alone. Only pairs with a late action
-    are recounted. `change_kind` is "added", "relabelled" or "recounted".
+    Label days that were not built from this log, catalogue and lookback are first built from them alone.
+    Only pairs with a late action are recounted. `change_kind` is "added", "relabelled" or "recounted".
     """
     days = example_days(label_days, lookback)
     keys = ["label_day", *PAIR]
     table = DayTable(log.sparkSession, f"{output_dir}/examples", EXAMPLE_DDL, "label_day")
-    if missing := table.unfinished(label_days):
-        table.replace_days(rolling_totals(daily_counts(catalog_events(log, catalog, days)), missing, lookback), missing)
+    sources = window_digests(event_digests(log, catalog, days), label_days, lookback)
+    if due := table.outdated(label_days, sources):
+        table.build_days(rolling_totals(count_log(log, catalog, days), due, lookback), due, sources)
 
     late = materialize(catalog_events(late_actions, catalog, days).distinct())
     logged = log.select(ACTION).where(is_hour_of("event_time", days))

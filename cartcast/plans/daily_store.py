@@ -1,21 +1,21 @@
 """The stored daily counts that all experiments share, and the jobs that keep them right."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.features import event_total
-from cartcast.functions.masks import mask_counts
 from cartcast.operators.catalog import membership_changes
-from cartcast.operators.counts import daily_masks, distinct_days
+from cartcast.operators.counts import count_log, daily_masks, distinct_days, merge_masks
 from cartcast.operators.deliveries import split_by_receipt
-from cartcast.operators.events import catalog_events, valid_events
-from cartcast.operators.joins import lookup
-from cartcast.schema import ACTION, COUNTS, DAY_PAIR, MASKS, MASKS_DDL, TOTALS_DDL
-from cartcast.session import materialize
+from cartcast.operators.events import summarize_events, valid_events
+from cartcast.operators.joins import Dimension
+from cartcast.schema import ACTION, COUNTS, DAY_PAIR, MASKS_DDL, TOTALS_DDL
+from cartcast.session import concurrently, materialize
 from cartcast.sources.day_table import DayTable
+from cartcast.sources.digests import catalog_digest, event_digests
 
 
 class DailyStore:
@@ -39,66 +39,109 @@ class DailyStore:
         status = F.when(logged == 0, "inserted").when(logged < event_total(), "updated").otherwise("unchanged")
         return self.table.read().select(*DAY_PAIR, *COUNTS, status.alias("merge_status"))
 
+    def holds_whole_log(self) -> bool:
+        return self.table.folder.is_finished()
+
     def rebuild(self, log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> None:
         """Replace `days`, or the whole store, with the counts of the log."""
-        daily = _as_logged(daily_masks(catalog_events(log, catalog, days)))
-        if days is None:
-            self.table.replace_all(daily)
-        else:
-            self.table.replace_days(daily, days)
-
-    def build_if_absent(self, log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Count those of `days`, or of all the log's days, that are not stored yet."""
         if days is not None:
-            if missing := self.table.unfinished(days):
-                self.rebuild(log, catalog, missing)
-        elif not self.table.days():
+            self._recount(log, catalog, days, event_digests(log, catalog, days))
+            return
+        daily = _as_logged(summarize_events(log, catalog, daily_masks))
+        steps = [lambda: event_digests(log, catalog), lambda: self.table.replace_all(daily)]
+        sources, _ = concurrently(log.sparkSession, lambda step: step(), steps)
+        self.table.record_sources(sources)
+
+    def refresh(self, log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> None:
+        """Count those of `days`, or of all days, that are missing or were counted from another log or catalogue.
+
+        Fails rather than discard events that were merged from the feed.
+        """
+        if days is None and not self.table.days():
             self.rebuild(log, catalog)
-        elif not self.table.folder.is_finished():
-            self.build_if_absent(log, catalog, distinct_days(catalog_events(log, catalog)))
+            return
+        sources = event_digests(log, catalog, days)
+        if due := self.table.outdated([*sources, *self.table.days()] if days is None else days, sources):
+            if self._has_feed_events(due):
+                raise RuntimeError(f"{self.table.folder.path} is outdated: rebuild it and merge the feed again")
+            self._recount(log, catalog, due, sources)
+        if days is None:
             self.table.folder.mark_finished()
 
     def merge(self, actions: DataFrame, catalog: DataFrame) -> None:
         """Take in new, late or resent actions, rewriting only their days. Merging again changes nothing."""
         self._require_whole_log()
-        arrived = materialize(daily_masks(catalog_events(actions, catalog)).withColumn("logged_events", F.lit(0)))
-
-        def with_arrivals(stored: DataFrame) -> DataFrame:
-            masks = [F.bit_or(name).alias(name) for name in MASKS]
-            logged = F.max("logged_events").alias("logged_events")
-            return stored.unionByName(arrived).groupBy(DAY_PAIR).agg(logged, *masks).withColumns(mask_counts())
-
-        self.table.update_days(distinct_days(arrived), with_arrivals)
+        arrived = materialize(_as_delivered(summarize_events(actions, catalog, daily_masks)))
+        self.table.update_days(distinct_days(arrived), lambda stored: _merged(stored, arrived))
 
     def merge_feed(self, feed: DataFrame, catalog: DataFrame, batches: int = 3) -> None:
         """Merge deliveries in batches by time of receipt. After a stop, run it again."""
         for batch in split_by_receipt(feed, batches):
             self.merge(batch, catalog)
 
-    def restate(self, log: DataFrame, old_catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    def restate(
+        self, log: DataFrame, old_catalog: DataFrame, updates: DataFrame, deliveries: DataFrame | None = None
+    ) -> DataFrame:
         """Backfill the items that `updates` add to the catalogue and delete those they withdraw.
 
-        Returns these items' daily counts in the log, with `change_kind` "insert" or "delete".
+        A store that has taken in the feed needs the merged `deliveries` as well. Returns these items' daily counts,
+        with `change_kind` "insert" or "delete".
         """
         self._require_whole_log()
-        items = materialize(membership_changes(old_catalog, updates))
-        events = valid_events(lookup(log.select(ACTION), items, ["item_id"]))
-        changes = materialize(daily_masks(events, "change_kind"))
-        inserts = _as_logged(changes.where(F.col("change_kind") == "insert").drop("change_kind"))
-
-        def restated(stored: DataFrame) -> DataFrame:
-            return lookup(stored, items, ["item_id"], "left_anti").unionByName(inserts)
-
         self.table.recover()
-        outdated = lookup(self.table.read(), items, ["item_id"], "left_semi")
-        self.table.update_days(distinct_days(outdated.unionByName(inserts)), restated)
+        if deliveries is None and self._has_feed_events():
+            raise ValueError(f"{self.table.folder.path} has taken in the feed, so restating needs its deliveries")
+        items = Dimension.of(materialize(membership_changes(old_catalog, updates)), ["item_id"])
+        is_insert = F.col("change_kind") == "insert"
+
+        def masks_of_items(actions: DataFrame) -> DataFrame:
+            return daily_masks(items.join(valid_events(actions.select(ACTION)), "left_semi"))
+
+        daily = _as_logged(masks_of_items(log))
+        if deliveries is not None:
+            daily = _merged(daily, _as_delivered(masks_of_items(deliveries)))
+        changes = materialize(items.join(daily, "inner"))
+        inserts = changes.where(is_insert).drop("change_kind")
+        days = distinct_days(items.join(self.table.read(), "left_semi").unionByName(inserts))
+        self.table.update_days(days, lambda stored: items.join(stored, "left_anti").unionByName(inserts))
+
+        staying = items.join(old_catalog.select("item_id"), "left_anti")
+        old, new = map(catalog_digest, (old_catalog, staying.union(items.table.where(is_insert).select("item_id"))))
+        self.table.record_sources({day: source.replace(old, new) for day, source in self.table.sources().items()})
         return changes.select(*DAY_PAIR, *COUNTS, "change_kind")
 
+    def _recount(self, log: DataFrame, catalog: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
+        self.table.build_days(_as_logged(summarize_events(log, catalog, daily_masks, days)), days, sources)
+
+    def _has_feed_events(self, days: Sequence[date] | None = None) -> bool:
+        return not self.table.read(days).where(F.col("logged_events") < event_total()).isEmpty()
+
     def _require_whole_log(self) -> None:
         """A correction to a day that was never counted would pass for that day's whole content."""
-        if not self.table.folder.is_finished():
+        if not self.holds_whole_log():
             raise RuntimeError(f"count the whole log into {self.table.folder.path} before correcting it")
 
 
+def daily_counts_for(
+    log: DataFrame, catalog: DataFrame, days: Sequence[date], store_dir: str | None = None, dedupe: bool = True
+) -> DataFrame:
+    """The counts of `days`, cheap to read again: from the refreshed store in `store_dir`, else counted anew."""
+    if store_dir is None:
+        return materialize(count_log(log, catalog, days, dedupe))
+    if not dedupe:
+        raise ValueError("a store counts each event once, so it cannot be used when repeats count")
+    store = DailyStore(log.sparkSession, store_dir)
+    store.refresh(log, catalog, days)
+    return store.counts(days)
+
+
 def _as_logged(daily: DataFrame) -> DataFrame:
     return daily.withColumn("logged_events", event_total())
+
+
+def _as_delivered(daily: DataFrame) -> DataFrame:
+    return daily.withColumn("logged_events", F.lit(0))
+
+
+def _merged(daily: DataFrame, more: DataFrame) -> DataFrame:
+    return merge_masks(daily.unionByName(more), F.max("logged_events").alias("logged_events"))

@@ -1,6 +1,7 @@
 """Jobs that compare and validate models. Each writes its metrics and returns the scored examples."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -9,17 +10,25 @@ from pyspark.sql import functions as F
 
 from cartcast.days import days_before, example_days, shift
 from cartcast.functions.scores import positive_class_scores, weighted_scores
-from cartcast.models.boosting import fit_model
+from cartcast.models import tastes
+from cartcast.models.boosting import CUTOFF, fit_model
 from cartcast.models.logistic import PENALTY, fit_logistic
 from cartcast.models.tally import OneClassError, tally_examples
 from cartcast.models.validation import cross_validate
-from cartcast.operators.counts import daily_counts
-from cartcast.operators.events import catalog_events
-from cartcast.operators.examples import experiment_totals, pool_datasets, pool_examples, training_examples
-from cartcast.operators.metrics import confusion_counts, mean_fold_scores, positive_class_metrics
+from cartcast.operators.counts import daily_masks, select_days
+from cartcast.operators.events import summarize_events
+from cartcast.operators.examples import (
+    cap_repeat_buyers,
+    experiment_totals,
+    pool_datasets,
+    pool_examples,
+    training_examples,
+)
+from cartcast.operators.history import HISTORY, examples_with_history
+from cartcast.operators.metrics import confusion_counts, mean_fold_scores, positive_class_metrics, ranking_quality
 from cartcast.operators.sampling import downsample_negatives, rebalance
 from cartcast.operators.windows import label_day_rows
-from cartcast.plans.daily_store import DailyStore
+from cartcast.plans.daily_store import daily_counts_for
 from cartcast.schema import DAY_PAIR, PAIR
 from cartcast.session import concurrently, materialize, small_table
 from cartcast.settings import COUNT_TREES, LARGE_TREES, LOOKBACK, NIGHTLY, SMALL_TREES, Boosting, Experiment
@@ -77,7 +86,7 @@ def sweep_sampling_ratios(
     `predicted_pairs` and whether it `is_best` by F1 on buyers.
     """
     train_day = shift(test_day, -1)
-    daily = materialize(daily_counts(catalog_events(log, catalog, example_days([train_day, test_day], LOOKBACK))))
+    daily = daily_counts_for(log, catalog, example_days([train_day, test_day], LOOKBACK))
     train, test = (materialize(training_examples(daily, day)) for day in (train_day, test_day))
     tally = materialize(tally_examples(downsample_negatives(train, ratios), "ratio"))
 
@@ -108,14 +117,13 @@ def walk_forward(
     A day's model and features see earlier days only; its own events just label the candidates.
     """
     spark = log.sparkSession
-    store = DailyStore(spark, output_dir)
     earlier_days = [day for target in target_days for day in experiment.input_days(target)]
-    store.build_if_absent(log, catalog, [*earlier_days, *target_days])
+    daily = daily_counts_for(log, catalog, sorted({*earlier_days, *target_days}))
 
     def replay(day: date) -> DataFrame:
-        examples, _ = experiment_totals(store.counts(experiment.input_days(day)), day, experiment)
+        examples, _ = experiment_totals(select_days(daily, experiment.input_days(day)), day, experiment)
         model = fit_model(tally_examples(rebalance(examples, experiment)), experiment.boosting)
-        candidates = training_examples(store.counts(), day, experiment.scoring_lookback, experiment.scoring_cap)
+        candidates = training_examples(daily, day, experiment.scoring_lookback, experiment.scoring_cap)
         scored = model.score(candidates)
         return scored.select(F.lit(day).alias("target_day"), *PAIR, "label", "probability", "prediction")
 
@@ -124,6 +132,59 @@ def walk_forward(
     return scores
 
 
+def backtest_history_model(
+    log: DataFrame, catalog: DataFrame, test_day: date, output_dir: str, experiment: Experiment = NIGHTLY
+) -> DataFrame:
+    """Score `test_day` with a model of window counts and with one that also knows recency and history.
+
+    Both learn from the day before. Writes `train_features`, `test_features`, `count_model`, `history_model`,
+    `history_scores`, and each model's ROC AUC and scores on buyers to `history_metrics`.
+    """
+    spark = log.sparkSession
+    daily = materialize(summarize_events(log, catalog, lambda rows: daily_masks(rows.where(rows.time_day <= test_day))))
+
+    def write_features(name: str, day: date, cap: int) -> DataFrame:
+        examples = cap_repeat_buyers(examples_with_history(daily, day, experiment.lookback), cap)
+        return write_table(examples, f"{output_dir}/{name}_features")
+
+    train = write_features("train", shift(test_day, -1), experiment.training_cap)
+    scores = write_features("test", test_day, experiment.scoring_cap)
+    sample = downsample_negatives(train, [experiment.negative_ratio], seed=experiment.seed)
+    tally, boosting = materialize(tally_examples(sample, *HISTORY)), experiment.boosting
+    settings = {"count": boosting, "history": replace(boosting, inputs=(*boosting.inputs, *HISTORY))}
+    for name, model in zip(settings, concurrently(spark, lambda trees: fit_model(tally, trees), settings.values())):
+        model.save(spark, f"{output_dir}/{name}_model")
+        scores = model.score(scores).withColumnRenamed("probability", f"{name}_probability").drop("prediction")
+    scores = write_table(scores, f"{output_dir}/history_scores")
+
+    probabilities = [F.col(f"{name}_probability").alias(name) for name in settings]
+    by_model = scores.unpivot("label", probabilities, "model", "probability")
+    decided = by_model.withColumn("prediction", (F.col("probability") > CUTOFF).cast("double"))
+    metrics = positive_class_metrics(decided, "model").join(ranking_quality(by_model, "model"), "model")
+    write_table(metrics, f"{output_dir}/history_metrics")
+    return scores
+
+
+def _fit_tastes(log: DataFrame, catalog: DataFrame, day: date, output_dir: str) -> tastes.TasteSettings:
+    settings = tastes.fit_weights(log, catalog, day)
+    weights = [(name, getattr(settings, name)) for name in tastes.SOURCES]
+    table = small_table(log.sparkSession, weights, "source string, weight double")
+    write_table(table.coalesce(1), f"{output_dir}/taste_weights")
+    return settings
+
+
+def propose_cold_pairs(log: DataFrame, catalog: DataFrame, target_day: date, output_dir: str) -> DataFrame:
+    """Learn `taste_weights` from the days before `target_day`, and write each user's shortlist to `cold_pairs`."""
+    settings = _fit_tastes(log, catalog, target_day, output_dir)
+    return write_table(tastes.cold_pair_candidates(log, catalog, target_day, settings), f"{output_dir}/cold_pairs")
+
+
+def backtest_cold_pairs(log: DataFrame, catalog: DataFrame, test_day: date, output_dir: str) -> DataFrame:
+    """Learn `taste_weights` from the days before `test_day`, and grade that day's shortlists in `cold_recall`."""
+    settings = _fit_tastes(log, catalog, test_day, output_dir)
+    return write_table(tastes.backtest_cold_candidates(log, catalog, test_day, settings), f"{output_dir}/cold_recall")
+
+
 def score_logistic_baseline(train: DataFrame, test: DataFrame, output_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Fit the linear model, write its `coefficients` and score `test`.
 

@@ -32,20 +32,19 @@ class Screened(NamedTuple):
 def load_behavior_files(spark: SparkSession, files: LandedFiles, output_dir: str) -> Screened:
     """Add the behaviour files that no earlier run has loaded to `events` and `event_quarantine`.
 
-    A run's files are entered in `loaded_files` last. If it stops before that, the next run takes over
+    A batch's files are entered in `loaded_files` last. If the job stops before that, the next run takes over
     its batch number and replaces whatever it wrote.
     """
     events = BatchTable(spark, f"{output_dir}/events", f"file_name string, {EVENT_DDL}", ["time_day"])
     quarantine = BatchTable(spark, f"{output_dir}/event_quarantine", "file_name string, line string, reason string")
     loaded = BatchTable(spark, f"{output_dir}/loaded_files", "file_name string")
 
-    batch_id = loaded.next_batch()
-    new_files = files.without(loaded.read()) if batch_id else files
-    parsed = materialize(parse_actions(new_files))
-    if not parsed.isEmpty():
-        events.write(valid_events(good_lines(parsed)), batch_id)
-        quarantine.write(bad_lines(parsed), batch_id)
-        loaded.write(parsed.select("file_name").distinct(), batch_id)
+    for new_files in files.without(loaded.read()) if loaded.batches() else [files]:
+        batch_id, parsed = loaded.next_batch(), materialize(parse_actions(new_files))
+        if not parsed.isEmpty():
+            events.write(valid_events(good_lines(parsed)), batch_id)
+            quarantine.write(bad_lines(parsed), batch_id)
+            loaded.write(parsed.select("file_name").distinct(), batch_id)
     batches = loaded.batches()
     return Screened(*[table.read_batches(batches).drop("batch_id") for table in (events, quarantine)])
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.days import window_days
 from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.tally import tally_examples
-from cartcast.operators.counts import daily_counts
-from cartcast.operators.events import catalog_events
+from cartcast.operators.counts import count_log
 from cartcast.operators.examples import experiment_totals, scoring_candidates
 from cartcast.operators.sampling import rebalance
 from cartcast.schema import SCORE_DDL, TOTALS_DDL
@@ -45,7 +44,7 @@ def deploy_model(
     spark = log.sparkSession
     folder = Folder(spark, output_dir) / "deployment"
     if not folder.is_finished():
-        daily = daily_counts(catalog_events(log, catalog, experiment.input_days(first_target_day)))
+        daily = count_log(log, catalog, experiment.input_days(first_target_day))
         examples, _ = experiment_totals(daily, first_target_day, experiment)
         model = fit_model(tally_examples(rebalance(examples, experiment)), experiment.boosting)
         model.save(spark, (folder / "model").path)
@@ -70,7 +69,7 @@ def score_days(
     schema = f"target_day date, {TOTALS_DDL}, {SCORE_DDL}"
     scores = DayTable(log.sparkSession, f"{output_dir}/nightly_scores", schema, "target_day")
     if due := target_days if rescore else scores.unfinished(target_days):
-        daily = materialize(daily_counts(catalog_events(log, catalog, window_days(due, deployment.lookback))))
+        daily = materialize(count_log(log, catalog, window_days(due, deployment.lookback)))
         for day in due:
             candidates = scoring_candidates(daily, day, deployment.lookback, deployment.cap)
             scores.replace_days(deployment.model.score(candidates).withColumn("target_day", F.lit(day)), [day])

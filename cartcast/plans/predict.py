@@ -5,23 +5,24 @@ Each job replaces `model`, `scores` and `submission` in its output folder, and r
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import days_before
 from cartcast.functions.scores import accuracy, example_count
 from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.tally import require_both_classes, tally_examples
-from cartcast.operators.counts import daily_counts, select_days
-from cartcast.operators.events import catalog_events
+from cartcast.operators.counts import select_days
 from cartcast.operators.examples import experiment_totals, pool_datasets, pool_examples
+from cartcast.operators.frames import union_all
 from cartcast.operators.metrics import confusion_counts, weighted_metrics
-from cartcast.operators.prepared import prepared_candidates, prepared_examples
+from cartcast.operators.prepared import dropped_rows, prepared_candidates, prepared_examples
 from cartcast.operators.sampling import rebalance, split_examples
-from cartcast.plans.daily_store import DailyStore
+from cartcast.plans.daily_store import daily_counts_for
 from cartcast.plans.experiments import DAY_ROW_LABEL_DAYS, cross_validate_datasets, write_day_row_datasets
 from cartcast.session import concurrently, materialize
-from cartcast.settings import COUNT_TREES, LOOKBACK, SHORT_WINDOW, Boosting, Experiment
+from cartcast.settings import COUNT_TREES, LONG_WINDOW, LOOKBACK, SHORT_WINDOW, Boosting, Experiment
+from cartcast.sources.csv import read_example_table
 from cartcast.sources.submission import write_submission
 from cartcast.sources.tables import write_table
 
@@ -65,24 +66,61 @@ def predict_from_log(
     output_dir: str,
     experiment: Experiment = SHORT_WINDOW,
     store_dir: str | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Predict `target_day` from the raw log, by way of window totals.
 
-    Daily counts come from the store in `store_dir`, by default the output folder. Days it lacks are
-    counted from the log.
+    With `store_dir`, daily counts are reused from that store. Days that it lacks, or that it counted from
+    another log or catalogue, are counted again.
     """
-    store = DailyStore(log.sparkSession, store_dir or output_dir)
-    store.build_if_absent(log, catalog, experiment.input_days(target_day))
-    return predict_from_counts(store.counts(), target_day, output_dir, experiment)
+    daily = daily_counts_for(log, catalog, experiment.input_days(target_day), store_dir, dedupe)
+    return predict_from_counts(daily, target_day, output_dir, experiment)
+
+
+def _usable_rows(
+    labelled: list[DataFrame], unlabelled: DataFrame, output_dir: str, experiment: Experiment
+) -> tuple[DataFrame, DataFrame]:
+    """The examples and the candidates. What was left out of either is counted by reason in `dropped_rows`."""
+    pooled = pool_examples(*labelled)
+    dropped = pool_datasets(
+        labelled=dropped_rows(pooled, experiment.training_cap),
+        unlabelled=dropped_rows(unlabelled, experiment.scoring_cap),
+    )
+    write_table(dropped, f"{output_dir}/dropped_rows")
+    return prepared_examples(pooled, experiment.training_cap), prepared_candidates(unlabelled, experiment.scoring_cap)
 
 
 def predict_from_prepared(
     labelled: list[DataFrame], unlabelled: DataFrame, output_dir: str, experiment: Experiment = SHORT_WINDOW
 ) -> DataFrame:
     """Pool tables that were sampled elsewhere, train on their usable rows and score those of `unlabelled`."""
-    examples = pool_examples(*[prepared_examples(table, experiment.training_cap) for table in labelled])
+    examples, candidates = _usable_rows(labelled, unlabelled, output_dir, experiment)
+    return _publish(fit_with_holdout(examples, output_dir, experiment), candidates, output_dir)
+
+
+def predict_from_csv(
+    spark: SparkSession,
+    labelled_csv: str,
+    unlabelled_csv: str,
+    output_dir: str,
+    experiment: Experiment = LONG_WINDOW,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Train on one prepared CSV table and score another, setting unreadable lines aside in `csv_quarantine`.
+
+    Returns the scores of both, told apart by `row_kind`. Examples also have their `side`.
+    """
+    labelled, unlabelled = (
+        materialize(read_example_table(spark, path, f"{output_dir}/csv_quarantine/{name}", multi_line))
+        for name, path in {"labelled": labelled_csv, "unlabelled": unlabelled_csv}.items()
+    )
+    examples, candidates = _usable_rows([labelled], unlabelled, output_dir, experiment)
     model = fit_with_holdout(examples, output_dir, experiment)
-    return _publish(model, prepared_candidates(unlabelled, experiment.scoring_cap), output_dir)
+    sided = split_examples(examples, experiment.holdout_share, experiment.seed)
+    return union_all(
+        model.score(sided).withColumn("row_kind", F.lit("example")),
+        _publish(model, candidates, output_dir).withColumn("row_kind", F.lit("candidate")),
+    )
 
 
 def predict_from_day_rows(
@@ -92,6 +130,7 @@ def predict_from_day_rows(
     output_dir: str,
     boosting: Boosting = COUNT_TREES,
     lookback: int = LOOKBACK,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Predict `target_day` from unsummed day rows. A pair is submitted if any of its rows is positive.
 
@@ -99,8 +138,7 @@ def predict_from_day_rows(
     and the fitted model's accuracy on it.
     """
     spark = log.sparkSession
-    events = catalog_events(log, catalog, days_before(target_day, DAY_ROW_LABEL_DAYS + lookback))
-    daily = materialize(daily_counts(events))
+    daily = daily_counts_for(log, catalog, days_before(target_day, DAY_ROW_LABEL_DAYS + lookback), dedupe=dedupe)
     datasets = write_day_row_datasets(daily, target_day, output_dir, lookback)
     tally = materialize(tally_examples(pool_datasets(**datasets), "dataset"))
     train = tally.where(F.col("dataset") == "train")

@@ -1,14 +1,18 @@
-"""Jobs that write the tables which models learn from and score."""
+"""Jobs that write the tables which models learn from and score.
+
+Without `dedupe`, an action counts as often as the log repeats it.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.days import days_before, example_days, shift
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.conversions import EVENT_LOOKBACK, events_between, flag_events
-from cartcast.operators.counts import daily_counts, distinct_days
-from cartcast.operators.events import catalog_events, dedupe_events, restrict_to_catalog, restricted_log, valid_events
+from cartcast.operators.counts import count_log, daily_counts, select_days
+from cartcast.operators.events import dedupe_events, restrict_to_catalog, restricted_log, summarize_events, valid_events
 from cartcast.operators.examples import (
     cap_repeat_buyers,
     experiment_totals,
@@ -19,11 +23,13 @@ from cartcast.operators.examples import (
 )
 from cartcast.operators.sketches import daily_reach_sketches, window_reach
 from cartcast.operators.windows import labelled_totals, rolling_totals, window_totals
-from cartcast.plans.daily_store import DailyStore
-from cartcast.schema import ACTION_DDL, FEATURES_DDL, TOTALS_DDL
-from cartcast.session import materialize
-from cartcast.settings import LONG_WINDOW, LOOKBACK, SCORING_CAP, TRAINING_CAP, Experiment
+from cartcast.plans.daily_store import daily_counts_for
+from cartcast.schema import ACTION_DDL, COUNTS, DAY_PAIR, FEATURES_DDL, TOTALS_DDL
+from cartcast.session import concurrently, materialize
+from cartcast.settings import LONG_WINDOW, LOOKBACK, SCORING_CAP, SHORT_WINDOW, TRAINING_CAP, Experiment
+from cartcast.sources.csv import read_daily_counts, write_csv
 from cartcast.sources.day_table import DayTable
+from cartcast.sources.digests import day_digests, window_digests
 from cartcast.sources.folders import Folder
 from cartcast.sources.landing import LandedFiles
 from cartcast.sources.records import good_lines, parse_actions, parse_listings
@@ -32,6 +38,11 @@ from cartcast.sources.tables import checkpoint_stage, create_table_as, write_tab
 DAYS_PER_BACKFILL_STEP = 32
 
 
+def _activity(events: DataFrame, dedupe: bool) -> DataFrame:
+    """Window totals ignore the repeats among events, but add up daily counts as they are."""
+    return events if dedupe else daily_counts(events, dedupe=False)
+
+
 def write_training_table(
     log: DataFrame,
     catalog: DataFrame,
@@ -39,10 +50,14 @@ def write_training_table(
     output_dir: str,
     lookback: int = LOOKBACK,
     cap: int = TRAINING_CAP,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Write `training_table`: counts, label and features of each pair active before `label_day`."""
-    events = catalog_events(log, catalog, example_days([label_day], lookback))
-    examples = training_examples(events, label_day, lookback, cap)
+
+    def total(events: DataFrame) -> DataFrame:
+        return training_examples(_activity(events, dedupe), label_day, lookback, cap)
+
+    examples = summarize_events(log, catalog, total, example_days([label_day], lookback))
     return write_table(with_features(examples), f"{output_dir}/training_table")
 
 
@@ -53,20 +68,31 @@ def write_candidate_table(
     output_dir: str,
     lookback: int = LOOKBACK,
     cap: int = SCORING_CAP,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Write `candidate_table`: counts and features of each pair to score for `target_day`."""
-    events = catalog_events(log, catalog, days_before(target_day, lookback))
-    candidates = scoring_candidates(events, target_day, lookback, cap)
+
+    def total(events: DataFrame) -> DataFrame:
+        return scoring_candidates(_activity(events, dedupe), target_day, lookback, cap)
+
+    candidates = summarize_events(log, catalog, total, days_before(target_day, lookback))
     return write_table(with_features(candidates), f"{output_dir}/candidate_table")
 
 
 def write_experiment_tables(
-    log: DataFrame, catalog: DataFrame, target_day: date, output_dir: str, experiment: Experiment = LONG_WINDOW
+    log: DataFrame,
+    catalog: DataFrame,
+    target_day: date,
+    output_dir: str,
+    experiment: Experiment = LONG_WINDOW,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """Write both tables of an experiment from the daily store, and return them as "train" and "predict"."""
-    store = DailyStore(log.sparkSession, output_dir)
-    store.build_if_absent(log, catalog, experiment.input_days(target_day))
-    examples, candidates = experiment_totals(store.counts(), target_day, experiment)
+    """Write both tables of an experiment, and return them as "train" and "predict".
+
+    With `dedupe`, they are built from the daily store in the output folder.
+    """
+    daily = daily_counts_for(log, catalog, experiment.input_days(target_day), output_dir if dedupe else None, dedupe)
+    examples, candidates = experiment_totals(daily, target_day, experiment)
     weights = experiment.boosting.weights
     return pool_datasets(
         train=write_table(with_features(examples, weights), f"{output_dir}/training_table"),
@@ -83,14 +109,17 @@ def backfill_training_table(
 ) -> DataFrame:
     """Complete `training_history`, the training table of every day with an event, by `label_day`.
 
-    Finished days are skipped, so a stop costs at most one step.
+    Days that were built from the same counts and settings are skipped, so a stop costs at most one step.
     """
     schema = f"label_day date, {TOTALS_DDL}, label double, {FEATURES_DDL}"
     history = DayTable(daily.sparkSession, f"{output_dir}/training_history", schema, "label_day")
-    missing = history.unfinished(distinct_days(daily))
-    for start in range(0, len(missing), days_per_step):
-        days = missing[start : start + days_per_step]
-        history.replace_days(with_features(cap_repeat_buyers(rolling_totals(daily, days, lookback), cap)), days)
+    counted = day_digests(daily.select(*DAY_PAIR, *COUNTS), F.col("time_day"))
+    sources = window_digests(counted, list(counted), lookback, cap)
+    due = history.outdated([*sources, *history.days()], sources)
+    for start in range(0, len(due), days_per_step):
+        days = due[start : start + days_per_step]
+        totals = rolling_totals(daily, [day for day in days if day in sources], lookback)
+        history.build_days(with_features(cap_repeat_buyers(totals, cap)), days, sources)
     return history.read()
 
 
@@ -125,26 +154,61 @@ def prepare_from_files(
     """Turn landed files into the headed `train.csv`, `test.csv` and `predict.csv`, and return them.
 
     The three aim at the two days before `target_day` and at that day. Every stage is stored under the
-    target day, and a run with the same day and folder resumes at the first unfinished one.
+    target day. A rerun resumes at the first that is unfinished or was built from other files or settings.
     """
     stages = Folder(spark, output_dir) / target_day.isoformat()
+    files = f"log {log_files.digest()}, catalog {catalog_files.digest()}"
 
     def restrict() -> DataFrame:
         catalog = materialize(dedupe_catalog(good_lines(parse_listings(catalog_files))))
         actions = materialize(dedupe_events(good_lines(parse_actions(log_files))))
         return restrict_to_catalog(actions, catalog)
 
-    log = checkpoint_stage(stages / "restricted_log", ACTION_DDL, restrict)
-    daily = checkpoint_stage(
-        stages / "daily_counts", f"time_day date, {TOTALS_DDL}", lambda: daily_counts(valid_events(log)), ["time_day"]
-    )
+    log = checkpoint_stage(stages / "restricted_log", ACTION_DDL, restrict, source=files)
+
+    def count() -> DataFrame:
+        return daily_counts(valid_events(log))
+
+    daily = checkpoint_stage(stages / "daily_counts", f"time_day date, {TOTALS_DDL}", count, ["time_day"], source=files)
 
     def export(name: str, totals: DataFrame) -> DataFrame:
-        schema = totals.schema.toNullable().toDDL()
-        return checkpoint_stage(stages / f"{name}.csv", schema, lambda: totals, file_format="csv")
+        schema, source = totals.schema.toNullable().toDDL(), f"{files}, lookback {lookback}"
+        return checkpoint_stage(stages / f"{name}.csv", schema, lambda: totals, file_format="csv", source=source)
 
     return pool_datasets(
         train=export("train", labelled_totals(daily, shift(target_day, -2), lookback)),
         test=export("test", labelled_totals(daily, shift(target_day, -1), lookback)),
         predict=export("predict", window_totals(daily, target_day, lookback)),
     )
+
+
+def prepare_datasets(
+    log: DataFrame, catalog: DataFrame, target_day: date, output_dir: str, dedupe: bool = True
+) -> DataFrame:
+    """Write the counts of all days to `daily_counts.csv`, and both experiments' datasets from that file."""
+    counts_csv = f"{output_dir}/daily_counts.csv"
+    write_csv(count_log(log, catalog, dedupe=dedupe), counts_csv)
+    return datasets_from_counts(log.sparkSession, counts_csv, target_day, output_dir)
+
+
+def datasets_from_counts(spark: SparkSession, counts_csv: str, target_day: date, output_dir: str) -> DataFrame:
+    """Write the uncapped datasets of both experiments as `<dataset>.csv`, and return them read back.
+
+    "train", "test" and "predict" are the short windows of the two days before `target_day` and of that day.
+    "long" and "long_predict" are the long windows. Unreadable lines of the counts go to `counts_quarantine`.
+    """
+    counts = read_daily_counts(spark, counts_csv, f"{output_dir}/counts_quarantine")
+    daily = materialize(select_days(counts, SHORT_WINDOW.input_days(target_day) + LONG_WINDOW.input_days(target_day)))
+    train_day, test_day = days_before(target_day, 2)
+    datasets = {
+        "train": labelled_totals(daily, train_day, SHORT_WINDOW.lookback),
+        "test": labelled_totals(daily, test_day, SHORT_WINDOW.lookback),
+        "long": labelled_totals(daily, test_day, LONG_WINDOW.lookback),
+        "predict": window_totals(daily, target_day, SHORT_WINDOW.scoring_lookback),
+        "long_predict": window_totals(daily, target_day, LONG_WINDOW.scoring_lookback),
+    }
+
+    def export(name: str) -> DataFrame:
+        return write_table(datasets[name], f"{output_dir}/{name}.csv", file_format="csv")
+
+    return pool_datasets(**dict(zip(datasets, concurrently(spark, export, datasets))))

@@ -5,14 +5,21 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before
-from cartcast.operators.counts import daily_counts
 from cartcast.operators.examples import cap_repeat_buyers, scoring_candidates, training_examples
 from cartcast.operators.frames import union_all
 from cartcast.operators.sketches import heavy_keys
 from cartcast.operators.windows import window_totals
 from cartcast.plans.prepare import estimate_window_reach
 from cartcast.queries import sql
-from cartcast.queries.season import LABEL_DAY, TARGET_DAY, TEST_DAY, TRAINING_DAYS, log_and_catalog, log_events
+from cartcast.queries.season import (
+    LABEL_DAY,
+    TARGET_DAY,
+    TEST_DAY,
+    TRAINING_DAYS,
+    log_and_catalog,
+    log_counts,
+    log_events,
+)
 from cartcast.reports import audits, features
 from cartcast.schema import FEATURES
 from cartcast.session import materialize, scratch_folder
@@ -96,7 +103,7 @@ FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM {_feature_values
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature differs between the five-day training table and the four-day scoring table."""
-    daily = materialize(daily_counts(log_events(spark, data_dir, LONG_WINDOW.input_days(TARGET_DAY))))
+    daily = materialize(log_counts(spark, data_dir, LONG_WINDOW.input_days(TARGET_DAY)))
     candidates = scoring_candidates(daily, TARGET_DAY, LONG_WINDOW.scoring_lookback, LONG_WINDOW.scoring_cap)
     return features.feature_drift(_long_training_totals(daily), candidates)
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import valid_events
 from cartcast.queries import sql
-from cartcast.queries.season import SCORING_DAYS, TARGET_DAY, log_events
+from cartcast.queries.season import SCORING_DAYS, TARGET_DAY, log_counts, log_events
 from cartcast.reports import backtests, behavior
 from cartcast.sources.tables import load_table
 
@@ -92,7 +91,7 @@ SELECT * EXCLUDE (buys) FROM users WHERE NOT buys AND event_count > (SELECT medi
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and lookback: the candidates, the positives, and the purchases no candidate covers."""
-    return backtests.lookback_coverage(daily_counts(log_events(spark, data_dir)))
+    return backtests.lookback_coverage(log_counts(spark, data_dir))
 
 
 LOOKBACK_COVERAGE_SQL = f"""{sql.WITH_EVENTS},
@@ -109,7 +108,7 @@ FROM pairs GROUP BY label_day, lookback"""
 
 def repeat_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs, and how many real buyers, the two repeat-buyer caps remove each day."""
-    return backtests.repeat_cap_impact(daily_counts(log_events(spark, data_dir)))
+    return backtests.repeat_cap_impact(log_counts(spark, data_dir))
 
 
 REPEAT_CAP_IMPACT_SQL = f"""{sql.WITH_EVENTS}
@@ -122,7 +121,7 @@ LEFT JOIN ({sql.examples(sql.EVERY_DAY)}) USING (label_day) GROUP BY label_day,
 
 def intent_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent score as a purchase rule at every threshold, as a baseline for the models."""
-    return backtests.intent_threshold_sweep(daily_counts(log_events(spark, data_dir)))
+    return backtests.intent_threshold_sweep(log_counts(spark, data_dir))
 
 
 INTENT_THRESHOLD_SWEEP_SQL = f"""{sql.WITH_EVENTS},

@@ -6,7 +6,7 @@ from cartcast.operators import counts
 from cartcast.plans import corrections
 from cartcast.plans.daily_store import DailyStore
 from cartcast.queries import sql
-from cartcast.queries.season import log_and_catalog, log_events
+from cartcast.queries.season import log_and_catalog, log_counts, log_events
 from cartcast.session import scratch_folder
 from cartcast.sources.tables import load_table
 
@@ -28,7 +28,7 @@ SELECT user_id, item_id, event_hour, time_day, {sql.COUNTS} FROM events GROUP BY
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of each behaviour per day and pair, straight from the log."""
-    return counts.daily_counts(log_events(spark, data_dir))
+    return log_counts(spark, data_dir)
 
 
 DAILY_COUNTS_SQL = f"{sql.WITH_EVENTS} SELECT time_day, user_id, item_id, {sql.COUNTS} FROM events GROUP BY ALL"

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before
-from cartcast.models import tastes, validation
-from cartcast.operators.counts import daily_counts
-from cartcast.plans import experiments, nightly, predict
+from cartcast.models import validation
+from cartcast.operators.examples import pool_examples
+from cartcast.plans import cycle, experiments, nightly, predict
 from cartcast.queries.season import (
     EARLIER_LABEL_DAY,
+    FEED_DAYS,
     LABEL_DAY,
     TARGET_DAY,
     TEST_DAY,
     log_and_catalog,
-    log_events,
+    log_counts,
     sample_examples,
     sample_rows,
 )
@@ -31,7 +32,7 @@ def predict_short_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_long_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probabilities for 19 December from five-day totals and 100 deeper trees."""
     output_dir = scratch_folder(spark, "long_window")
-    return predict.predict_from_log(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, LONG_WINDOW)
+    return predict.predict_from_log(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, LONG_WINDOW, output_dir)
 
 
 def predict_from_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,13 @@ def nightly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.score_days(log, catalog, deployment, [LABEL_DAY, TEST_DAY, TARGET_DAY], output_dir)
 
 
+def daily_prediction_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates of 19 to 25 December, each day scored by a model retrained on what had arrived by then."""
+    log, catalog = log_and_catalog(spark, data_dir)
+    feed, output_dir = load_table(spark, data_dir, "behavior_feed"), scratch_folder(spark, "cycle")
+    return pool_examples(*[cycle.run_night(log, feed, catalog, day, output_dir) for day in FEED_DAYS])
+
+
 def train_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared example, scored by a model fitted on 70% of the pairs."""
     scored = predict.score_both_sides(sample_examples(spark, data_dir), scratch_folder(spark, "holdout_model"))
@@ -64,8 +72,8 @@ def train_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test day rows, each scored by a model fitted on its dataset's other folds."""
     output_dir = scratch_folder(spark, "cross_validation")
-    events = log_events(spark, data_dir, days_before(TARGET_DAY, experiments.DAY_ROW_LABEL_DAYS + LOOKBACK))
-    datasets = experiments.write_day_row_datasets(materialize(daily_counts(events)), TARGET_DAY, output_dir)
+    daily = log_counts(spark, data_dir, days_before(TARGET_DAY, experiments.DAY_ROW_LABEL_DAYS + LOOKBACK))
+    datasets = experiments.write_day_row_datasets(materialize(daily), TARGET_DAY, output_dir)
     return experiments.cross_validate_datasets(datasets, output_dir).drop(*COUNTS, "label_purchases")
 
 
@@ -83,6 +91,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.walk_forward(*log_and_catalog(spark, data_dir), target_days, output_dir)
 
 
+def history_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates of 18 December, scored with and without recency and user and item history."""
+    output_dir = scratch_folder(spark, "history_model")
+    return experiments.backtest_history_model(*log_and_catalog(spark, data_dir), TEST_DAY, output_dir)
+
+
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss after each of 100 trees, to choose how many to keep."""
     train, test = (sample_examples(spark, data_dir, [name]) for name in ("train", "test"))
@@ -97,7 +111,10 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine features, ranked by how much trees fitted on the prepared examples rely on them."""
+    """The nine features, ranked by how much trees fitted on the prepared examples rely on them.
+
+    The examples are the three-day samples. The five-day one is left out because its counts mean something else.
+    """
     return validation.feature_importance(sample_examples(spark, data_dir))
 
 
@@ -107,9 +124,11 @@ def _whole_log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def cold_pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten likeliest purchases for 19 December among the items no lookback window offers."""
-    return tastes.cold_pair_candidates(*_whole_log_and_catalog(spark, data_dir), TARGET_DAY)
+    output_dir = scratch_folder(spark, "cold_pairs")
+    return experiments.propose_cold_pairs(*_whole_log_and_catalog(spark, data_dir), TARGET_DAY, output_dir)
 
 
 def cold_pair_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of 18 December's cold purchases those shortlists would have held, beside best-seller lists."""
-    return tastes.backtest_cold_candidates(*_whole_log_and_catalog(spark, data_dir), TEST_DAY)
+    output_dir = scratch_folder(spark, "cold_backtest")
+    return experiments.backtest_cold_pairs(*_whole_log_and_catalog(spark, data_dir), TEST_DAY, output_dir)

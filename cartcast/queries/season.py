@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.days import days_before, example_days
+from cartcast.days import days_before, example_days, shift
+from cartcast.operators.counts import count_log
 from cartcast.operators.events import catalog_events
 from cartcast.operators.prepared import prepared_examples, select_samples
 from cartcast.settings import LOOKBACK
@@ -13,6 +14,7 @@ from cartcast.sources.tables import load_table
 
 TARGET_DAY = date(2014, 12, 19)
 EARLIER_LABEL_DAY, LABEL_DAY, TEST_DAY = days_before(TARGET_DAY, 3)
+FEED_DAYS = [shift(TARGET_DAY, ahead) for ahead in range(7)]
 EVENT_LABEL_DAY = date(2014, 11, 28)
 
 TRAINING_DAYS = example_days([LABEL_DAY], LOOKBACK)
@@ -29,6 +31,10 @@ def log_events(spark: SparkSession, data_dir: str, days: Sequence[date] | None =
     return catalog_events(*log_and_catalog(spark, data_dir), days)
 
 
+def log_counts(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
+    return count_log(*log_and_catalog(spark, data_dir), days)
+
+
 def sample_rows(spark: SparkSession, data_dir: str, samples: Sequence[str] = POOLED_SAMPLES) -> DataFrame:
     return select_samples(load_table(spark, data_dir, "sampled_examples"), samples)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before, example_days
 from cartcast.operators import sampling, windows
-from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import catalog_events
 from cartcast.plans import corrections, experiments, prepare
 from cartcast.queries import sql
@@ -16,6 +15,7 @@ from cartcast.queries.season import (
     TEST_DAY,
     TRAINING_DAYS,
     log_and_catalog,
+    log_counts,
     log_events,
 )
 from cartcast.session import materialize, scratch_folder
@@ -95,7 +95,7 @@ USING (user_id, item_id) GROUP BY ALL"""
 def stacked_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day rows of two overlapping windows, each labelled by its own label day."""
     label_days = [EARLIER_LABEL_DAY, LABEL_DAY]
-    daily = daily_counts(log_events(spark, data_dir, example_days(label_days, LOOKBACK)))
+    daily = log_counts(spark, data_dir, example_days(label_days, LOOKBACK))
     return windows.label_day_rows(materialize(daily), label_days)
 
 
@@ -132,9 +132,26 @@ SELECT * EXCLUDE (label_purchases), {sql.FEATURES} FROM (
     UNION ALL SELECT 'predict', * REPLACE (NULL AS label) FROM {sql.totals("2014-12-19", 4)} WHERE type_4 < 5)"""
 
 
+def prepare_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both experiments' datasets with every repeated action counted, built by way of a daily-counts CSV."""
+    output_dir = scratch_folder(spark, "with_repeats")
+    return prepare.prepare_datasets(*log_and_catalog(spark, data_dir), TARGET_DAY, output_dir, dedupe=False)
+
+
+PREPARE_WITH_REPEATS_SQL = f"""
+WITH events AS MATERIALIZED (
+    SELECT *, ({sql.EVENT_HOUR})::DATE AS time_day FROM behavior_log WHERE {sql.IS_VALID} AND {sql.IS_LISTED})
+SELECT 'train' AS dataset, * FROM {sql.totals("2014-12-17")}
+UNION ALL SELECT 'test', * FROM {sql.totals("2014-12-18")}
+UNION ALL SELECT 'long', * FROM {sql.totals("2014-12-18", 5)}
+UNION ALL SELECT 'predict', * REPLACE (NULL AS label_purchases, NULL AS label) FROM {sql.totals("2014-12-19")}
+UNION ALL SELECT 'long_predict', * REPLACE (NULL AS label_purchases, NULL AS label)
+          FROM {sql.totals("2014-12-19", 4)}"""
+
+
 def training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of every day of the log, stored by label day."""
-    daily = materialize(daily_counts(log_events(spark, data_dir)))
+    daily = materialize(log_counts(spark, data_dir))
     return prepare.backfill_training_table(daily, scratch_folder(spark, "training_backfill"))
 
 

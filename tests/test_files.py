@@ -1,20 +1,24 @@
 """Files in and out. Their contents, including the corrupted lines, are made up for the tests."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from cartcast.operators.prepared import prepared_candidates, prepared_examples
 from cartcast.plans.ingest import import_saved_runs, load_behavior_files, load_catalog_files, screen_log
-from cartcast.plans.prepare import prepare_from_files
+from cartcast.plans.prepare import datasets_from_counts, prepare_datasets, prepare_from_files, write_training_table
 from cartcast.schema import COUNTS, PAIR, PAIR_DDL
 from cartcast.session import session_settings, small_table
-from cartcast.sources.csv import read_behavior_log, read_daily_counts, read_example_table, read_item_catalog
+from cartcast.sources import landing
+from cartcast.sources.csv import read_behavior_log, read_daily_counts, read_example_table, read_item_catalog, write_csv
 from cartcast.sources.folders import Folder
 from cartcast.sources.landing import LINES_PER_CHUNK, ArchivedFiles, FolderFiles
 from cartcast.sources.submission import read_submission, write_submission
-from tests.support import Stop, actions, data_files, december, rows, stopping
+from tests.support import Stop, actions, data_files, december, listing, plan_of, rows, stopping
 
 LOG_FILES = {
     "plain.csv": "user_id,item_id,behavior_type,time\n1,10,1,2014-12-16 09\n1,10,1,2014-12-16 09\n1,10\n\n",
@@ -67,6 +71,15 @@ def test_neither_a_rerun_nor_a_restart_loads_a_file_twice(spark, landed, output_
         assert (events.count(), quarantined.count()) == (4, 4)
 
 
+def test_many_new_files_are_all_loaded_in_groups(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_GROUP", 2)
+    for files in (LATER_FILE, LOG_FILES):
+        folder = land(tmp_path / "log", files)
+        events, quarantined = load_behavior_files(spark, FolderFiles(spark, [folder]), output_dir)
+    assert (events.count(), quarantined.count()) == (4, 4)
+    assert data_files(f"{output_dir}/loaded_files/batch_id=2")
+
+
 def test_a_long_file_keeps_its_header_and_its_order_across_tasks(spark, landed, output_dir):
     count = 2 * LINES_PER_CHUNK + 5
     catalog = "area,item_id\n" + "".join(f"north,{item}\n" for item in range(count))
@@ -113,6 +126,37 @@ def test_preparation_resumes_at_the_first_unfinished_stage(spark, landed, output
     assert train.read_text().startswith("user_id,item_id,type_1,type_2,type_3,type_4,label_purchases,label\n")
 
 
+def test_preparing_again_with_a_new_file_or_lookback_equals_a_first_run(spark, landed, output_dir, tmp_path):
+    catalog = landed({"items.csv": "item_id\n10\n"}, "catalog")
+    earlier = rows(prepare_from_files(spark, landed(LOG_FILES), catalog, december(19), output_dir))
+    log = landed(LOG_FILES | LATER_FILE)
+    for lookback in (3, 1):
+        again, first = (
+            rows(prepare_from_files(spark, log, catalog, december(19), folder, lookback))
+            for folder in (output_dir, f"{tmp_path}/new {lookback}")
+        )
+        assert earlier != again == first
+        earlier = again
+
+
+def test_repeats_count_only_when_asked_to(spark, output_dir):
+    log, catalog = actions(spark, (1, 10, 1, "2014-12-14 09"), (1, 10, 4, "2014-12-17 09")), listing(spark, 10, 10)
+    for dedupe, count in ((False, 2), (True, 1)):
+        datasets = prepare_datasets(log.union(log), catalog, december(19), output_dir, dedupe)
+        assert rows(datasets.where("dataset = 'train'")) == [("train", 1, 10, count, 0, 0, 0, count, 1.0)]
+        table = write_training_table(log.union(log), catalog, december(17), output_dir, dedupe=dedupe)
+        assert rows(table, "type_1", "label_purchases", "label") == [(count, count, 1.0)]
+
+
+def test_datasets_are_built_from_daily_counts_made_elsewhere(spark, tmp_path, output_dir):
+    lines = ["0,1,10,2014-12-18,2.0,0,1,0", "1,1,10,2014-12,1,0,0,0", "2,1,10,2014-12-18,1,,0,0", "3,1"]
+    text = "\n".join([",user_id,item_id,time_day,type_1,type_2,type_3,type_4", *lines])
+    datasets = datasets_from_counts(spark, land(tmp_path / "daily", {"daily.csv": text}), december(19), output_dir)
+    assert rows(datasets, "dataset", *COUNTS) == [("long_predict", 2, 0, 1, 0), ("predict", 2, 0, 1, 0)]
+    reasons = ["bad_time_day", "bad_type_2", "wrong_field_count"]
+    assert rows(spark.read.parquet(f"{output_dir}/counts_quarantine")) == list(zip(lines[1:], reasons))
+
+
 def test_screening_splits_the_log_without_losing_a_row(spark, output_dir):
     log = actions(spark, (1, 10, 1, "1970-01-01 00"), (None, None, 9, ""), (1, 10, 5, None), (1, 10, 5, None))
     clean, quarantined = screen_log(log, output_dir)
@@ -123,14 +167,32 @@ def test_screening_splits_the_log_without_losing_a_row(spark, output_dir):
 
 
 def test_a_csv_export_is_read_by_column_name(spark, tmp_path):
-    text = ',time,item_id,area,user_id,behavior_type\n0,2014-12-16 09,10,"a,b",1,1\n1,2014-12-16 9,x,,2,view\n'
+    text = ',area,time,item_id,user_id,behavior_type\n0,"say ""hi"", ok",2014-12-16 09,10,1,1\n1,,2014-12-16 9,,2,9\n'
     path = land(tmp_path / "log", {"log.csv": text})
-    assert rows(read_behavior_log(spark, path)) == [(1, 10, 1, "2014-12-16 09"), (2, None, None, "2014-12-16 9")]
+    assert rows(read_behavior_log(spark, path)) == [(1, 10, 1, "2014-12-16 09"), (2, None, 9, "2014-12-16 9")]
     assert rows(read_item_catalog(spark, path)) == [(None,), (10,)]
     with pytest.raises(ValueError, match="lacks the columns time_day"):
         read_daily_counts(spark, path)
 
 
+def test_any_id_and_any_text_read_back_from_csv_unchanged(spark, output_dir):
+    texts = ['say "hi", ok', "back\\slash\\", " padded ", "two\nlines", "", None]
+    log = actions(spark, *[(2**63 - 1, -(2**63), None, text) for text in texts], (-5, None, -1, "2014-12-16 09"))
+    write_csv(log.withColumnRenamed("event_time", "time"), output_dir)
+    assert rows(read_behavior_log(spark, output_dir, multi_line=True)) == rows(log)
+
+
+def test_a_bad_csv_line_is_quarantined_or_fails_the_job(spark, tmp_path, output_dir):
+    reasons = {"1,x,1,,": "bad_item_id", "2,10,view,,": "bad_behavior_type", "3,10,1,": "wrong_field_count"}
+    reasons["4,10,1,,north,east"] = "wrong_field_count"
+    text = "\n".join(["user_id,item_id,behavior_type,time,area", "0,10,1,,", *reasons])
+    path = land(tmp_path / "log", {"log.csv": text})
+    assert rows(read_behavior_log(spark, path, quarantine=output_dir), "user_id") == [(0,)]
+    assert dict(rows(spark.read.parquet(output_dir))) == reasons
+    with pytest.raises(SparkRuntimeException, match="bad_item_id: 1,x,1"):
+        read_behavior_log(spark, path).count()
+
+
 def test_a_csv_log_may_have_another_time_format(spark, tmp_path):
     text = "user_id,item_id,behavior_type,time\n1,10,1,08/03/2015 02:59\n1,10,1,soon"
     path = land(tmp_path / "log", {"log.csv": text})
@@ -138,10 +200,11 @@ def test_a_csv_log_may_have_another_time_format(spark, tmp_path):
         assert rows(read_behavior_log(spark, path, "dd/MM/yyyy HH:mm"), "event_time") == [("2015-03-08 02",), ("soon",)]
 
 
-def test_daily_counts_are_read_from_csv(spark, tmp_path):
+def test_daily_counts_are_read_from_csv(spark, tmp_path, output_dir):
     text = "time_day,user_id,item_id,type_1,type_2,type_3,type_4\n2014-12-16,1,10,2.0,0,1,0\nsoon,1,10,1,0,0,0\n"
     path = land(tmp_path / "daily", {"daily.csv": text})
-    assert rows(read_daily_counts(spark, path)) == [(december(16), 1, 10, 2, 0, 1, 0)]
+    assert rows(read_daily_counts(spark, path, output_dir)) == [(december(16), 1, 10, 2, 0, 1, 0)]
+    assert rows(spark.read.parquet(output_dir)) == [("soon,1,10,1,0,0,0", "bad_time_day")]
 
 
 def test_prepared_csv_tables_with_an_index_and_numbers_as_text(spark, tmp_path):
@@ -187,7 +250,13 @@ def test_a_folder_with_other_files_is_never_overwritten_by_a_submission(guesses,
         write_submission(guesses, path, overwrite=True)
 
 
-def test_a_huge_submission_continues_in_further_files(spark, guesses, output_dir):
-    write_submission(guesses, output_dir, lines_per_file=2)
-    assert contents(output_dir) == [b"user_id,item_id\r\n9,20\r\n9,100\r\n", b"user_id,item_id\r\n10,2\r\n"]
-    assert rows(read_submission(spark, output_dir)) == [(9, 20, 1), (9, 100, 2), (10, 2, 3)]
+def test_a_run_that_spans_many_partitions_is_one_file_read_back_by_many_tasks(spark, output_dir):
+    number = F.col("id") * 7919 % 20_000
+    scored = spark.range(0, 40_000, numPartitions=16).select(F.floor(number / 7), number % 7, F.lit(1.0))
+    pairs = [divmod(number, 7) for number in range(20_000)]
+    write_submission(scored.toDF(*PAIR, "prediction"), output_dir)
+    assert contents(output_dir) == ["".join(f"{user},{item}\r\n" for user, item in [PAIR, *pairs]).encode()]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        read_back = read_submission(spark, output_dir)
+        assert rows(read_back) == [(*pair, line_no) for line_no, pair in enumerate(pairs, 1)]
+    assert re.search(r"windowspecdefinition\(_cell#\d+, offset", plan_of(read_back))

@@ -9,7 +9,7 @@ from cartcast.operators.events import catalog_events
 from cartcast.operators.windows import rolling_totals
 from cartcast.plans.corrections import merge_catalog_updates, relabel_examples
 from cartcast.plans.daily_store import DailyStore
-from cartcast.plans.prepare import backfill_training_table
+from cartcast.plans.prepare import backfill_training_table, write_experiment_tables
 from cartcast.schema import ACTION, COUNTS, DELIVERY_DDL, PAIR
 from cartcast.session import small_table
 from cartcast.sources.folders import Folder
@@ -52,7 +52,7 @@ def catalog(spark):
 @pytest.fixture
 def store(spark, log, catalog, output_dir):
     daily = DailyStore(spark, output_dir)
-    daily.build_if_absent(log, catalog)
+    daily.refresh(log, catalog)
     return daily
 
 
@@ -74,17 +74,43 @@ def test_a_rerun_replaces_days_and_never_adds_to_them(store, log, catalog):
 
 def test_stored_days_are_reused_and_missing_ones_built(spark, log, catalog, output_dir):
     store = DailyStore(spark, output_dir)
-    store.build_if_absent(log, catalog, [december(16)])
+    store.refresh(log, catalog, [december(16)])
     first_files = data_files(output_dir)
-    store.build_if_absent(log, catalog, [december(15), december(16)])
-    store.build_if_absent(log, catalog)
+    store.refresh(log, catalog, [december(15), december(16)])
+    store.refresh(log, catalog)
     assert first_files < data_files(output_dir)
     assert rows(store.counts()) == counted(log, catalog)
 
 
+def test_a_rerun_with_a_longer_log_or_another_catalogue_equals_a_first_run(spark, log, catalog, output_dir, tmp_path):
+    earlier = rows(write_experiment_tables(log, catalog, december(19), output_dir))
+    longer = log.union(actions(spark, (1, 10, 4, "2014-12-18 09"), (5, 20, 1, "2014-12-16 10")))
+    for run, inputs in enumerate([(longer, catalog), (longer, listing(spark, 10, 30)), (log, catalog)]):
+        again, first = (
+            rows(write_experiment_tables(*inputs, december(19), folder)) for folder in (output_dir, f"{tmp_path}/{run}")
+        )
+        assert earlier != again == first
+        earlier = again
+
+
+def test_a_recount_that_was_stopped_is_not_taken_for_the_earlier_counts(spark, store, log, catalog):
+    with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("2014-12-16")):
+        store.refresh(log, listing(spark, 30))
+    store.refresh(log, catalog)
+    assert rows(store.counts()) == counted(log, catalog)
+
+
+def test_a_refresh_never_discards_what_the_feed_brought(spark, store, log, feed, catalog):
+    store.merge(feed, catalog)
+    store.refresh(log, catalog)
+    with pytest.raises(RuntimeError, match="merge the feed again"):
+        store.refresh(log.union(actions(spark, (9, 10, 1, "2014-12-16 09"))), catalog)
+    assert rows(store.counts()) == counted(log.union(feed.select(ACTION)), catalog)
+
+
 def test_a_store_of_only_some_days_takes_no_corrections(spark, log, feed, catalog, output_dir):
     store = DailyStore(spark, output_dir)
-    store.build_if_absent(log, catalog, [december(15)])
+    store.refresh(log, catalog, [december(15)])
     with pytest.raises(RuntimeError, match="count the whole log"):
         store.merge(feed, catalog)
 
@@ -107,7 +133,7 @@ def test_a_merge_that_was_stopped_reaches_the_same_state(spark, store, log, feed
     with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("2014-12-17")):
         store.merge_feed(feed, catalog)
     restarted = DailyStore(spark, output_dir)
-    restarted.build_if_absent(log, catalog)
+    restarted.refresh(log, catalog)
     restarted.merge_feed(feed, catalog)
     assert rows(restarted.counts()) == counted(log.union(feed.select(ACTION)), catalog)
 
@@ -119,6 +145,17 @@ def test_restating_equals_a_rebuild_with_the_new_catalogue(spark, store, log, ca
         assert rows(store.counts()) == counted(log, listing(spark, 10, 30))
 
 
+def test_restating_after_a_merge_equals_a_rebuild_from_log_and_feed(spark, log, feed, catalog, output_dir):
+    store, old_catalog, joining = DailyStore(spark, output_dir), listing(spark, 10), updates(spark, (1, 20, "add", 19))
+    store.rebuild(log, old_catalog)
+    store.merge(feed, old_catalog)
+    with pytest.raises(ValueError, match="needs its deliveries"):
+        store.restate(log, old_catalog, joining)
+    store.restate(log, old_catalog, joining, feed)
+    store.refresh(log, catalog)
+    assert rows(store.counts()) == counted(log.union(feed.select(ACTION)), catalog)
+
+
 def test_an_older_catalogue_update_never_undoes_a_newer_one(spark, catalog, output_dir):
     newer = updates(spark, (5, 10, " Remove ", 21), (6, 30, "remove", 20), (7, 30, "hold", 22))
     older = updates(spark, (9, 10, "add", 20), (8, 30, "ADD", 20), (1, None, "add", 19))
@@ -148,3 +185,10 @@ def test_a_backfill_completes_only_the_missing_days(store, output_dir, tmp_path)
     finished = data_files(f"{output_dir}/training_history/label_day=2014-12-15")
     assert rows(backfill_training_table(store.counts(), output_dir)) == expected
     assert finished and finished <= data_files(output_dir)
+
+
+def test_a_backfill_with_other_counts_or_another_lookback_equals_a_first_run(store, output_dir, tmp_path):
+    backfill_training_table(store.counts(), output_dir)
+    for run, (daily, lookback) in enumerate([(store.counts(), 1), (store.counts().where("item_id <> 20"), 1)]):
+        first = backfill_training_table(daily, f"{tmp_path}/{run}", lookback)
+        assert rows(backfill_training_table(daily, output_dir, lookback)) == rows(first)

@@ -4,12 +4,15 @@ Each must score exactly the expected rows, and rank the real buyers among them a
 number of cart events does.
 """
 
+from datetime import date
+
 import pytest
 
 from cartcast.queries import behavior, live, predictions, sql
+from cartcast.queries.season import FEED_DAYS
 from cartcast.schema import COUNTS, FEATURES
 from cartcast.session import concurrently
-from tests.support import data_dir, duck, roc_auc
+from tests.support import assert_same_table, data_dir, duck, roc_auc
 
 pytestmark = pytest.mark.slow
 
@@ -29,6 +32,12 @@ def candidates(days: str, source: str = "events") -> str:
     return f"SELECT * RENAME (label_day AS target_day) FROM ({sql.examples(days, source=source)}) WHERE type_4 < 5"
 
 
+def known_before(day: date) -> str:
+    """The day's candidates as the log and the deliveries received before it show them."""
+    known = sql.events(sql.LOG_AND_FEED, f"{sql.IS_LISTED} AND coalesce(received_at < DATE '{day}', true)")
+    return candidates(sql.days(day), f"({known})")
+
+
 # Per query: the rows it must score, with their counts and true label, and the columns that tell its models apart.
 EXPECTED = {
     predictions.predict_short_window: (bought_in_feed(f"FROM {sql.totals('2014-12-19')} WHERE type_4 < 5", DAY_19), []),
@@ -57,6 +66,10 @@ EXPECTED = {
         WHERE time_day BETWEEN label_day - 3 AND label_day - 1""",
         ["dataset", "fold"],
     ),
+    predictions.daily_prediction_cycle: (
+        bought_in_feed(" UNION ALL ".join(known_before(day) for day in FEED_DAYS), "target_day"),
+        ["target_day"],
+    ),
     predictions.train_holdout_model: (f"FROM {sql.POOLED_EXAMPLES}", ["side"]),
     live.stream_scoring: (
         candidates("SELECT DISTINCT time_day + ahead::INT FROM live, range(1, 4) days(ahead)", "live"),
@@ -65,6 +78,7 @@ EXPECTED = {
 }
 OTHERS = [
     predictions.predict_from_prepared_tables,
+    predictions.history_model_backtest,
     predictions.boosting_curve,
     predictions.feature_importance,
     predictions.cold_pair_candidates,
@@ -113,6 +127,24 @@ def test_scores_of_prepared_candidates_carry_over_to_the_examples(results, shop)
     assert roc_auc(examples.label, examples.probability) > roc_auc(examples.label, examples.type_3)
 
 
+def test_history_is_exact_and_ranks_buyers_better_than_counts_alone(results, shop):
+    table = results[predictions.history_model_backtest]
+    expected = shop.sql(f"""
+        WITH earlier AS (SELECT *, (behavior_type = 4)::INT AS bought FROM events WHERE time_day < '2014-12-18')
+        SELECT user_id, item_id, {sql.COUNT_COLUMNS}, idle_hours, user_buy_share, item_buy_share, label
+        FROM {sql.totals("2014-12-18")}
+        JOIN (SELECT user_id, item_id, date_diff('hour', max(event_hour), TIMESTAMP '2014-12-18') AS idle_hours
+              FROM earlier GROUP BY ALL) USING (user_id, item_id)
+        JOIN (SELECT user_id, avg(bought) AS user_buy_share FROM earlier GROUP BY ALL) USING (user_id)
+        JOIN (SELECT item_id, avg(bought) AS item_buy_share FROM earlier GROUP BY ALL) USING (item_id)
+        WHERE type_4 < 5""").to_arrow_table()
+    assert_same_table(table.drop_columns(["count_probability", "history_probability"]), expected)
+    scored = table.to_pandas()
+    carts, counts, history = (roc_auc(scored.label, scored[name]) for name in ["type_3", *scored.columns[-2:]])
+    assert scored.groupby(COUNTS).count_probability.nunique().max() == 1
+    assert carts < counts < history - 0.01
+
+
 def test_boosting_beats_predicting_the_share_of_buyers(results, shop):
     curve = results[predictions.boosting_curve].to_pandas().sort_values("tree_count")
     [(constant_loss,)] = shop.sql(f"""

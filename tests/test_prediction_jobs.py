@@ -11,11 +11,19 @@ from cartcast.operators.events import catalog_events
 from cartcast.operators.prepared import OWN_NAMES
 from cartcast.operators.sampling import split_examples
 from cartcast.operators.windows import labelled_totals, window_totals
-from cartcast.plans.experiments import sweep_sampling_ratios, walk_forward
+from cartcast.plans.cycle import run_night
+from cartcast.plans.experiments import backtest_history_model, sweep_sampling_ratios, walk_forward
 from cartcast.plans.nightly import deploy_model, score_days
-from cartcast.plans.predict import predict_from_day_rows, predict_from_log, predict_from_prepared, score_both_sides
+from cartcast.plans.predict import (
+    predict_from_csv,
+    predict_from_day_rows,
+    predict_from_log,
+    predict_from_prepared,
+    score_both_sides,
+)
 from cartcast.schema import PAIR
 from cartcast.settings import COUNT_TREES, LONG_WINDOW, NIGHTLY, SHORT_WINDOW, SMALL_TREES, Boosting
+from cartcast.sources.csv import write_csv
 from cartcast.sources.folders import Folder
 from cartcast.sources.submission import read_submission
 from tests.planted_shop import bought_on, planted_shop
@@ -42,6 +50,16 @@ def test_a_window_job_submits_tomorrows_purchases(spark, shop, output_dir, prese
     assert metrics.weighted_f1 == metrics.weighted_precision == metrics.weighted_recall == 1 > metrics.never_buy_f1
     rescored = PurchaseModel.load(spark, f"{output_dir}/model").score(scores.drop("probability", "prediction"))
     assert rows(rescored) == rows(scores)
+
+
+def test_a_rerun_on_a_longer_log_never_uses_outdated_counts(spark, shop, output_dir):
+    log, catalog = shop
+    predict_from_log(log.where("event_time < '2014-12-18 12'"), catalog, december(19), output_dir, QUICK, output_dir)
+    unchanged = data_files(f"{output_dir}/daily_counts/time_day=2014-12-17")
+    assert submitted(spark, output_dir) == []
+    predict_from_log(log, catalog, december(19), output_dir, QUICK, output_dir)
+    assert submitted(spark, output_dir) == bought_on(19)
+    assert unchanged and unchanged <= data_files(output_dir)
     assert not data_files(f"{output_dir}/daily_counts/time_day=2014-12-19")
 
 
@@ -74,6 +92,59 @@ def test_prepared_tables_with_numbers_as_text_give_the_same_submission(spark, sh
     assert submitted(spark, output_dir) == bought_on(19)
 
 
+def test_csv_tables_give_the_same_submission_and_a_count_of_dropped_rows(spark, shop, output_dir, tmp_path):
+    events = catalog_events(*shop)
+    examples = labelled_totals(events, december(17)).union(labelled_totals(events, december(18)))
+    write_csv(examples.withColumnsRenamed({own: name for name, own in OWN_NAMES.items()}), f"{tmp_path}/labelled")
+    # Made-up lines after an unnamed index: usable ones, then one incomplete, one over the cap and one cut short.
+    lines = [",".join(map(str, (0, *row))) for row in rows(window_totals(events, december(19)))]
+    header, bad = ",user_id,item_id,type_1,type_2,type_3,type_4", ["0,1,1,x,0,0,0", "0,1,1,0,0,0,5", "0,1"]
+    (tmp_path / "new.csv").write_text("\n".join([header, *lines, *bad]))
+
+    scored = predict_from_csv(spark, f"{tmp_path}/labelled", f"{tmp_path}/new.csv", output_dir, QUICK)
+    assert submitted(spark, output_dir) == bought_on(19)
+    sizes = scored.groupBy("row_kind").agg(F.count("*"), F.count("side"))
+    assert rows(sizes) == [("candidate", len(lines), 0), ("example", examples.count(), examples.count())]
+    dropped = spark.read.parquet(f"{output_dir}/dropped_rows")
+    assert rows(dropped) == [("unlabelled", "capped", 1), ("unlabelled", "incomplete", 1)]
+    assert rows(spark.read.parquet(f"{output_dir}/csv_quarantine/unlabelled")) == [("0,1", "wrong_field_count")]
+
+
+def test_nights_resume_after_a_stop_and_never_change_what_they_published(spark, shop, output_dir):
+    actions, catalog = shop
+    log, live = actions.where("event_time < '2014-12-17'"), actions.where("event_time >= '2014-12-17'")
+    # Odd users' purchases of 17 December are received a day late.
+    is_delayed = "behavior_type = 4 AND user_id % 2 = 1 AND event_time < '2014-12-18'"
+    feed = live.selectExpr("*", f"to_timestamp_ntz(date(left(event_time, 10)) + int({is_delayed})) AS received_at")
+
+    def night(day):
+        return rows(run_night(log, feed.union(feed), catalog, december(day), output_dir, QUICK))
+
+    first, nights = night(17), f"{output_dir}/nights/target_day=2014-12-"
+    published = data_files(f"{nights}17")
+    with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path == f"{nights}19"):
+        night(19)
+    assert [row[1:7] for row in night(19)] == rows(window_totals(catalog_events(*shop), december(19)))
+    assert (night(17), data_files(f"{nights}17")) == (first, published)
+    assert [submitted(spark, f"{nights}{day}") for day in (17, 19)] == [bought_on(17), bought_on(19)]
+    assert spark.read.parquet(f"{nights}17/grades").isEmpty()
+    grades = spark.read.parquet(f"{nights}19/grades")
+    assert rows(grades, "target_day", "hits", "buy_f1") == [(december(17), len(bought_on(17)), 1.0)]
+    with pytest.raises(ValueError, match="not known before"):
+        night(18)
+
+
+def test_the_history_models_see_nothing_of_the_measured_day(spark, shop, output_dir, tmp_path):
+    log, catalog = shop
+    scores = backtest_history_model(log, catalog, december(18), output_dir, QUICK)
+    earlier_log = log.where("event_time < '2014-12-18'")
+    blind = backtest_history_model(earlier_log, catalog, december(18), str(tmp_path / "blind"), QUICK)
+    assert rows(scores.drop("label")) == rows(blind.drop("label"))
+    metrics = spark.read.parquet(f"{output_dir}/history_metrics")
+    assert rows(metrics, "model", "roc_auc", "buy_f1") == [("count", 1.0, 1.0), ("history", 1.0, 1.0)]
+    assert "idle_hours" in PurchaseModel.load(spark, f"{output_dir}/history_model").boosting.inputs
+
+
 def test_holdout_rows_have_no_say_in_the_model(shop, output_dir):
     examples = labelled_totals(catalog_events(*shop), december(18))
     held_out = F.col("side") == "holdout"

@@ -6,12 +6,13 @@ import pytest
 
 from cartcast.operators.counts import daily_counts
 from cartcast.operators.examples import training_examples, with_features
+from cartcast.operators.joins import BROADCAST_BYTES_SETTING
 from cartcast.operators.windows import rolling_activity, window_totals
 from cartcast.plans.daily_store import DailyStore
-from cartcast.queries import audits, behavior
+from cartcast.queries import actions, audits, behavior, counts, windows
 from cartcast.queries.season import LABEL_DAY, TRAINING_DAYS, log_and_catalog, log_events
 from cartcast.session import session_settings
-from tests.support import data_dir, plan_of
+from tests.support import before_first_shuffle, data_dir, plan_of, stored_plans
 
 
 @pytest.fixture
@@ -55,3 +56,17 @@ def test_a_users_candidates_are_cut_down_before_the_shuffle(spark, tables):
 )
 def test_a_report_on_the_whole_log_scans_it_once(spark, tables, query):
     assert plan_of(query(spark, tables)).count("behavior_log.parquet") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["no_broadcast", "bloom_filter"])
+@pytest.mark.parametrize("query", [counts.daily_counts_store, windows.training_table, actions.restricted_log])
+def test_a_large_catalogue_meets_the_log_only_once_it_is_summarized(spark, tables, query, broadcast_bytes):
+    settings = {BROADCAST_BYTES_SETTING: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings), stored_plans(spark) as plans:
+        query(spark, tables)
+    [plan] = [plan for plan in plans if "behavior_log.parquet" in plan]
+    scan, *between, last = before_first_shuffle(plan, "behavior_log.parquet")
+    assert plan.count("behavior_log.parquet") == 1 and "_salt" in plan
+    assert last.startswith("HashAggregate")
+    assert any("_bits" in step for step in between) == bool(broadcast_bytes)
+    assert re.search(r"PushedFilters: \[.*In\(behavior_type", scan) or query is actions.restricted_log
