@@ -73,7 +73,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     standard = mentions.where(F.col("kind") != CANDIDATE).withColumn("confidence", F.lit(1.0))
     known = standard.select("value", "kind", "confidence")
     if seeds is not None:
-        known = known.union(seeds.select("value", "kind", F.lit(1.0)).dropna())
+        known = known.union(seeds.select("value", "kind").dropna().withColumn("confidence", F.lit(1.0)))
     known = _bootstrap(_pattern_graph(mentions, texts, settings), known, settings)
     discovered = lookup(mentions.where(F.col("kind") == CANDIDATE).drop("kind"), known, ["value"])
     spans = standard.withColumn("standard", F.lit(True)).unionByName(discovered.withColumn("standard", F.lit(False)))
@@ -83,9 +83,10 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The `unique_rows` of `docs` with each span of `text` replaced by its kind, as in `<EMAIL>`.
 
-    Overlapping spans become one placeholder. Null text stays null, and other columns are unchanged.
+    Overlapping spans become the placeholder of the first and longest. Null text stays null, and other columns are
+    unchanged.
     """
-    span = F.struct("byte_start", "byte_end", "kind")
+    span = F.struct("byte_start", -F.col("byte_end"), "byte_end", "kind")
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     text, found = F.col("row.text"), F.col("spans")
     # Passing the bytes through a one-element array converts the text once instead of once per span.
@@ -174,12 +175,12 @@ def _pattern_graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -
     """An edge for each telling pattern and each distinct `value` beside it, with the pattern's `instances`."""
     slots = F.map_from_arrays(F.lit(list(CUE_SLOTS)), "cues")
     edges = mentions.select("value", F.explode(slots).alias(*PATTERN)).dropna().groupBy(*PATTERN, "value").count()
-    uses = texts.select(F.explode(_cue_words(F.col("text"))).alias("cue")).groupBy("cue").agg(F.count("*").alias("uses"))
+    words = texts.select(F.explode(_cue_words(F.col("text"))).alias("cue"))
     patterns = (
         edges.groupBy(PATTERN)
         .agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
         .where(F.col("instances") >= settings.min_instances)
-        .join(uses, "cue")
+        .join(words.groupBy("cue").agg(F.count("*").alias("uses")), "cue")
         .where(F.col("mentions") >= settings.min_cue_share * F.col("uses"))
     )
     return materialize(lookup(edges.drop("count"), materialize(patterns.select(*PATTERN, "instances")), PATTERN))
