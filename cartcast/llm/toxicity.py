@@ -39,7 +39,7 @@ SURFACE_SIGNS = {
 }
 
 LEXICONS = ("listed", "word", "stem")
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERM_CHARS = 40
 NEAR_WORDS = 4
 FOLDS = 4
@@ -103,7 +103,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining
     lexicon = materialize(_learn_terms(examples, base_rate, settings).unionByName(_listed_terms(spark)))
     features = dense_features(examples, lexicon).join(examples.select("doc_id", "label", "fold"), "doc_id")
     # A fixed layout makes MLlib's choice of split points the same on any cluster.
-    features = materialize(features.repartition(1 + total // EXAMPLES_PER_TASK, "doc_id").sortWithinPartitions("doc_id"))
+    features = features.repartition(1 + total // EXAMPLES_PER_TASK, "doc_id")
+    features = materialize(features.sortWithinPartitions("doc_id"))
     calibrates = F.col("fold") == CALIBRATION_FOLD
     booster = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, maxBins=128, seed=settings.seed)
     trees = booster.fit(features.where(~calibrates))
@@ -123,15 +124,10 @@ def plain_words(text: Column) -> Column:
     return F.split(F.regexp_replace(F.translate(spaced, *LOOKALIKES), r"( ) ++|(.)\2{2,}+", "$1$2"), " ")
 
 
-def _terms(texts: DataFrame, *columns: str) -> DataFrame:
-    """Each word at its `position`, and its beginnings with a final hyphen, as `term`."""
-    word = F.col("word")
+def _terms(word: Column) -> Column:
+    """A word, and its beginnings with a final hyphen. Those that it is too short for are null."""
     stems = [F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("-"))) for size in STEM_LENGTHS]
-    return (
-        texts.select(*columns, F.posexplode(plain_words(F.col("text"))).alias("position", "word"))
-        .select(*columns, "position", F.explode(F.array(word, *stems)).alias("term"))
-        .where(F.col("term") != "")
-    )
+    return F.array(word, *stems)
 
 
 def _listed_terms(spark: SparkSession) -> DataFrame:
@@ -142,7 +138,7 @@ def _listed_terms(spark: SparkSession) -> DataFrame:
 
 def _learn_terms(examples: DataFrame, base_rate: float, settings: ToxicityTraining) -> DataFrame:
     """The terms that mark toxic examples, with `weights` learnt without each fold and, last, from all folds."""
-    uses = _terms(examples, "doc_id", "fold", "label").where(F.length("term") <= MAX_TERM_CHARS)
+    terms = F.array_distinct(F.flatten(F.transform(F.array_distinct(plain_words(F.col("text"))), _terms)))
 
     def weight(left_out: int) -> Column:
         others = F.col("fold") != left_out
@@ -151,8 +147,8 @@ def _learn_terms(examples: DataFrame, base_rate: float, settings: ToxicityTraini
         return F.when(excess >= settings.min_term_weight, excess).otherwise(0.0)
 
     return (
-        uses.drop("position")
-        .distinct()
+        examples.select("fold", "label", F.explode(terms).alias("term"))
+        .where(F.length("term").between(1, MAX_TERM_CHARS))
         .groupBy("term")
         .agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights") > 0)
@@ -169,26 +165,31 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
 
 
 def dense_features(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per row of `texts` (`doc_id`, `text`, `fold`): each feature by name, and all as the vector `features`."""
+    """Per row of `texts` (`doc_id`, `text`, `fold`): each feature by name, and all as the vector `features`.
+
+    Totals are taken per word, so that a long text does not look worse for its length.
+    """
     weight, is_second_person = F.col("weights")[F.col("fold")], F.col("lexicon") == "second_person"
-    sums = {}
-    for name in LEXICONS:
-        own_weight = F.when(F.col("lexicon") == name, weight)
-        sums |= {f"{name}_weight": F.sum(own_weight), f"{name}_strong_weight": F.sum(own_weight**4)}
+    weights = {name: F.when(F.col("lexicon") == name, weight) for name in LEXICONS}
+    weights["any"] = F.when(~is_second_person, weight)
+    peaks = {f"{name}_peak": F.max(own) for name, own in weights.items()}
+    totals = {name: F.sum(own) for name, own in weights.items()}
+    totals |= {f"{name}_strong": F.sum(own**3) for name, own in weights.items()}
     addressed = F.collect_list(F.when(is_second_person, F.col("position")))
     nearby = F.flatten(F.transform(addressed, lambda place: F.sequence(place - NEAR_WORDS, place + NEAR_WORDS)))
     offending = F.collect_set(F.when(~is_second_person, F.col("position")))
-    sums["near_second_person"] = F.size(F.array_intersect(offending, nearby))
+    totals["near_second_person"] = F.size(F.array_intersect(offending, nearby))
     hits = (
-        _terms(texts, "doc_id", "fold")
+        texts.select("doc_id", "fold", F.posexplode(plain_words(F.col("text"))).alias("position", "word"))
+        .withColumn("term", F.explode(_terms(F.col("word"))))
         .join(F.broadcast(lexicon), "term")
         .where(weight > 0)
         .groupBy("doc_id")
-        .agg(*[F.round(total, 9).alias(name) for name, total in sums.items()])
+        .agg(*[F.round(value, 9).alias(name) for name, value in (peaks | totals).items()])
     )
     signs = [F.regexp_count("text", F.lit(pattern)).alias(name) for name, pattern in SURFACE_SIGNS.items()]
     n_words = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))) + 1
     counted = texts.select("doc_id", n_words.alias("n_words"), *signs).join(hits, "doc_id", "left").fillna(0)
-    rates = {f"{name}_rate": F.col(name) / F.col("n_words") for name in [*sums, *SURFACE_SIGNS]}
-    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in [*sums, *rates]]))
-    return counted.withColumns(rates).select("doc_id", *sums, *rates, vector.alias("features"))
+    rates = {f"{name}_rate": F.col(name) / F.col("n_words") for name in [*totals, *SURFACE_SIGNS]}
+    vector = array_to_vector(F.array(*peaks, *rates))
+    return counted.withColumns(rates).select("doc_id", *peaks, *rates, vector.alias("features"))
