@@ -53,7 +53,8 @@ def negative_log_likelihood(
     observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
     by_weights = (_sigmoid(forward + scores + backward) - labels) @ features
     by_transitions = (pairs / pairs.sum(axis=0)).sum(axis=1) - observed
-    return log_partition - scores @ labels - observed @ transitions.ravel(), np.concatenate([by_weights, by_transitions])
+    value = log_partition - scores @ labels - observed @ transitions.ravel()
+    return value, np.concatenate([by_weights, by_transitions])
 
 
 def _unpack(parameters: np.ndarray) -> ChainModel:

@@ -58,6 +58,11 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_END)), ""), parse)
 
 
+def loss_texts(formatted: Column, loss_spans: Column) -> Column:
+    """The texts of a window that lie under its loss mask."""
+    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
+
+
 def format_conversations(turns: DataFrame, vocabulary: BytePairs, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """One row per window: `conv_id`, `first_turn`, `n_repeated`, `n_tokens`, `over_budget`, `text`, `loss_spans`.
 
@@ -97,13 +102,14 @@ def format_conversations(turns: DataFrame, vocabulary: BytePairs, budget: Window
     planned = blocks.withColumn("spans", planner("turns.tokens", F.col("turns")[0].role == "system", "n_borrowed"))
     windows = planned.select("conv_id", F.inline(F.transform("spans", _window)))
     n_tokens = F.aggregate("shown.tokens", F.lit(0).cast("long"), lambda total, size: total + size)
+    formatted = F.transform("shown", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END)))
     return windows.select(
         "conv_id",
         "first_turn",
         "n_repeated",
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.tokens).alias("over_budget"),
-        F.array_join(F.transform("shown", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END))), "").alias("text"),
+        F.array_join(formatted, "").alias("text"),
         _loss_spans(F.col("shown")).alias("loss_spans"),
     )
 
