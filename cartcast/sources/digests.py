@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import example_days
-from cartcast.functions.times import day_prefix, is_hour_of
+from cartcast.functions.times import event_day, is_hour_of
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.schema import ACTION
 
@@ -36,7 +36,7 @@ def event_digests(log: DataFrame, catalog: DataFrame, days: Sequence[date] | Non
     """For each day of the log, or each of `days` that it has, a digest of what its events are made from."""
     actions = log.select(ACTION) if days is None else log.select(ACTION).where(is_hour_of("event_time", days))
     listed = catalog_digest(catalog)
-    logged = day_digests(actions, day_prefix(F.col("event_time")).try_cast("date"))
+    logged = day_digests(actions, event_day(F.col("event_time")))
     return {day: f"log {digest}, {listed}" for day, digest in logged.items()}
 
 

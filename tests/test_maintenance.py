@@ -22,6 +22,8 @@ LOG = [
     (2, 10, 1, "2014-12-16 09"),
     (2, 20, 1, "2014-12-15 09"),
     (3, 30, 4, "2014-12-13 09"),
+    (3, 10, 1, "2014-12-16"),
+    (3, 10, 1, "0000-01-01 00"),
 ]
 FEED = [
     (1, 10, 3, "2014-12-16 09"),  # already in the log
