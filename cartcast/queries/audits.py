@@ -19,6 +19,7 @@ from cartcast.queries.season import (
     log_and_catalog,
     log_counts,
     log_events,
+    log_summary,
 )
 from cartcast.reports import audits, features
 from cartcast.schema import FEATURES
@@ -91,8 +92,8 @@ def _feature_values(day: str, lookback: int, cap: int) -> str:
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that cut each five-day training feature into 32 equally filled bins."""
-    events = log_events(spark, data_dir, days_before(TEST_DAY, LONG_WINDOW.lookback))
-    return features.feature_bins(_long_training_totals(events))
+    days = days_before(TEST_DAY, LONG_WINDOW.lookback)
+    return features.feature_bins(log_summary(spark, data_dir, days, _long_training_totals))
 
 
 APPROX_FEATURE_BINS_SQL = f"""{sql.WITH_EVENTS}
@@ -122,7 +123,7 @@ SELECT feature, avg(train) AS train_mean, avg(score) AS score_mean, max(abs(gap)
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the nine features correlate with each other and with the label."""
-    return features.feature_correlations(training_examples(log_events(spark, data_dir, TRAINING_DAYS), LABEL_DAY))
+    return features.feature_correlations(log_summary(spark, data_dir, TRAINING_DAYS, training_examples, LABEL_DAY))
 
 
 _CORRELATIONS = " UNION ALL ".join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.events import valid_events
 from cartcast.queries import sql
-from cartcast.queries.season import SCORING_DAYS, TARGET_DAY, log_counts, log_events
+from cartcast.queries.season import SCORING_DAYS, TARGET_DAY, log_and_catalog, log_counts, log_events, log_summary
 from cartcast.reports import backtests, behavior
 from cartcast.sources.tables import load_table
 
@@ -43,7 +43,7 @@ WHERE type_4 < 5 QUALIFY place <= 3"""
 
 def purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before each purchase its pair was last viewed, favoured and carted."""
-    return behavior.purchase_lag(log_events(spark, data_dir))
+    return log_summary(spark, data_dir, None, behavior.purchase_lag)
 
 
 PURCHASE_LAG_SQL = f"""{sql.WITH_EVENTS}
@@ -58,7 +58,8 @@ GROUP BY ALL"""
 
 def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed item, the users who view it, then cart it, then buy it."""
-    return behavior.item_funnel(log_events(spark, data_dir), load_table(spark, data_dir, "item_catalog"))
+    log, catalog = log_and_catalog(spark, data_dir)
+    return behavior.item_funnel(valid_events(log), catalog)
 
 
 ITEM_FUNNEL_SQL = f"""{sql.WITH_EVENTS},

@@ -6,7 +6,7 @@ from cartcast.operators import counts
 from cartcast.plans import corrections
 from cartcast.plans.daily_store import DailyStore
 from cartcast.queries import sql
-from cartcast.queries.season import log_and_catalog, log_counts, log_events
+from cartcast.queries.season import log_and_catalog, log_counts, log_summary
 from cartcast.session import scratch_folder
 from cartcast.sources.tables import load_table
 
@@ -19,7 +19,7 @@ def _store_of_log(spark: SparkSession, data_dir: str) -> DailyStore:
 
 def timestamp_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which behaviours each pair showed in each hour."""
-    return counts.timestamp_counts(log_events(spark, data_dir))
+    return log_summary(spark, data_dir, None, counts.timestamp_counts)
 
 
 TIMESTAMP_COUNTS_SQL = f"""{sql.WITH_EVENTS}

@@ -1,13 +1,13 @@
 """The shop's 2014 season: the days that the named queries are about, and their usual inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import days_before, example_days, shift
 from cartcast.operators.counts import count_log
-from cartcast.operators.events import catalog_events
+from cartcast.operators.events import catalog_events, summarize_events
 from cartcast.operators.prepared import prepared_examples, select_samples
 from cartcast.settings import LOOKBACK
 from cartcast.sources.tables import load_table
@@ -31,6 +31,13 @@ def log_events(spark: SparkSession, data_dir: str, days: Sequence[date] | None =
     return catalog_events(*log_and_catalog(spark, data_dir), days)
 
 
+def log_summary(
+    spark: SparkSession, data_dir: str, days: Sequence[date] | None, summarize: Callable[..., DataFrame], *settings
+) -> DataFrame:
+    """`summarize(events, *settings)`, for a step that treats each item by itself."""
+    return summarize_events(*log_and_catalog(spark, data_dir), lambda events: summarize(events, *settings), days)
+
+
 def log_counts(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
     return count_log(*log_and_catalog(spark, data_dir), days)
 

@@ -16,7 +16,7 @@ from cartcast.queries.season import (
     TRAINING_DAYS,
     log_and_catalog,
     log_counts,
-    log_events,
+    log_summary,
 )
 from cartcast.session import materialize, scratch_folder
 from cartcast.settings import LOOKBACK
@@ -36,7 +36,7 @@ TRAINING_TABLE_SQL = f"{sql.WITH_EVENTS} SELECT *, {sql.FEATURES} FROM {sql.tota
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's events per behaviour in the three days before 19 December."""
-    return windows.window_totals(log_events(spark, data_dir, SCORING_DAYS), TARGET_DAY)
+    return log_summary(spark, data_dir, SCORING_DAYS, windows.window_totals, TARGET_DAY)
 
 
 WINDOW_TOTALS_SQL = f"""{sql.WITH_EVENTS}
@@ -54,8 +54,8 @@ CANDIDATE_TABLE_SQL = f"SELECT *, {sql.FEATURES} FROM ({WINDOW_TOTALS_SQL}) WHER
 
 def multi_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's three-, four- and five-day totals before 19 December, side by side."""
-    events = log_events(spark, data_dir, days_before(TARGET_DAY, max(LOOKBACKS)))
-    return windows.multi_window_totals(events, TARGET_DAY, LOOKBACKS)
+    days = days_before(TARGET_DAY, max(LOOKBACKS))
+    return log_summary(spark, data_dir, days, windows.multi_window_totals, TARGET_DAY, LOOKBACKS)
 
 
 _TOTALS_BY_LOOKBACK = ", ".join(
@@ -70,7 +70,7 @@ FROM events WHERE time_day BETWEEN '2014-12-14' AND '2014-12-18' GROUP BY ALL"""
 
 def label_day_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs active on 17 December with their purchases that day, zeros included."""
-    return windows.label_day_purchases(log_events(spark, data_dir, [LABEL_DAY]), LABEL_DAY)
+    return log_summary(spark, data_dir, [LABEL_DAY], windows.label_day_purchases, LABEL_DAY)
 
 
 LABEL_DAY_PURCHASES_SQL = f"""{sql.WITH_EVENTS}
@@ -179,5 +179,5 @@ FROM new LEFT JOIN old USING (label_day, user_id, item_id) WHERE change_kind IS
 
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of 17 December rebalanced to 10, 20 and 30 non-buyers per buyer."""
-    examples = windows.labelled_totals(log_events(spark, data_dir, TRAINING_DAYS), LABEL_DAY)
+    examples = log_summary(spark, data_dir, TRAINING_DAYS, windows.labelled_totals, LABEL_DAY)
     return experiments.write_samples(examples.drop("label_purchases"), scratch_folder(spark, "samples"))

@@ -13,6 +13,7 @@ from cartcast.functions.features import event_total, intent_score
 from cartcast.functions.times import hour_number
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.counts import timestamp_counts
+from cartcast.operators.events import listed_items
 from cartcast.operators.examples import cap_repeat_buyers
 from cartcast.operators.joins import lookup
 from cartcast.operators.windows import window_totals
@@ -80,8 +81,11 @@ def purchase_lag(events: DataFrame) -> DataFrame:
 
 
 def item_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per listed item, the users who view it, then cart it, then buy it. Steps may share an hour."""
-    pairs = events.groupBy(PAIR).agg(
+    """Per listed item, the users who view it, then cart it, then buy it. Steps may share an hour.
+
+    Events may be on any item. Most unlisted ones are dropped at the scan, and the catalogue meets one row per item.
+    """
+    pairs = listed_items(catalog).prefilter(events).groupBy(PAIR).agg(
         F.min(_hour_of(VIEW)).alias("first_view"),
         F.collect_set(_hour_of(CART)).alias("cart_hours"),
         F.max(_hour_of(PURCHASE)).alias("last_purchase"),
