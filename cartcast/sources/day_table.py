@@ -48,9 +48,10 @@ class DayTable:
         self.folder.write_text(SOURCES_FILE, json.dumps({str(day): sources[day] for day in sorted(sources)}, indent=0))
 
     def outdated(self, days: Sequence[date], sources: Mapping[date, str]) -> list[date]:
-        """Those of `days` that were not built from what `sources` says of them."""
+        """Those of `days` that are missing, or were not built from what `sources` says of them."""
         self.recover()
-        recorded = self.sources()
+        stored = self.days()
+        recorded = {day: source for day, source in self.sources().items() if day in stored}
         return sorted({day for day in days if recorded.get(day) != sources.get(day)})
 
     def build_days(self, rows: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
