@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes a
-logarithmic number of rounds even on long chains, and never gathers a node's neighbours in one place.
+logarithmic number of steps even on long chains, and never gathers a node's neighbours in one place.
 """
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,7 @@
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from cartcast.llm.components import connected_components
 from cartcast.llm.corpus import document_texts
 from cartcast.llm.words import HASH_BASE, Words, repeats
 from cartcast.llm.workers import lists_of, map_texts, struct_of
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import Dimension, lookup
 from cartcast.session import materialize
 
 PAIR = ["doc_id", "other_id"]
@@ -131,15 +131,18 @@ def _link(originals: DataFrame, texts: DataFrame, settings: MinHashing) -> DataF
     shingles = map_texts(partial(_shingle_sets, size=settings.shingle_words), F.col("text"), "array<bigint>")
     sets = materialize(lookup(texts, involved, ["doc_id"], "left_semi").select("doc_id", shingles.alias("shingles")))
 
+    def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = materialize(_verify(pairs, sets, settings))
+        return roots if links.isEmpty() else connected_components(roots.union(links))
+
     # A document's likeliest partner nearly always settles its component, and spares verifying the others.
     survivors = materialize(_prune(_pairs_with_centres(members, involved), signatures, settings))
     likeliest = survivors.groupBy("doc_id").agg(F.max(F.struct("matches", "other_id")).other_id.alias("other_id"))
     roots = connected_components(_verify(likeliest, sets, settings))
+    roots = extended(roots, _across_components(survivors.select(PAIR).subtract(likeliest), roots))
 
-    unsettled = lookup(sets, _unsettled_documents(members, roots), ["doc_id"])
-    hidden = _prune(_pairs_by_rare_shingles(materialize(unsettled), settings.percent), signatures, settings)
-    pending = _across_components(survivors.unionByName(hidden).select(PAIR).subtract(likeliest), roots)
-    return roots if pending.isEmpty() else connected_components(roots.union(_verify(pending, sets, settings)))
+    unsettled = materialize(lookup(sets, _unsettled_documents(members, roots), ["doc_id"]))
+    return extended(roots, _prune(_pairs_by_rare_shingles(unsettled, settings.percent), signatures, settings))
 
 
 def _shared_buckets(originals: DataFrame, settings: MinHashing) -> DataFrame:
@@ -160,8 +163,9 @@ def _pairs_with_centres(members: DataFrame, involved: DataFrame) -> DataFrame:
 
 def _with_both(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """The pairs with the value column of `values` for either document, as `own` and `other`."""
-    with_other = lookup(materialize(pairs), values.toDF("other_id", "other"), ["other_id"], how)
-    return lookup(with_other, values.toDF("doc_id", "own"), ["doc_id"], how)
+    pairs, own = materialize(pairs), Dimension.of(values.toDF("doc_id", "own"), ["doc_id"])
+    other = replace(own, table=values.toDF("other_id", "other"), keys=["other_id"])
+    return own.join(other.join(pairs, how), how, skewed_like=pairs)
 
 
 def _prune(pairs: DataFrame, signatures: DataFrame, settings: MinHashing) -> DataFrame:
@@ -199,7 +203,7 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _across_components(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     apart = F.coalesce("own", "doc_id") != F.coalesce("other", "other_id")
-    return materialize(_with_both(pairs, roots, "left").where(apart).select(PAIR))
+    return _with_both(pairs, roots, "left").where(apart).select(PAIR)
 
 
 def _unsettled_documents(members: DataFrame, roots: DataFrame) -> DataFrame:
