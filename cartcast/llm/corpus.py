@@ -28,13 +28,16 @@ def unique_rows(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per key, with all its columns.
 
     A row without a key is left out. Of rows that share a key, the one whose text sorts last stands for all.
-    Only the keys are shuffled unless one of them does repeat.
+    Only the keys, and the rows of those that repeat, are shuffled.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    if keyed.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    repeated = materialize(keyed.groupBy(key).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
         return keyed
     packed = keyed.select(key, text_or_empty().alias("text"), F.struct("*").alias("row"))
-    return packed.groupBy(key).agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")).select("row.*")
+    last = F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")
+    chosen = lookup(packed, repeated, [key], "left_semi").groupBy(key).agg(last)
+    return lookup(packed, repeated, [key], "left_anti").drop("text").union(chosen).select("row.*")
 
 
 def document_texts(docs: DataFrame, *columns: str) -> DataFrame:

@@ -55,16 +55,16 @@ def apply_fertility_rules(
     `base_failed` marks too few words or too many in repeated five-word windows. `outside_bands` names the
     measures, `<vocabulary>_<measure>`, that reject the document. It is `kept` if neither applies.
 
-    A null or empty text has zero counts and fails the base rules; long texts are measured whole. A null `lang` is
-    a language of its own. Copies count once in a band, and a value on its edge is inside. Rows are taken as
-    `document_texts` does; an empty table gives no rows.
+    A null or empty text has zero counts and fails the base rules; long texts are measured whole. A null or
+    missing `lang` is a language of its own. Copies count once in a band, and a value on its edge is inside. Rows are
+    taken as `document_texts` does; an empty table gives no rows.
     """
     measures = {f"{name}_{measure}": measure for name in vocabularies for measure in MARGINS}
     returns = [f"{name} bigint" for name in COUNTS] + ["script string"] + [f"{name} double" for name in measures]
     measure = map_texts(partial(_measure, vocabularies=dict(vocabularies)), F.col("text"), ", ".join(returns))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = materialize(
-        document_texts(docs, "lang")
+        document_texts(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit("")), "lang")
         .select("doc_id", text_or_empty("lang").alias("lang"), measure.alias("measured"))
         .select("doc_id", "lang", "measured.*")
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)

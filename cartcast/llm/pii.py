@@ -51,7 +51,7 @@ class Bootstrap:
     must stand beside an identifier-like string in `min_cue_share` of all its uses, which rules out "the".
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_instances: int = 3
     min_confidence: float = 0.6
     min_cue_share: float = 0.02
@@ -189,7 +189,7 @@ def _pattern_graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
     """The `kind` and `confidence` of every `value` that is a seed or is reached from the seeds."""
     known = materialize(_likeliest_kind(seeds, ["value"]))
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         scored = (
             lookup(graph, known, ["value"])
             .groupBy(*PATTERN, "kind")

@@ -1,6 +1,7 @@
 """Running a NumPy step over a text column, in chunks of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
@@ -62,9 +63,9 @@ def _ship_once(context: SparkContext) -> None:
     spark, content = SparkSession.active(), io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         _add_sources(archive, files("cartcast"), "cartcast")
-    folder = Folder(spark, scratch_folder(spark, "package"))
-    folder.write_bytes("cartcast-workers.zip", content.getvalue())
-    context.addPyFile((folder / "cartcast-workers.zip").uri())
+    folder, name = Folder(spark, scratch_folder(spark, "package")), f"cartcast-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile((folder / name).uri())
 
 
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:

@@ -39,10 +39,10 @@ def test_patterns_find_unseen_identifiers_and_these_teach_further_patterns(spark
     texts += [f"please call {number}" for number in local] + [f"fax {number}" for number in [*local, "040/5550300"]]
     texts += [f"mail user{number}@example.com" for number in range(9)] + ["mail kim [at] example [dot] org"]
     texts += ["order 12345678 has shipped"]
-    first_round = sorted([("email", "kim [at] example [dot] org"), *[("phone", number) for number in local * 2]])
+    at_once = sorted([("email", "kim [at] example [dot] org"), *[("phone", number) for number in local * 2]])
     with session_settings(spark, settings):
-        for rounds, expected in ((1, first_round), (3, [*first_round, ("phone", "040/5550300")])):
-            spans = find_personal_data(documents(spark, texts), settings=Bootstrap(rounds=rounds))
+        for iterations, expected in ((1, at_once), (3, [*at_once, ("phone", "040/5550300")])):
+            spans = find_personal_data(documents(spark, texts), settings=Bootstrap(iterations=iterations))
             assert found(spans.where("NOT standard"), texts) == expected
 
 
