@@ -6,6 +6,8 @@ out, of rows that share one the row whose text sorts last stays, long texts are
 gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cartcast.llm.packing import pack_pieces, tokenize_pieces
 from cartcast.llm.pii import find_personal_data, redact
 from cartcast.llm.queries import QUALITY_CUTOFF, quality_model
 from cartcast.llm.vocabularies import BytePairs
-from cartcast.session import scratch_folder
+from cartcast.session import build_session, scratch_folder
 from cartcast.sources.tables import write_table
 
 
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of the corpus tables, as <name>.parquet")
+    parser.add_argument("--output-dir", required=True, help="folder for the table of each stage")
+    given = parser.parse_args()
+    run(build_session("cartcast corpus"), given.data_dir, given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
