@@ -1,21 +1,29 @@
 """Public tokenizer vocabularies. They are read where the job is submitted and travel with its tasks."""
 
+import json
 import os
+import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartcast.llm.workers import lists_of
-
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
-WORDS_PER_CALL = 1000
+
+# How byte-level BPE splits a text before merging, and the bytes that its vocabularies write as themselves.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# A space and then ordinary characters, which every regular expression engine classes alike.
+PLAIN_STRETCH = r"^ [\pL\pM\pN\pP\pS][\pL\pM\pN\pP\pS\s]*$"
+PLAIN_STRETCH_BYTES = 256
 
 # The first bytes that Unicode white space beyond ASCII can have in UTF-8.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -27,9 +35,39 @@ def _read(path: str | None, default_file: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_file)).read_bytes()
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(content: bytes) -> Tokenizer:
-    return Tokenizer.from_buffer(content)
+class _StretchEncoder:
+    """Encodes plain stretches with `tiktoken`, which gives the same ids far faster, and the rest with `tokenizers`."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content, layout = content, json.loads(content)
+        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+        to_byte = {256 + place: byte for place, byte in enumerate(others)}
+        ranks = {token.translate(to_byte).encode("latin-1"): id_ for token, id_ in layout["model"]["vocab"].items()}
+        self.merger = tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+        self.added_tokens = "|".join(["^$", *(re.escape(token["content"]) for token in layout["added_tokens"])])
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self.content)
+
+    def encode(self, stretches: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(stretches).to_numpy()
+        plain, special = (
+            pc.match_substring_regex(stretches, pattern).to_numpy(zero_copy_only=False)
+            for pattern in (PLAIN_STRETCH, self.added_tokens)
+        )
+        plain &= ~special & (sizes <= PLAIN_STRETCH_BYTES)
+        strings = stretches.to_numpy(zero_copy_only=False)
+        ids = self.merger.encode_to_numpy("".join(strings[plain])).astype(np.int32)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[plain]), "right")
+        quickly = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        slowly = [self.tokenizer.encode(stretch, add_special_tokens=False).ids for stretch in strings[~plain]]
+        places = np.where(plain, np.cumsum(plain), len(quickly) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([quickly, pa.array(slowly, quickly.type)]).take(places)
+
+
+_encoder = lru_cache(maxsize=4)(_StretchEncoder)
 
 
 @lru_cache(maxsize=4)
@@ -39,44 +77,35 @@ def _processor(content: bytes) -> SentencePieceProcessor:
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A byte-level BPE vocabulary in the JSON format of the `tokenizers` library."""
+    """A byte-level BPE vocabulary in the JSON format of the `tokenizers` library, numbered in order of merging."""
 
     content: bytes = field(repr=False)
 
     @classmethod
     def load(cls, path: str | None = None) -> "BytePairs":
-        vocabulary = cls(_read(path, BYTE_PAIR_FILE))
-        tokenizer = _tokenizer(vocabulary.content)
-        splitter = tokenizer.pre_tokenizer
-        if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+        content = _read(path, BYTE_PAIR_FILE)
+        layout = json.loads(content)
+        splitter = {"use_regex": True, **(layout["pre_tokenizer"] or {})}
+        wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+        if layout["normalizer"] or not wanted.items() <= splitter.items():
             raise ValueError("the vocabulary must be plain byte-level BPE, whose tokens never span two words")
-        return vocabulary
+        return cls(content)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts, without added tokens. Each distinct stretch between spaces is encoded once."""
         stretches, rows = _cut_before_words(texts)
         encoded = stretches.dictionary_encode()
-        ids = self._encode_each(encoded.dictionary).take(encoded.indices)
+        ids = _encoder(self.content).encode(encoded.dictionary).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(rows, np.arange(len(texts) + 1))), ids.values)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids that each word has after a space."""
-        return self._encode_each(pc.utf8_replace_slice(words, 0, 0, " "))
+        return _encoder(self.content).encode(pc.utf8_replace_slice(words, 0, 0, " "))
 
     def is_byte(self, ids: list[int]) -> list[bool]:
         """Whether each token is raw bytes rather than whole characters."""
-        tokenizer = _tokenizer(self.content)
-        return ["\N{REPLACEMENT CHARACTER}" in tokenizer.decode([token]) for token in ids]
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        tokenizer, strings = _tokenizer(self.content), texts.to_numpy(zero_copy_only=False)
-        ids, rows = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-        for start in range(0, len(strings), WORDS_PER_CALL):
-            some = strings[start : start + WORDS_PER_CALL].tolist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            rows.append(np.array(encoding.word_ids, np.int32) + start)
-        return lists_of(np.concatenate(ids), np.concatenate(rows), len(texts))
+        decode = _encoder(self.content).merger.decode
+        return ["\N{REPLACEMENT CHARACTER}" in decode([token]) for token in ids]
 
 
 def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -15,6 +15,7 @@ from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose, with_c
 from tests.support import rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "'s", "7", "é", "漢", "—", "!", "<|endoftext|>"]
+FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "\U000e0fff", "\v", "\r", "½", "😀", "я", " the", "ing" * 50]
 
 
 @pytest.fixture(scope="module")
