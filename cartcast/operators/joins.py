@@ -9,10 +9,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from cartcast.session import materialize, shuffle_partitions, small_table
 
 BROADCAST_BYTES_SETTING = "spark.cartcast.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
 FIELD_BYTES = 8
 HOT_KEY_SAMPLE = 0.01
 
+# Unless that is set. A broadcast is built on the submitting heap, at several times its size and beside others.
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+HEAP_PER_BROADCAST_BYTE = 256
+
 # A stream cannot be sampled beforehand, so all its keys get this many salts.
 STREAM_SALTS = 8
 
@@ -62,7 +65,9 @@ class Dimension:
 
     @property
     def _limit(self) -> int:
-        return int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        spark = self.table.sparkSession
+        affordable = spark._jvm.Runtime.getRuntime().maxMemory() // HEAP_PER_BROADCAST_BYTE
+        return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(min(DEFAULT_BROADCAST_BYTES, affordable))))
 
     def join(self, rows: DataFrame, how: str, skewed_like: DataFrame | None = None) -> DataFrame:
         """As `lookup`. Hot keys are sought in `skewed_like` if that is cheaper to read than the rows."""
