@@ -29,7 +29,7 @@ REPEAT_WINDOW_WORDS = 5
 ENTROPY_WINDOW_TOKENS = 128
 
 # The least distance below and above the median at which each measure rejects. None: that side never does.
-MARGINS = {"chars_per_token": (0.2, 0.5), "byte_share": (None, 0.05), "token_entropy": (0.04, None)}
+MARGINS = {"chars_per_token": (0.4, 0.8), "byte_share": (None, 0.1), "token_entropy": (0.04, None)}
 
 
 @dataclass(frozen=True)
