@@ -25,7 +25,9 @@ BLOOM_CELL_BYTES = 3 * FIELD_BYTES
 BLOOM_KEYS_PER_CELL = (4, 24)
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner", few_match: bool = False
+) -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a hot key to one task.
 
     The dimension is measured first. Within the size set in `spark.cartcast.broadcastBytes` it is broadcast;
@@ -33,10 +35,10 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "i
     materialize a costly one.
 
     `how` is "inner" or "left", for which a key occurs once in the dimension, or "left_semi" or "left_anti",
-    for which it may repeat.
+    for which it may repeat. If `few_match` in an inner or semi join, rows pass a Bloom filter before any shuffle.
     """
-    measure = Dimension.of_keys if how in ("left_semi", "left_anti") else Dimension.of
-    return measure(dimension, keys).join(rows, how)
+    measured = (Dimension.of_keys if how in ("left_semi", "left_anti") else Dimension.of)(dimension, keys)
+    return measured.join(measured.prefilter(rows) if few_match and not measured.is_small else rows, how)
 
 
 @dataclass(frozen=True)

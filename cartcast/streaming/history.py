@@ -20,8 +20,7 @@ from cartcast.sources.day_table import DayTable
 
 def cut_down(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of `table` whose key occurs in the batch."""
-    wanted = Dimension.of_keys(batch, keys)
-    return wanted.join(table if wanted.is_small else wanted.prefilter(table), "left_semi")
+    return lookup(table, batch, keys, "left_semi", few_match=True)
 
 
 def on_listed_items(batch: DataFrame, catalog: Dimension) -> DataFrame:
