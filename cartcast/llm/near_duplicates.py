@@ -11,7 +11,7 @@
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -127,9 +127,10 @@ def _link(originals: DataFrame, texts: DataFrame, settings: MinHashing) -> DataF
     """The `connected_components` of documents with distinct sets."""
     members = _shared_buckets(originals, settings)
     involved = materialize(members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality")))
-    signatures = materialize(lookup(originals.select("doc_id", "signature"), involved, ["doc_id"], "left_semi"))
+    only_involved = partial(lookup, dimension=involved, keys=["doc_id"], how="left_semi", few_match=True)
+    signatures = materialize(only_involved(originals.select("doc_id", "signature")))
     shingles = map_texts(partial(_shingle_sets, size=settings.shingle_words), F.col("text"), "array<bigint>")
-    sets = materialize(lookup(texts, involved, ["doc_id"], "left_semi").select("doc_id", shingles.alias("shingles")))
+    sets = materialize(only_involved(texts).select("doc_id", shingles.alias("shingles")))
 
     def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
         links = materialize(_verify(pairs, sets, settings))
@@ -151,7 +152,7 @@ def _shared_buckets(originals: DataFrame, settings: MinHashing) -> DataFrame:
     bands = [F.xxhash64(F.lit(band), F.slice("signature", band * size + 1, size)) for band in range(settings.bands)]
     members = originals.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return materialize(lookup(members, materialize(shared), ["bucket"]))
+    return materialize(lookup(members, materialize(shared), ["bucket"], few_match=True))
 
 
 def _pairs_with_centres(members: DataFrame, involved: DataFrame) -> DataFrame:
@@ -163,9 +164,11 @@ def _pairs_with_centres(members: DataFrame, involved: DataFrame) -> DataFrame:
 
 def _with_both(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """The pairs with the value column of `values` for either document, as `own` and `other`."""
-    pairs, own = materialize(pairs), Dimension.of(values.toDF("doc_id", "own"), ["doc_id"])
-    other = replace(own, table=values.toDF("other_id", "other"), keys=["other_id"])
-    return own.join(other.join(pairs, how), how, skewed_like=pairs)
+    joined = pairs = materialize(pairs)
+    for key, name in (("other_id", "other"), ("doc_id", "own")):
+        needed = Dimension.of(pairs, [key]).prefilter(values.toDF(key, name))
+        joined = Dimension.of(needed, [key]).join(joined, how, skewed_like=pairs)
+    return joined
 
 
 def _prune(pairs: DataFrame, signatures: DataFrame, settings: MinHashing) -> DataFrame:
@@ -259,7 +262,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     overlap = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")).cast("long")
     room = (100 + percent) * F.col("overlap") / percent - F.col("size")
     return (
-        lookup(entries.drop("shingles"), materialize(shared), ["shingle"])
+        lookup(entries.drop("shingles"), materialize(shared), ["shingle"], few_match=True)
         .withColumn("overlap", overlap)
         .where(100 * F.col("overlap") >= percent * F.col("size"))
         .select("shingle", "doc_id", "component", "size", room.alias("room"))
