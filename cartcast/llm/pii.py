@@ -22,7 +22,7 @@ from cartcast.session import materialize
 SEED_FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(SEED_FORMS)
@@ -32,7 +32,7 @@ _NAME, _HOST, _DOT = r"[\p{L}0-9._+-]++", r"[\p{L}0-9-]++", r" ?[\[(]dot[\])] ?|
 CANDIDATE_FORMS = (
     rf"{_NAME}(?:(?: ?[\[(]at[\])] ?|@| @ ){_HOST}(?:(?:{_DOT}|\.){_HOST})*+| at {_HOST}(?:(?:{_DOT}){_HOST})++)",
     r"\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,}+",
-    r"[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){5,}+(?!\p{L})",
+    r"[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){5,31}+(?!\p{L})",
     r"(?=[\p{L}_-]*+[0-9])(?=[\p{L}0-9_-]{6})[\p{L}0-9_-]++",
 )
 CANDIDATE = "candidate"

@@ -66,7 +66,8 @@ def test_redaction_replaces_spans_and_merges_overlapping_ones(spark):
 
 
 def test_long_runs_and_many_spans_are_searched_whole(spark):
-    docs = documents(spark, ["1" * 300_000 + " @ " + "a" * 300_000 + " a@b.c", "é 1.2.3.4 " * 30_000])
+    runs = [unit * 300_000 for unit in ("1", "a", "1 ", "a:", "a.")]
+    docs = documents(spark, ["1x @ ".join(runs) + " a@b.c", "é 1.2.3.4 " * 30_000])
     redacted = dict(rows(redact(docs, find_personal_data(docs))))
     assert redacted[0].endswith("aaa <EMAIL>") and redacted[1] == "é <IP> " * 30_000
 
