@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import document_texts
 from cartcast.llm.lattice import Lattice, PieceTrie
-from cartcast.llm.workers import chunks, map_texts, ship_package
+from cartcast.llm.workers import chunks, map_texts, prepare_workers
 from cartcast.session import materialize
 
 LATTICE_BYTES = 2**17
@@ -61,7 +61,7 @@ class PieceModel:
 
     def adapt(self, word_counts: DataFrame, rounds: int, prior_pieces: float) -> "PieceModel":
         """Re-estimate from `word` and `count`, with the present model weighing as much as `prior_pieces` pieces."""
-        ship_package()
+        prepare_workers()
         model, seen = self, word_counts.where(F.col("count") > 0).select("word", "count")
         for _ in range(rounds):
             uses = seen.mapInArrow(model._expected_uses, "piece bigint, uses double")

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from cartcast.session import scratch_folder
 from cartcast.sources.folders import Folder
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about `size` bytes each."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
@@ -33,14 +35,16 @@ def map_texts(work: Callable[[pa.Array], pa.Array], text: Column, returns: str)
     """The column that `work` makes of `text`, one value per text. Null text reaches it as empty."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[chunk]) for chunk in chunks(texts)])
+        results = pa.concat_arrays([work(texts[chunk]) for chunk in chunks(texts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return arrow_function(in_chunks, returns)(F.coalesce(text, F.lit("")))
 
 
 def arrow_function(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """`work` as a column function. It is declared nondeterministic only so that no filter evaluates it again."""
-    ship_package()
+    prepare_workers()
     return F.arrow_udf(work, returns).asNondeterministic()
 
 
@@ -53,9 +57,15 @@ def lists_of(values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int) -> pa
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
-def ship_package() -> None:
-    """Make cartcast importable in the Python workers of the active session, wherever they run."""
-    _ship_once(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Make cartcast importable in the active session's Python workers, wherever they run.
+
+    Unless the session says otherwise, they are also sent batches of about one chunk, as batches live off the heap.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    _ship_once(spark.sparkContext)
 
 
 @cache
