@@ -66,10 +66,9 @@ def test_redaction_replaces_spans_and_merges_overlapping_ones(spark):
 
 
 def test_long_runs_and_many_spans_are_searched_whole(spark):
-    runs = [unit * 300_000 for unit in ("1", "a", "1 ", "a:", "a.")]
-    docs = documents(spark, ["1x @ ".join(runs) + " a@b.c", "é 1.2.3.4 " * 30_000])
-    redacted = dict(rows(redact(docs, find_personal_data(docs))))
-    assert redacted[0].endswith("aaa <EMAIL>") and redacted[1] == "é <IP> " * 30_000
+    runs = "1x @ ".join(unit * 300_000 for unit in ("1", "a", "1 ", "a:", "a."))
+    docs = documents(spark, [f"{runs} a@b.c", "é 1.2.3.4 " * 30_000])
+    assert rows(redact(docs, find_personal_data(docs))) == [(0, f"{runs} <EMAIL>"), (1, "é <IP> " * 30_000)]
 
 
 def test_odd_rows_are_left_as_they_are_and_no_python_runs(spark):
