@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus by greedy string tiling, which also catches reordered passages.
 
-A seed is a run of the fewest words that can make a tile. The corpus is scanned once, and of each document only the
-excerpts made of benchmark seeds move on. Joining those seeds to the items gives the pairs that are tiled.
+A seed is a run of the fewest words that can make a tile. The corpus is scanned once, and only the places of
+benchmark seeds move on. Joining those seeds to the items gives the pairs to tile. A pair carries just the seeds
+that it shares, so even a document that quotes the whole benchmark is spread over many small rows.
 """
 
 from dataclasses import dataclass
@@ -18,10 +19,10 @@ from cartcast.llm.tiling import greedy_tiles
 from cartcast.llm.words import Words, without_punctuation
 from cartcast.llm.workers import arrow_function, lists_of, map_texts, struct_of
 from cartcast.operators.joins import lookup
+from cartcast.schema import ddl
 from cartcast.session import materialize
 
-EXCERPT_DDL = "seeds array<bigint>, positions array<bigint>, words array<bigint>"
-TILES_DDL = "array<struct<item_start bigint, doc_start bigint, length bigint>>"
+TILE_FIELDS = ["item_start", "doc_start", "length"]
 
 
 @dataclass(frozen=True)
@@ -40,42 +41,55 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling(
     does, and other columns are ignored. If either table is empty there are no leaks.
     """
     size = settings.min_tile_words
-    items = _with_excerpts(unique_rows(benchmark.select("item_id", "text"), "item_id"), size, None)
-    item_seeds = items.select("item_id", F.size("words").alias("n_words"), F.posexplode("seeds").alias("start", "seed"))
-    excerpts = _with_excerpts(document_texts(docs), size, Sieve.of(item_seeds, "seed"))
-    doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    probes = materialize(_probes(item_seeds, doc_seeds, settings))
-    candidates = lookup(doc_seeds, probes, ["seed"]).select("doc_id", F.explode("item_ids").alias("item_id")).distinct()
-    pairs = materialize(candidates.join(excerpts.drop("seeds"), "doc_id"))
-
-    def tile(item_words: pa.Array, positions: pa.Array, words: pa.Array) -> pa.Array:
-        tiles = [_tile_pair(*(cell.as_py() for cell in row), size) for row in zip(item_words, positions, words)]
-        return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int64()))))
+    hashed = map_texts(partial(_words_and_seeds, size=size), F.col("text"), ddl(["words", "seeds"], "array<bigint>"))
+    item_texts = unique_rows(benchmark.select("item_id", "text"), "item_id")
+    items = materialize(item_texts.select("item_id", hashed.alias("item")))
+    item_seeds = items.select(
+        "item_id", F.size("item.words").alias("n_words"), F.posexplode("item.seeds").alias("start", "seed")
+    )
+    doc_seeds = materialize(_find_seeds(document_texts(docs), size, Sieve.of(item_seeds, "seed")))
+    probed = lookup(doc_seeds, materialize(_probes(item_seeds, doc_seeds, settings)), ["seed"])
+    candidates = materialize(probed.select("doc_id", F.explode("item_ids").alias("item_id")).distinct())
+    pairs = materialize(
+        lookup(candidates, items, ["item_id"])
+        .select("doc_id", "item_id", F.explode(F.array_distinct("item.seeds")).alias("seed"))
+        .join(doc_seeds, ["doc_id", "seed"])
+        .groupBy("doc_id", "item_id")
+        .agg(F.collect_list(F.struct("seed", "starts")).alias("shared"))
+    )
+
+    def tile(item: pa.Array, shared: pa.Array) -> pa.Array:
+        tiles = [_tile_pair(one.as_py(), seeds.as_py(), size) for one, seeds in zip(item, shared)]
+        return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(TILE_FIELDS, pa.int64()))))
 
     covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
     return (
-        lookup(pairs, items.select("item_id", F.col("words").alias("item_words")), ["item_id"])
-        .withColumn("tiles", arrow_function(tile, TILES_DDL)("item_words", "positions", "words"))
-        .where(100 * covered >= settings.percent * F.size("item_words").cast("long"))
-        .select("doc_id", "item_id", (covered / F.size("item_words")).alias("coverage"), "tiles")
+        lookup(pairs, items, ["item_id"])
+        .withColumn("tiles", arrow_function(tile, f"array<struct<{ddl(TILE_FIELDS, 'bigint')}>>")("item", "shared"))
+        .where(100 * covered >= settings.percent * F.size("item.words").cast("long"))
+        .select("doc_id", "item_id", (covered / F.size("item.words")).alias("coverage"), "tiles")
     )
 
 
-def _with_excerpts(texts: DataFrame, size: int, sieve: Sieve | None) -> DataFrame:
-    """The rows that have a seed, with their excerpts in place of `text`."""
-    excerpts = map_texts(partial(_excerpts, size=size, sieve=sieve), F.col("text"), EXCERPT_DDL)
-    rows = texts.withColumn("text", excerpts).select("*", "text.*").drop("text")
-    return materialize(rows.where(F.size("seeds") > 0))
+def _words_and_seeds(texts: pa.Array, size: int) -> pa.Array:
+    words = Words(without_punctuation(texts))
+    whole = words.remaining >= size
+    seeds = lists_of(words.grams(size)[whole], words.rows[whole], len(texts))
+    return struct_of({"words": lists_of(words.hashes, words.rows, len(texts)), "seeds": seeds})
 
 
-def _excerpts(texts: pa.Array, size: int, sieve: Sieve | None) -> pa.Array:
-    """Each text's seeds that pass the sieve, and the words they cover with their positions."""
-    words = Words(without_punctuation(texts))
-    seeds = words.grams(size)
-    starts = np.flatnonzero((words.remaining >= size) & (sieve is None or sieve.may_hold(seeds)))
-    covered = np.unique(starts[:, None] + np.arange(size))
-    fields = {"seeds": (seeds, starts), "positions": (words.positions, covered), "words": (words.hashes, covered)}
-    return struct_of({name: lists_of(values[at], words.rows[at], len(texts)) for name, (values, at) in fields.items()})
+def _find_seeds(texts: DataFrame, size: int, sieve: Sieve) -> DataFrame:
+    """Per document and `seed` that passes the sieve, the `starts` of its occurrences."""
+
+    def sift(chunk: pa.Array) -> pa.Array:
+        words = Words(without_punctuation(chunk))
+        seeds = words.grams(size)
+        at = np.flatnonzero((words.remaining >= size) & sieve.may_hold(seeds))
+        return lists_of(struct_of({"seed": seeds[at], "start": words.positions[at]}), words.rows[at], len(chunk))
+
+    found = texts.withColumn("found", map_texts(sift, F.col("text"), "array<struct<seed bigint, start bigint>>"))
+    occurrences = found.select("doc_id", F.inline("found"))
+    return occurrences.groupBy("doc_id", "seed").agg(F.collect_list("start").alias("starts"))
 
 
 def _probes(item_seeds: DataFrame, doc_seeds: DataFrame, settings: Tiling) -> DataFrame:
@@ -100,13 +114,14 @@ def _probes(item_seeds: DataFrame, doc_seeds: DataFrame, settings: Tiling) -> Da
     return needed.groupBy("seed").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _tile_pair(item_words: list[int], positions: list[int], words: list[int], size: int) -> list[tuple[int, int, int]]:
-    """Tile an item with a document's excerpts. A token that matches nothing keeps the excerpts apart."""
-    tokens, places = [], []
-    for position, word in zip(positions, words):
-        if places and places[-1] != position - 1:
-            tokens.append(None)
-            places.append(position - 1)
-        tokens.append(word)
-        places.append(position)
-    return sorted((start, places[place], length) for start, place, length in greedy_tiles(item_words, tokens, size))
+def _tile_pair(item: dict, shared: list[dict], size: int) -> list[tuple[int, int, int]]:
+    """Tile an item with the document's words under their shared seeds. No other word can be part of a tile."""
+    spelled = {seed: item["words"][start : start + size] for start, seed in enumerate(item["seeds"])}
+    words = {}
+    for found in shared:
+        for start in found["starts"]:
+            words.update(enumerate(spelled[found["seed"]], start))
+            words.setdefault(start + size, None)
+    places = sorted(words)
+    tiles = greedy_tiles(item["words"], [words[place] for place in places], size)
+    return sorted((start, places[place], length) for start, place, length in tiles)

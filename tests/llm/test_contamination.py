@@ -62,6 +62,12 @@ def test_a_stock_phrase_pairs_no_item_with_the_documents_that_use_it(spark, monk
     assert tiled_pairs.select("doc_id", "item_id").count() == 30
 
 
+def test_a_document_that_quotes_the_whole_benchmark_leaks_every_item(spark):
+    items = [prose(seed, 20) for seed in range(3000)]
+    leaks = find_leaks(documents(spark, [" ".join(items)]), benchmark(spark, items))
+    assert rows(leaks, "item_id", "tiles") == [(item_id, [(0, 20 * item_id, 20)]) for item_id in range(3000)]
+
+
 def test_odd_rows_on_both_sides_and_empty_tables(spark):
     items = benchmark(spark, [ODD_TEXTS[905][-200:], ODD_TEXTS[907], None, "", "one"])
     leaks = find_leaks(odd_documents(spark), items.union(items))
