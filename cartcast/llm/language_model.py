@@ -8,12 +8,12 @@ the corpus is therefore scored once, and the documents add up their words' score
 """
 
 import math
-import string
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +59,11 @@ class PieceModel:
         listed = np.array([*weights.values(), END_WEIGHT])
         return cls(list(weights), PieceTrie(list(weights)), listed / listed.sum())
 
-    def adapt(self, word_counts: DataFrame, rounds: int, prior_pieces: float) -> "PieceModel":
+    def adapt(self, word_counts: DataFrame, passes: int, prior_pieces: float) -> "PieceModel":
         """Re-estimate from `word` and `count`, with the present model weighing as much as `prior_pieces` pieces."""
         prepare_workers()
         model, seen = self, word_counts.where(F.col("count") > 0).select("word", "count")
-        for _ in range(rounds):
+        for _ in range(passes):
             uses = seen.mapInArrow(model._expected_uses, "piece bigint, uses double")
             summed = uses.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
             counts = prior_pieces * self.probabilities
@@ -97,13 +97,13 @@ class PieceModel:
 
 
 def score_documents(
-    docs: DataFrame, model: PieceModel, trains: Column, rounds: int = 2, prior_pieces: float = 10_000.0
+    docs: DataFrame, model: PieceModel, trains: Column, passes: int = 2, prior_pieces: float = 10_000.0
 ) -> DataFrame:
     """Per document: `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`, both log10 probabilities.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end. All documents whose `doc_id`
-    meets `trains` are counted. `score` is that of `model` after `rounds` of adapting to those counts; with no
-    rounds it rests on the vocabulary alone. `base_score` is a yardstick: whole words with add-half smoothing.
+    meets `trains` are counted. `score` is that of `model` after `passes` of adapting to those counts; with no
+    passes it rests on the vocabulary alone. `base_score` is a yardstick: whole words with add-half smoothing.
 
     A null or empty text is just its end, and long texts are scored whole. Without training documents the model
     stays as it is. Rows are taken as `document_texts` does; an empty table gives no rows.
@@ -112,7 +112,7 @@ def score_documents(
     counts = materialize(tokens.groupBy("word").agg(F.count_if(trains).alias("count"), F.count("*").alias("uses")))
     totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
     train_tokens, train_words, all_tokens = (total or 0 for total in totals)
-    model = model.adapt(counts, rounds, prior_pieces)
+    model = model.adapt(counts, passes, prior_pieces)
     is_common = (F.col("uses") > all_tokens / MAX_COMMON_WORDS) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
 
     def scored(words: DataFrame) -> DataFrame:
@@ -136,6 +136,9 @@ def score_documents(
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    folded = F.translate("text", string.ascii_uppercase + "\t\n\v\f\r", string.ascii_lowercase + " " * 5)
-    words = F.split(F.concat(folded, F.lit(f" {END}")), " ")
-    return texts.select("doc_id", F.explode(words).alias("word")).where(F.col("word") != "")
+    words = map_texts(_lower_case_words, F.col("text"), "array<string>")
+    return texts.select("doc_id", F.explode(F.array_append(words, END)).alias("word")).where(F.col("word") != "")
+
+
+def _lower_case_words(texts: pa.Array) -> pa.Array:
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
