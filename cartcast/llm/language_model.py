@@ -28,9 +28,10 @@ BYTE_WEIGHT = 1e-7
 END_WEIGHT = 1e-3
 WORD_SMOOTHING = 0.5
 
-# At most this many words, of at most this length, are broadcast. All others are joined through a shuffle.
-MAX_COMMON_WORDS = 2**20
-MAX_COMMON_WORD_BYTES = 32
+# The commonest words are broadcast, so that no hot word is shuffled. A word is common if it has its share of the
+# tokens for each slot that it fills, so together they fill at most this many slots.
+COMMON_WORD_SLOTS = 2**20
+SLOT_BYTES = 32
 
 # Words hold no white space, so this one can stand for the end of a text.
 END = "\n"
@@ -113,7 +114,7 @@ def score_documents(
     totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
     train_tokens, train_words, all_tokens = (total or 0 for total in totals)
     model = model.adapt(counts, passes, prior_pieces)
-    is_common = (F.col("uses") > all_tokens / MAX_COMMON_WORDS) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+    is_common = F.col("uses") > all_tokens / COMMON_WORD_SLOTS * F.ceil(F.octet_length("word") / SLOT_BYTES)
 
     def scored(words: DataFrame) -> DataFrame:
         return words.select("word", "count", model.log10_probability(F.col("word")).alias("score"))

@@ -40,7 +40,7 @@ def test_a_score_is_the_sum_over_all_segmentations_of_the_whole_text(spark, mode
     texts = [*WORDS, "ABA  ab\nbbbb"]
     spelled = ["".join(f" {word}" for word in brute_force.lower_words(text)) for text in texts]
     sums = [sum(weight for _, weight in weighted_segmentations(model, text)) for text in spelled]
-    scores = rows(score_documents(documents(spark, texts), model, F.lit(True), rounds=0), "doc_id", "score")
+    scores = rows(score_documents(documents(spark, texts), model, F.lit(True), passes=0), "doc_id", "score")
     assert [score for _, score in scores] == pytest.approx([math.log10(p * model.probabilities[-1]) for p in sums])
 
 
@@ -52,10 +52,10 @@ def test_scores_are_read_as_log_probabilities_or_as_merge_ranks(model, sentence_
     assert weights[b" the"] > weights[b" Harbor"] > 0 and ranked.probabilities.sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("common_words", [1, 50, language_model.MAX_COMMON_WORDS])
+@pytest.mark.parametrize("common_words", [1, 50, language_model.COMMON_WORD_SLOTS])
 def test_the_word_baseline_equals_a_plain_count_also_on_odd_rows(spark, model, monkeypatch, common_words):
-    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", common_words)
-    scores = rows(score_documents(odd_documents(spark), model, F.col("doc_id") % 2 == 1, rounds=1))
+    monkeypatch.setattr(language_model, "COMMON_WORD_SLOTS", common_words)
+    scores = rows(score_documents(odd_documents(spark), model, F.col("doc_id") % 2 == 1, passes=1))
     expected = brute_force.word_unigram_scores(ODD_TEXTS, lambda doc_id: doc_id % 2 == 1)
     assert np.array(scores)[:, :-1] == pytest.approx(np.array(expected), rel=1e-9)
     assert all(-math.inf < score < 0 for *_, score in scores)
@@ -65,8 +65,8 @@ def test_adapting_makes_held_out_prose_likelier_and_reversed_prose_less_so(spark
     docs = documents(spark, [prose(0, 300), prose(0, 300)[::-1], *[prose(seed, 300) for seed in range(1, 60)]])
     vocabulary = PieceModel.from_scores(sentence_pieces.scores())
     before, after = (
-        dict(rows(score_documents(docs, vocabulary, F.col("doc_id") > 1, rounds), "doc_id", "score"))
-        for rounds in (0, 2)
+        dict(rows(score_documents(docs, vocabulary, F.col("doc_id") > 1, passes), "doc_id", "score"))
+        for passes in (0, 2)
     )
     assert after[0] > before[0] > after[1]
 
