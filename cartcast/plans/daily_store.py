@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +46,13 @@ class DailyStore:
 
     def rebuild(self, log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> None:
         """Replace `days`, or the whole store, with the counts of the log."""
-        if days is not None:
+        if days is not None and self.table.days():
             self._recount(log, catalog, days, event_digests(log, catalog, days))
             return
-        daily = _as_logged(summarize_events(log, catalog, daily_masks))
-        steps = [lambda: event_digests(log, catalog), lambda: self.table.replace_all(daily)]
-        sources, _ = concurrently(log.sparkSession, lambda step: step(), steps)
+        daily = _as_logged(summarize_events(log, catalog, daily_masks, days))
+        write = self.table.replace_all if days is None else partial(self.table.replace_days, days=days)
+        steps = [partial(event_digests, log, catalog, days), partial(write, daily)]
+        sources, _ = concurrently(log.sparkSession, call, steps)
         self.table.record_sources(sources)
 
     def refresh(self, log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> None:
@@ -57,8 +60,8 @@ class DailyStore:
 
         Fails rather than discard events that were merged from the feed.
         """
-        if days is None and not self.table.days():
-            self.rebuild(log, catalog)
+        if not self.table.days():
+            self.rebuild(log, catalog, days)
             return
         sources = event_digests(log, catalog, days)
         if due := self.table.outdated([*sources, *self.table.days()] if days is None else days, sources):

@@ -24,7 +24,7 @@ from cartcast.operators.examples import (
 from cartcast.operators.sketches import daily_reach_sketches, window_reach
 from cartcast.operators.windows import labelled_totals, rolling_totals, window_totals
 from cartcast.plans.daily_store import daily_counts_for
-from cartcast.schema import ACTION_DDL, COUNTS, DAY_PAIR, FEATURES_DDL, TOTALS_DDL
+from cartcast.schema import ACTION, ACTION_DDL, COUNTS, DAY_PAIR, FEATURES_DDL, TOTALS_DDL
 from cartcast.session import concurrently, materialize
 from cartcast.settings import LONG_WINDOW, LOOKBACK, SCORING_CAP, SHORT_WINDOW, TRAINING_CAP, Experiment
 from cartcast.sources.csv import read_daily_counts, write_csv
@@ -150,6 +150,7 @@ def prepare_from_files(
     target_day: date,
     output_dir: str,
     lookback: int = LOOKBACK,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Turn landed files into the headed `train.csv`, `test.csv` and `predict.csv`, and return them.
 
@@ -157,17 +158,17 @@ def prepare_from_files(
     target day. A rerun resumes at the first that is unfinished or was built from other files or settings.
     """
     stages = Folder(spark, output_dir) / target_day.isoformat()
-    files = f"log {log_files.digest()}, catalog {catalog_files.digest()}"
+    files = f"log {log_files.digest()}, catalog {catalog_files.digest()}, dedupe {dedupe}"
 
     def restrict() -> DataFrame:
         catalog = materialize(dedupe_catalog(good_lines(parse_listings(catalog_files))))
-        actions = materialize(dedupe_events(good_lines(parse_actions(log_files))))
-        return restrict_to_catalog(actions, catalog)
+        actions = good_lines(parse_actions(log_files)).select(ACTION)
+        return restrict_to_catalog(materialize(dedupe_events(actions) if dedupe else actions), catalog)
 
     log = checkpoint_stage(stages / "restricted_log", ACTION_DDL, restrict, source=files)
 
     def count() -> DataFrame:
-        return daily_counts(valid_events(log))
+        return daily_counts(valid_events(log), dedupe)
 
     daily = checkpoint_stage(stages / "daily_counts", f"time_day date, {TOTALS_DDL}", count, ["time_day"], source=files)
 

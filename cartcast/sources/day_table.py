@@ -14,6 +14,7 @@ from cartcast.sources.tables import conform, replacing_writer
 
 DAYS_TO_PUBLISH = "days_to_publish"
 SOURCES_FILE = "_sources.json"
+UNKNOWN_SOURCE = "unknown"
 
 
 class DayTable:
@@ -41,7 +42,9 @@ class DayTable:
 
     def sources(self) -> dict[date, str]:
         """What each day was built from. A day that had no input has no entry."""
-        recorded = json.loads(self.folder.read_text(SOURCES_FILE)) if (self.folder / SOURCES_FILE).exists() else {}
+        if not (self.folder / SOURCES_FILE).exists():
+            return dict.fromkeys(self.days(), UNKNOWN_SOURCE)
+        recorded = json.loads(self.folder.read_text(SOURCES_FILE))
         return {date.fromisoformat(day): source for day, source in recorded.items()}
 
     def record_sources(self, sources: Mapping[date, str]) -> None:
@@ -57,7 +60,7 @@ class DayTable:
     def build_days(self, rows: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
         """`replace_days`, and record their `sources`. After a stop in between, the days match no source."""
         others = {day: source for day, source in self.sources().items() if day not in days}
-        self.record_sources(others | dict.fromkeys(days, "being written"))
+        self.record_sources(others | dict.fromkeys(days, UNKNOWN_SOURCE))
         self.replace_days(rows, days)
         self.record_sources(others | {day: sources[day] for day in days if day in sources})
 

@@ -6,6 +6,7 @@ No result depends on the order in which the feed's files land.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,18 +72,14 @@ def _keep_view(
         writes = []
         if late_after_hours is not None:
             judged, arrival = with_arrival(deliveries, late_after_hours), F.col("arrival")
-            writes.append(lambda: untimely.write(judged.where(arrival.isin("early", "late")), batch_id))
+            writes.append(partial(untimely.write, judged.where(arrival.isin("early", "late"))))
             deliveries = judged.where(arrival == "timely")
         masks = materialize(daily_masks(on_listed_items(valid_events(deliveries.select(ACTION)), listed)))
-
-        def upsert() -> None:
-            days = distinct_days(masks)
-            derived = view.derive(history.merged_with(masks, batch_id, days_around(days, range(-reach, reach + 1))))
-            changed = select_days(derived, days_around(days, view.offsets), view.day_column)
-            table.upsert(changed, batch_id, view.delete_where)
-
-        concurrently(spark, lambda write: write(), [*writes, upsert])
-        history.table.append(masks, batch_id)
+        days = distinct_days(masks)
+        derived = view.derive(history.merged_with(masks, batch_id, days_around(days, range(-reach, reach + 1))))
+        changed = select_days(derived, days_around(days, view.offsets), view.day_column)
+        writes += [partial(table.upsert, changed, delete_where=view.delete_where), partial(history.table.append, masks)]
+        concurrently(spark, lambda write: write(batch_id), writes)
 
     return StreamJob(spark, output_dir, table, {view.name: feed.writeStream.foreachBatch(take_in)})
 

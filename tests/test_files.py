@@ -126,14 +126,14 @@ def test_preparation_resumes_at_the_first_unfinished_stage(spark, landed, output
     assert train.read_text().startswith("user_id,item_id,type_1,type_2,type_3,type_4,label_purchases,label\n")
 
 
-def test_preparing_again_with_a_new_file_or_lookback_equals_a_first_run(spark, landed, output_dir, tmp_path):
+def test_preparing_again_with_a_new_file_or_setting_equals_a_first_run(spark, landed, output_dir, tmp_path):
     catalog = landed({"items.csv": "item_id\n10\n"}, "catalog")
     earlier = rows(prepare_from_files(spark, landed(LOG_FILES), catalog, december(19), output_dir))
     log = landed(LOG_FILES | LATER_FILE)
-    for lookback in (3, 1):
+    for run, settings in enumerate([{}, {"dedupe": False}, {"lookback": 1}]):
         again, first = (
-            rows(prepare_from_files(spark, log, catalog, december(19), folder, lookback))
-            for folder in (output_dir, f"{tmp_path}/new {lookback}")
+            rows(prepare_from_files(spark, log, catalog, december(19), folder, **settings))
+            for folder in (output_dir, f"{tmp_path}/new {run}")
         )
         assert earlier != again == first
         earlier = again
