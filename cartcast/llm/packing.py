@@ -20,12 +20,14 @@ from cartcast.llm.corpus import document_texts
 from cartcast.llm.vocabularies import BytePairs
 from cartcast.llm.words import places_within
 from cartcast.llm.workers import lists_of, map_texts, struct_of
-from cartcast.operators.ordering import number_rows, slice_by_draw
-from cartcast.session import materialize, small_table
+from cartcast.operators.ordering import number_rows
+from cartcast.schema import ddl
+from cartcast.session import materialize, shuffle_partitions, small_table
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 PIECE_KEY = ["doc_id", "piece"]
+SLICES_PER_TASK = 16
 
 
 class Slots(NamedTuple):
@@ -101,10 +103,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     give no rows.
     """
     rows = materialize(pieces).select(*PIECE_KEY, "length", F.struct("*").alias("row"))
-    plan = plan_slots(dict(rows.groupBy("length").count().take(capacity + 1)), capacity)
-    slots = small_table(rows.sparkSession, plan, ", ".join(f"{name} bigint" for name in Slots._fields))
-    draw = uniform_draw("packing", 0, PIECE_KEY)
-    ranked = number_rows(slice_by_draw(rows, draw), ["length"], [draw, *PIECE_KEY], "number")
+    histogram = dict(rows.groupBy("length").count().take(capacity + 1))
+    slots = small_table(rows.sparkSession, plan_slots(histogram, capacity), ddl(Slots._fields, "bigint"))
+    ranked = _number_within_length(rows, histogram)
     place = F.col("number") - 1 - F.col("first_rank")
     placed = ranked.join(F.broadcast(slots), "length").where((place >= 0) & (F.col("number") <= F.col("end_rank")))
     row = (
@@ -115,6 +116,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     return placed.select(row.alias("row")).select("row.*")
 
 
+def _number_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add `number` from 1. A length is cut into slices in proportion to its share of the pieces or of the tokens."""
+    pieces, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    shares = [(length, count * max(1 / pieces, length / tokens)) for length, count in histogram.items()]
+    sized = rows.join(F.broadcast(small_table(rows.sparkSession, shares, "length bigint, share double")), "length")
+    draw, slices = uniform_draw("packing", 0, PIECE_KEY), SLICES_PER_TASK * shuffle_partitions(rows)
+    sliced = sized.withColumn("_slice", F.floor(draw * F.col("share") * slices))
+    return number_rows(sliced, ["length"], [draw, *PIECE_KEY], "number")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its unpadded `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
