@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.features import feature_columns, purchase_label
 from cartcast.functions.masks import mask_hours
 from cartcast.functions.numbers import readable_count, readable_id, readable_label
-from cartcast.functions.times import as_instant, day_of_instant, event_day, hour_number, is_hour_of
+from cartcast.functions.times import event_day, hour_number, is_hour_of
 from cartcast.schema import COUNTS, ddl
 from cartcast.session import session_settings, small_table
 from cartcast.settings import FeatureWeights
@@ -40,7 +40,7 @@ def test_hours_do_not_depend_on_the_session_zone(spark, zone):
     texts = ["1969-12-31 23", "2015-03-08 01", "2015-03-08 02"]
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         numbers = applied(spark, lambda text: hour_number(text.cast("timestamp_ntz")), texts)
-        days = applied(spark, lambda text: day_of_instant(as_instant(text.cast("timestamp_ntz"))), texts)
+        days = applied(spark, event_day, texts)
     assert [numbers[text] for text in texts] == [-1, 396049, 396050]
     assert days == {text: date.fromisoformat(text[:10]) for text in texts}
 
