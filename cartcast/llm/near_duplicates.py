@@ -75,7 +75,7 @@ def group_near_duplicates(docs: DataFrame, settings: MinHashing = MinHashing())
     by 64-bit hashes. Rows are taken as `document_texts` does; an empty table gives no rows.
     """
     texts = document_texts(docs)
-    returns = "n_shingles bigint, fingerprint struct<low bigint, high bigint>, signature array<int>"
+    returns = "n_shingles bigint, fingerprint struct<low bigint, high bigint>, signature array<smallint>"
     sketch = map_texts(partial(_sketches, settings=settings), F.col("text"), returns)
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     filled = sketches.where(F.col("n_shingles") > 0)
@@ -104,7 +104,7 @@ def _scramble(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(texts: pa.Array, settings: MinHashing) -> pa.Array:
-    """Each set's size, 128-bit fingerprint and signature."""
+    """Each set's size, 128-bit fingerprint and signature. A chance match of its 16-bit hashes only adds a pair."""
     sets = _shingle_sets(texts, settings.shingle_words)
     shingles, sizes = sets.values.to_numpy(), np.diff(sets.offsets.to_numpy()).astype(np.int64)
     filled = sizes > 0
@@ -118,7 +118,8 @@ def _sketches(texts: pa.Array, settings: MinHashing) -> pa.Array:
     keys = (shingles >> 32).astype(np.int32)
     multipliers = (_scramble(np.arange(1, settings.hashes + 1)) >> 32).astype(np.int32) | 1
     minima = np.stack([per_set(np.minimum, keys * multiplier) for multiplier in multipliers], axis=1)
-    signatures = pa.FixedSizeListArray.from_arrays(minima.ravel(), settings.hashes).cast(pa.list_(pa.int32()))
+    folded = (minima ^ minima >> 16).astype(np.int16).ravel()
+    signatures = pa.FixedSizeListArray.from_arrays(folded, settings.hashes).cast(pa.list_(pa.int16()))
     fingerprints = struct_of({"low": per_set(np.add, shingles), "high": per_set(np.add, _scramble(shingles))})
     return struct_of({"n_shingles": sizes, "fingerprint": fingerprints, "signature": signatures})
 

@@ -1,6 +1,8 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartcast.llm import near_duplicates
@@ -58,6 +60,14 @@ def test_large_groups_and_a_shared_passage_are_settled_without_all_pairs(spark,
     assert sum(compared) < 4 * len(texts)
 
 
+def test_signatures_agree_like_independent_draws_at_the_similarity():
+    texts = [" ".join(f"{pair}w{place}" for place in range(size)) for pair in range(2000) for size in (34, 44)]
+    signatures = np.array(near_duplicates._sketches(pa.array(texts), MinHashing()).field("signature").to_pylist())
+    matches = (signatures[::2] == signatures[1::2]).sum(axis=1)
+    assert matches.mean() == pytest.approx(MinHashing().hashes * 0.75, rel=0.005)
+    assert matches.var() == pytest.approx(MinHashing().hashes * 0.75 * 0.25, rel=0.1)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     density = [(step / 10_000) ** 20 * (1 - step / 10_000) ** 12 for step in range(10_000)]
     assert link_posterior(20, 32, 0.75) == pytest.approx(sum(density[7500:]) / sum(density), rel=5e-3)
