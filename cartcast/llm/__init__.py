@@ -1,4 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, redaction, scoring and packing.
 
+Every operator reads whole texts, takes null text as empty and ignores extra columns, whatever their names. A row
+without an id is left out, and of documents that share an id the one whose text sorts last stands for all.
+
 Nothing else in cartcast depends on this package.
 """

@@ -75,7 +75,10 @@ class Lines:
 
 @dataclass(frozen=True)
 class LineQualityModel:
-    """Its results depend on the whole text of a row and nothing else, so equal texts get equal results."""
+    """Its results are columns that depend on the whole text of a row, however long, and on nothing else.
+
+    So repeated rows get equal results, other columns may be null or have any name, and a table may be empty.
+    """
 
     chain: ChainModel
 

@@ -48,7 +48,7 @@ def tokenize_pieces(
 
     Only a document longer than `capacity` is cut, and only its first piece can be shorter than that. `ids` are
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds `end_id`. Rows are taken
-    as `document_texts` does.
+    as `document_texts` does; an empty table gives no rows.
     """
     cut = partial(_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     pieces = map_texts(cut, F.col("text"), "array<struct<piece int, start bigint, length bigint, ids binary>>")

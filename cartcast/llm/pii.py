@@ -65,8 +65,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     mentions of what was discovered, and overlap nothing. `seeds` may add known identifiers (`value`, `kind`),
     also of new kinds.
 
-    Null and empty texts have no spans, and long ones are searched whole. Rows are taken as `document_texts` does.
-    Between kinds that are equally likely, the last in the alphabet wins.
+    Null and empty texts have no spans, and long ones are searched whole. Rows are taken as `document_texts` does;
+    an empty table gives no rows. Between kinds that are equally likely, the last in the alphabet wins.
     """
     texts = document_texts(docs)
     mentions = materialize(_mentions(texts))
