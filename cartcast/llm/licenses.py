@@ -1,22 +1,23 @@
 """Recognising licence texts and notices by the Dice coefficient of their word bigrams.
 
-Every sentence, line and paragraph of a document, and the whole of it, is a passage that may match a template.
-Sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b), so a passage is only ever compared with
-templates of about its own size.
+A text is cut into pieces at the end of every sentence and line, and every run of consecutive pieces is a passage
+that may match a template. Prefix sums find the stretches outside of which no passage can match. A join finds the
+templates of which a stretch holds enough, and the passages of the stretch are then scored against those.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import document_texts
 from cartcast.llm.sieve import Sieve
 from cartcast.llm.words import HASH_BASE, Words, places_within, repeats, without_punctuation
-from cartcast.llm.workers import lists_of, map_texts, struct_of
+from cartcast.llm.workers import arrow_function, lists_of, map_texts, struct_of
 from cartcast.operators.joins import lookup
 from cartcast.session import materialize
 
@@ -27,16 +28,19 @@ REWRITES = (
     (r" & ", " and "),
     (r"[!?] ", ". "),
 )
-PASSAGE = ["first_word", "end_word", "first_line", "last_line", "size"]
-PASSAGES_DDL = f"array<struct<{', '.join(f'{name} bigint' for name in PASSAGE)}, bigrams array<bigint>>>"
+# A stretch has its bigrams in order, the distinct ones that templates may hold, and the words and line of each piece.
+STRETCHES_DDL = "array<struct<bigrams array<bigint>, known array<bigint>, lengths array<bigint>, lines array<bigint>>>"
+MATCH = ["candidate", "first", "last", "size", "shared"]
+MATCHES_DDL = f"array<struct<{', '.join(f'{name} int' for name in MATCH)}>>"
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> DataFrame:
     """One row per match: `doc_id`, `license`, `family`, `dice`, `shared` bigrams, `first_line` and `last_line`.
 
-    `templates` has `license`, `family` and `text`. A passage matches at a coefficient of `percent` or more. Where
-    matching passages overlap, the best match stands for them: by coefficient, then shared bigrams, then the
-    licence that is first in the alphabet. Lines count from 1.
+    `templates` has `license`, `family` and `text`. Any run of sentences or lines is a passage, and matches at a
+    coefficient of `percent` or more. Its template is the best by coefficient, then shared bigrams, then the licence
+    that is first in the alphabet. Passages are taken by coefficient, then shared bigrams, then from the top and
+    shortest first, and one is left out only if it overlaps one that was taken. Lines count from 1.
 
     Whole texts are searched. Null texts and those of fewer than two words match nothing, on either side. Rows are
     taken as `document_texts` does. If either table is empty there are no matches.
@@ -50,37 +54,40 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
         .groupBy("bigram")
         .agg(F.collect_set("template").alias("templates"))
     )
-    find = partial(_passages, sieve=Sieve.of(index, "bigram"), percent=percent)
-    found = document_texts(docs).select("doc_id", map_texts(find, F.col("text"), PASSAGES_DDL).alias("passages"))
-    passages = materialize(found.select("doc_id", F.inline("passages")).withColumn("known", F.size("bigrams")))
-
-    def reaches_threshold(shared: Column, candidate: Column) -> Column:
-        return 200 * shared >= percent * (F.col("size") + candidate["size"])
-
-    within_bounds = F.filter("templates", lambda one: reaches_threshold(F.least("known", one["size"]), one))
-    matches = (
-        lookup(passages.withColumn("bigram", F.explode("bigrams")).drop("bigrams"), index, ["bigram"])
-        .select("doc_id", *PASSAGE, F.explode(within_bounds).alias("template"))
-        .groupBy("doc_id", *PASSAGE, "template")
-        .agg(F.count("*").alias("shared"))
-        .where(reaches_threshold(F.col("shared"), F.col("template")))
-        .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template.size")))
+    find = partial(_stretches, sieve=Sieve.of(index, "bigram"), percent=percent)
+    found = document_texts(docs).select("doc_id", map_texts(find, F.col("text"), STRETCHES_DDL).alias("stretches"))
+    key = ["doc_id", "number"]
+    stretches = materialize(
+        found.select("doc_id", F.posexplode("stretches").alias("number", "stretch")).select(*key, "stretch.*")
     )
-    columns = ["doc_id", "template.license", "template.family", "dice", "shared", "first_line", "last_line"]
-    return _best_of_overlapping(matches).select(columns)
-
-
-def _best_of_overlapping(matches: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("first_word")
-    covered_until = F.max("end_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("first_word") >= F.coalesce(covered_until, F.lit(0)), F.col("first_word"))
-    merit = [F.desc("dice"), F.desc("shared"), "template.license", "first_word", "end_word"]
-    return (
-        matches.withColumn("opening", opening)
-        .withColumn("region", F.max("opening").over(in_order))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id", "region").orderBy(*merit)))
-        .where(F.col("rank") == 1)
+    candidates = (
+        lookup(stretches.select(*key, F.explode("known").alias("bigram")), index, ["bigram"])
+        .select(*key, "bigram", F.explode("templates").alias("template"))
+        .groupBy(*key, "template")
+        .agg(F.collect_list("bigram").alias("held"))
+        .where(_surplus(F.size("held"), F.size("held"), F.col("template.size"), percent) >= 0)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("template.*", "held"))).alias("candidates"))
     )
+    score = arrow_function(lambda *columns: _matches(*columns, percent), MATCHES_DDL)
+    scored = stretches.join(candidates, key).withColumn(
+        "matches", score("bigrams", "lengths", "candidates.held", "candidates.size")
+    )
+    best = F.col("candidates")[F.col("candidate")]
+    return scored.select("doc_id", "lines", "candidates", F.inline("matches")).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["family"].alias("family"),
+        (2 * F.col("shared") / (F.col("size") + best["size"])).alias("dice"),
+        F.col("shared").cast("long").alias("shared"),
+        F.col("lines")[F.col("first")].alias("first_line"),
+        F.col("lines")[F.col("last")].alias("last_line"),
+    )
+
+
+def _surplus(shared, size, template_size, percent):
+    """How far the shared bigrams exceed those that a match needs, in 200ths of a bigram."""
+    return 200 * shared - percent * (size + template_size)
 
 
 def _normalise(texts: pa.Array) -> pa.Array:
@@ -96,37 +103,106 @@ def _template_bigrams(texts: pa.Array) -> pa.Array:
     return lists_of(bigrams[distinct], words.rows[distinct], len(texts))
 
 
-def _passages(texts: pa.Array, sieve: Sieve, percent: int) -> pa.Array:
-    """Each text's passages that have enough bigrams of templates to match one, with those bigrams."""
+def _stretches(texts: pa.Array, sieve: Sieve, percent: int) -> pa.Array:
+    """Each text's stretches: the unions of overlapping passages that have enough known bigrams to match."""
     lines = pc.split_pattern(_normalise(texts), "\n")
     sentences = pc.split_pattern(lines.values, ". ")
     words = Words(without_punctuation(sentences.values))
-    line = pc.list_parent_indices(sentences).to_numpy()[words.rows]
+    lengths = words.counts[words.counts > 0]
+    line = pc.list_parent_indices(sentences).to_numpy()[words.counts > 0]
     text = pc.list_parent_indices(lines).to_numpy()[line]
-    line_numbers = places_within(lines.value_lengths().to_numpy()) + 1
-    paragraph = np.cumsum((line_numbers == 1) | (np.bincount(line, minlength=len(line_numbers)) == 0))[line]
+    line_numbers = (places_within(lines.value_lengths().to_numpy()) + 1)[line]
+    piece = np.repeat(np.arange(len(lengths)), lengths)
+    left, right = piece[:-1], piece[1:]
     bigrams = words.hashes[:-1] * HASH_BASE + words.hashes[1:]
     known = sieve.may_hold(bigrams)
-    spans = [_promising_spans(unit, bigrams, known, percent) for unit in (words.rows, line, paragraph, text)]
-    first, end = np.unique(np.concatenate(spans), axis=0).T
-    sets = [np.unique(bigrams[start : stop - 1]) for start, stop in zip(first, end)]
-    text_start = np.searchsorted(text, text[first])
+
+    # At best, a template is just the known bigrams of a passage. No passage can afford to go on into the next text.
+    gains = np.where(known, 200 - 2 * percent, -percent * ~repeats(text[left], bigrams))
+    gains[text[left] != text[right]] = -200 * len(piece)
+    opening, closing = _gain_bounds(gains, lengths)
+    lowest = np.minimum.accumulate(opening)
+    apart = np.ones(len(lengths), bool)
+    apart[1:] = closing[1:] < lowest[:-1]
+    stretch = np.cumsum(apart) - 1
+    inside = (stretch[left] == stretch[right]) & (closing >= lowest)[left]
+    held = np.flatnonzero(inside & known)
+    held = held[~repeats(stretch[left[held]], bigrams[held])]
+    kept = np.isin(stretch, stretch[left[held]])
+    number, n_kept = np.cumsum(apart & kept) - 1, np.count_nonzero(apart & kept)
+    inside &= kept[left]
     fields = {
-        "first_word": first - text_start,
-        "end_word": end - text_start,
-        "first_line": line_numbers[line[first]],
-        "last_line": line_numbers[line[end - 1]],
-        "size": pa.array(map(len, sets), pa.int64()),
-        "bigrams": pa.array([members[sieve.may_hold(members)] for members in sets], pa.list_(pa.int64())),
+        "bigrams": lists_of(bigrams[inside], number[left[inside]], n_kept),
+        "known": lists_of(bigrams[held], number[left[held]], n_kept),
+        "lengths": lists_of(lengths[kept], number[kept], n_kept),
+        "lines": lists_of(line_numbers[kept], number[kept], n_kept),
     }
-    return lists_of(struct_of(fields), text[first], len(texts))
+    return lists_of(struct_of(fields), text[apart & kept], len(texts))
+
 
+def _gain_bounds(gains: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per piece, the sum of the bigrams' gains before it, and the highest sum at its end or that of a later piece.
 
-def _promising_spans(unit: np.ndarray, bigrams: np.ndarray, known: np.ndarray, percent: int) -> np.ndarray:
-    """The word ranges of the units that would match a template made of just their known bigrams."""
-    inside = unit[:-1] == unit[1:]
-    places = np.flatnonzero(inside & np.isin(unit[:-1], unit[:-1][inside & known], kind="table"))
-    places = places[~repeats(unit[places], bigrams[places])]
-    sizes, shared = np.bincount(unit[places]), np.bincount(unit[places], known[places])
-    promising = np.flatnonzero((shared > 0) & (200 * shared >= percent * (sizes + shared)))
-    return np.stack([np.searchsorted(unit, promising), np.searchsorted(unit, promising, "right")], axis=1)
+    A passage counts a repeated bigram once. So the sums bound its surplus if repeats may gain but never lose.
+    """
+    sums, ends = np.concatenate([[0], np.cumsum(gains)]), np.cumsum(lengths)
+    return sums[ends - lengths], np.maximum.accumulate(sums[ends - 1][::-1])[::-1]
+
+
+def _matches(bigrams: pa.Array, lengths: pa.Array, held: pa.Array, sizes: pa.Array, percent: int) -> pa.Array:
+    """Each stretch's matches, given the sizes of its candidate templates and the bigrams that it holds of each."""
+    found = []
+    for row in range(len(bigrams)):
+        own, pieces, template_sizes = (
+            column[row].values.to_numpy().astype(np.int64) for column in (bigrams, lengths, sizes)
+        )
+        members = [np.isin(own, some.values.to_numpy()) for some in held[row].values]
+        passages = list(_matching_passages(own, pieces, members, template_sizes, percent))
+        found.append(list(_best_apart(np.concatenate(passages), template_sizes)) if passages else [])
+    return pa.array(found, pa.list_(pa.struct(dict.fromkeys(MATCH, pa.int32()))))
+
+
+def _matching_passages(
+    bigrams: np.ndarray, lengths: np.ndarray, members: list[np.ndarray], template_sizes: np.ndarray, percent: int
+) -> Iterator[np.ndarray]:
+    """Rows of `MATCH` for the passages that start with each piece. `members` flags each template's bigrams.
+
+    Of the passages with the same start and the same bigrams only the shortest can be taken, so only it is scored.
+    The work per piece is thus bounded by the templates' sizes, however often a text repeats itself.
+    """
+    ends = np.cumsum(lengths)
+    last_piece = np.repeat(np.arange(len(lengths)), lengths)[1:]
+    order = np.argsort(bigrams, kind="stable")
+    previous = np.full(len(bigrams), -1)
+    previous[order[1:]] = np.where(bigrams[order[1:]] == bigrams[order[:-1]], order[:-1], -1)
+    may_open = np.empty((len(lengths), len(members)), bool)
+    for candidate, member in enumerate(members):
+        opening, closing = _gain_bounds(np.where(member, 200 - percent, -percent * (previous < 0)), lengths)
+        may_open[:, candidate] = closing - opening >= percent * template_sizes[candidate]
+
+    # Sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b).
+    too_many = template_sizes.max() * (200 - percent) // percent + 1 if percent > 0 else len(bigrams)
+    fresh, seen_from = np.empty(0, np.int64), len(bigrams)
+    for first in np.flatnonzero(may_open.any(axis=1))[::-1]:
+        start = ends[first] - lengths[first]
+        fresh, seen_from = np.concatenate([np.arange(start, seen_from), fresh]), start
+        fresh = fresh[previous[fresh] < start][:too_many]
+        size = np.flatnonzero(np.diff(last_piece[fresh], append=-1)) + 1
+        candidates = np.flatnonzero(may_open[first])
+        counts = np.array([np.cumsum(members[candidate][fresh])[size - 1] for candidate in candidates])
+        dice = 2 * counts / (size + template_sizes[candidates, None])
+        at_best = np.where(dice == dice.max(axis=0), counts, 0)
+        best, shared = candidates[at_best.argmax(axis=0)], at_best.max(axis=0)
+        scored = np.stack([best, np.full_like(size, first), last_piece[fresh[size - 1]], size, shared], axis=1)
+        yield scored[(shared > 0) & (_surplus(shared, size, template_sizes[best], percent) >= 0)].astype(np.int32)
+
+
+def _best_apart(passages: np.ndarray, template_sizes: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """The passages, best first, that overlap none that was taken before."""
+    candidate, first, last, size, shared = passages.T
+    dice = 2 * shared / (size + template_sizes[candidate])
+    taken = np.zeros(last.max(initial=0) + 1, bool)
+    for place in np.lexsort([last, first, -shared, -dice]):
+        if not taken[first[place]] and not (pieces := taken[first[place] : last[place] + 1]).any():
+            pieces[:] = True
+            yield tuple(passages[place].tolist())

@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -36,6 +36,47 @@ def test_wrapped_headers_and_notices_within_a_line_are_found(spark):
     ]
 
 
+def test_a_wrapped_licence_is_found_between_lines_of_prose(spark):
+    wrapped = {name: textwrap.fill(text, 72) for name, text in GRANTS.items()}
+    docs = documents(spark, [f"{prose(0, 120)}\n{text}\n{prose(1, 120)}" for text in wrapped.values()])
+    matches = rows(find_licenses(docs, common_licenses(spark)), "doc_id", "license", "dice", "first_line", "last_line")
+    assert matches == [(key, name, 1.0, 4, 4 + text.count("\n")) for key, (name, text) in enumerate(wrapped.items())]
+
+
+def test_licences_that_touch_are_all_found(spark):
+    touching = "\n".join(textwrap.fill(GRANTS[name], 40) for name in ("MIT", "ISC", "GPL-3.0"))
+    docs = documents(spark, [touching, "Released under\nthe MIT License\n" * 5000])
+    matches = find_licenses(docs, common_licenses(spark)).groupBy("doc_id", "license", "dice").count()
+    assert rows(matches) == [(0, "GPL-3.0", 1.0, 1), (0, "ISC", 1.0, 1), (0, "MIT", 1.0, 1), (1, "MIT", 1.0, 5000)]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_matches_equal_those_from_scoring_every_run_of_lines(spark, percent):
+    draw = random.Random(percent)
+    samples = [draw.choices("abcd", k=draw.randint(3, 14)) for _ in range(6)]
+    texts = []
+    for _ in range(200):
+        stock = [draw.choices(draw.choice(["abcd", "abcdxyz", "xyz"]), k=draw.randint(1, 5)) for _ in range(8)]
+        texts.append(draw.choices([*stock, draw.choice(samples)], k=draw.randint(1, 14)))
+    expected = []
+    for doc_id, lines in enumerate(texts):
+        passages, taken = [], set()
+        for first, end in combinations(range(len(lines) + 1), 2):
+            own = set(pairwise(word for line in lines[first:end] for word in line))
+            counts = [(len(own & other), len(own) + len(other)) for other in map(set, map(pairwise, samples))]
+            dice, shared, total = max((2 * shared / total, shared, total) for shared, total in counts)
+            if 200 * shared >= percent * total:
+                passages.append(((-dice, -shared), first, end, dice))
+        for _, first, end, dice in sorted(passages):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                expected.append((doc_id, first + 1, end, dice))
+    templates = small_table(spark, [("made-up", None, " ".join(words)) for words in samples], TEMPLATES)
+    docs = documents(spark, ["\n".join(map(" ".join, lines)) for lines in texts])
+    matches = rows(find_licenses(docs, templates, percent), "doc_id", "first_line", "last_line", "dice")
+    assert matches == sorted(expected) != []
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
 def test_size_bounds_lose_no_match_of_all_pairs(spark, settings):
     def dice(first: list[str], second: list[str]) -> float:
