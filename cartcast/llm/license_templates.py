@@ -1,4 +1,6 @@
-"""The licences that are recognised out of the box: their usual notices and the openings of their texts."""
+"""The licences that are recognised out of the box: their usual notices, granting paragraphs and whole texts."""
+
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,12 +100,28 @@ GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# What follows this line in a licence is advice on applying it, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> dict[str, str]:
+    """The text of each licence that has one, by SPDX identifier.
+
+    Those in `reconstructed` are the text of a close relative with the differing clauses put in. They keep a licence
+    from being taken for that relative, and are not authoritative copies.
+    """
+    folder = files("cartcast.llm") / "license_texts"
+    entries = [*folder.iterdir(), *(folder / "reconstructed").iterdir()]
+    return {one.name.removesuffix(".txt"): one.read_text("utf-8") for one in entries if one.name.endswith(".txt")}
+
 
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """Templates (`license`, `family`, `text`). Add rows of your own, such as full licence texts, with a union."""
-    templates = []
+    """Templates (`license`, `family`, `text`). Add rows of your own, such as further licences, with a union."""
+    templates, wholes = [], whole_texts()
     for identifier, (family, names) in LICENSES.items():
         notices = [f"{opening} {name}" for opening in NOTICE_OPENINGS for name in names]
         texts = [f"SPDX-License-Identifier: {identifier}", *notices, GRANTS.get(identifier)]
+        terms, end, appendix = wholes.get(identifier, "").partition(END_OF_TERMS)
+        texts += [terms + end, terms + end + appendix] if appendix else [terms + end]
         templates += [(identifier, family, text) for text in texts if text]
     return small_table(spark, templates, "license string, family string, text string")

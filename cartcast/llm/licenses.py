@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import document_texts
@@ -39,8 +39,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
 
     `templates` has `license`, `family` and `text`. Any run of sentences or lines is a passage, and matches at a
     coefficient of `percent` or more. Its template is the best by coefficient, then shared bigrams, then the licence
-    that is first in the alphabet. Passages are taken by coefficient, then shared bigrams, then from the top and
-    shortest first, and one is left out only if it overlaps one that was taken. Lines count from 1.
+    that is first in the alphabet. Passages are taken by how many more bigrams they share than a match needs, so that
+    a slightly changed licence text goes before an exact paragraph within it. Ties go by coefficient, shared bigrams
+    and place. A passage is left out only if it overlaps one that was taken. Lines count from 1.
 
     Whole texts are searched. Null texts and those of fewer than two words match nothing, on either side. Rows are
     taken as `document_texts` does. If either table is empty there are no matches.
@@ -58,14 +59,22 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
     found = document_texts(docs).select("doc_id", map_texts(find, F.col("text"), STRETCHES_DDL).alias("stretches"))
     key = ["doc_id", "number"]
     stretches = materialize(
-        found.select("doc_id", F.posexplode("stretches").alias("number", "stretch")).select(*key, "stretch.*")
+        found.select("doc_id", F.posexplode("stretches").alias("number", "stretch"))
+        .select(*key, "stretch.*")
+        .withColumn("n_known", F.size("known"))
     )
+
+    def enough(shared: Column, candidate: Column) -> Column:
+        return _surplus(shared, shared, candidate["size"], percent) >= 0
+
+    known = stretches.select(*key, "n_known", F.explode("known").alias("bigram"))
+    within_bounds = F.filter("templates", lambda one: enough(F.col("n_known"), one))
     candidates = (
-        lookup(stretches.select(*key, F.explode("known").alias("bigram")), index, ["bigram"])
-        .select(*key, "bigram", F.explode("templates").alias("template"))
+        lookup(known, index, ["bigram"])
+        .select(*key, "bigram", F.explode(within_bounds).alias("template"))
         .groupBy(*key, "template")
         .agg(F.collect_list("bigram").alias("held"))
-        .where(_surplus(F.size("held"), F.size("held"), F.col("template.size"), percent) >= 0)
+        .where(enough(F.size("held"), F.col("template")))
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("template.*", "held"))).alias("candidates"))
     )
@@ -158,7 +167,7 @@ def _matches(bigrams: pa.Array, lengths: pa.Array, held: pa.Array, sizes: pa.Arr
         )
         members = [np.isin(own, some.values.to_numpy()) for some in held[row].values]
         passages = list(_matching_passages(own, pieces, members, template_sizes, percent))
-        found.append(list(_best_apart(np.concatenate(passages), template_sizes)) if passages else [])
+        found.append(list(_best_apart(np.concatenate(passages), template_sizes, percent)) if passages else [])
     return pa.array(found, pa.list_(pa.struct(dict.fromkeys(MATCH, pa.int32()))))
 
 
@@ -197,12 +206,13 @@ def _matching_passages(
         yield scored[(shared > 0) & (_surplus(shared, size, template_sizes[best], percent) >= 0)].astype(np.int32)
 
 
-def _best_apart(passages: np.ndarray, template_sizes: np.ndarray) -> Iterator[tuple[int, ...]]:
+def _best_apart(passages: np.ndarray, template_sizes: np.ndarray, percent: int) -> Iterator[tuple[int, ...]]:
     """The passages, best first, that overlap none that was taken before."""
     candidate, first, last, size, shared = passages.T
     dice = 2 * shared / (size + template_sizes[candidate])
+    surplus = _surplus(shared, size, template_sizes[candidate], percent)
     taken = np.zeros(last.max(initial=0) + 1, bool)
-    for place in np.lexsort([last, first, -shared, -dice]):
+    for place in np.lexsort([last, first, -shared, -dice, -surplus]):
         if not taken[first[place]] and not (pieces := taken[first[place] : last[place] + 1]).any():
             pieces[:] = True
             yield tuple(passages[place].tolist())

@@ -1,12 +1,13 @@
 """The copyright holders here are made up for the tests."""
 
 import random
+import re
 import textwrap
 from itertools import combinations, pairwise
 
 import pytest
 
-from cartcast.llm.license_templates import GRANTS, common_licenses
+from cartcast.llm.license_templates import END_OF_TERMS, GRANTS, LICENSES, common_licenses, whole_texts
 from cartcast.llm.licenses import find_licenses
 from cartcast.session import session_settings, small_table
 from tests.llm.samples import NO_BROADCASTS, ODD_TEXTS, documents, odd_documents, prose
@@ -15,11 +16,33 @@ from tests.support import rows
 TEMPLATES = "license string, family string, text string"
 
 
+def last_line_with_a_new_bigram(text: str) -> int:
+    lines, first_seen = enumerate(text.lower().split("\n"), 1), {}
+    words = [(word, number) for number, line in lines for word in re.findall(r"[^\W_]+", line)]
+    for (left, _), (right, number) in pairwise(words):
+        first_seen.setdefault((left, right), number)
+    return max(first_seen.values())
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     templates = rows(common_licenses(spark))
     docs = documents(spark, [f"{prose(0, 10)}\n{text}\n{prose(1, 10)}" for *_, text in templates])
     matches = rows(find_licenses(docs, common_licenses(spark)), "doc_id", "license", "dice", "first_line", "last_line")
-    assert matches == [(doc_id, name, 1.0, 2, 2) for doc_id, (name, *_) in enumerate(templates)]
+    last_lines = [1 + last_line_with_a_new_bigram(text) for *_, text in templates]
+    assert matches == [(doc_id, name, 1.0, 2, last_lines[doc_id]) for doc_id, (name, *_) in enumerate(templates)]
+
+
+def test_a_whole_licence_text_is_one_match_even_if_slightly_changed(spark):
+    texts = whole_texts()
+    assert set(LICENSES) - set(texts) == {"LicenseRef-All-Rights-Reserved"}
+    # These copies are made up for the test: they are wrapped anew, lack any appendix and have every 50th word replaced.
+    copies = []
+    for text in texts.values():
+        words = text.partition(END_OF_TERMS)[0].split()
+        changed = " ".join("example" if place % 50 == 49 else word for place, word in enumerate(words))
+        copies.append(f"{prose(0, 80)}\n{textwrap.fill(changed, 60)}\n{prose(1, 80)}")
+    matches = find_licenses(documents(spark, copies), common_licenses(spark))
+    assert rows(matches, "doc_id", "license") == list(enumerate(texts))
 
 
 def test_wrapped_headers_and_notices_within_a_line_are_found(spark):
@@ -66,7 +89,7 @@ def test_matches_equal_those_from_scoring_every_run_of_lines(spark, percent):
             counts = [(len(own & other), len(own) + len(other)) for other in map(set, map(pairwise, samples))]
             dice, shared, total = max((2 * shared / total, shared, total) for shared, total in counts)
             if 200 * shared >= percent * total:
-                passages.append(((-dice, -shared), first, end, dice))
+                passages.append(((percent * total - 200 * shared, -dice, -shared), first, end, dice))
         for _, first, end, dice in sorted(passages):
             if taken.isdisjoint(range(first, end)):
                 taken.update(range(first, end))
