@@ -6,12 +6,16 @@ with as many new turns as fit. The loss covers only new assistant texts, so each
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartcast.llm.corpus import text_or_empty
 from cartcast.llm.vocabularies import BytePairs
@@ -84,8 +88,7 @@ def format_conversations(turns: DataFrame, vocabulary: BytePairs, budget: Window
     marked = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), escape(F.col("text")), F.lit(TURN_END))
     tokens = map_texts(lambda texts: vocabulary.encode(texts).value_lengths(), marked, "int")
     blocks = (
-        _in_blocks(rows, budget.history_turns)
-        .withColumn("tokens", tokens)
+        _in_blocks(rows, tokens, budget)
         .groupBy("conv_id", "block")
         .agg(
             F.sort_array(F.collect_list(F.struct(*TURN_ORDER, "tokens"))).alias("turns"),
@@ -134,25 +137,75 @@ def plan_windows(
     return spans
 
 
-def _in_blocks(rows: DataFrame, history_turns: int) -> DataFrame:
-    """Give each turn a `block` of bounded size, so that no task holds all of a very long conversation.
+def _in_blocks(rows: DataFrame, tokens: Column, budget: WindowBudget) -> DataFrame:
+    """Give each turn its `tokens` and a `block` of bounded size, so that no task holds all of a very long conversation.
 
-    Such a conversation is numbered in slices. Each later block borrows its first turn and the turns just before.
+    A block is named by the place of its first own turn, where a window starts anyway, so blocks change no window.
+    Each later block borrows the conversation's first turn and the turns just before its own.
     """
     long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > TURNS_PER_BLOCK))
-    whole = lookup(rows, long_ones, ["conv_id"], "left_anti").withColumns({"block": F.lit(0), "borrowed": F.lit(False)})
+    whole = lookup(rows, long_ones, ["conv_id"], "left_anti").withColumns(
+        {"tokens": tokens, "block": F.lit(0), "borrowed": F.lit(False)}
+    )
     if long_ones.isEmpty():
         return whole
+
+    def group_of(place: Column) -> Column:
+        return F.floor(place / TURNS_PER_BLOCK)
+
     sliced = slice_by_range(lookup(rows, long_ones, ["conv_id"], "left_semi"), ["conv_id"], TURN_ORDER)
-    place = F.col("running_turns") - 1
-    own_block, last_block = F.floor(place / TURNS_PER_BLOCK), F.floor((F.col("total_turns") - 1) / TURNS_PER_BLOCK)
-    reach = F.when(place > 0, F.floor((place + history_turns) / TURNS_PER_BLOCK))
-    return whole.unionByName(
+    place, last = F.col("place"), F.col("block_end") - 1
+    numbered = materialize(
         running_totals(sliced, ["conv_id"], TURN_ORDER, {"turns": F.lit(1)})
-        .withColumn("block", F.explode(F.sequence(own_block, F.least(reach, last_block))))
-        .withColumn("borrowed", F.col("block") > own_block)
-        .select(whole.columns)
+        .withColumns({"tokens": tokens, "place": F.col("running_turns") - 1})
+        .withColumn("group", group_of(place))
     )
+    blocks = materialize(_block_ranges(numbered, budget))
+    earliest = F.greatest(F.col("block") - budget.history_turns, F.lit(0))
+    reaching = blocks.withColumn("group", F.explode(F.sequence(group_of(earliest), group_of(last))))
+    nearby = numbered.join(reaching, ["conv_id", "group"]).where(place.between(earliest, last))
+    opening = numbered.where(place == 0).join(blocks.where(earliest > 0), "conv_id")
+    cut = nearby.unionByName(opening).withColumn("borrowed", place < F.col("block"))
+    return whole.unionByName(cut.select(whole.columns))
+
+
+def _block_ranges(numbered: DataFrame, budget: WindowBudget) -> DataFrame:
+    """The places from `block` to before `block_end` of each block.
+
+    A window starts where the one before ends, so a conversation's token counts, but no texts, stream through one task.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = (group for batch in batches for group in batch.to_pylist())
+        ranges = (
+            {"conv_id": conv_id, "block": start, "block_end": end}
+            for conv_id, own in groupby(groups, itemgetter("conv_id"))
+            for start, end in _cut_between_windows(own, budget)
+        )
+        while some := list(islice(ranges, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    schema = StructType([numbered.schema["conv_id"]]).add("block", "long").add("block_end", "long")
+    sizes = numbered.groupBy("conv_id", "group").agg(
+        F.sort_array(F.collect_list(F.struct("place", "tokens"))).tokens.alias("tokens"),
+        F.bool_or((F.col("place") == 0) & (F.col("role") == "system")).alias("has_system"),
+    )
+    return sizes.repartition("conv_id").sortWithinPartitions("conv_id", "group").mapInArrow(cut, schema)
+
+
+def _cut_between_windows(groups: Iterable[dict], budget: WindowBudget) -> Iterator[tuple[int, int]]:
+    """Ranges of places that hold whole windows. After each group of turns, the window that is still open is kept."""
+    held, has_system, n_borrowed, start = [], False, 0, 0
+    for group in groups:
+        held += group["tokens"]
+        has_system |= group["has_system"]
+        *_, first, _ = plan_windows(held, has_system, n_borrowed, budget)[-1]
+        if first > n_borrowed:
+            end = start + first - n_borrowed
+            yield start, end
+            borrowed = held[:1] + held[max(first - budget.history_turns, 1) : first]
+            held, n_borrowed, start = borrowed + held[first:], len(borrowed), end
+    yield start, start + len(held) - n_borrowed
 
 
 def _window(span: Column) -> Column:
@@ -170,7 +223,7 @@ def _window(span: Column) -> Column:
 
     chosen = F.concat(F.slice("turns", 1, n_system), F.slice("turns", history + 1, end - history))
     return F.struct(
-        (F.col("block").cast("long") * TURNS_PER_BLOCK + first - F.col("n_borrowed")).alias("first_turn"),
+        (F.col("block").cast("long") + first - F.col("n_borrowed")).alias("first_turn"),
         n_repeated.alias("n_repeated"),
         F.transform(chosen, show).alias("shown"),
     )
