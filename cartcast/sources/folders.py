@@ -65,6 +65,10 @@ class Folder:
         partitions = [name for name in self.entries() if name.startswith(f"{column}=")]
         return [name.partition("=")[2] for name in partitions if not finished or (self / name).is_finished()]
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename((self / name)._location, (self / new_name)._location):
+            raise OSError(f"{name} in {self.path} could not be renamed to {new_name}")
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small file, such as settings, into the folder."""
         self.write_bytes(name, text.encode())

@@ -11,27 +11,54 @@ from cartcast.operators.ordering import number_rows
 from cartcast.schema import PAIR, ddl
 from cartcast.sources.folders import Folder
 
+LINE_END = "\r\n"
+LINES_PER_CHUNK = 4096
+
 
 def write_submission(
     scored: DataFrame, path: str, by: Sequence[str] = (), header: bool = True, overwrite: bool = False
 ) -> None:
     """Write the pairs with a `prediction` above 0, as one file per value of the id columns `by`.
 
-    A submission without such a pair is just the header. Repeats are removed in parallel; only the distinct pairs
-    reach the task that writes their file, and its sort spills to disk.
+    A submission without such a pair is just the header. Pairs are deduplicated, sorted and formatted in parallel;
+    the task that writes a file only puts finished chunks of text one after the other.
     """
     folder = Folder(scored.sparkSession, path)
     if not overwrite and folder.exists():
         raise FileExistsError(f"{path} already exists")
     folder.require_only(f"{by[0]}=" if by else "part-")
-    lines = predicted_pairs(scored, *by).withColumn("is_pair", F.lit(True))
+    chunks = _formatted_chunks(predicted_pairs(scored, *by), by)
     if header:
-        lines = union_all(lines, scored.groupBy(*by).agg(F.lit(False).alias("is_pair")))
-    files = lines.repartition(*by) if by else lines.repartition(1)
-    fields = [F.when(F.col("is_pair"), F.col(name).cast("string")).otherwise(name).alias(name) for name in PAIR]
-    ordered = files.sortWithinPartitions(*by, "is_pair", *PAIR).select(*by, *fields)
+        headers = scored.groupBy(*by).agg(F.lit(-1).alias("_chunk"), F.lit(",".join(PAIR)).alias("_lines"))
+        chunks = union_all(chunks, headers)
+    files = chunks.repartition(*by) if by else chunks.repartition(1)
+    ordered = files.sortWithinPartitions(*by, "_chunk").select(*by, "_lines")
     writer = ordered.write.mode("overwrite" if overwrite else "error").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).csv(path, lineSep="\r\n")
+    writer.partitionBy(*by).text(path, lineSep=LINE_END)
+    _name_as_csv(folder, by)
+
+
+def _name_as_csv(folder: Folder, by: Sequence[str]) -> None:
+    """Only Spark's text writer leaves formatted lines as they are, and it ends its files' names in `.txt`."""
+    for name in folder.entries():
+        if by and name.startswith(f"{by[0]}="):
+            _name_as_csv(folder / name, by[1:])
+        elif name.startswith("part-"):
+            folder.rename(name, name.replace(".txt", ".csv"))
+
+
+def _formatted_chunks(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The CSV `_lines` of consecutive pairs, in chunks of bounded size whose `_chunk` numbers rise along a file."""
+    in_order = pairs.repartitionByRange(*by, *PAIR).sortWithinPartitions(*by, *PAIR)
+    lines = F.transform(
+        F.sort_array(F.collect_list(F.struct(*PAIR))),
+        lambda pair: F.concat_ws(",", *[F.coalesce(pair[name].cast("string"), F.lit("")) for name in PAIR]),
+    )
+    return (
+        in_order.withColumn("_chunk", F.floor(F.monotonically_increasing_id() / LINES_PER_CHUNK))
+        .groupBy(*by, "_chunk")
+        .agg(F.array_join(lines, LINE_END).alias("_lines"))
+    )
 
 
 def read_submission(spark: SparkSession, path: str, by: Sequence[str] = (), header: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ from cartcast.sources.csv import read_behavior_log, read_daily_counts, read_exam
 from cartcast.sources.folders import Folder
 from cartcast.sources.landing import LINES_PER_CHUNK, ArchivedFiles, FolderFiles
 from cartcast.sources.submission import read_submission, write_submission
-from tests.support import Stop, actions, data_files, december, listing, plan_of, rows, stopping
+from tests.support import Stop, actions, data_files, december, listing, plan_of, rows, stopping, stored_plans
 
 LOG_FILES = {
     "plain.csv": "user_id,item_id,behavior_type,time\n1,10,1,2014-12-16 09\n1,10,1,2014-12-16 09\n1,10\n\n",
@@ -233,6 +233,7 @@ def test_each_run_gets_one_ordered_file(guesses, output_dir):
     write_submission(guesses, output_dir, by=["run_id"])
     assert contents(f"{output_dir}/run_id=1") == [b"user_id,item_id\r\n9,20\r\n9,100\r\n10,2\r\n"]
     assert contents(f"{output_dir}/run_id=2") == [b"user_id,item_id\r\n"]
+    assert {file.suffix for file in data_files(output_dir)} == {".csv"}
 
 
 def test_a_submission_is_overwritten_only_on_request(guesses, output_dir):
@@ -250,6 +251,19 @@ def test_a_folder_with_other_files_is_never_overwritten_by_a_submission(guesses,
         write_submission(guesses, path, overwrite=True)
 
 
+def test_the_task_that_writes_a_file_gets_only_sorted_and_formatted_chunks(spark, output_dir):
+    pairs = [(None, None), (None, 1), (-5, None), *[divmod(number, 7) for number in range(10_000)]]
+    scored = small_table(spark, [(*pair, 1.0) for pair in pairs[::-1]], f"{PAIR_DDL}, prediction double")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with stored_plans(spark) as plans:
+            write_submission(scored, output_dir)
+    lines = "".join(f"{user},{item}\r\n" for user, item in [PAIR, *pairs]).replace("None", "")
+    assert contents(output_dir) == [lines.encode()]
+    assert [file.suffix for file in data_files(output_dir)] == [".csv"]
+    in_one_task, in_parallel = plans[-1].split("Exchange SinglePartition", 1)
+    assert "user_id" not in in_one_task and "rangepartitioning(user_id" in in_parallel
+
+
 def test_a_run_that_spans_many_partitions_is_one_file_read_back_by_many_tasks(spark, output_dir):
     number = F.col("id") * 7919 % 20_000
     scored = spark.range(0, 40_000, numPartitions=16).select(F.floor(number / 7), number % 7, F.lit(1.0))
