@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.days import days_before, example_days, window_days
@@ -106,20 +106,37 @@ def rolling_activity(daily: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Labelled window totals for every label day at once.
 
     A pair has a row for each day on which it is active (`is_active`) or has events in the window
-    (`is_candidate`). Day rows are shuffled by pair before they are copied to their windows, so the
-    shuffle does not grow with the lookback; a pair has one row per day, so none is hot.
+    (`is_candidate`). Each day row yields the label days up to its pair's next one, from totals that slide over the
+    pair's days. So only day rows are shuffled and held in memory; a pair has one per day, so none is hot.
     """
-    in_window = F.col("time_day") < F.col("label_day")
+    day, age = F.col("time_day"), F.col("age")
+    by_day = Window.partitionBy(PAIR).orderBy("day_number")
+    # The label day `ahead` days on sees the rows from `lookback - ahead` days back, so the last frame is the day alone.
+    frames = [by_day.rangeBetween(ahead - lookback, 0) for ahead in range(lookback + 1)]
+    day_rows = daily.withColumn("day_number", F.unix_date(day)).select(
+        *DAY_PAIR,
+        F.lead(day).over(by_day).alias("next_day"),
+        F.min(day).over(frames[0]).alias("first_day"),
+        *[F.sum(name).over(frame).alias(f"{name}_{ahead}") for ahead, frame in enumerate(frames) for name in COUNTS],
+    )
+
+    def on_label_day(name: str) -> Column:
+        return F.when(age == 0, F.col(f"{name}_{lookback}")).otherwise(0)
+
+    def in_window(name: str) -> Column:
+        seen = F.coalesce(*[F.when(age == ahead, F.col(f"{name}_{ahead}")) for ahead in range(lookback + 1)])
+        return seen - on_label_day(name)
+
     totals = (
-        daily.select(*DAY_PAIR, *COUNTS)
-        .repartition(*PAIR)
-        .select("*", _days_after(0, lookback))
-        .groupBy("label_day", *PAIR)
-        .agg(
-            *[F.sum(F.when(in_window, F.col(name)).otherwise(0)).alias(name) for name in COUNTS],
-            F.sum(F.when(in_window, 0).otherwise(F.col("type_4"))).alias("label_purchases"),
-            F.bool_or(in_window).alias("is_candidate"),
-            F.bool_or(~in_window).alias("is_active"),
+        day_rows.withColumn("age", F.explode(F.lit(list(range(lookback + 1)))))
+        .where(F.coalesce(age < F.datediff("next_day", day), day.isNotNull()))
+        .select(
+            F.date_add(day, age).alias("label_day"),
+            *PAIR,
+            *[in_window(name).alias(name) for name in COUNTS],
+            on_label_day("type_4").alias("label_purchases"),
+            ((age > 0) | (F.col("first_day") < day)).alias("is_candidate"),
+            (age == 0).alias("is_active"),
         )
     )
     return _with_label(totals)

@@ -119,7 +119,7 @@ def backfill_training_table(
     for start in range(0, len(due), days_per_step):
         days = due[start : start + days_per_step]
         totals = rolling_totals(daily, [day for day in days if day in sources], lookback)
-        history.build_days(with_features(cap_repeat_buyers(totals, cap)), days, sources)
+        history.build_days(cap_repeat_buyers(totals, cap), days, sources, widen=with_features)
     return history.read()
 
 

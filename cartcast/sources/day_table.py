@@ -16,6 +16,8 @@ DAYS_TO_PUBLISH = "days_to_publish"
 SOURCES_FILE = "_sources.json"
 UNKNOWN_SOURCE = "unknown"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class DayTable:
     """Days are replaced whole and marked once finished, so every write can be repeated after a stop.
@@ -57,11 +59,13 @@ class DayTable:
         recorded = {day: source for day, source in self.sources().items() if day in stored}
         return sorted({day for day in days if recorded.get(day) != sources.get(day)})
 
-    def build_days(self, rows: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
+    def build_days(
+        self, rows: DataFrame, days: Sequence[date], sources: Mapping[date, str], widen: Step | None = None
+    ) -> None:
         """`replace_days`, and record their `sources`. After a stop in between, the days match no source."""
         others = {day: source for day, source in self.sources().items() if day not in days}
         self.record_sources(others | dict.fromkeys(days, UNKNOWN_SOURCE))
-        self.replace_days(rows, days)
+        self.replace_days(rows, days, widen)
         self.record_sources(others | {day: sources[day] for day in days if day in sources})
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -77,22 +81,17 @@ class DayTable:
         self._mark_finished(self.days())
         self.folder.mark_finished()
 
-    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Give each of `days` its part of `rows`, even if that is none. Other days stay as they are."""
-        if not days:
-            return
-        self.recover()
-        rows = select_days(self._conform(rows), days, self.day_column)
-        if set(days).isdisjoint(self.days()):
-            self._write_days(rows.hint("rebalance", self.day_column), days)
-            return
-        with self._staging.temporary_child("attempt=") as staged:
-            replacing_writer(rows, [self.day_column]).parquet((staged / "rows").path)
-            staged.write_text(DAYS_TO_PUBLISH, " ".join(day.isoformat() for day in days))
-            staged.mark_finished()
-            self._publish(staged)
+    def replace_days(self, rows: DataFrame, days: Sequence[date], widen: Step | None = None) -> None:
+        """Give each of `days` its part of `rows`, even if that is none. Other days stay as they are.
+
+        Columns that `widen` derives from the others are added last, so they are neither shuffled nor sorted.
+        """
+        if widen is None:
+            self._replace(self._by_day(self._conform(rows), days), days)
+        else:
+            self._replace(self._conform(widen(self._by_day(rows, days).sortWithinPartitions(self.day_column))), days)
 
-    def update_days(self, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def update_days(self, days: Sequence[date], change: Step) -> None:
         """Replace `days` by what `change` makes of their stored rows."""
         self.recover()
         self.replace_days(change(self.read(days)), days)
@@ -113,6 +112,22 @@ class DayTable:
         for attempt in self._staging.partition_values("attempt", finished=True):
             self._publish(self._staging / f"attempt={attempt}")
 
+    def _by_day(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
+        return select_days(rows, days, self.day_column).hint("rebalance", self.day_column)
+
+    def _replace(self, rows: DataFrame, days: Sequence[date]) -> None:
+        if not days:
+            return
+        self.recover()
+        if set(days).isdisjoint(self.days()):
+            self._write_days(rows, days)
+            return
+        with self._staging.temporary_child("attempt=") as staged:
+            rows.write.parquet((staged / "rows").path, partitionBy=self.day_column)
+            staged.write_text(DAYS_TO_PUBLISH, " ".join(day.isoformat() for day in days))
+            staged.mark_finished()
+            self._publish(staged)
+
     def _publish(self, staged: Folder) -> None:
         pending = staged.read_text(DAYS_TO_PUBLISH) if (staged / DAYS_TO_PUBLISH).exists() else ""
         if not pending:

@@ -9,10 +9,12 @@ from cartcast.operators.examples import training_examples, with_features
 from cartcast.operators.joins import BROADCAST_BYTES_SETTING
 from cartcast.operators.windows import rolling_activity, window_totals
 from cartcast.plans.daily_store import DailyStore
+from cartcast.plans.prepare import backfill_training_table
 from cartcast.queries import actions, audits, behavior, counts, windows
 from cartcast.queries.season import LABEL_DAY, TRAINING_DAYS, log_and_catalog, log_events
-from cartcast.session import session_settings
-from tests.support import before_first_shuffle, data_dir, plan_of, stored_plans
+from cartcast.schema import TOTALS_DDL
+from cartcast.session import session_settings, small_table
+from tests.support import before_first_shuffle, data_dir, december, plan_of, stored_plans
 
 
 @pytest.fixture
@@ -21,6 +23,16 @@ def tables(spark):
         yield data_dir("sf0.001")
 
 
+@pytest.fixture
+def day_rows(spark):
+    return small_table(spark, [(december(day), 1, 10, 1, 0, 0, 1) for day in (1, 2)], f"time_day date, {TOTALS_DDL}")
+
+
+def holds_every_window(plan: str) -> bool:
+    """Whether a hash table gets an entry for each label day of each pair."""
+    return bool(re.search(r"Aggregate\(keys?=\[label_day#\d+, user_id", plan))
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -70,3 +82,12 @@ def test_a_large_catalogue_meets_the_log_only_once_it_is_summarized(spark, table
     assert last.startswith("HashAggregate")
     assert any("_bits" in step for step in between) == bool(broadcast_bytes)
     assert re.search(r"PushedFilters: \[.*In\(behavior_type", scan) or query is actions.restricted_log
+
+
+def test_the_backfill_holds_neither_windows_nor_features_in_memory(spark, day_rows, output_dir):
+    with stored_plans(spark) as plans:
+        backfill_training_table(day_rows, output_dir)
+    [plan] = plans
+    after_sort, before_sort = plan.split("Sort [label_day")
+    assert not holds_every_window(plan)
+    assert "t9#" in after_sort and "t9#" not in before_sort

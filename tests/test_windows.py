@@ -1,5 +1,7 @@
 """Counting and labelling on a log that is small enough to check by hand."""
 
+from collections import Counter
+
 import pytest
 
 from cartcast.days import days_before
@@ -12,10 +14,12 @@ from cartcast.operators.windows import (
     label_day_rows,
     label_pairs,
     labelled_totals,
+    rolling_activity,
     rolling_totals,
     window_totals,
 )
-from cartcast.schema import COUNTS, FEATURES, PAIR
+from cartcast.schema import COUNTS, FEATURES, PAIR, TOTALS_DDL
+from cartcast.session import small_table
 from tests.support import actions, december, listing, rows
 
 LABEL_DAY = december(17)
@@ -118,3 +122,18 @@ def test_pairs_are_ordered_as_numbers(spark):
 def test_a_window_needs_a_day():
     with pytest.raises(ValueError, match="at least one day"):
         days_before(LABEL_DAY, 0)
+
+
+@pytest.mark.parametrize("lookback", [1, 3, 6])
+def test_rolling_activity_adds_up_gaps_repeated_days_and_null_users(spark, lookback):
+    visits = [(1, 1), (1, 2), (1, 2), (1, 4), (1, 8), (1, 15), (2, 3), (None, 3), (None, 5)]
+    records = [(december(day), user, 10, day, 1, 0, day % 3) for user, day in visits]
+    expected = []
+    for user, label_day in {(user, day + ahead) for user, day in visits for ahead in range(lookback + 1)}:
+        window = [day for visitor, day in visits if visitor == user and label_day - lookback <= day < label_day]
+        on_day = visits.count((user, label_day))
+        counts = (sum(window), len(window), 0, sum(day % 3 for day in window))
+        bought = on_day * (label_day % 3)
+        expected.append((december(label_day), user, 10, *counts, bought, bool(window), on_day > 0, float(bought > 0)))
+    activity = rolling_activity(small_table(spark, records, f"time_day date, {TOTALS_DDL}"), lookback)
+    assert Counter(rows(activity)) == Counter(expected)
