@@ -12,6 +12,7 @@ from cartcast.plans.daily_store import DailyStore
 from cartcast.plans.prepare import backfill_training_table
 from cartcast.queries import actions, audits, behavior, counts, windows
 from cartcast.queries.season import LABEL_DAY, TRAINING_DAYS, log_and_catalog, log_events
+from cartcast.reports import backtests
 from cartcast.schema import TOTALS_DDL
 from cartcast.session import session_settings, small_table
 from tests.support import before_first_shuffle, data_dir, december, plan_of, stored_plans
@@ -91,3 +92,7 @@ def test_the_backfill_holds_neither_windows_nor_features_in_memory(spark, day_ro
     after_sort, before_sort = plan.split("Sort [label_day")
     assert not holds_every_window(plan)
     assert "t9#" in after_sort and "t9#" not in before_sort
+
+
+def test_the_cap_report_counts_windows_without_holding_them(day_rows):
+    assert not holds_every_window(plan_of(backtests.repeat_cap_impact(day_rows)))
