@@ -18,24 +18,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.days import days_before, example_days, shift
+from cartcast.days import days_before, shift
 from cartcast.functions.features import weighted_counts
 from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.operators.catalog import dedupe_catalog
-from cartcast.operators.counts import count_log, select_days
-from cartcast.operators.events import valid_events
+from cartcast.operators.events import restrict_to_catalog, valid_events
 from cartcast.operators.frames import union_all
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import Dimension, lookup
 from cartcast.operators.ordering import number_rows, repeat_rows, slice_by_range
-from cartcast.operators.windows import rolling_activity
 from cartcast.schema import DAY_PAIR, PAIR
-from cartcast.session import materialize
+from cartcast.session import materialize, partitions_for
 
 WHOLE_SHOP = "all"
 NO_CATEGORY = "unknown"
 SOURCES = ("habit", "taste", "popularity")
 WEIGHT_STEPS = 20
 
+# Interest is added up in whole millionths. Such sums do not depend on the order of their terms, so ties stay ties.
+POINTS_PER_INTEREST = 1_000_000
+
 
 @dataclass(frozen=True)
 class TasteSettings:
@@ -56,79 +57,117 @@ class TasteSettings:
 TASTES = TasteSettings()
 
 
-def _pair_interest(log: DataFrame, target_day: date, settings: TasteSettings) -> DataFrame:
-    """Each pair's `interest` before the target day. The logarithm keeps resellers from dominating."""
-    category = F.min("item_category").alias("item_category")
-    events = valid_events(log).where(F.col("time_day") < target_day)
-    daily = events.groupBy(DAY_PAIR).agg(category, *behavior_masks()).withColumns(mask_counts())
-    return daily.groupBy(PAIR).agg(
-        category,
-        F.log1p(F.sum(sum(weighted_counts(settings.behavior_weights)))).alias("interest"),
-        (F.max("time_day") >= shift(target_day, -settings.lookback)).alias("is_recent"),
+def pair_history(log: DataFrame, day: date, settings: TasteSettings = TASTES) -> DataFrame:
+    """All that fitting, proposing and backtesting for `day` need to know of each pair, from one pass over the log.
+
+    The plain columns describe the time before `day` and whether the pair was bought on it. Those that start with
+    `fit_` do the same for the `fit_days` before it.
+    """
+    time_day = F.col("time_day")
+    daily = (
+        valid_events(log)
+        .groupBy(DAY_PAIR)
+        .agg(F.min("item_category").alias("item_category"), *behavior_masks())
+        .withColumns(mask_counts())
+        .where(time_day <= day)
+        .select(*DAY_PAIR, "item_category", "type_4", sum(weighted_counts(settings.behavior_weights)).alias("weight"))
+    )
+
+    def known_before(days: list[date], prefix: str) -> list[Column]:
+        before = time_day < days[0]
+        return [
+            F.min(F.when(before, F.col("item_category"))).alias(f"{prefix}item_category"),
+            F.sum(F.when(before, F.col("weight"))).alias(f"{prefix}weight"),
+            F.bool_or(F.when(before, time_day >= shift(days[0], -settings.lookback))).alias(f"{prefix}is_recent"),
+            F.bool_or(time_day.isin(days) & (F.col("type_4") > 0)).alias(f"{prefix}is_bought"),
+        ]
+
+    columns = [*known_before([day], ""), *known_before(days_before(day, settings.fit_days), "fit_")]
+    return materialize(daily.repartition(partitions_for(log), *PAIR).groupBy(PAIR).agg(*columns))
+
+
+def _split_history(history: DataFrame, prefix: str = "") -> tuple[DataFrame, DataFrame]:
+    """The pairs known beforehand, and those then bought cold. The logarithm keeps resellers from dominating."""
+    interest = F.log1p(f"{prefix}weight")
+    pairs = history.select(
+        *PAIR,
+        *[F.col(prefix + name).alias(name) for name in ("item_category", "is_recent", "is_bought")],
+        interest.alias("interest"),
+        F.floor(interest * POINTS_PER_INTEREST + 0.5).alias("points"),
     )
+    cold = pairs.where("is_bought AND is_recent IS NOT TRUE").select(*PAIR, "interest")
+    return pairs.where("is_recent IS NOT NULL").drop("is_bought"), cold
 
 
-def _exact_sum(name: str) -> Column:
-    """A sum that does not depend on the order of its terms, so that ties in the ranking stay ties."""
-    return F.sum(F.col(name).cast("decimal(24, 6)")).cast("double")
+def _as_interest(points: Column) -> Column:
+    return points / POINTS_PER_INTEREST
 
 
 def _item_appeal(interest: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each item's `category` and its share of the interest `in_category` and `in_shop`."""
-    category = F.coalesce(F.min("item_category").cast("string"), F.lit(NO_CATEGORY)).alias("category")
+    """Each item's category as its `shelf`, and its share of the interest `in_category` and `in_shop`."""
+    shelf = F.coalesce(F.min("item_category").cast("string"), F.lit(NO_CATEGORY)).alias("shelf")
     listed = dedupe_catalog(catalog).withColumn("is_listed", F.lit(True))
-    items = interest.groupBy("item_id").agg(category, _exact_sum("interest").alias("appeal"))
+    items = interest.groupBy("item_id").agg(shelf, F.sum("points").alias("appeal"))
     items = materialize(items.join(listed, "item_id", "left"))
-    categories = items.groupBy("category").agg(_exact_sum("appeal").alias("category_appeal"))
-    return lookup(items, categories, ["category"]).select(
-        "item_id",
-        "category",
-        "appeal",
-        "is_listed",
-        (F.col("appeal") / F.col("category_appeal")).alias("in_category"),
-        (F.col("appeal") / items.agg(_exact_sum("appeal")).scalar()).alias("in_shop"),
-    )
-
-
-def _on_shelves(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array("category", F.lit(WHOLE_SHOP))))
+    appeal, total = _as_interest(F.col("appeal")), _as_interest(F.sum("appeal"))
+    categories = materialize(items.groupBy("shelf").agg(total.alias("category_appeal")))
+    shares = {"in_category": appeal / F.col("category_appeal"), "in_shop": appeal / items.agg(total).scalar()}
+    return materialize(lookup(items, categories, ["shelf"]).withColumns(shares).drop("category_appeal"))
 
 
 def _user_tastes(pairs: DataFrame, settings: TasteSettings) -> DataFrame:
     """Each user's `liking` of their shelves, and the `depth` that holds a full shortlist of cold items."""
-    taken = F.count_if(F.col("is_recent") & F.col("is_listed"))
-    shelves = materialize(
-        _on_shelves(pairs)
-        .groupBy("user_id", "shelf")
-        .agg(_exact_sum("interest").alias("shelf_interest"), (taken + settings.shortlist).alias("depth"))
+    points, taken = F.sum("points").alias("points"), F.count_if(F.col("is_recent") & F.col("is_listed"))
+    shelves = materialize(pairs.groupBy("user_id", "shelf").agg(points, taken.alias("taken")))
+    user_interest = _as_interest(F.sum("points")).alias("user_interest")
+    users = materialize(shelves.groupBy("user_id").agg(user_interest, F.sum("taken").alias("taken")))
+    categories = lookup(shelves, users.drop("taken"), ["user_id"])
+    tastes = union_all(
+        categories.withColumn("liking", _as_interest(F.col("points")) / F.col("user_interest")),
+        users.withColumns({"shelf": F.lit(WHOLE_SHOP), "liking": F.lit(0.0)}),
     )
-    is_shop = F.col("shelf") == WHOLE_SHOP
-    users = shelves.where(is_shop).select("user_id", F.col("shelf_interest").alias("user_interest"))
-    liking = F.when(is_shop, 0.0).otherwise(F.col("shelf_interest") / F.col("user_interest"))
-    return lookup(shelves, users, ["user_id"]).withColumn("liking", liking).drop("shelf_interest")
+    return materialize(tastes.withColumn("depth", F.col("taken") + settings.shortlist).drop("points", "taken"))
 
 
 def _ranked_shelves(items: DataFrame) -> DataFrame:
     order = [F.desc("appeal"), "item_id"]
-    sliced = slice_by_range(_on_shelves(items.where("is_listed")), ["shelf"], order)
+    on_shelves = items.where("is_listed").withColumn("shelf", F.explode(F.array("shelf", F.lit(WHOLE_SHOP))))
+    sliced = slice_by_range(on_shelves, ["shelf"], order)
     return number_rows(sliced, ["shelf"], order, "rank").select("shelf", "rank", "item_id", "in_category", "in_shop")
 
 
-def _learn(log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings) -> tuple[DataFrame, ...]:
-    """What the events before `day` say about items, about pairs and about users' tastes."""
-    interest = materialize(_pair_interest(log, day, settings))
-    items = materialize(_item_appeal(interest, catalog))
-    pairs = materialize(lookup(interest, items, ["item_id"]))
-    return items, pairs, materialize(_user_tastes(pairs, settings))
+@dataclass(frozen=True)
+class _Options:
+    """What shortlists are drawn from: users' own listed items, `dormant` or `recent`, and their shelves.
 
+    Nearly all users get no further than the first `front_ranks` of a shelf, so that `front` is looked up by itself
+    and can be broadcast however large the `back` is.
+    """
 
-def _options(log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings) -> DataFrame:
-    """Each user's own listed items and the top of their shelves, with what was learnt about both sides."""
-    items, pairs, tastes = _learn(log, catalog, target_day, settings)
-    shelves = materialize(_ranked_shelves(items))
-    return union_all(
-        lookup(pairs.where("is_listed").withColumnRenamed("category", "shelf"), tastes, ["user_id", "shelf"]),
-        lookup(repeat_rows(tastes, "depth", "rank"), shelves, ["shelf", "rank"]),
+    dormant: DataFrame
+    recent: DataFrame
+    tastes: DataFrame
+    front_ranks: int
+    front: Dimension
+    back: Dimension
+
+    def items_at_rank(self, rows: DataFrame) -> DataFrame:
+        in_front = F.col("rank") <= self.front_ranks
+        return union_all(self.front.join(rows.where(in_front), "inner"), self.back.join(rows.where(~in_front), "inner"))
+
+
+def _options(interest: DataFrame, catalog: DataFrame, settings: TasteSettings) -> _Options:
+    items = _item_appeal(interest, catalog)
+    pairs = materialize(lookup(interest.drop("item_category"), items.drop("appeal"), ["item_id"]))
+    tastes, shelves = _user_tastes(pairs, settings), materialize(_ranked_shelves(items))
+    front_ranks = 2 * settings.shortlist
+    return _Options(
+        dormant=lookup(pairs.where("is_listed AND NOT is_recent"), tastes.drop("depth"), ["user_id", "shelf"]),
+        recent=pairs.where("is_listed AND is_recent").select(*PAIR, "is_recent"),
+        tastes=tastes,
+        front_ranks=front_ranks,
+        front=Dimension.of(materialize(shelves.where(F.col("rank") <= front_ranks)), ["shelf", "rank"]),
+        back=Dimension.of(shelves.where(F.col("rank") > front_ranks), ["shelf", "rank"]),
     )
 
 
@@ -140,21 +179,24 @@ def _probability(habit: Column | float, taste: Column | float, popularity: Colum
     )
 
 
-def fit_weights(log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES) -> TasteSettings:
+def fit_weights(
+    log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES, history: DataFrame | None = None
+) -> TasteSettings:
     """The settings with the weights under which the cold purchases of the `fit_days` before `day` are likeliest.
 
     Those purchases are judged by what was known before them, and nothing from `day` on is used. All weights on a
     grid are tried in one pass. One imagined purchase per source keeps them equal when there are no real ones.
+    Given the day's `pair_history`, the log is not read again.
     """
-    days = days_before(day, settings.fit_days)
-    items, pairs, tastes = _learn(log, catalog, days[0], settings)
-    bought = materialize(count_log(log, catalog, days).where(F.col("type_4") > 0).select(PAIR).distinct())
-    cold = bought.join(pairs.select(*PAIR, "interest", "is_recent"), PAIR, "left").where("is_recent IS NOT TRUE")
-    on_shelves = lookup(materialize(cold), items.withColumnRenamed("category", "shelf"), ["item_id"])
+    interest, cold = _split_history(history or pair_history(log, day, settings), "fit_")
+    items = _item_appeal(interest, catalog)
+    bought = materialize(lookup(materialize(cold), items.where("is_listed"), ["item_id"]))
+    of_buyers = materialize(lookup(interest, bought, ["user_id"], "left_semi", few_match=True))
+    tastes = _user_tastes(lookup(of_buyers, items.select("item_id", "shelf", "is_listed"), ["item_id"]), settings)
     steps = [(a, b, WEIGHT_STEPS - a - b) for a in range(1, WEIGHT_STEPS) for b in range(1, WEIGHT_STEPS - a)]
     grid = [[step / WEIGHT_STEPS for step in mix] for mix in steps]
     likelihoods = dict(
-        lookup(on_shelves, tastes, ["user_id", "shelf"], "left")
+        lookup(bought, tastes, ["user_id", "shelf"], "left")
         .select("*", F.posexplode(F.lit(grid)).alias("trial", "mix"))
         .groupBy("trial")
         .agg(F.sum(F.log(_probability(*[F.col("mix")[place] for place in range(len(SOURCES))]))))
@@ -164,45 +206,78 @@ def fit_weights(log: DataFrame, catalog: DataFrame, day: date, settings: TasteSe
     return replace(settings, **dict(zip(SOURCES, grid[merits.index(max(merits))])))
 
 
-def _shortlist(options: DataFrame, settings: TasteSettings) -> DataFrame:
-    score = _probability(settings.habit, settings.taste, settings.popularity)
+def _contenders(options: _Options, settings: TasteSettings) -> DataFrame:
+    """The scored pairs that reach their user's `bar`, a score that a full shortlist of cold items is known to reach.
+
+    The user's best dormant items are such a list, and so is any one shelf down to its `depth`.
+    """
+    score = _probability(settings.habit, settings.taste, settings.popularity).alias("score")
+    own = materialize(_best(options.dormant.select(*PAIR, score, "is_recent"), settings))
+    tastes = options.tastes.withColumn("interest", F.lit(None).cast("double"))
+    last_places = union_all(
+        own.where(F.col("place") == settings.shortlist).select("user_id", "score"),
+        options.items_at_rank(tastes.withColumn("rank", F.col("depth"))).select("user_id", score),
+    )
+    bars = materialize(last_places.groupBy("user_id").agg(F.max("score").alias("bar")))
+    reaches_bar = F.col("bar").isNull() | (score >= F.col("bar"))
+    tops = options.front.join(lookup(tastes, bars, ["user_id"], "left").withColumn("rank", F.lit(1)), "inner")
+    promising = materialize(tops.where(reaches_bar).select(*tastes.columns, "bar"))
+    offered = options.items_at_rank(repeat_rows(promising, "depth", "rank")).where(reaches_bar)
+    return union_all(own.drop("place"), offered.select(*PAIR, score))
+
+
+def _best(scored: DataFrame, settings: TasteSettings) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
-    seen_before = F.col("is_recent").isNotNull().alias("seen_before")
+    return scored.withColumn("place", place).where(F.col("place") <= settings.shortlist)
+
+
+def _shortlist(options: _Options, settings: TasteSettings) -> DataFrame:
     # A pair found in several ways lacks some terms in some of them, so its highest score is the whole one.
-    return (
-        options.groupBy(PAIR)
-        .agg(F.max(score).alias("score"), F.bool_or("is_recent").alias("is_recent"))
+    cold = (
+        union_all(_contenders(options, settings), options.recent)
+        .groupBy(PAIR)
+        .agg(F.max("score").alias("score"), F.bool_or("is_recent").alias("is_recent"))
         .where(~F.col("is_recent").eqNullSafe(True))
-        .select("user_id", place.alias("place"), "item_id", "score", seen_before)
-        .where(F.col("place") <= settings.shortlist)
     )
+    seen_before = F.col("is_recent").isNotNull().alias("seen_before")
+    return _best(cold, settings).select("user_id", "place", "item_id", "score", seen_before)
 
 
 def cold_pair_candidates(
-    log: DataFrame, catalog: DataFrame, target_day: date, settings: TasteSettings = TASTES
+    log: DataFrame,
+    catalog: DataFrame,
+    target_day: date,
+    settings: TasteSettings = TASTES,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's best listed items without an event in the lookback, by `place`, with their `score`.
 
     The log needs `item_category`. Unlisted items are never proposed, but they do reveal tastes.
-    `seen_before` tells a dormant pair from one the user has never touched.
+    `seen_before` tells a dormant pair from one the user has never touched. `history` is as in `fit_weights`.
     """
-    return _shortlist(_options(log, catalog, target_day, settings), settings)
+    interest, _ = _split_history(history or pair_history(log, target_day, settings))
+    return _shortlist(_options(interest, catalog, settings), settings)
 
 
 def backtest_cold_candidates(
-    log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES
+    log: DataFrame, catalog: DataFrame, day: date, settings: TasteSettings = TASTES, history: DataFrame | None = None
 ) -> DataFrame:
     """How many of a day's cold purchases the shortlists made before it hold, up to each `place`.
 
-    The `model` "tastes" stands beside "popularity", which proposes the same items to everyone.
+    The `model` "tastes" stands beside "popularity", which proposes the same items to everyone. `history` is as in
+    `fit_weights`.
     """
-    options = materialize(_options(log, catalog, day, settings))
-    models = {"tastes": settings, "popularity": replace(settings, habit=0.0, taste=0.0, popularity=1.0)}
-    proposed = union_all(*[_shortlist(options, mix).withColumn("model", F.lit(name)) for name, mix in models.items()])
-
-    daily = count_log(log, catalog, example_days([day], settings.lookback))
-    on_day = select_days(rolling_activity(daily, settings.lookback), [day], "label_day")
-    cold = materialize(on_day.where(~F.col("is_candidate") & (F.col("label") == 1)).select(*PAIR, "label"))
+    interest, bought = _split_history(history or pair_history(log, day, settings))
+    options = _options(interest, catalog, settings)
+    # By popularity alone, nothing beats the top of the whole shop.
+    whole_shop = options.tastes.where(F.col("shelf") == WHOLE_SHOP)
+    best_sellers = replace(options, dormant=options.dormant.limit(0), tastes=materialize(whole_shop))
+    shortlists = {
+        "tastes": _shortlist(options, settings),
+        "popularity": _shortlist(best_sellers, replace(settings, habit=0.0, taste=0.0, popularity=1.0)),
+    }
+    proposed = union_all(*[shortlist.withColumn("model", F.lit(name)) for name, shortlist in shortlists.items()])
+    cold = materialize(restrict_to_catalog(materialize(bought.select(*PAIR, F.lit(1.0).alias("label"))), catalog))
 
     up_to_place = Window.partitionBy("model").orderBy("place")
     return (

@@ -18,6 +18,10 @@ R = TypeVar("R")
 
 MAX_CONCURRENT_JOBS = 12
 
+ROWS_PER_TASK_SETTING = "spark.cartcast.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+ROWS_WORTH_A_TASK = 20_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -78,6 +82,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Count `rows`, and return how many tasks keep the cores busy with at most `spark.cartcast.rowsPerTask` each.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take in an aggregation.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(-(-n_rows // limit), min(spark.sparkContext.defaultParallelism, n_rows // ROWS_WORTH_A_TASK + 1))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few local rows. It travels through Arrow, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
+from cartcast.models import tastes
 from cartcast.models.boosting import PurchaseModel, fit_model
 from cartcast.models.encoding import assemble_features, index_features, index_labels
 from cartcast.models.tally import OneClassError, tally_examples, weighted_rows
@@ -224,3 +225,19 @@ def test_weights_follow_earlier_purchases_and_ignore_the_measured_day(spark, ste
     log = visits(1, "2014-12-01 10", 0) + visits(4, "2014-12-16 10", step) + visits(4, "2014-12-18 10", 3)
     table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint")
     assert getattr(fit_weights(table, listing(spark, *range(40)), december(18)), source) == 0.9
+
+
+def test_shelves_that_cannot_reach_a_shortlist_are_not_expanded(spark, monkeypatch):
+    # Each of twelve users has one dormant item in each of 15 categories.
+    log = [(item % 12, item, 1 + item // 12 % 4, "2014-12-01 10", item // 12) for item in range(180)]
+    table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint")
+    sizes, unite = [], tastes.union_all
+
+    def counting(*tables):
+        sizes.append(unite(*tables).count())
+        return unite(*tables)
+
+    monkeypatch.setattr(tastes, "union_all", counting)
+    proposed = cold_pair_candidates(table, listing(spark, *range(180)), december(19))
+    assert proposed.where("seen_before").count() == proposed.count() == 120
+    assert max(sizes) <= 2 * len(log)
