@@ -96,3 +96,7 @@ def test_the_backfill_holds_neither_windows_nor_features_in_memory(spark, day_ro
 
 def test_the_cap_report_counts_windows_without_holding_them(day_rows):
     assert not holds_every_window(plan_of(backtests.repeat_cap_impact(day_rows)))
+
+
+def test_the_threshold_sweep_counts_windows_without_holding_them(day_rows):
+    assert not holds_every_window(plan_of(backtests.intent_threshold_sweep(day_rows)))
