@@ -165,24 +165,30 @@ def backtest_history_model(
     return scores
 
 
-def _fit_tastes(log: DataFrame, catalog: DataFrame, day: date, output_dir: str) -> tastes.TasteSettings:
-    settings = tastes.fit_weights(log, catalog, day)
+def _fit_tastes(
+    log: DataFrame, catalog: DataFrame, day: date, output_dir: str
+) -> tuple[tastes.TasteSettings, DataFrame]:
+    """The fitted settings, and the history they were learnt from."""
+    history = tastes.pair_history(log, day)
+    settings = tastes.fit_weights(log, catalog, day, history=history)
     weights = [(name, getattr(settings, name)) for name in tastes.SOURCES]
     table = small_table(log.sparkSession, weights, "source string, weight double")
     write_table(table.coalesce(1), f"{output_dir}/taste_weights")
-    return settings
+    return settings, history
 
 
 def propose_cold_pairs(log: DataFrame, catalog: DataFrame, target_day: date, output_dir: str) -> DataFrame:
     """Learn `taste_weights` from the days before `target_day`, and write each user's shortlist to `cold_pairs`."""
-    settings = _fit_tastes(log, catalog, target_day, output_dir)
-    return write_table(tastes.cold_pair_candidates(log, catalog, target_day, settings), f"{output_dir}/cold_pairs")
+    settings, history = _fit_tastes(log, catalog, target_day, output_dir)
+    shortlists = tastes.cold_pair_candidates(log, catalog, target_day, settings, history)
+    return write_table(shortlists, f"{output_dir}/cold_pairs")
 
 
 def backtest_cold_pairs(log: DataFrame, catalog: DataFrame, test_day: date, output_dir: str) -> DataFrame:
     """Learn `taste_weights` from the days before `test_day`, and grade that day's shortlists in `cold_recall`."""
-    settings = _fit_tastes(log, catalog, test_day, output_dir)
-    return write_table(tastes.backtest_cold_candidates(log, catalog, test_day, settings), f"{output_dir}/cold_recall")
+    settings, history = _fit_tastes(log, catalog, test_day, output_dir)
+    recall = tastes.backtest_cold_candidates(log, catalog, test_day, settings, history)
+    return write_table(recall, f"{output_dir}/cold_recall")
 
 
 def score_logistic_baseline(train: DataFrame, test: DataFrame, output_dir: str, penalty: float = PENALTY) -> DataFrame:

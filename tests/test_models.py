@@ -16,14 +16,14 @@ from cartcast.models.tastes import TasteSettings, backtest_cold_candidates, cold
 from cartcast.models.validation import boosting_curve, cross_validate, feature_importance
 from cartcast.operators.examples import with_features
 from cartcast.operators.metrics import positive_class_metrics
-from cartcast.plans.experiments import score_logistic_baseline
+from cartcast.plans.experiments import backtest_cold_pairs, propose_cold_pairs, score_logistic_baseline
 from cartcast.queries.predictions import logistic_baseline
 from cartcast.queries.season import sample_examples
 from cartcast.schema import ACTION_DDL, COUNTS, FEATURES, ddl
 from cartcast.session import small_table
 from cartcast.settings import COUNT_TREES, Boosting, FeatureWeights
 from tests.awkward_shop import AwkwardShop
-from tests.support import data_dir, december, listing, rows
+from tests.support import data_dir, december, listing, rows, stored_plans
 
 FEW_TREES = Boosting(trees=3, depth=2)
 FEW_COUNT_TREES = replace(COUNT_TREES, trees=3, depth=2)
@@ -241,3 +241,12 @@ def test_shelves_that_cannot_reach_a_shortlist_are_not_expanded(spark, monkeypat
     proposed = cold_pair_candidates(table, listing(spark, *range(180)), december(19))
     assert proposed.where("seen_before").count() == proposed.count() == 120
     assert max(sizes) <= 2 * len(log)
+
+
+@pytest.mark.parametrize("job", [propose_cold_pairs, backtest_cold_pairs])
+def test_fitting_and_proposing_share_one_pass_over_the_log(spark, output_dir, job):
+    log = [(1, 10, 1, "2014-12-01 10", 1), (1, 10, 4, "2014-12-17 10", 1), (2, 11, 1, "2014-12-02 10", 1)]
+    table = small_table(spark, log, f"{ACTION_DDL}, item_category bigint").repartition(2)
+    with stored_plans(spark) as plans:
+        assert not job(table, listing(spark, 10, 11), december(19), output_dir).isEmpty()
+    assert sum("behavior_type" in plan for plan in plans) == 1
