@@ -91,10 +91,18 @@ class Dimension:
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the table and few others, without a shuffle, if a Bloom filter can be broadcast."""
+        return self._bloom_join(rows, "left_semi")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key is surely not, without a shuffle."""
+        join = self.join if self.is_small else self._bloom_join
+        return join(rows, "left_semi"), join(rows, "left_anti")
+
+    def _bloom_join(self, rows: DataFrame, how: str) -> DataFrame:
         fewest, most = BLOOM_KEYS_PER_CELL
         n_cells = min(self.n_rows // fewest + 1, self._limit // BLOOM_CELL_BYTES)
         if self.n_rows >= most * n_cells:
-            return rows
+            return rows if how == "left_semi" else rows.limit(0)
         hashed = F.xxhash64(*self.keys)
         cell = F.pmod(F.shiftright(hashed, 18), F.lit(n_cells))
         first, second, third = (
@@ -104,7 +112,7 @@ class Dimension:
         bits = first.bitwiseOR(second).bitwiseOR(third)
         cells = self.table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
         are_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(cells), are_set, "left_semi")
+        return rows.join(F.broadcast(cells), are_set, how)
 
     def _salted_join(self, salted_rows: DataFrame, table: DataFrame, salts: Column, how: str) -> DataFrame:
         copies = table.select(*self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.features import event_total
 from cartcast.operators.catalog import membership_changes
-from cartcast.operators.counts import count_log, daily_masks, distinct_days, merge_masks
+from cartcast.operators.counts import count_log, daily_masks, distinct_days, merge_masks, select_days
 from cartcast.operators.deliveries import split_by_receipt
 from cartcast.operators.events import summarize_events, valid_events
 from cartcast.operators.joins import Dimension
@@ -19,6 +19,8 @@ from cartcast.session import concurrently, materialize
 from cartcast.sources.day_table import DayTable
 from cartcast.sources.digests import catalog_digest, event_digests
 
+BUSY_DAY_SHARE = 0.1
+
 
 class DailyStore:
     """The table `daily_counts` in `output_dir`: type_1..type_4 per day and pair, one folder per day.
@@ -75,7 +77,17 @@ class DailyStore:
         """Take in new, late or resent actions, rewriting only their days. Merging again changes nothing."""
         self._require_whole_log()
         arrived = materialize(_as_delivered(summarize_events(actions, catalog, daily_masks)))
-        self.table.update_days(distinct_days(arrived), lambda stored: _merged(stored, arrived))
+        sizes = dict(arrived.groupBy("time_day").count().collect())
+        # Most actions fall on a few days, which are merged whole. The others are few enough to be looked up.
+        busy = [day for day, size in sizes.items() if size > BUSY_DAY_SHARE * sum(sizes.values())]
+        quiet = [day for day in sizes if day not in busy]
+        stragglers = Dimension.of(select_days(arrived, quiet).select(DAY_PAIR), DAY_PAIR)
+
+        def take_in(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            touched, untouched = stragglers.split(select_days(stored, quiet))
+            return untouched, _merged(select_days(stored, busy).unionByName(touched), arrived)
+
+        self.table.amend_days(sorted(sizes), take_in)
 
     def merge_feed(self, feed: DataFrame, catalog: DataFrame, batches: int = 3) -> None:
         """Merge deliveries in batches by time of receipt. After a stop, run it again."""

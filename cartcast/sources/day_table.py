@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.counts import distinct_days, select_days
-from cartcast.session import small_table
+from cartcast.session import session_settings, small_table
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform, replacing_writer
 
@@ -16,6 +16,9 @@ DAYS_TO_PUBLISH = "days_to_publish"
 SOURCES_FILE = "_sources.json"
 UNKNOWN_SOURCE = "unknown"
 
+# A task that copies stored files sees few days. With a file open for each, it need not sort its rows by day.
+COPYING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -96,6 +99,15 @@ class DayTable:
         self.recover()
         self.replace_days(change(self.read(days)), days)
 
+    def amend_days(self, days: Sequence[date], change: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> None:
+        """Like `update_days`, but `change` returns the stored rows that it keeps apart from those that it makes.
+
+        The kept rows go from file to file without a shuffle.
+        """
+        self.recover()
+        kept, made = map(self._conform, change(self.read(days)))
+        self._replace(kept.union(self._by_day(made, days)), days)
+
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert `rows` in place of stored rows with the same keys. Materialize them if they are costly."""
         rows = self._conform(rows)
@@ -122,7 +134,7 @@ class DayTable:
         if set(days).isdisjoint(self.days()):
             self._write_days(rows, days)
             return
-        with self._staging.temporary_child("attempt=") as staged:
+        with self._staging.temporary_child("attempt=") as staged, session_settings(self.spark, COPYING):
             rows.write.parquet((staged / "rows").path, partitionBy=self.day_column)
             staged.write_text(DAYS_TO_PUBLISH, " ".join(day.isoformat() for day in days))
             staged.mark_finished()

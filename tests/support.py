@@ -103,6 +103,13 @@ def before_first_shuffle(plan: str, scan: str) -> list[str]:
     return steps
 
 
+def unshuffled(plan: str, scan: str) -> list[list[str]]:
+    """`before_first_shuffle` for each time that the plan has the scan."""
+    parts = plan.split(scan)
+    marked = [scan.join(parts[:place]) + "<scan>" + scan.join(parts[place:]) for place in range(1, len(parts))]
+    return [before_first_shuffle(each, "<scan>") for each in marked]
+
+
 def actions(spark: SparkSession, *records: tuple) -> DataFrame:
     """A log of (user_id, item_id, behavior_type, event_time)."""
     return small_table(spark, records, ACTION_DDL)

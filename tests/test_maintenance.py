@@ -6,15 +6,16 @@ import pytest
 
 from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import catalog_events
+from cartcast.operators.joins import BROADCAST_BYTES_SETTING
 from cartcast.operators.windows import rolling_totals
 from cartcast.plans.corrections import merge_catalog_updates, relabel_examples
 from cartcast.plans.daily_store import DailyStore
 from cartcast.plans.prepare import backfill_training_table, write_experiment_tables
 from cartcast.schema import ACTION, COUNTS, DELIVERY_DDL, PAIR
-from cartcast.session import small_table
+from cartcast.session import session_settings, small_table
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import TABLES
-from tests.support import Stop, actions, data_files, december, listing, rows, stopping
+from tests.support import Stop, actions, data_files, december, listing, rows, stopping, stored_plans, unshuffled
 
 LOG = [
     (1, 10, 1, "2014-12-14 09"),
@@ -131,6 +132,23 @@ def test_merging_the_feed_equals_counting_everything_at_once(store, log, feed, c
     assert data_files(f"{output_dir}/daily_counts/time_day=2014-12-14") == untouched
 
 
+def planning_with(spark, broadcast_bytes):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    return session_settings(spark, {**plain, BROADCAST_BYTES_SETTING: str(broadcast_bytes)})
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 24, 10_000], ids=["no_broadcast", "bloom_filter", "broadcast"])
+def test_a_few_late_actions_do_not_shuffle_their_whole_days(spark, store, log, catalog, broadcast_bytes):
+    late = [(1, 10, 3, "2014-12-16 09"), (1, 10, 3, "2014-12-16 10"), (7, 20, 1, "2014-12-15 10")]
+    arrived = actions(spark, *late, *[(user, 10, 1, "2014-12-14 11") for user in range(40)])
+    with planning_with(spark, broadcast_bytes), stored_plans(spark) as plans:
+        store.merge(arrived, catalog)
+    [plan] = [plan for plan in plans if "daily_counts/time_day=" in plan]
+    copied = [steps for steps in unshuffled(plan, "FileScan") if "AdaptiveSparkPlan" in " ".join(steps)]
+    assert len(copied) == bool(broadcast_bytes)
+    assert rows(store.counts()) == counted(log.union(arrived), catalog)
+
+
 def test_a_merge_that_was_stopped_reaches_the_same_state(spark, store, log, feed, catalog, output_dir):
     with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("2014-12-17")):
         store.merge_feed(feed, catalog)
