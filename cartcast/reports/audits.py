@@ -14,7 +14,7 @@ from cartcast.operators.events import rejection_reason
 from cartcast.operators.frames import union_all
 from cartcast.operators.prepared import OWN_NAMES
 from cartcast.schema import COUNTS, DAY_PAIR, EVENT, PAIR
-from cartcast.session import materialize
+from cartcast.session import materialize, partitions_for
 from cartcast.settings import LOOKBACK, TRAINING_CAP
 
 
@@ -57,11 +57,14 @@ def _pair_histories(log: DataFrame, label_day: date, lookback: int) -> DataFrame
         .groupBy(DAY_PAIR)
         .agg(F.count("*").alias("rows"), *behavior_masks())
         .withColumns(mask_counts())
+        .select(*DAY_PAIR, "rows", event_total().alias("events"), "type_4")
     )
     day, purchases = F.col("time_day"), F.col("type_4")
-    return daily.groupBy(PAIR).agg(
+    # A pair's days lie in different tasks, so totalling them before the shuffle would only hold every row twice.
+    by_pair = daily.repartition(partitions_for(log), *PAIR)
+    return by_pair.groupBy(PAIR).agg(
         F.sum("rows").alias("rows"),
-        F.sum(event_total()).alias("events"),
+        F.sum("events").alias("events"),
         F.count("*").alias("days"),
         F.sum(F.when(day.isin(days_before(label_day, lookback)), purchases)).alias("window_purchases"),
         F.sum(F.when(day == label_day, purchases)).alias("label_purchases"),

@@ -13,9 +13,10 @@ from cartcast.plans.prepare import backfill_training_table
 from cartcast.queries import actions, audits, behavior, counts, windows
 from cartcast.queries.season import LABEL_DAY, TRAINING_DAYS, log_and_catalog, log_events
 from cartcast.reports import backtests
-from cartcast.schema import TOTALS_DDL
-from cartcast.session import session_settings, small_table
-from tests.support import before_first_shuffle, data_dir, december, plan_of, stored_plans
+from cartcast.reports.audits import stage_attrition
+from cartcast.schema import ACTION_DDL, TOTALS_DDL
+from cartcast.session import ROWS_PER_TASK_SETTING, session_settings, small_table
+from tests.support import before_first_shuffle, data_dir, december, listing, plan_of, stored_plans
 
 
 @pytest.fixture
@@ -100,3 +101,11 @@ def test_the_cap_report_counts_windows_without_holding_them(day_rows):
 
 def test_the_threshold_sweep_counts_windows_without_holding_them(day_rows):
     assert not holds_every_window(plan_of(backtests.intent_threshold_sweep(day_rows)))
+
+
+@pytest.mark.parametrize("users", [200, 2000])
+def test_the_attrition_report_totals_a_larger_log_in_more_tasks(spark, users):
+    log = small_table(spark, [(user, 10, 1, "2014-12-16 09") for user in range(users)], ACTION_DDL)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        plan = plan_of(stage_attrition(log, listing(spark, 10), LABEL_DAY))
+    assert re.findall(r"hashpartitioning\(user_id#\w+, item_id#\w+, (\d+)\)", plan) == [str(users // 100)]
