@@ -107,20 +107,30 @@ class DailyStore:
         if deliveries is None and self._has_feed_events():
             raise ValueError(f"{self.table.folder.path} has taken in the feed, so restating needs its deliveries")
         items = Dimension.of(materialize(membership_changes(old_catalog, updates)), ["item_id"])
+        item_ids = Dimension.of(items.table.select("item_id"), ["item_id"])
         is_insert = F.col("change_kind") == "insert"
 
         def masks_of_items(actions: DataFrame) -> DataFrame:
-            return daily_masks(items.join(valid_events(actions.select(ACTION)), "left_semi"))
+            concerned, _ = item_ids.split(valid_events(actions.select(ACTION)))
+            return daily_masks(concerned)
 
         daily = _as_logged(masks_of_items(log))
         if deliveries is not None:
             daily = _merged(daily, _as_delivered(masks_of_items(deliveries)))
-        changes = materialize(items.join(daily, "inner"))
+        changes = materialize(items.join(daily if items.is_small else materialize(daily), "inner"))
         inserts = changes.where(is_insert).drop("change_kind")
-        days = distinct_days(items.join(self.table.read(), "left_semi").unionByName(inserts))
-        self.table.update_days(days, lambda stored: items.join(stored, "left_anti").unionByName(inserts))
+        concerned, _ = item_ids.split(self.table.read().select("time_day", "item_id"))
+        # An item has one row per day here, so none is hot.
+        outdated = concerned.distinct().join(item_ids.table, "item_id")
+        days = distinct_days(outdated.select("time_day").union(inserts.select("time_day")))
 
-        staying = items.join(old_catalog.select("item_id"), "left_anti")
+        def exchange_items(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            touched, untouched = item_ids.split(stored)
+            return untouched, item_ids.join(touched, "left_anti").unionByName(inserts)
+
+        self.table.amend_days(days, exchange_items)
+
+        staying = item_ids.join(old_catalog.select("item_id"), "left_anti")
         old, new = map(catalog_digest, (old_catalog, staying.union(items.table.where(is_insert).select("item_id"))))
         self.table.record_sources({day: source.replace(old, new) for day, source in self.table.sources().items()})
         return changes.select(*DAY_PAIR, *COUNTS, "change_kind")

@@ -165,6 +165,19 @@ def test_restating_equals_a_rebuild_with_the_new_catalogue(spark, store, log, ca
         assert rows(store.counts()) == counted(log, listing(spark, 10, 30))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 24], ids=["no_broadcast", "bloom_filter"])
+def test_restating_many_items_shuffles_counts_and_not_the_log(spark, store, log, catalog, tmp_path, broadcast_bytes):
+    log.write.parquet(f"{tmp_path}/raw_log")
+    changes = updates(spark, (1, 20, "remove", 19), (2, 30, "add", 19))
+    with planning_with(spark, broadcast_bytes), stored_plans(spark) as plans:
+        restated = store.restate(spark.read.parquet(f"{tmp_path}/raw_log"), catalog, changes)
+    [steps] = [steps for plan in plans for steps in unshuffled(plan, "/raw_log")]
+    assert steps[-1].startswith("HashAggregate")
+    assert any("_bits" in step for step in steps) == bool(broadcast_bytes)
+    assert rows(restated, "item_id", "change_kind") == [(20, "delete"), (30, "insert")]
+    assert rows(store.counts()) == counted(log, listing(spark, 10, 30))
+
+
 def test_restating_after_a_merge_equals_a_rebuild_from_log_and_feed(spark, log, feed, catalog, output_dir):
     store, old_catalog, joining = DailyStore(spark, output_dir), listing(spark, 10), updates(spark, (1, 20, "add", 19))
     store.rebuild(log, old_catalog)
