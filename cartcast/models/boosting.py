@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cartcast.models.encoding import assemble_features, category_indexer, label_indexer
 from cartcast.models.tally import weighted_rows
 from cartcast.operators.examples import with_features
+from cartcast.operators.joins import lookup
 from cartcast.schema import COUNTS, FEATURES
+from cartcast.session import materialize
 from cartcast.settings import SMALL_TREES, Boosting, FeatureWeights
 from cartcast.sources.folders import Folder
 
@@ -44,6 +46,12 @@ class PurchaseModel:
         prediction = (F.col("probability") > CUTOFF).cast("double")
         return scored.select(*totals.columns, probability).withColumn("prediction", prediction)
 
+    def score_by_counts(self, totals: DataFrame) -> DataFrame:
+        """`score` for a model whose inputs all follow from the counts. Each combination passes the trees once."""
+        totals = materialize(totals)
+        scores = materialize(self.score(totals.select(COUNTS).distinct()))
+        return lookup(totals, scores, COUNTS).select(*totals.columns, "probability", "prediction")
+
     def loss_by_tree(self, tally: DataFrame) -> list[float]:
         """The mean log loss of a tally after each tree."""
         encoded = PipelineModel(self.pipeline.stages[:-1]).transform(_model_input(tally, self.boosting))

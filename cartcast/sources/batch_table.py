@@ -7,7 +7,7 @@ only, so a restart neither loses nor doubles rows.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.session import small_table
@@ -102,8 +102,9 @@ class KeyedTable:
         snapshot, changes = self._current_batches()
         saved = self.snapshots.read_batches(snapshot)
         versions = saved.withColumn("is_deleted", F.lit(False)).unionByName(self.changes.read_batches(changes))
-        values = [name for name in versions.columns if name not in (*self.keys, "batch_id")]
-        newest = versions.groupBy(*self.keys).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
+        # A key occurs once per batch, so picking versions before the shuffle would remove next to nothing.
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
+        newest = versions.repartition(*self.keys).withColumn("_age", age).where(F.col("_age") == 1)
         return newest.where(~F.col("is_deleted")).select(saved.drop("batch_id").columns)
 
     def _current_batches(self) -> tuple[list[int], list[int]]:

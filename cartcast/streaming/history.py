@@ -5,7 +5,7 @@ known lies in tables by day instead of in expiring state. A micro-batch reads on
 them down to its own keys before anything is shuffled.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,19 @@ def cut_down(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(table, batch, keys, "left_semi", few_match=True)
 
 
-def on_listed_items(batch: DataFrame, catalog: Dimension) -> DataFrame:
-    """The batch's rows on listed items. A large catalogue is scanned for the batch's items, not shuffled."""
+def on_listed_items(
+    batch: DataFrame, catalog: Dimension, summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The batch's rows on listed items, or what `summarize`, which treats each item by itself, makes of them.
+
+    The batch is read once. A catalogue that is larger than the summary is scanned for its items, not shuffled.
+    """
     if catalog.is_small:
-        return catalog.join(batch, "left_semi")
-    return lookup(batch, materialize(cut_down(catalog.table, batch, catalog.keys)), catalog.keys, "left_semi")
+        return summarize(catalog.join(batch, "left_semi"))
+    summary = materialize(summarize(batch))
+    if summary.count() >= catalog.n_rows:
+        return catalog.join(summary, "left_semi")
+    return lookup(summary, materialize(cut_down(catalog.table, summary, catalog.keys)), catalog.keys, "left_semi")
 
 
 def unknown_events(batch: DataFrame, known: DataFrame) -> DataFrame:

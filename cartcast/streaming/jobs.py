@@ -74,7 +74,7 @@ def _keep_view(
             judged, arrival = with_arrival(deliveries, late_after_hours), F.col("arrival")
             writes.append(partial(untimely.write, judged.where(arrival.isin("early", "late"))))
             deliveries = judged.where(arrival == "timely")
-        masks = materialize(daily_masks(on_listed_items(valid_events(deliveries.select(ACTION)), listed)))
+        masks = materialize(on_listed_items(valid_events(deliveries.select(ACTION)), listed, daily_masks))
         days = distinct_days(masks)
         derived = view.derive(history.merged_with(masks, batch_id, days_around(days, range(-reach, reach + 1))))
         changed = select_days(derived, days_around(days, view.offsets), view.day_column)
@@ -105,7 +105,8 @@ def extend_restricted_log(feed: DataFrame, log: DataFrame, catalog: DataFrame, o
     quarantine = BatchTable(spark, f"{output_dir}/feed_quarantine", f"{DELIVERY_DDL}, reason string")
 
     def append(deliveries: DataFrame, batch_id: int) -> None:
-        arrived = materialize(on_listed_items(valid_events(deliveries.select(ACTION)), listed).distinct())
+        valid = valid_events(deliveries.select(ACTION))
+        arrived = materialize(on_listed_items(valid, listed, lambda rows: rows.distinct()))
         days = distinct_days(arrived)
         if missing := logged.unfinished(days):
             logged.replace_days(summarize_events(log, listed.table, lambda rows: rows.distinct(), missing), missing)
@@ -164,7 +165,8 @@ def keep_scores(
     the same one. Every event counts however late, unless `late_after_hours` is given.
     """
     deployment = deploy_model(log, catalog, first_target_day, output_dir, experiment)
-    view = _candidate_view("live_scores", SCORE_DDL, deployment.model.score, deployment.lookback, deployment.cap)
+    score = deployment.model.score_by_counts
+    view = _candidate_view("live_scores", SCORE_DDL, score, deployment.lookback, deployment.cap)
     return _keep_view(feed, catalog, output_dir, view, late_after_hours)
 
 

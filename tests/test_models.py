@@ -250,3 +250,16 @@ def test_fitting_and_proposing_share_one_pass_over_the_log(spark, output_dir, jo
     with stored_plans(spark) as plans:
         assert not job(table, listing(spark, 10, 11), december(19), output_dir).isEmpty()
     assert sum("behavior_type" in plan for plan in plans) == 1
+
+
+def test_equal_counts_pass_the_trees_once(spark, examples, monkeypatch):
+    model, score, scored = fit_model(tally_examples(examples), FEW_TREES), PurchaseModel.score, []
+    expected = rows(model.score(examples))
+
+    def counting(self, table):
+        scored.append(table.count())
+        return score(self, table)
+
+    monkeypatch.setattr(PurchaseModel, "score", counting)
+    assert rows(model.score_by_counts(examples)) == expected
+    assert scored == [len(set(rows(examples, *COUNTS)))] and scored[0] < len(expected)

@@ -188,3 +188,17 @@ def test_invalid_deliveries_are_quarantined_by_a_running_stream(spark, tables, d
         query.stop()
     assert job.table.read().count() == 1
     assert rows(spark.read.parquet(f"{output_dir}/feed_quarantine"), "reason") == [("bad_time",), ("unknown_code",)]
+
+
+@pytest.mark.parametrize("listed_items", [2, 200], ids=["large_batch", "small_batch"])
+def test_a_micro_batch_is_summarized_before_it_meets_a_large_catalogue(
+    spark, deliver, feed_dir, output_dir, listed_items
+):
+    deliver(20, 0, *[(user, item, 1, f"2014-12-19 0{hour}") for user in (1, 2) for item in (1, 999) for hour in (1, 2)])
+    settings = {BROADCAST_BYTES_SETTING: "0", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings), stored_plans(spark) as plans:
+        job = jobs.keep_daily_counts(read_feed(spark, feed_dir), listing(spark, *range(listed_items)), output_dir)
+        job.run()
+    [plan] = [plan for plan in plans if "partial_bit_or" in plan and "event_time" in plan]
+    assert "Join" not in plan
+    assert rows(job.table.read(), *PAIR, "type_1") == [(1, 1, 2), (2, 1, 2)]
