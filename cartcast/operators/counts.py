@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.masks import behavior_masks, mask_counts
-from cartcast.functions.times import is_day_of
+from cartcast.functions.times import is_day_of, is_hour_of
 from cartcast.operators.events import behavior_indicators, summarize_events
+from cartcast.operators.layout import COPIES, PairLayout
 from cartcast.schema import DAY_PAIR, MASKS, PAIR
 
 
@@ -33,15 +34,21 @@ def daily_counts(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per day and pair with type_1..type_4. Without `dedupe`, every repeat counts."""
     if dedupe:
         return daily_masks(events).drop(*MASKS)
-    sums = [F.sum(indicator).alias(name) for name, indicator in behavior_indicators().items()]
+    copies = F.col(COPIES) if COPIES in events.columns else F.lit(1)
+    sums = [F.sum(indicator * copies).alias(name) for name, indicator in behavior_indicators().items()]
     return events.groupBy(*DAY_PAIR).agg(*sums)
 
 
 def count_log(
     log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None, dedupe: bool = True
 ) -> DataFrame:
-    """The `daily_counts` of the log's events on listed items, on `days` if given."""
-    return summarize_events(log, catalog, lambda events: daily_counts(events, dedupe), days)
+    """The `daily_counts` of the log's events on listed items, on `days` if given.
+
+    They are counted and left in the tasks of a `PairLayout`, for which the log is first counted and sampled.
+    """
+    layout = PairLayout.of(log if days is None else log.where(is_hour_of("event_time", days)))
+    daily = summarize_events(log, catalog, lambda events: daily_counts(layout.gather_events(events), dedupe), days)
+    return layout.gather(daily)
 
 
 def select_days(rows: DataFrame, days: Sequence[date], column: str = "time_day") -> DataFrame:

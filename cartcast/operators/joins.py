@@ -137,16 +137,21 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hashed keys that fill more than one shuffle partition, with how many they fill.
+    hot = hot_hashes(rows, keys, shuffle_partitions(rows))
+    return small_table(rows.sparkSession, hot.items(), "_key bigint, _salts int")
+
+
+def hot_hashes(rows: DataFrame, keys: list[str], partitions: int) -> dict[int, int]:
+    """The `xxhash64` of the keys that fill more than one of so many partitions, with how many they fill.
 
     Fewer keys than partitions can do so, which bounds the result. It is estimated from a sample and
-    only steers the layout of the join, never its rows.
+    only steers the layout of a job, never its rows.
     """
-    partitions = shuffle_partitions(rows)
+    if partitions == 1:
+        return {}
     sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
     busiest = sampled.rollup("_key").count().orderBy(F.desc("count")).limit(partitions + 1).collect()
     counts = dict(busiest)
     total = counts.pop(None, 0)
     salts = {key: -(-count * partitions // total) for key, count in counts.items()}
-    hot = [(key, number) for key, number in salts.items() if number > 1]
-    return small_table(rows.sparkSession, hot, "_key bigint, _salts int")
+    return {key: number for key, number in salts.items() if number > 1}
