@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.masks import behavior_masks, mask_counts
 from cartcast.functions.times import is_day_of, is_hour_of
 from cartcast.operators.events import behavior_indicators, summarize_events
-from cartcast.operators.layout import COPIES, PairLayout
+from cartcast.operators.layout import COPIES, SHARD, PairLayout, with_shard
 from cartcast.schema import DAY_PAIR, MASKS, PAIR
 
 
@@ -21,7 +21,7 @@ def timestamp_counts(events: DataFrame) -> DataFrame:
 
 def daily_masks(events: DataFrame, *carried: str) -> DataFrame:
     """One row per day and pair, with its counts and the hour masks they are read from."""
-    return events.groupBy(*DAY_PAIR, *carried).agg(*behavior_masks()).withColumns(mask_counts())
+    return events.groupBy(*with_shard(events, DAY_PAIR), *carried).agg(*behavior_masks()).withColumns(mask_counts())
 
 
 def merge_masks(daily: DataFrame, *extra: Column) -> DataFrame:
@@ -36,19 +36,22 @@ def daily_counts(events: DataFrame, dedupe: bool = True) -> DataFrame:
         return daily_masks(events).drop(*MASKS)
     copies = F.col(COPIES) if COPIES in events.columns else F.lit(1)
     sums = [F.sum(indicator * copies).alias(name) for name, indicator in behavior_indicators().items()]
-    return events.groupBy(*DAY_PAIR).agg(*sums)
+    return events.groupBy(with_shard(events, DAY_PAIR)).agg(*sums)
 
 
 def count_log(
-    log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None, dedupe: bool = True
+    log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None, dedupe: bool = True, sharded: bool = False
 ) -> DataFrame:
     """The `daily_counts` of the log's events on listed items, on `days` if given.
 
     They are counted and left in the tasks of a `PairLayout`, for which the log is first counted and sampled.
+    If `sharded`, they keep its shard column, with which windows over a pair's days need no further shuffle.
     """
     layout = PairLayout.of(log if days is None else log.where(is_hour_of("event_time", days)))
-    daily = summarize_events(log, catalog, lambda events: daily_counts(layout.gather_events(events), dedupe), days)
-    return layout.gather(daily)
+    # Equal ids hash alike only if they have one type.
+    items = catalog.select(F.col("item_id").try_cast(log.select("item_id").schema[0].dataType))
+    daily = summarize_events(log, items, lambda rows: daily_counts(layout.gather_events(rows), dedupe), days, layout)
+    return daily if sharded else daily.drop(SHARD)
 
 
 def select_days(rows: DataFrame, days: Sequence[date], column: str = "time_day") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.times import event_day, is_hour_of, is_hour_text
 from cartcast.operators.joins import Dimension
+from cartcast.operators.layout import PairLayout
 from cartcast.schema import ACTION, CODES, COUNTS, EVENT, PAIR
 
 
@@ -44,18 +45,23 @@ def listed_items(catalog: DataFrame) -> Dimension:
 
 
 def restrict_to_catalog(
-    rows: DataFrame, catalog: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    catalog: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    layout: PairLayout | None = None,
 ) -> DataFrame:
     """The rows whose item is listed, or what `summarize` makes of them. Repeated listings multiply nothing.
 
     `summarize` must treat each item by itself. A small catalogue is broadcast and applied first. A large one meets
-    only the summary, so the rows themselves are never shuffled for the join.
+    only the summary, so the rows themselves are never shuffled for the join. Nor is the summary, if `summarize`
+    leaves it in the tasks and shards of `layout`.
     """
     listed = listed_items(catalog)
     if listed.is_small:
         return summarize(listed.join(rows, "left_semi").select(rows.columns))
     summary = summarize(listed.prefilter(rows))
-    return listed.join(summary, "left_semi", skewed_like=rows).select(summary.columns)
+    joined = layout.restrict(summary, listed) if layout else listed.join(summary, "left_semi", skewed_like=rows)
+    return joined.select(summary.columns)
 
 
 def restricted_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -79,12 +85,14 @@ def summarize_events(
     catalog: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
     days: Sequence[date] | None = None,
+    layout: PairLayout | None = None,
 ) -> DataFrame:
     """What `summarize` makes of the events on listed items, on `days` if given. See `restrict_to_catalog`."""
     actions = log.select(ACTION)
     if days is None:
-        return restrict_to_catalog(valid_events(actions), catalog, summarize)
-    return restrict_to_catalog(_parse_timed_actions(actions.where(is_hour_of("event_time", days))), catalog, summarize)
+        return restrict_to_catalog(valid_events(actions), catalog, summarize, layout)
+    events = _parse_timed_actions(actions.where(is_hour_of("event_time", days)))
+    return restrict_to_catalog(events, catalog, summarize, layout)
 
 
 def catalog_events(log: DataFrame, catalog: DataFrame, days: Sequence[date] | None = None) -> DataFrame:

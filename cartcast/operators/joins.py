@@ -98,6 +98,10 @@ class Dimension:
         join = self.join if self.is_small else self._bloom_join
         return join(rows, "left_semi"), join(rows, "left_anti")
 
+    def shuffled_join_hint(self, partitions: int) -> str:
+        """How to join in so many partitions. Where one of the table's fits in memory, hashing it saves a sort."""
+        return "shuffle_hash" if self.n_bytes <= self._limit * partitions else "merge"
+
     def _bloom_join(self, rows: DataFrame, how: str) -> DataFrame:
         fewest, most = BLOOM_KEYS_PER_CELL
         n_cells = min(self.n_rows // fewest + 1, self._limit // BLOOM_CELL_BYTES)
@@ -116,8 +120,7 @@ class Dimension:
 
     def _salted_join(self, salted_rows: DataFrame, table: DataFrame, salts: Column, how: str) -> DataFrame:
         copies = table.select(*self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-        # Where a partition of the dimension fits in memory, hashing it saves sorting the rows.
-        strategy = "shuffle_hash" if self.n_bytes <= self._limit * shuffle_partitions(table) else "merge"
+        strategy = self.shuffled_join_hint(shuffle_partitions(table))
         return salted_rows.join(copies.hint(strategy), [*self.keys, "_salt"], how).drop("_salt")
 
 

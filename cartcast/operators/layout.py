@@ -2,6 +2,9 @@
 
 Grouping a log as it is scanned takes a hash table that grows with the file split, and Spark sizes later tasks by
 compressed bytes. Here their number follows the log's rows, so a larger log takes more tasks rather than more memory.
+
+Events are dealt by item and shard. Most items are one shard, and a hot one is cut into several by user. One shuffle
+thus serves the join with a large catalogue and every later grouping or window whose keys come from `with_shard`.
 """
 
 from dataclasses import dataclass
@@ -9,11 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.joins import hot_hashes
+from cartcast.operators.joins import Dimension, hot_hashes
 from cartcast.schema import PAIR
-from cartcast.session import partitions_for
+from cartcast.session import partitions_for, shuffle_partitions, small_table
 
 COPIES = "_copies"
+SHARD = "_shard"
+
+# Shards meet in a task by chance, so each must be well below a task's share of the log.
+SHARDS_PER_TASK = 8
+
+
+def with_shard(rows: DataFrame, keys: list[str]) -> list[str]:
+    """`keys`, which include the pair, and the shard if the rows have one. A pair has one shard, so no group is cut."""
+    return [*keys, SHARD] if SHARD in rows.columns else keys
 
 
 @dataclass(frozen=True)
@@ -21,20 +33,19 @@ class PairLayout:
     """How the pairs of one log are dealt to tasks. It steers only where rows go, never a result."""
 
     n_tasks: int
+    hot_items: dict[int, int]
     hot_pairs: list[int]
 
     @classmethod
     def of(cls, log: DataFrame) -> "PairLayout":
         """Count and sample `log`."""
         n_tasks = partitions_for(log)
-        return cls(n_tasks, list(hot_hashes(log, PAIR, n_tasks)))
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """The rows with each pair in one task."""
-        return rows.repartition(self.n_tasks, *PAIR)
+        n_shards = max(n_tasks, shuffle_partitions(log)) * SHARDS_PER_TASK
+        hot_items = hot_hashes(log, ["item_id"], n_shards) if n_tasks > 1 else {}
+        return cls(n_tasks, hot_items, list(hot_hashes(log, PAIR, n_tasks)) if hot_items else [])
 
     def gather_events(self, events: DataFrame) -> DataFrame:
-        """The events with each pair in one task. A row stands for as many as its column `_copies` says.
+        """The events with each pair in one task, and its shard. A row stands for as many as `_copies` says.
 
         A pair has at most 96 events a day, so only repeats can make it fill a task. Those are combined beforehand.
         """
@@ -44,4 +55,19 @@ class PairLayout:
             is_hot = F.xxhash64(*PAIR).isin(self.hot_pairs)
             combined = narrow.where(is_hot).groupBy(narrow.columns).agg(F.count("*").alias(COPIES))
             rows = rows.where(~is_hot).unionByName(combined)
-        return self.gather(rows).withColumn("time_day", F.col("event_hour").cast("date"))
+        shard = F.pmod(F.xxhash64("user_id"), F.col("_shards")).alias(SHARD)
+        gathered = self._deal(self._with_shard_count(rows).select(*rows.columns, shard))
+        return gathered.withColumn("time_day", F.col("event_hour").cast("date"))
+
+    def restrict(self, summary: DataFrame, items: Dimension) -> DataFrame:
+        """The rows of a summary of gathered events whose item is among `items`. Only the items are shuffled."""
+        shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias(SHARD)
+        listed = self._deal(self._with_shard_count(items.table).select("item_id", shard))
+        return summary.join(listed.hint(items.shuffled_join_hint(self.n_tasks)), ["item_id", SHARD], "left_semi")
+
+    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
+        hot = F.broadcast(small_table(rows.sparkSession, self.hot_items.items(), "_key bigint, _shards bigint"))
+        return rows.withColumn("_key", F.xxhash64("item_id")).join(hot, "_key", "left").fillna(1, "_shards")
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_tasks, "item_id", SHARD)

@@ -13,6 +13,7 @@ from cartcast.days import days_before, example_days, window_days
 from cartcast.functions.features import event_total, purchase_label
 from cartcast.functions.masks import distinct_hours
 from cartcast.operators.counts import select_days
+from cartcast.operators.layout import with_shard
 from cartcast.schema import CODES, COUNTS, DAY_PAIR, PAIR, PURCHASE
 from cartcast.settings import LOOKBACK
 
@@ -110,7 +111,7 @@ def rolling_activity(daily: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     pair's days. So only day rows are shuffled and held in memory; a pair has one per day, so none is hot.
     """
     day, age = F.col("time_day"), F.col("age")
-    by_day = Window.partitionBy(PAIR).orderBy("day_number")
+    by_day = Window.partitionBy(with_shard(daily, PAIR)).orderBy("day_number")
     # The label day `ahead` days on sees the rows from `lookback - ahead` days back, so the last frame is the day alone.
     frames = [by_day.rangeBetween(ahead - lookback, 0) for ahead in range(lookback + 1)]
     day_rows = daily.withColumn("day_number", F.unix_date(day)).select(

@@ -92,7 +92,7 @@ SELECT * EXCLUDE (buys) FROM users WHERE NOT buys AND event_count > (SELECT medi
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and lookback: the candidates, the positives, and the purchases no candidate covers."""
-    return backtests.lookback_coverage(log_counts(spark, data_dir))
+    return backtests.lookback_coverage(log_counts(spark, data_dir, sharded=True))
 
 
 LOOKBACK_COVERAGE_SQL = f"""{sql.WITH_EVENTS},
@@ -109,7 +109,7 @@ FROM pairs GROUP BY label_day, lookback"""
 
 def repeat_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs, and how many real buyers, the two repeat-buyer caps remove each day."""
-    return backtests.repeat_cap_impact(log_counts(spark, data_dir))
+    return backtests.repeat_cap_impact(log_counts(spark, data_dir, sharded=True))
 
 
 REPEAT_CAP_IMPACT_SQL = f"""{sql.WITH_EVENTS}
@@ -122,7 +122,7 @@ LEFT JOIN ({sql.examples(sql.EVERY_DAY)}) USING (label_day) GROUP BY label_day,
 
 def intent_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent score as a purchase rule at every threshold, as a baseline for the models."""
-    return backtests.intent_threshold_sweep(log_counts(spark, data_dir))
+    return backtests.intent_threshold_sweep(log_counts(spark, data_dir, sharded=True))
 
 
 INTENT_THRESHOLD_SWEEP_SQL = f"""{sql.WITH_EVENTS},

@@ -38,8 +38,10 @@ def log_summary(
     return summarize_events(*log_and_catalog(spark, data_dir), lambda events: summarize(events, *settings), days)
 
 
-def log_counts(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
-    return count_log(*log_and_catalog(spark, data_dir), days)
+def log_counts(
+    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None, sharded: bool = False
+) -> DataFrame:
+    return count_log(*log_and_catalog(spark, data_dir), days, sharded=sharded)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, samples: Sequence[str] = POOLED_SAMPLES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.features import intent_score
 from cartcast.functions.scores import buy_scores
+from cartcast.operators.layout import with_shard
 from cartcast.operators.windows import rolling_activity
 from cartcast.schema import CART, PAIR, PURCHASE
 from cartcast.settings import LOOKBACK, SCORING_CAP, TRAINING_CAP
@@ -24,7 +25,7 @@ def lookback_coverage(daily: DataFrame, lookbacks: Sequence[int] = (3, 4, 5, 6))
     is enough to count day rows by their gaps to the neighbouring ones, and to spread those few counts.
     """
     day = F.col("time_day")
-    by_day = Window.partitionBy(PAIR).orderBy(day)
+    by_day = Window.partitionBy(with_shard(daily, PAIR)).orderBy(day)
     longest = max(lookbacks)
     gaps = daily.select(
         day,

@@ -2,6 +2,7 @@
 
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +10,13 @@ from cartcast.operators.counts import count_log, daily_counts
 from cartcast.operators.events import catalog_events, valid_events
 from cartcast.operators.joins import BROADCAST_BYTES_SETTING
 from cartcast.operators.layout import PairLayout
-from cartcast.queries import behavior
+from cartcast.queries import behavior, sql_of
 from cartcast.session import ROWS_PER_TASK_SETTING, session_settings
 from cartcast.sources.tables import table_path
-from tests.support import before_first_shuffle, december, plan_of, rows
+from tests.support import assert_same_table, before_first_shuffle, december, plan_of, rows
 
 ROWS_PER_TASK = 2_000
+BACKTESTS = [behavior.intent_threshold_sweep, behavior.repeat_cap_impact, behavior.lookback_coverage]
 
 
 @pytest.fixture(params=[10**6, 2_000, 0], ids=["broadcast", "bloom_filter", "no_broadcast"])
@@ -73,3 +75,32 @@ def test_counts_of_a_skewed_log_equal_a_plain_grouping(spark, catalog, dedupe, d
     counted = rows(count_log(log, catalog, days, dedupe))
     assert counted == rows(daily_counts(catalog_events(log, catalog, days), dedupe))
     assert (max(max(row[3:]) for row in counted) >= 10_000) != dedupe
+
+
+def shuffles_below_the_windows(plan: str) -> int:
+    """How often the log's rows are shuffled between their scan and the first window over them."""
+    above_scan = plan[: plan.index("behavior_log.parquet")].splitlines()
+    steps, depth = [], len(plan)
+    for line in reversed(above_scan):
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            depth = len(line) - len(step)
+            steps.append(step.split()[0])
+    return steps[: steps.index("Window")].count("Exchange")
+
+
+@pytest.mark.parametrize("query", BACKTESTS)
+def test_a_backtest_shuffles_the_log_once_whatever_the_size_of_the_catalogue(spark, catalog, output_dir, query):
+    tables = write_shop(output_dir, made_up_log(spark, 30_000, skewed=True), catalog)
+    result = query(spark, tables)
+    assert shuffles_below_the_windows(plan_of(result)) == 1
+    connection = duckdb.connect()
+    for name in ("behavior_log", "item_catalog"):
+        connection.read_parquet(f"{table_path(tables, name)}/*.parquet").create_view(name)
+    assert_same_table(result.toArrow(), connection.sql(sql_of(query)).to_arrow_table())
+
+
+def test_a_catalogue_of_narrower_ids_meets_every_shard_of_a_hot_item(spark, catalog):
+    log = made_up_log(spark, 10_000, skewed=True)
+    narrower = catalog.select(F.col("item_id").cast("int"))
+    assert count_log(log, narrower).count() == daily_counts(valid_events(log.where("item_id % 2 = 0"))).count()
