@@ -52,6 +52,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session that has `settings`. Jobs that run beside them see no change."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.counts import distinct_days, select_days
-from cartcast.session import session_settings, small_table
+from cartcast.session import small_table, with_settings
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import conform, replacing_writer
 
@@ -17,6 +17,7 @@ SOURCES_FILE = "_sources.json"
 UNKNOWN_SOURCE = "unknown"
 
 # A task that copies stored files sees few days. With a file open for each, it need not sort its rows by day.
+# Spark reads this when it plans a write and again when it runs it, so it must not change in a shared session.
 COPYING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 Step = Callable[[DataFrame], DataFrame]
@@ -134,8 +135,8 @@ class DayTable:
         if set(days).isdisjoint(self.days()):
             self._write_days(rows, days)
             return
-        with self._staging.temporary_child("attempt=") as staged, session_settings(self.spark, COPYING):
-            rows.write.parquet((staged / "rows").path, partitionBy=self.day_column)
+        with self._staging.temporary_child("attempt=") as staged:
+            with_settings(rows, COPYING).write.parquet((staged / "rows").path, partitionBy=self.day_column)
             staged.write_text(DAYS_TO_PUBLISH, " ".join(day.isoformat() for day in days))
             staged.mark_finished()
             self._publish(staged)
@@ -149,7 +150,7 @@ class DayTable:
         # Spark replaces only the days it has rows for.
         for emptied in set(days).intersection(self.days()).difference(copy.days()):
             replacing_writer(self.read([]).drop(self.day_column)).parquet(self._day_folder(emptied).path)
-        self._write_days(copy.read(), days)
+        self._write_days(with_settings(copy.read(), COPYING), days)
         staged.write_text(DAYS_TO_PUBLISH, "")
 
     def _write_days(self, rows: DataFrame, days: Sequence[date]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.session import small_table
 from cartcast.sources.batch_table import BatchTable, KeyedTable
-from cartcast.sources.day_table import DayTable
+from cartcast.sources.day_table import COPYING, DayTable
 from cartcast.sources.folders import Folder
 from cartcast.sources.tables import checkpoint_stage, create_table_as, sql_over_views, write_table
 from tests.support import Stop, data_files, december, rows, stopping
@@ -47,6 +47,12 @@ def test_an_upsert_replaces_matching_keys_only(spark, table):
     assert rows(table.read([december(2)]), "key", "value") == [(1, 20), (2, 0), (3, 0)]
 
 
+def test_rewriting_a_day_changes_no_setting_under_other_jobs_of_the_session(spark, table):
+    with stopping(Folder, "mark_finished", lambda _: any(spark.conf.get(key, None) for key in COPYING)):
+        table.update_days([december(2)], lambda stored: stored.withColumn("value", F.lit(0)))
+    assert rows(table.read([december(2)]), "key", "value") == [(1, 0), (2, 0)]
+
+
 def test_a_stop_while_staging_changes_nothing(table):
     before = rows(table.read())
     with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: "_staging" in folder.path):
