@@ -12,8 +12,8 @@ from cartcast.functions.features import event_total
 from cartcast.operators.catalog import membership_changes
 from cartcast.operators.counts import count_log, daily_masks, distinct_days, merge_masks, select_days
 from cartcast.operators.deliveries import split_by_receipt
-from cartcast.operators.events import summarize_events, valid_events
-from cartcast.operators.joins import Dimension
+from cartcast.operators.events import restrict_to_catalog, summarize_events, valid_events
+from cartcast.operators.joins import FIELD_BYTES, Dimension
 from cartcast.schema import ACTION, COUNTS, DAY_PAIR, MASKS_DDL, TOTALS_DDL
 from cartcast.session import concurrently, materialize
 from cartcast.sources.day_table import DayTable
@@ -21,6 +21,9 @@ from cartcast.sources.digests import catalog_digest, event_digests
 
 BUSY_DAY_SHARE = 0.1
 
+# A day and pair as `Dimension.of` would measure it: a word for the row and one for each field.
+KEY_BYTES = (1 + len(DAY_PAIR)) * FIELD_BYTES
+
 
 class DailyStore:
     """The table `daily_counts` in `output_dir`: type_1..type_4 per day and pair, one folder per day.
@@ -73,26 +76,18 @@ class DailyStore:
         if days is None:
             self.table.folder.mark_finished()
 
-    def merge(self, actions: DataFrame, catalog: DataFrame) -> None:
-        """Take in new, late or resent actions, rewriting only their days. Merging again changes nothing."""
-        self._require_whole_log()
-        arrived = materialize(_as_delivered(summarize_events(actions, catalog, daily_masks)))
-        sizes = dict(arrived.groupBy("time_day").count().collect())
-        # Most actions fall on a few days, which are merged whole. The others are few enough to be looked up.
-        busy = [day for day, size in sizes.items() if size > BUSY_DAY_SHARE * sum(sizes.values())]
-        quiet = [day for day in sizes if day not in busy]
-        stragglers = Dimension.of(select_days(arrived, quiet).select(DAY_PAIR), DAY_PAIR)
-
-        def take_in(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            touched, untouched = stragglers.split(select_days(stored, quiet))
-            return untouched, _merged(select_days(stored, busy).unionByName(touched), arrived)
+    def merge(self, actions: DataFrame, catalog: DataFrame, batches: int = 1) -> None:
+        """Take in new, late or resent actions, rewriting only their days. Merging again changes nothing.
 
-        self.table.amend_days(sorted(sizes), take_in)
+        Actions that have a `received_at` can be split by it into `batches`, which are stored one after the other.
+        """
+        self._require_whole_log()
+        for masks in _masks_by_batch(actions, catalog, batches):
+            self._merge_batch(_as_delivered(masks))
 
     def merge_feed(self, feed: DataFrame, catalog: DataFrame, batches: int = 3) -> None:
         """Merge deliveries in batches by time of receipt. After a stop, run it again."""
-        for batch in split_by_receipt(feed, batches):
-            self.merge(batch, catalog)
+        self.merge(feed, catalog, batches)
 
     def restate(
         self, log: DataFrame, old_catalog: DataFrame, updates: DataFrame, deliveries: DataFrame | None = None
@@ -135,6 +130,20 @@ class DailyStore:
         self.table.record_sources({day: source.replace(old, new) for day, source in self.table.sources().items()})
         return changes.select(*DAY_PAIR, *COUNTS, "change_kind")
 
+    def _merge_batch(self, arrived: DataFrame) -> None:
+        sizes = dict(arrived.groupBy("time_day").count().collect())
+        # Most actions fall on a few days, which are merged whole. The others are few enough to be looked up.
+        busy = [day for day, size in sizes.items() if size > BUSY_DAY_SHARE * sum(sizes.values())]
+        quiet = [day for day in sizes if day not in busy]
+        n_keys = sum(sizes[day] for day in quiet)
+        stragglers = Dimension(select_days(arrived, quiet).select(DAY_PAIR), DAY_PAIR, n_keys, n_keys * KEY_BYTES)
+
+        def take_in(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            touched, untouched = stragglers.split(select_days(stored, quiet))
+            return untouched, _merged(select_days(stored, busy).unionByName(touched), arrived)
+
+        self.table.amend_days(sorted(sizes), take_in)
+
     def _recount(self, log: DataFrame, catalog: DataFrame, days: Sequence[date], sources: Mapping[date, str]) -> None:
         self.table.build_days(_as_logged(summarize_events(log, catalog, daily_masks, days)), days, sources)
 
@@ -160,6 +169,19 @@ def daily_counts_for(
     return store.counts(days)
 
 
+def _masks_by_batch(actions: DataFrame, catalog: DataFrame, batches: int) -> list[DataFrame]:
+    """The hour masks of each batch, cheap to read again, from one pass over the actions and the catalogue.
+
+    Among several batches, a day and pair has a row for each day on which some of its events were received.
+    """
+    if batches == 1:
+        return [materialize(summarize_events(actions, catalog, daily_masks))]
+    events = valid_events(actions.select(*ACTION, F.col("received_at").cast("date")))
+    masks = restrict_to_catalog(events, catalog, lambda listed: daily_masks(listed, "received_at").drop(*COUNTS))
+    # A batch is read several times, and a filter on a checkpoint would read the other batches each time as well.
+    return [materialize(batch.drop("received_at")) for batch in split_by_receipt(materialize(masks), batches)]
+
+
 def _as_logged(daily: DataFrame) -> DataFrame:
     return daily.withColumn("logged_events", event_total())
 
@@ -169,4 +191,5 @@ def _as_delivered(daily: DataFrame) -> DataFrame:
 
 
 def _merged(daily: DataFrame, more: DataFrame) -> DataFrame:
-    return merge_masks(daily.unionByName(more), F.max("logged_events").alias("logged_events"))
+    masks = daily.drop(*COUNTS).unionByName(more.drop(*COUNTS))
+    return merge_masks(masks, F.max("logged_events").alias("logged_events"))

@@ -149,6 +149,37 @@ def test_a_few_late_actions_do_not_shuffle_their_whole_days(spark, store, log, c
     assert rows(store.counts()) == counted(log.union(arrived), catalog)
 
 
+def test_all_batches_share_one_pass_over_feed_and_catalogue(spark, store, log, feed, catalog, tmp_path):
+    paths = [f"{tmp_path}/raw_feed", f"{tmp_path}/raw_catalog"]
+    for table, path in zip((feed, catalog), paths):
+        table.write.parquet(path)
+    with planning_with(spark, 24), stored_plans(spark) as plans:
+        store.merge_feed(*map(spark.read.parquet, paths), batches=3)
+    assert [sum(plan.count(path) for plan in plans) for path in paths] == [1, 1]
+    assert sum("max(logged_events" in plan for plan in plans) == 3
+    assert rows(store.counts()) == counted(log.union(feed.select(ACTION)), catalog)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [24, 10_000], ids=["bloom_filter", "broadcast"])
+def test_a_batch_counts_resent_events_once_and_invalid_ones_never(spark, store, log, broadcast_bytes):
+    # Made up for the test: deliveries with nulls or a corrupted time, and all of them sent on four days.
+    invalid = [(None, 10, 1, "2014-12-16 09"), (1, None, 1, "2014-12-16 09"), (1, 10, 1, None), (1, 10, 1, "")]
+    resent = [*invalid, (1, 10, 3, "2014-12-16 09"), *[(user, 10, 1, "2014-12-19 00") for user in range(20)]]
+    sent = [(day, action) for day in range(19, 23) for action in [*resent, (1, 10, 3, f"2014-12-16 {day}")]]
+    feed = small_table(spark, [(0, datetime(2014, 12, day), *action) for day, action in sent], DELIVERY_DDL)
+    catalog = listing(spark, 10, 10, 20, None)
+    with planning_with(spark, broadcast_bytes):
+        store.merge_feed(feed, catalog, batches=2)
+    assert rows(store.counts()) == counted(log.union(feed.select(ACTION)), catalog)
+
+
+def test_a_feed_without_events_rewrites_nothing(store, feed, catalog, output_dir):
+    files = data_files(output_dir)
+    for deliveries in (feed.limit(0), feed.where("behavior_type IS NULL")):
+        store.merge_feed(deliveries, catalog)
+    assert data_files(output_dir) == files
+
+
 def test_a_merge_that_was_stopped_reaches_the_same_state(spark, store, log, feed, catalog, output_dir):
     with pytest.raises(Stop), stopping(Folder, "mark_finished", lambda folder: folder.path.endswith("2014-12-17")):
         store.merge_feed(feed, catalog)
