prepare_with_repeats: parse the daily-counts CSV once

Symptom: Building the datasets parsed and validated the whole daily-counts CSV twice.
Evidence: With 7.6 million log rows, the quarantine and the window days each scanned all 2,358,014 lines, at 7 CPU seconds a scan.
Fix: read_daily_counts takes the wanted days and checkpoints their rows together with the unreadable lines of all days. The quarantine and the datasets are both written from that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 799 -> 741 s, shuffle 0.90 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3038 -> 2941 s, shuffle 7.36 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 19.83 -> 12.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 787 -> 804 s, shuffle 0.98 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.76 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.days import days_before, example_days, shift
 from cartcast.operators.catalog import dedupe_catalog
 from cartcast.operators.conversions import EVENT_LOOKBACK, events_between, flag_events
-from cartcast.operators.counts import count_log, daily_counts, select_days
+from cartcast.operators.counts import count_log, daily_counts
 from cartcast.operators.events import dedupe_events, restrict_to_catalog, restricted_log, summarize_events, valid_events
 from cartcast.operators.examples import (
     cap_repeat_buyers,
@@ -198,8 +198,8 @@ def datasets_from_counts(spark: SparkSession, counts_csv: str, target_day: date,
     "train", "test" and "predict" are the short windows of the two days before `target_day` and of that day.
     "long" and "long_predict" are the long windows. Unreadable lines of the counts go to `counts_quarantine`.
     """
-    counts = read_daily_counts(spark, counts_csv, f"{output_dir}/counts_quarantine")
-    daily = materialize(select_days(counts, SHORT_WINDOW.input_days(target_day) + LONG_WINDOW.input_days(target_day)))
+    days = SHORT_WINDOW.input_days(target_day) + LONG_WINDOW.input_days(target_day)
+    daily = read_daily_counts(spark, counts_csv, f"{output_dir}/counts_quarantine", days=days)
     train_day, test_day = days_before(target_day, 2)
     datasets = {
         "train": labelled_totals(daily, train_day, SHORT_WINDOW.lookback),

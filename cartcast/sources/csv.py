@@ -8,15 +8,18 @@ it is written with its reason to the table at `quarantine`, or fails the job if
 need `multi_line`, which stops a file from being split over tasks.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartcast.functions.numbers import readable_count
+from cartcast.functions.times import is_day_of
 from cartcast.operators.frames import with_costly_columns
 from cartcast.schema import COUNTS, DAY_PAIR, PAIR
+from cartcast.session import materialize
 from cartcast.sources.tables import replacing_writer, require_columns, write_table
 
 HOUR_FORMAT = "yyyy-MM-dd HH"
@@ -57,9 +60,17 @@ def _read_texts(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 
 
 def _parse(
-    texts: DataFrame, path: str, parsers: Mapping[str, Parser], quarantine: str | None, required: bool = False
+    texts: DataFrame,
+    path: str,
+    parsers: Mapping[str, Parser],
+    quarantine: str | None,
+    required: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """The readable lines, with the columns of `parsers` typed. If `required`, none of these may be empty."""
+    """The readable lines, with the columns of `parsers` typed. If `required`, none of these may be empty.
+
+    If only some are `wanted`, they are materialized together with all unreadable lines, so the files are parsed once.
+    """
     require_columns(texts, list(parsers), path)
     fields = texts.drop(MALFORMED).columns
     parsed = with_costly_columns(
@@ -72,6 +83,10 @@ def _parse(
         *[F.when(failed, f"bad_{name}") for name, failed in unreadable.items()],
     )
     line = F.coalesce(MALFORMED, F.to_csv("_texts", {"escape": DIALECT["escape"]}))
+    if wanted is not None:
+        judged = parsed.select(*parsers, reason.alias("_reason"), F.when(reason.isNotNull(), line).alias("_line"))
+        reason, line = F.col("_reason"), F.col("_line")
+        parsed = materialize(judged.where(wanted | reason.isNotNull()))
     if quarantine:
         write_table(parsed.select(line.alias("line"), reason.alias("reason")).dropna(subset="reason"), quarantine)
         otherwise = F.lit(False)
@@ -105,11 +120,19 @@ def read_item_catalog(
 
 
 def read_daily_counts(
-    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    quarantine: str | None = None,
+    multi_line: bool = False,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Daily counts from CSV. A line needs its day, both ids and all four counts."""
+    """Daily counts from CSV. A line needs its day, both ids and all four counts.
+
+    With `days`, only their counts are returned, cheap to read again. The lines of all days are still validated.
+    """
     parsers = {"time_day": _day} | ID_PARSERS | dict.fromkeys(COUNTS, readable_count)
-    daily = _parse(_read_texts(spark, path, multi_line), path, parsers, quarantine, required=True)
+    wanted = None if days is None else is_day_of("time_day", days)
+    daily = _parse(_read_texts(spark, path, multi_line), path, parsers, quarantine, required=True, wanted=wanted)
     return daily.select(*DAY_PAIR, *COUNTS)
 
 

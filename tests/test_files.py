@@ -157,6 +157,22 @@ def test_datasets_are_built_from_daily_counts_made_elsewhere(spark, tmp_path, ou
     assert rows(spark.read.parquet(f"{output_dir}/counts_quarantine")) == list(zip(lines[1:], reasons))
 
 
+def test_one_pass_over_the_counts_serves_the_datasets_and_the_quarantine_of_all_days(spark, tmp_path, output_dir):
+    readable = ["2014-12-18,1,10,2,0,0,0", "2014-12-18,1,10,2,0,0,0", "2014-11-20,1,10,5,0,0,0"]
+    unreadable = [(",1,10,1,0,0,0", "bad_time_day"), *[("2014-11-20,,10,1,0,0,0", "bad_user_id")] * 2]
+    lines = ["time_day,user_id,item_id,type_1,type_2,type_3,type_4", *readable, *[line for line, _ in unreadable]]
+    path = land(tmp_path / "daily", {"daily.csv": "\n".join(lines)})
+    with stored_plans(spark) as plans:
+        datasets = datasets_from_counts(spark, path, december(19), output_dir)
+    assert sum(plan.count("FileScan csv") for plan in plans) == 1
+    assert rows(datasets, "dataset", "type_1") == [("long_predict", 4), ("predict", 4)]
+    assert rows(spark.read.parquet(f"{output_dir}/counts_quarantine")) == unreadable
+
+    land(tmp_path / "daily", {"daily.csv": lines[0]})
+    assert datasets_from_counts(spark, path, december(19), output_dir).isEmpty()
+    assert spark.read.parquet(f"{output_dir}/counts_quarantine").isEmpty()
+
+
 def test_screening_splits_the_log_without_losing_a_row(spark, output_dir):
     log = actions(spark, (1, 10, 1, "1970-01-01 00"), (None, None, 9, ""), (1, 10, 5, None), (1, 10, 5, None))
     clean, quarantined = screen_log(log, output_dir)
