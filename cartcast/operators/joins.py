@@ -26,7 +26,12 @@ BLOOM_KEYS_PER_CELL = (4, 24)
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner", few_match: bool = False
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    few_match: bool = False,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a hot key to one task.
 
@@ -36,9 +41,15 @@ def lookup(
 
     `how` is "inner" or "left", for which a key occurs once in the dimension, or "left_semi" or "left_anti",
     for which it may repeat. If `few_match` in an inner or semi join, rows pass a Bloom filter before any shuffle.
+    Turn `may_be_hot` off if a key can have only a few rows: they are then read once and not salted.
     """
     measured = (Dimension.of_keys if how in ("left_semi", "left_anti") else Dimension.of)(dimension, keys)
-    return measured.join(measured.prefilter(rows) if few_match and not measured.is_small else rows, how)
+    candidates = measured.prefilter(rows) if few_match and not measured.is_small else rows
+    if may_be_hot or measured.is_small:
+        return measured.join(candidates, how)
+    table = measured.table.hint(measured.shuffled_join_hint(shuffle_partitions(rows)))
+    # A large set of keys has no repeats, so an inner join does. Spark would run a semi join for each part of a union.
+    return candidates.join(table, keys, "inner" if how == "left_semi" else how)
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,9 @@ from cartcast.session import materialize
 from cartcast.sources.day_table import DayTable
 
 
-def cut_down(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def cut_down(table: DataFrame, batch: DataFrame, keys: list[str], may_be_hot: bool = True) -> DataFrame:
     """The rows of `table` whose key occurs in the batch."""
-    return lookup(table, batch, keys, "left_semi", few_match=True)
+    return lookup(table, batch, keys, "left_semi", few_match=True, may_be_hot=may_be_hot)
 
 
 def on_listed_items(
@@ -39,8 +39,8 @@ def on_listed_items(
 
 
 def unknown_events(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The events of the batch that are not `known`."""
-    return batch.join(cut_down(known, batch, PAIR), EVENT, "left_anti")
+    """The events of the batch that are not `known`. Those are distinct, so a pair has at most 96 of them a day."""
+    return batch.join(cut_down(known, batch, PAIR, may_be_hot=False), EVENT, "left_anti")
 
 
 def days_around(days: Iterable[date], offsets: range) -> list[date]:

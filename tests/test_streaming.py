@@ -4,6 +4,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartcast.operators import joins
 from cartcast.operators.counts import daily_counts
 from cartcast.operators.events import catalog_events
 from cartcast.operators.joins import BROADCAST_BYTES_SETTING
@@ -25,6 +26,7 @@ from tests.support import (
     before_first_shuffle,
     december,
     listing,
+    plan_of,
     rows,
     stopping,
     stored_plans,
@@ -165,6 +167,20 @@ def test_a_small_micro_batch_shuffles_no_whole_day_of_the_log(spark, deliver, fe
     assert job.table.read().count() == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 48], ids=["no_broadcast", "bloom_filter"])
+def test_a_large_micro_batch_reads_the_known_events_once(spark, deliver, feed_dir, output_dir, broadcast_bytes):
+    logged = [(user, 10, 1, "2014-12-18 10") for user in (None, *range(10))]
+    deliver(20, 0, *logged, *[(user, 10, 1, "2014-12-18 11") for user in (None, 1, 1, 2)], (3, 10, 1, None))
+    settings = {BROADCAST_BYTES_SETTING: str(broadcast_bytes), "spark.sql.maxMetadataStringLength": "1000"}
+    when_sampled = stopping(joins, "hot_hashes", lambda sampled, *_: "/logged_events" in plan_of(sampled))
+    with session_settings(spark, settings), when_sampled, stored_plans(spark) as plans:
+        log, catalog = actions(spark, *logged, *logged), listing(spark, 10, 10, None)
+        job = jobs.extend_restricted_log(read_feed(spark, feed_dir), log, catalog, output_dir)
+        job.run()
+    assert sum(plan.count("/logged_events") for plan in plans) == 1
+    assert rows(job.table.read(), "user_id", "event_hour") == [(user, datetime(2014, 12, 18, 11)) for user in (1, 2)]
+
+
 def test_a_late_purchase_closes_only_the_carts_up_to_its_hour(spark, deliver, feed_dir, output_dir):
     job = jobs.keep_open_carts(read_feed(spark, feed_dir), listing(spark, 10), output_dir)
     steps = [
