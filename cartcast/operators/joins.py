prepare_with_repeats: size and sample the log in one scan

Symptom: count_log scanned the log three times to lay out its tasks before it counted anything.
Evidence: The row count, the sample for hot items and the sample for hot pairs each read all 7,555,256 log rows.
Fix: One scan tallies a 1% sample by pair and counts the other rows. The number of tasks, the hot items and the hot pairs all come from that tally, for every caller of count_log.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 799 -> 741 s, shuffle 0.90 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3038 -> 2941 s, shuffle 7.36 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 19.83 -> 12.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 787 -> 804 s, shuffle 0.98 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.76 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -155,16 +155,21 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return small_table(rows.sparkSession, hot.items(), "_key bigint, _salts int")
 
 
-def hot_hashes(rows: DataFrame, keys: list[str], partitions: int) -> dict[int, int]:
+def hot_hashes(rows: DataFrame, keys: list[str], partitions: int, weight: str | None = None) -> dict[int, int]:
     """The `xxhash64` of the keys that fill more than one of so many partitions, with how many they fill.
 
     Fewer keys than partitions can do so, which bounds the result. It is estimated from a sample and
-    only steers the layout of a job, never its rows.
+    only steers the layout of a job, never its rows. If `rows` are a tallied sample already, `weight`
+    names the column that says how many each stands for.
     """
     if partitions == 1:
         return {}
-    sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    busiest = sampled.rollup("_key").count().orderBy(F.desc("count")).limit(partitions + 1).collect()
+    hashed = F.xxhash64(*keys).alias("_key")
+    if weight is None:
+        sizes = rows.select(hashed).sample(HOT_KEY_SAMPLE, seed=0).rollup("_key").count()
+    else:
+        sizes = rows.select(hashed, weight).rollup("_key").agg(F.sum(weight).alias("count"))
+    busiest = sizes.orderBy(F.desc("count")).limit(partitions + 1).collect()
     counts = dict(busiest)
     total = counts.pop(None, 0)
     salts = {key: -(-count * partitions // total) for key, count in counts.items()}

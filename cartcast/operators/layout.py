@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.joins import Dimension, hot_hashes
+from cartcast.operators.joins import HOT_KEY_SAMPLE, Dimension, hot_hashes
 from cartcast.schema import PAIR
-from cartcast.session import partitions_for, shuffle_partitions, small_table
+from cartcast.session import materialize, partitions_for, shuffle_partitions, small_table
 
 COPIES = "_copies"
 SHARD = "_shard"
@@ -38,11 +38,14 @@ class PairLayout:
 
     @classmethod
     def of(cls, log: DataFrame) -> "PairLayout":
-        """Count and sample `log`."""
-        n_tasks = partitions_for(log)
+        """Count and sample `log` in one scan."""
+        marked, is_drawn = log.withColumn("is_drawn", F.rand(seed=0) < HOT_KEY_SAMPLE), F.col("is_drawn")
+        # Rows outside the sample lose their ids, so they only add to one count, which is combined before the shuffle.
+        tally = materialize(marked.groupBy(is_drawn, *[F.when(is_drawn, log[key]).alias(key) for key in PAIR]).count())
+        n_tasks, sample = partitions_for(tally, "count"), tally.where(is_drawn)
         n_shards = max(n_tasks, shuffle_partitions(log)) * SHARDS_PER_TASK
-        hot_items = hot_hashes(log, ["item_id"], n_shards) if n_tasks > 1 else {}
-        return cls(n_tasks, hot_items, list(hot_hashes(log, PAIR, n_tasks)) if hot_items else [])
+        hot_items = hot_hashes(sample, ["item_id"], n_shards, "count") if n_tasks > 1 else {}
+        return cls(n_tasks, hot_items, list(hot_hashes(sample, PAIR, n_tasks, "count")) if hot_items else [])
 
     def gather_events(self, events: DataFrame) -> DataFrame:
         """The events with each pair in one task, and its shard. A row stands for as many as `_copies` says.

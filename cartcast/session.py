@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,12 +91,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame) -> int:
+def partitions_for(rows: DataFrame, weight: str | None = None) -> int:
     """Count `rows`, and return how many tasks keep the cores busy with at most `spark.cartcast.rowsPerTask` each.
 
     Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take in an aggregation.
+    If `rows` are a tally, `weight` names the column that says how many each stands for.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    n_rows = rows.count() if weight is None else rows.agg(F.zeroifnull(F.sum(weight))).first()[0]
     limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     return max(-(-n_rows // limit), min(spark.sparkContext.defaultParallelism, n_rows // ROWS_WORTH_A_TASK + 1))
 

@@ -69,6 +69,30 @@ def test_neither_a_repeated_row_nor_a_hot_item_fills_a_task(spark):
     assert max(size for _, size in events.groupBy(F.spark_partition_id()).count().collect()) < 3 * ROWS_PER_TASK
 
 
+def test_one_pass_over_the_log_gives_its_size_and_its_hot_items_and_pairs(spark):
+    log, rows_read = made_up_log(spark, 30_000, skewed=True), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK)}):
+        layout = PairLayout.of(log.mapInArrow(counted, log.schema))
+    item, pair = log.select(F.xxhash64("item_id"), F.xxhash64("user_id", "item_id")).first()
+    assert rows_read.value == 30_000 == layout.n_tasks * ROWS_PER_TASK
+    assert item in layout.hot_items and layout.hot_pairs == [pair]
+
+
+def test_rows_without_ids_are_not_counted_and_an_empty_log_takes_one_task(spark):
+    log, items = made_up_log(spark, 10_000), spark.range(1000).toDF("item_id")
+    nameless = log.withColumns(dict.fromkeys(["user_id", "item_id"], F.lit(None).cast("bigint")))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK)}):
+        assert [PairLayout.of(table).n_tasks for table in (log.limit(0), log.union(nameless))] == [1, 10]
+        counted = rows(count_log(log.union(nameless), items, dedupe=False))
+    assert counted == rows(daily_counts(valid_events(log), dedupe=False))
+
+
 @pytest.mark.parametrize(("dedupe", "days"), [(True, None), (False, [december(day) for day in range(2, 10)])])
 def test_counts_of_a_skewed_log_equal_a_plain_grouping(spark, catalog, dedupe, days):
     log = made_up_log(spark, 30_000, skewed=True)
